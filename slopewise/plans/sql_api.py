@@ -1,0 +1,81 @@
+"""Views and functions that make the derived tables and the recommender available in Spark SQL."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slopewise.functions.vectors import divide, l2_distance
+from slopewise.operators.recommenders import DEFAULT_COUNT
+from slopewise.operators.serving import TasteServer
+from slopewise.plans.common import load_history
+from slopewise.sources.catalog import region_listings, slope_listings
+from slopewise.sources.inputs import read_input
+from slopewise.sources.sessions import activity
+
+# A SQL argument cannot reach into a view, so the view offers one lazy search for each of these
+# depths. A call filters on the least depth that covers its count, and Spark prunes the others.
+_DEPTHS = (DEFAULT_COUNT, 30, 1_000, 2**31 - 1)
+
+
+def register_sql(spark: SparkSession, data_dir: str) -> None:
+    """Register, or replace, the temporary views and functions.
+
+    Views: ``activity``, ``slopes``, ``regions`` and ``valid_slopes``. Scalar functions:
+    ``l2_distance(a, b)`` and ``vector_divide(v, divisor)``. Table function::
+
+        SELECT * FROM recommend_mean('<guid>', usual_region => true, num_recommendations => 5)
+
+    Without a guid it answers for all personas.
+    """
+    history = load_history(spark, data_dir)
+    documents = read_input(spark, data_dir, "catalog_documents")
+    views = {
+        "activity": activity(read_input(spark, data_dir, "ski_sessions")),
+        "slopes": slope_listings(documents),
+        "regions": region_listings(documents),
+        "valid_slopes": history.slopes,
+        "taste_rankings": _taste_rankings(TasteServer.of(history)),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    for definition in (*_vector_functions(), _taste_function()):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+
+
+def _vector_functions() -> list[str]:
+    return [
+        f"l2_distance(a array<double>, b array<double>) RETURNS double"
+        f" RETURN {l2_distance('a', 'b')}",
+        f"vector_divide(v array<double>, divisor double) RETURNS array<double>"
+        f" RETURN {divide('v', 'divisor')}",
+    ]
+
+
+def _taste_rankings(server: TasteServer) -> DataFrame:
+    calls = server.profiles.selectExpr("*", "explode(array(true, false)) AS not_skied_only")
+    calls = calls.selectExpr("*", "explode(array(true, false)) AS usual_region")
+    searches = (
+        server.answer_calls(calls.selectExpr("*", f"{depth} AS num_recommendations")).selectExpr(
+            "* EXCEPT (num_recommendations)", f"{depth} AS depth"
+        )
+        for depth in _DEPTHS
+    )
+    return reduce(DataFrame.union, searches)
+
+
+def _taste_function() -> str:
+    depth = " ".join(f"WHEN num_recommendations <= {depth} THEN {depth}" for depth in _DEPTHS)
+    return f"""
+        recommend_mean(
+            guid string DEFAULT NULL,
+            not_skied_only boolean DEFAULT true,
+            usual_region boolean DEFAULT false,
+            num_recommendations int DEFAULT {DEFAULT_COUNT})
+        RETURNS TABLE (persona_guid string, rank int, pid bigint, distance double)
+        RETURN SELECT r.persona_guid, r.rank, r.pid, r.distance
+        FROM taste_rankings r
+        WHERE r.depth = CASE {depth} END
+            AND r.not_skied_only = recommend_mean.not_skied_only
+            AND r.usual_region = recommend_mean.usual_region
+            AND (guid IS NULL OR r.persona_guid = guid)
+            AND r.rank <= num_recommendations"""
