@@ -7,9 +7,10 @@ bare year), so each conversion checks the spelling first.
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)?\z"
 _ISO_TIME = (
-    r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|\z))(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+    r"^((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|\z))"
+    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
-_DAY_FIRST_TIME = r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z"
+_DAY_FIRST_TIME = r"^(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d)\z"
 
 
 def to_integer(text: str, sql_type: str = "int") -> str:

@@ -13,15 +13,15 @@ def uniform(seed: int, purpose: str, *keys: str) -> str:
     return f"(({bits} + 0.5D) / {2**52}D)"
 
 
-def distinct_positions(seed: int, purpose: str, key: str, count: int, size: str) -> str:
+def distinct_positions(seed: int, key: str, count: str, size: str) -> str:
     """``count`` different positions from 1 to ``size`` (all, if fewer), in random order.
 
     Each pick chooses among the positions still free and then steps over the earlier picks, so
-    the work depends on ``count`` only. Both ``count`` and ``size`` must be at least 1.
+    the work depends on ``count`` only, and a shorter draw is the start of a longer one.
     """
-    free = f"1 + floor({uniform(seed, purpose, key, 'taken')} * ({size} - taken))"
+    free = f"1 + floor({uniform(seed, 'position', key, 'size(picks)')} * ({size} - size(picks)))"
     position = f"aggregate(sort_array(picks), {free}, (at, pick) -> at + int(pick <= at))"
     return (
-        f"aggregate(sequence(0L, least({count:d}, {size}) - 1), cast(array() AS array<bigint>),"
-        f" (picks, taken) -> array_append(picks, {position}))"
+        f"aggregate(array_repeat(0, int(least({count}, {size}))), cast(array() AS array<bigint>),"
+        f" (picks, turn) -> array_append(picks, {position}))"
     )

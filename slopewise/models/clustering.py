@@ -129,7 +129,8 @@ def score(rows: DataFrame, fits: Sequence[ClusterSums]) -> list[Clustering]:
     results = []
     for fit, total in zip(fits, sum_batches(rows, of_batch, (len(fits),)), strict=True):
         points, used = round(fit.weight.sum()), int(np.count_nonzero(fit.weight))
-        silhouette = float(total / points) if used > 1 else None
+        # Sets that cut the points alike must tie, whatever the noise in their sums.
+        silhouette = round(float(total / points), 12) if used > 1 else None
         results.append(Clustering(fit.centres.tolist(), points, used, fit.cost, silhouette))
     return results
 

@@ -26,7 +26,8 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> M
     count, mean, covariance = _moments(rows, [*features, label])
     if not count:
         return None
-    among, with_label, label_variance = covariance[:-1, :-1], covariance[:-1, -1], covariance[-1, -1]
+    among, with_label = covariance[:-1, :-1], covariance[:-1, -1]
+    label_variance = covariance[-1, -1]
     scale = np.sqrt(np.where(np.diag(among) > 0, np.diag(among), 1.0))
     correlation = among / np.outer(scale, scale)
     weights = np.linalg.lstsq(correlation, with_label / scale, rcond=1e-12)[0] / scale

@@ -8,9 +8,9 @@ from slopewise.models.kmeans import fit_kmeans
 from slopewise.models.linear import fit_least_squares
 from slopewise.models.points import Points
 from slopewise.models.registry import PISTE_CLUSTER, PISTE_HABIT, Model, ModelRegistry
-from slopewise.operators.pooled import HABIT_FEATURES, habit_rows
+from slopewise.operators.pooled import HABIT_FEATURES
 
-PISTE_CLUSTERS = 10
+PISTE_CLUSTER_COUNT = 10
 
 
 def publish_piste_clusters(
@@ -24,7 +24,7 @@ def publish_piste_clusters(
     return registry.publish(PISTE_CLUSTER, Model("clustering", "kmeans", centres, (), settings))
 
 
-def publish_habit_model(pistes: DataFrame, registry: ModelRegistry) -> Model | None:
-    """Fit, deploy and reload the regression of being skied on features; ``None`` without pistes."""
-    model = fit_least_squares(habit_rows(pistes), HABIT_FEATURES, "skied")
+def publish_habit_model(habit_rows: DataFrame, registry: ModelRegistry) -> Model | None:
+    """Fit, deploy and reload the regression of ``skied`` on features; ``None`` without rows."""
+    model = fit_least_squares(habit_rows, HABIT_FEATURES, "skied")
     return model and registry.publish(PISTE_HABIT, model)

@@ -43,7 +43,7 @@ class Model:
 
 
 class ModelRegistry:
-    """The tables ``saved_models`` and ``model_deployments`` in a folder. One job writes at a time."""
+    """The tables ``saved_models`` and ``model_deployments`` of a folder, for one writing job."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -83,8 +83,13 @@ class ModelRegistry:
         self._record_deployment(self.load(name, version))
 
     def publish(self, name: str, model: Model) -> Model:
-        """Save and deploy a model, and return it as loaded by name."""
-        self._record_deployment(self.save(name, model))
+        """Deploy a model, saving it first if it is new, and return it as loaded by name.
+
+        Training on no rows gives a model without vectors, which never displaces the deployed one.
+        """
+        if not model.vectors:
+            return model
+        self._record_deployment(self.save(name, model) if model.model_id is None else model)
         return self.load(name)
 
     def _record_deployment(self, model: Model) -> None:

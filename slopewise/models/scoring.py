@@ -22,26 +22,42 @@ def with_cluster(
     items: DataFrame, model: Model, name: str = "cluster", distance: str | None = None
 ) -> DataFrame:
     """Add the number of the nearest centre, the lower on ties, and its distance if named."""
-    squares = vector_of(squared_distance_to("features", centre) for centre in centres_of(model))
-    added = [f"int(array_position(_squares, array_min(_squares)) - 1) AS {name}"]
+    added = [f"{_position_of_least('_squares')} AS {name}"]
     if distance:
         added.append(f"round(sqrt(array_min(_squares)), 6) AS {distance}")
-    measured = items.selectExpr("*", f"cast({squares} AS array<double>) AS _squares")
+    measured = items.selectExpr("*", f"{_squared_distances(model)} AS _squares")
     return measured.selectExpr("* EXCEPT (_squares)", *added)
 
 
+def nearest_centre(model: Model) -> str:
+    """The expression for a row's cluster, as :func:`with_cluster` assigns it."""
+    return _position_of_least(_squared_distances(model))
+
+
 def coordinates(model: Model) -> list[str]:
     """The expressions for a row's position on the two axes of a decomposition."""
     _require(model, "decomposition", FEATURE_WIDTH, outputs=2)
     return [affine("features", *axis) for axis in zip(model.vectors, model.offsets, strict=True)]
 
 
-def prediction(model: Model, features: str = "features") -> str:
-    """The expression for a regression's prediction."""
+def prediction(model: Model | None, features: str = "features") -> str:
+    """The expression for a regression's prediction; null if there were no rows to fit one to."""
+    if model is None:
+        return "double(NULL)"
     _require(model, "regression", REGRESSION_WIDTH, outputs=1)
     return affine(features, model.vectors[0], model.offsets[0])
 
 
+def _squared_distances(model: Model) -> str:
+    squares = vector_of(squared_distance_to("features", centre) for centre in centres_of(model))
+    return f"cast({squares} AS array<double>)"
+
+
+def _position_of_least(values: str) -> str:
+    """Never null, so a join on it does not make Spark compute it again to test for null."""
+    return f"coalesce(int(array_position({values}, array_min({values}))), 0) - 1"
+
+
 def _require(model: Model, task: str, width: int, outputs: int | None = None) -> None:
     name = f"model {model.model_id}"
     if model.task != task:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED, uniform
 from slopewise.operators.batches import from_matrix, groups, sum_batches, to_lists, to_matrix
-from slopewise.operators.neighbors.cells import Cells, Extent, first_copies, measure
+from slopewise.operators.neighbors.cells import Cells, Extent, measure, without_surplus_copies
 from slopewise.operators.neighbors.exact import scan_items
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, Metric
-from slopewise.session import checkpoint, share, together
+from slopewise.session import across_cores, checkpoint, share, together
 from slopewise.sources.outputs import Outputs
 
 _LISTS_PER_ITEM = 2
@@ -51,8 +51,9 @@ class ListIndex:
 
     def build(self, items: DataFrame, seed: int = DEFAULT_SEED) -> None:
         """File stored ``item, vector`` rows, replacing an earlier index."""
-        learned = _learned_pivots(items.count())
-        sample = _draw(items, "item", learned * _TRAINING_ROWS_PER_PIVOT, seed).toArrow()
+        rows = items.count()
+        learned = _learned_pivots(rows)
+        sample = _draw(items, "item", learned * _TRAINING_ROWS_PER_PIVOT, seed, rows).toArrow()
         pivots = _choose_pivots(to_matrix(sample["vector"]), learned)
         shared_pivots = share(items.sparkSession, pivots)
 
@@ -73,7 +74,7 @@ class ListIndex:
         exclude_self: bool = False,
         seed: int = DEFAULT_SEED,
     ) -> DataFrame:
-        """``k`` different near items, at their true distances, for each of the stored ``queries``."""
+        """``k`` different near items, at their true distances, for stored ``queries``."""
         spark = queries.sparkSession
         items = self._table.read().selectExpr("*", "'' AS pool")
         extent = measure(items)
@@ -89,8 +90,7 @@ class ListIndex:
             items.select("item", "lists").join(F.broadcast(truth), "item").toArrow,
         )
         if directory.sizes.max() > extent.block_rows:
-            items = checkpoint(first_copies(items, k * _CALIBRATION_DEPTH + exclude_self))
-            directory = _Directory.of(items, extent)
+            items = without_surplus_copies(items, k + exclude_self, extent)
         wanted = _lists_needed(directory, asked, found, k, accuracy)
         shared_directory = share(spark, directory)
 
@@ -101,7 +101,9 @@ class ListIndex:
                 yield lists.choose(to_matrix(vectors), wanted, k + exclude_self)
 
         skip = "array(query)" if exclude_self else "cast(array() AS array<int>)"
-        probes = queries.selectExpr("query", "vector", f"{k:d} AS k", f"{skip} AS skip", "'' pool")
+        probes = across_cores(queries, "query").selectExpr(
+            "query", "vector", f"{k:d} AS k", f"{skip} AS skip", "'' AS pool"
+        )
         cells = Cells(items.selectExpr("*", "explode(lists) AS cell"), metric, extent.block_rows)
         return cells.search(probes.withColumn("cell", F.explode(lists_to_score("vector"))))
 
@@ -164,8 +166,11 @@ def _learned_pivots(items: int) -> int:
     return min(_MAX_LEARNED_PIVOTS, math.isqrt(items))
 
 
-def _draw(rows: DataFrame, key: str, count: int, seed: int) -> DataFrame:
-    return rows.select(key, "vector").orderBy(F.expr(uniform(seed, key, key))).limit(count)
+def _draw(rows: DataFrame, key: str, count: int, seed: int, known_rows: int = 0) -> DataFrame:
+    """``count`` random rows. Knowing how many there are lets most be dropped before the sort."""
+    draw = uniform(seed, key, key)
+    likely = rows.where(f"{draw} * {known_rows}L < {2 * count + 100}")
+    return likely.select(key, "vector").orderBy(F.expr(draw)).limit(count)
 
 
 def _choose_pivots(sample: np.ndarray, learned: int) -> np.ndarray:

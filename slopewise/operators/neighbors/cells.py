@@ -7,7 +7,7 @@ and one slice, so its memory and time are bounded however skewed either side is.
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from slopewise.operators.neighbors.block import Block
 from slopewise.operators.neighbors.geometry import Metric
 from slopewise.operators.ranking import top_rows
-from slopewise.session import across_cores, checkpoint
+from slopewise.session import checkpoint, task_count
 
 BLOCK_BYTES_SETTING = "spark.slopewise.neighbors.blockBytes"
 _DEFAULT_BLOCK_BYTES = 32 << 20
@@ -51,12 +51,17 @@ def key_type(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
-def first_copies(items: DataFrame, count: int) -> DataFrame:
-    """Of items with equal vectors only the ``count`` lowest keys: no later one can outrank them.
+def without_surplus_copies(items: DataFrame, count: int, extent: Extent) -> DataFrame:
+    """If some vector's copies would crowd a block, keep only each vector's ``count`` lowest keys.
 
-    Without this, a large group of copies searching for its neighbours would meet itself in full.
+    No later copy can outrank those, so results stay the same. But a large group of copies that
+    searches for its neighbours no longer has to meet itself in full.
     """
-    return top_rows(items, ["pool", "vector"], "item", count).drop("rank")
+    digests = ["xxhash64(pool, vector)", "xxhash64(1, pool, vector)"]
+    groups = items.groupBy(*map(F.expr, digests)).count()
+    if groups.where(f"count > {max(count, extent.block_rows // 4)}").isEmpty():
+        return items
+    return checkpoint(top_rows(items, digests, "item", count).drop("rank"))
 
 
 class Cells:
@@ -73,21 +78,17 @@ class Cells:
     def search(
         self, probes: DataFrame, exclusions: DataFrame | None = None, keep_ties: bool = False
     ) -> DataFrame:
-        """Hits for ``query, vector, k, skip, pool, cell`` rows, one per query and cell to search."""
+        """Hits for ``query, vector, k, skip, pool, cell`` rows, one per query and cell."""
         grid = self._pieces(probes, "slices").join(self._shards, _CELL)
         if self._few_cells:
             grid = F.broadcast(grid)
         items = self._items.join(grid, _CELL).selectExpr("*", "pmod(xxhash64(item), shards) shard")
         probes = probes.join(grid, _CELL).selectExpr(
-            "* EXCEPT (shards, slices)",
-            "pmod(xxhash64(query), slices) AS slice",
-            "explode(sequence(0L, shards - 1)) AS shard",
+            "*", "pmod(xxhash64(query), slices) AS slice", "explode(sequence(0L, shards - 1)) shard"
         )
         if exclusions is not None:
             probes = _with_exclusions(probes, exclusions, items)
-        items = items.selectExpr(
-            "* EXCEPT (shards, slices)", "explode(sequence(0L, slices - 1)) AS slice"
-        )
+        items = items.selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice")
         return _merge(self._search_blocks(probes, items, keep_ties), keep_ties)
 
     def _pieces(self, rows: DataFrame, name: str) -> DataFrame:
@@ -108,11 +109,15 @@ class Cells:
             asked = queries.select(["query", "k"]).take(rows).columns
             return pa.table([*asked, hits.field("item"), hits.field("distance")], arrow_schema)
 
-        def by_task(rows: DataFrame):
-            # Both sides descend from one grid; new column names tell Spark that they differ.
-            return across_cores(rows.toDF(*rows.columns), *_TASK).groupBy(*_TASK)
+        return _by_task(probes).cogroup(_by_task(items)).applyInArrow(search_block, schema)
+
 
-        return by_task(probes).cogroup(by_task(items)).applyInArrow(search_block, schema)
+def _by_task(rows: DataFrame) -> GroupedData:
+    """Deal a cell's blocks out in turn. They are few and costly, so hashing would be uneven."""
+    count = task_count(rows.sparkSession)
+    turn = f"int(pmod(hash(pool, cell) + shard * slices + slice, {count})) AS turn"
+    dealt = rows.selectExpr("* EXCEPT (shards, slices)", turn)
+    return dealt.toDF(*dealt.columns).repartitionById(count, "turn").groupBy("turn", *_TASK)
 
 
 def _with_exclusions(probes: DataFrame, exclusions: DataFrame, items: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def _with_exclusions(probes: DataFrame, exclusions: DataFrame, items: DataFrame)
 
 def add_to_skip(queries: DataFrame, exclusions: DataFrame, keys: list[str]) -> DataFrame:
     """Extend the ``skip`` list of ``queries`` by the excluded items that share their ``keys``."""
-    barred = exclusions.groupBy(*keys).agg(F.expr("collect_list(item) AS barred"))
+    barred = exclusions.groupBy(*keys).agg(F.expr("collect_set(item) AS barred"))
     return queries.join(barred, keys, "left").selectExpr(
         "* EXCEPT (skip, barred)", "concat(skip, coalesce(barred, array())) AS skip"
     )

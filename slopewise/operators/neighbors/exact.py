@@ -18,9 +18,9 @@ from slopewise.operators.neighbors.cells import (
     Cells,
     Extent,
     add_to_skip,
-    first_copies,
     key_type,
     measure,
+    without_surplus_copies,
 )
 from slopewise.operators.neighbors.geometry import (
     EUCLIDEAN,
@@ -70,7 +70,7 @@ def nearest(
     if exclusions is None and _few_enough_to_scan_with(queries):
         return scan_items(queries, items, k, metric, exclude_self, keep_ties)
     if exclusions is None and not keep_ties:
-        items = checkpoint(first_copies(items, k + exclude_self))
+        items = without_surplus_copies(items, k + exclude_self, extent)
     return PartitionedIndex(items, metric, extent).search(
         queries, exclusions, exclude_self, keep_ties
     )
@@ -102,8 +102,8 @@ def scan_items(
         for batch in batches:
             found = _Pools(pa.table(batch), metric).search(asking, keep_ties)
             keys, hits = whole(asking["query"]).take(found.value_parent_indices()), found.flatten()
-            columns = {"query": keys, "item": hits.field("item"), "distance": hits.field("distance")}
-            yield pa.record_batch(columns)
+            columns = [keys, hits.field("item"), hits.field("distance")]
+            yield pa.record_batch(columns, ["query", "item", "distance"])
 
     schema = f"query {key_type(queries, 'query')}, item {item_type}, distance double"
     candidates = _searchable(items).mapInArrow(best_of_each, schema)
@@ -143,6 +143,7 @@ class BroadcastIndex(Index):
     def __init__(self, items: DataFrame, metric: Metric, extent: Extent):
         super().__init__(items, metric, extent)
         self._items = share(items.sparkSession, items.toArrow())
+        self._keys = F.broadcast(items.select("item"))
 
     def _search(
         self, queries: DataFrame, exclusions: DataFrame | None, keep_ties: bool
@@ -156,7 +157,8 @@ class BroadcastIndex(Index):
                 yield pools.search(pa.Table.from_struct_array(batch), keep_ties)
 
         if exclusions is not None:
-            queries = add_to_skip(queries, exclusions, ["query"])
+            among_items = exclusions.join(self._keys, "item", "left_semi")
+            queries = add_to_skip(queries, among_items, ["query"])
         if self._wide:
             queries = across_cores(queries, "query")
         return queries.select("query", F.inline(nearest_items(F.expr("(pool, vector, k, skip)"))))
@@ -285,7 +287,7 @@ def _can_broadcast(rows: DataFrame, extent: Extent) -> bool:
 
 
 def _few_enough_to_scan_with(queries: DataFrame) -> bool:
-    """A scan shows every batch to every query, which many narrow queries are better off avoiding."""
+    """A scan shows every batch to every query; many narrow queries do better with cells."""
     extent = measure(_searchable(queries.withColumnRenamed("query", "item")))
     worthwhile = extent.width > MAX_BOXED_WIDTH or extent.rows <= _MAX_NARROW_SCAN_QUERIES
     return worthwhile and _can_broadcast(queries, extent)

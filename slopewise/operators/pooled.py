@@ -19,17 +19,25 @@ from slopewise.operators.sampling import random_rows
 from slopewise.session import checkpoint
 
 HABIT_FEATURES = tuple(f"data{number}" for number in range(1, REGRESSION_WIDTH + 1))
+HABIT_SAMPLE_PER_CLASS = 200
 
 # The habit scores that count as a match, both ends included; a skied piste's label is 1.
 HABIT_BAND = (0.7, 1.3)
 
 
-def by_mean(pistes: DataFrame, not_skied_only: bool, count: int) -> DataFrame:
-    """The pistes nearest to the mean of all visits, with ``distance`` and ``rank``."""
+def pooled_profile(pistes: DataFrame) -> list[float] | None:
+    """The mean features of all visits, if there are any."""
     pooled = with_profile(feature_totals(pistes.where("visits > 0"), [])).collect()[0]
-    if not pooled.visits:
+    return pooled.profile if pooled.visits else None
+
+
+def by_mean(
+    pistes: DataFrame, profile: list[float] | None, not_skied_only: bool, count: int
+) -> DataFrame:
+    """The pistes nearest to ``profile``, with ``distance`` and ``rank``; none without one."""
+    if profile is None:
         return pistes.limit(0).selectExpr("*", "0D AS distance", "0 AS rank")
-    distance = f"round(sqrt({squared_distance_to('features', pooled.profile)}), 6) AS distance"
+    distance = f"round(sqrt({squared_distance_to('features', profile)}), 6) AS distance"
     measured = _candidates(pistes, not_skied_only).selectExpr("*", distance)
     return top_rows(measured, [], "distance, id", count)
 
@@ -45,14 +53,14 @@ def by_cluster(
     return random_rows(candidates, [], "id", count, seed)
 
 
-def by_habit(pistes: DataFrame, model: Model, not_skied_only: bool, count: int) -> DataFrame:
-    """The pistes with the highest habit ``score`` inside the band, with their ``rank``."""
+def by_habit(pistes: DataFrame, model: Model | None, not_skied_only: bool, count: int) -> DataFrame:
+    """The pistes with the best ``score`` inside the band, with ``rank``."""
     scored = with_habit_score(_candidates(pistes, not_skied_only), model)
     return top_rows(scored.where("in_band"), [], "score DESC, id", count)
 
 
-def with_habit_score(pistes: DataFrame, model: Model) -> DataFrame:
-    """Add the model's ``score`` at six decimals, and whether it is ``in_band``."""
+def with_habit_score(pistes: DataFrame, model: Model | None) -> DataFrame:
+    """Add the ``score`` at six decimals, null without a model, and whether it is ``in_band``."""
     low, high = HABIT_BAND
     scored = pistes.selectExpr("*", f"round({prediction(model)}, 6) AS score")
     return scored.selectExpr("*", f"score BETWEEN {low}D AND {high}D AS in_band")

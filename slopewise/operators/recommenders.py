@@ -1,16 +1,31 @@
 """The per-persona slope recommenders. Each answers for all personas in one job."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.history import History
 from slopewise.operators.neighbors.exact import nearest
-from slopewise.operators.sampling import draw_cluster, draw_from_pools
-from slopewise.session import checkpoint
+from slopewise.operators.sampling import Pools, draw_cluster
+from slopewise.session import checkpoint, together
 
 DEFAULT_COUNT = 3
 
 
+@dataclass(frozen=True)
+class Wish:
+    """What is asked of a recommender. There is no fallback if the filters leave too little.
+
+    ``not_skied_only`` leaves out the slopes that anybody has skied, and ``usual_region`` keeps to
+    the persona's usual region.
+    """
+
+    not_skied_only: bool = True
+    usual_region: bool = False
+    count: int = DEFAULT_COUNT
+
+
 def nearest_slopes(
     profiles: DataFrame,
     candidates: DataFrame,
@@ -31,68 +46,57 @@ def nearest_slopes(
     return hits.toDF("persona_guid", "rank", "pid", "distance")
 
 
-def by_taste(
-    history: History,
-    not_skied_only: bool = True,
-    usual_region: bool = False,
-    count: int = DEFAULT_COUNT,
-    own_history: bool = False,
-) -> DataFrame:
+def by_taste(history: History, wish: Wish, own_history: bool = False) -> DataFrame:
     """The slopes nearest to each persona's average slope.
 
-    ``not_skied_only`` leaves out what anybody has skied or, with ``own_history``, what the persona
-    itself has. ``usual_region`` keeps to the persona's usual region, with no fallback to others.
+    With ``own_history``, only the persona's own visits make a slope count as skied.
     """
     profiles = history.profiles()
-    if usual_region:
+    if wish.usual_region:
         profiles = history.with_usual_region(profiles)
-    if not_skied_only and own_history:
-        return nearest_slopes(profiles, history.slopes, count, usual_region, history.visits())
-    candidates = history.unvisited() if not_skied_only else history.slopes
-    return nearest_slopes(profiles, candidates, count, usual_region)
+    if wish.not_skied_only and own_history:
+        candidates, exclusions = history.slopes, history.visits()
+    else:
+        candidates, exclusions = _candidates(history, wish), None
+    return nearest_slopes(profiles, candidates, wish.count, wish.usual_region, exclusions)
 
 
-def by_dominant_cluster(
-    history: History, not_skied_only: bool, usual_region: bool, count: int, seed: int
-) -> DataFrame:
+def by_dominant_cluster(history: History, wish: Wish, seed: int) -> DataFrame:
     """Random slopes of each persona's most visited cluster, one row per ``pick``.
 
     ``candidates`` counts what the filters left. If that is nothing, the persona gets no row.
     """
-    choices = history.with_usual_region(history.dominant_clusters())
-    picks = _from_cluster(history, choices, not_skied_only, usual_region, count, seed)
+    _, picks = _draw_slopes(history, history.dominant_clusters(), wish, seed)
     return picks.select("persona_guid", "pick", "pid", "cluster", "region_id", "candidates")
 
 
 def by_drawn_cluster(
-    history: History,
-    not_skied_only: bool,
-    usual_region: bool,
-    count: int,
-    seed: int,
-    proportional: bool = False,
+    history: History, wish: Wish, seed: int, proportional: bool = False
 ) -> DataFrame:
     """Per persona, a drawn ``cluster`` and random slopes of it as the ascending array ``pids``.
 
     If the filters leave nothing, ``pids`` is empty: no second cluster is drawn.
     """
-    drawn = draw_cluster(history.cluster_visits(), seed, proportional)
-    choices = checkpoint(history.with_usual_region(drawn))
-    picks = _from_cluster(history, choices, not_skied_only, usual_region, count, seed)
+    clusters = draw_cluster(history.cluster_visits(), seed, proportional)
+    choices, picks = _draw_slopes(history, clusters, wish, seed)
     lists = picks.groupBy("persona_guid").agg(F.expr("sort_array(collect_list(pid)) AS pids"))
     return choices.join(lists, "persona_guid", "left").selectExpr(
         "persona_guid", "visits", "region_id", "cluster", "coalesce(pids, array()) AS pids"
     )
 
 
-def _from_cluster(
-    history: History,
-    choices: DataFrame,
-    not_skied_only: bool,
-    usual_region: bool,
-    count: int,
-    seed: int,
-) -> DataFrame:
-    pool = ["cluster", "region_id"] if usual_region else ["cluster"]
-    candidates = history.unvisited() if not_skied_only else history.slopes
-    return draw_from_pools(choices, "persona_guid", candidates, "pid", pool, count, seed)
+def _candidates(history: History, wish: Wish) -> DataFrame:
+    return history.unvisited() if wish.not_skied_only else history.slopes
+
+
+def _draw_slopes(
+    history: History, clusters: DataFrame, wish: Wish, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each persona's cluster and usual region, and the slopes that it draws there."""
+    keys = ["cluster", "region_id"] if wish.usual_region else ["cluster"]
+    choices, pools = together(
+        clusters.sparkSession,
+        lambda: checkpoint(history.with_usual_region(clusters)),
+        lambda: Pools(_candidates(history, wish), "pid", keys),
+    )
+    return choices, pools.draw(choices, "persona_guid", wish.count, seed)

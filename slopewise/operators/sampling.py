@@ -17,32 +17,28 @@ def random_rows(
     return top_rows(rows, groups, order, count).withColumnRenamed("rank", "pick")
 
 
-def draw_from_pools(
-    drawers: DataFrame,
-    drawer: str,
-    members: DataFrame,
-    member: str,
-    pool: Sequence[str],
-    count: int,
-    seed: int,
-) -> DataFrame:
-    """Let every drawer pick ``count`` different members of its pool, independently of the others.
+class Pools:
+    """Groups of members, of any size, from which many drawers pick independently.
 
-    Members are numbered within their pool and a drawer draws numbers, so drawers and members
-    meet in an equi-join of ``count`` rows per drawer and are never paired up. Returns the
-    drawers' columns with ``candidates`` (the pool's size), ``pick`` and the member.
+    Members are numbered within their pool and a drawer draws numbers, so the two meet in an
+    equi-join with one row per pick and are never paired up.
     """
-    members = members.select(*pool, member).dropna()
-    numbered = number_rows(members, pool, [member], "_position")
-    sizes = members.groupBy(*pool).agg(F.expr("count(*) AS candidates"))
-    positions = distinct_positions(seed, "member", drawer, max(count, 1), "candidates")
-    return (
-        drawers.join(sizes, list(pool))
-        .selectExpr("*", f"posexplode({positions}) AS (_index, _position)")
-        .where(f"_index < {count:d}")
-        .join(numbered, [*pool, "_position"])
-        .selectExpr("* EXCEPT (_index, _position)", "_index + 1 AS pick")
-    )
+
+    def __init__(self, members: DataFrame, member: str, keys: Sequence[str]):
+        self._keys = list(keys)
+        pooled = members.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        self.members = number_rows(pooled.select(*keys, member), keys, [member], "position")
+        self.sizes = self.members.groupBy(*keys).agg(F.expr("count(*) AS candidates"))
+
+    def draw(self, drawers: DataFrame, drawer: str, count: int, seed: int) -> DataFrame:
+        """Add to each drawer its pool's size ``candidates`` and ``count`` members, by ``pick``."""
+        positions = distinct_positions(seed, drawer, f"{count:d}", "candidates")
+        return (
+            drawers.join(self.sizes, self._keys)
+            .selectExpr("*", f"posexplode({positions}) AS (earlier_picks, position)")
+            .join(self.members, [*self._keys, "position"])
+            .selectExpr("* EXCEPT (earlier_picks, position)", "earlier_picks + 1 AS pick")
+        )
 
 
 def _cluster_draw(seed: int) -> str:

@@ -15,27 +15,40 @@ def serving_profiles(history: History) -> DataFrame:
     return history.with_usual_region(history.profiles().select("persona_guid", "profile"))
 
 
-def serving_slopes(history: History) -> DataFrame:
-    """``pid, region_id, features, skied``: all that a call needs to know about a slope."""
+def serving_slopes(history: History, detail: str = "features") -> DataFrame:
+    """``pid, region_id, skied`` and one ``detail``: all that a call needs to know about a slope."""
     skied = history.skied_ids().selectExpr("pid", "true AS skied")
     return history.slopes.join(skied, "pid", "left").selectExpr(
-        "pid", "region_id", "features", "skied IS NOT NULL AS skied"
+        "pid", "region_id", "skied IS NOT NULL AS skied", detail
     )
 
 
-class TasteServer:
-    """Stored profiles and slopes, indexed once for any number of calls.
+def pool_name(not_skied_only: str, usual_region: str) -> str:
+    """Names the slopes that pass two filters; null if that needs a ``region_id`` and it is null."""
+    scope = f"if({not_skied_only}, 'new', 'all')"
+    return f"concat({scope}, if({usual_region}, concat('/', region_id), ''))"
+
+
+CALLED_POOL = f"{pool_name('not_skied_only', 'usual_region')} AS pool"
+
+
+def in_pools(slopes: DataFrame) -> DataFrame:
+    """Rows of :func:`serving_slopes`, once for each ``pool`` that the slope qualifies for.
 
-    Each combination of the two filters is a pool of the index. A slope is listed in every pool
-    that it qualifies for, so differently filtered calls are answered by one search.
+    This turns filters into a key, so one join or search answers differently filtered calls.
     """
+    everything = [pool_name("false", regional) for regional in ("false", "true")]
+    unskied = [f"if(skied, NULL, {pool_name('true', regional)})" for regional in ("false", "true")]
+    return slopes.selectExpr("*", f"explode(array({', '.join(everything + unskied)})) AS pool")
+
+
+class TasteServer:
+    """Stored profiles and slopes, indexed once for any number of calls."""
 
     def __init__(self, profiles: DataFrame, slopes: DataFrame):
         self.profiles = profiles
-        open_to_all = [_pool("false", regional) for regional in ("false", "true")]
-        unskied = [f"if(skied, NULL, {_pool('true', regional)})" for regional in ("false", "true")]
-        pools = f"explode(array({', '.join(open_to_all + unskied)})) AS pool"
-        self._index = build_index(slopes.selectExpr("pid AS item", "features AS vector", pools))
+        self._items = in_pools(slopes).selectExpr("pool", "pid AS item", "features AS vector")
+        self._index = build_index(self._items)
 
     @classmethod
     def of(cls, history: History) -> "TasteServer":
@@ -53,7 +66,7 @@ class TasteServer:
             f"struct({', '.join(_CALL)}) AS query",
             "profile AS vector",
             "num_recommendations AS k",
-            f"{_pool('not_skied_only', 'usual_region')} AS pool",
+            CALLED_POOL,
         )
         return self._index.search(queries).selectExpr("query.*", "rank", "item AS pid", "distance")
 
@@ -64,29 +77,25 @@ class TasteServer:
         answers = requests.join(self.answer_calls(calls), _CALL)
         return answers.select("request_id", "rank", "persona_guid", "pid", "distance")
 
-    def unanswered(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
-        """``request_id, persona_guid, reason`` for each request without a row in ``answers``."""
+    def unanswered(self, requests: DataFrame) -> DataFrame:
+        """``request_id, persona_guid, reason`` for each request that gets no answer."""
         reason = """CASE
             WHEN num_recommendations < 1 THEN 'count_below_one'
             WHEN persona_guid IS NULL THEN 'no_persona'
             WHEN profile IS NULL THEN 'no_visits'
-            WHEN usual_region AND region_id IS NULL THEN 'no_usual_region'
-            ELSE 'no_candidates'
+            WHEN pool IS NULL THEN 'no_usual_region'
+            WHEN count IS NULL THEN 'no_candidates'
         END"""
         return (
             _with_defaults(requests)
-            .join(answers.where("rank = 1"), "request_id", "left_anti")
             .join(self.profiles, "persona_guid", "left")
+            .selectExpr("*", CALLED_POOL)
+            .join(self._items.groupBy("pool").count(), "pool", "left")
             .selectExpr("request_id", "persona_guid", f"{reason} AS reason")
+            .where("reason IS NOT NULL")
         )
 
 
-def _pool(not_skied_only: str, usual_region: str) -> str:
-    """The pool's name; null, and so matching nothing, if it needs a region and there is none."""
-    scope = f"if({not_skied_only}, 'new', 'all')"
-    return f"concat({scope}, if({usual_region}, concat('/', region_id), ''))"
-
-
 def _with_defaults(requests: DataFrame) -> DataFrame:
     return requests.selectExpr(
         "request_id",

@@ -9,10 +9,10 @@ from slopewise.functions.vectors import round_elements
 from slopewise.operators.features import IS_COMPLETE_PISTE, IS_COMPLETE_SLOPE, SLOPE_ATTRIBUTES
 from slopewise.operators.history import PROFILE_DECIMALS, History, segment_counts, with_visit_counts
 from slopewise.operators.ranking import number_rows, unroll
-from slopewise.plans.common import load_history, read_valid_slopes
+from slopewise.plans.common import load_clustered_history, load_history, read_valid_slopes
 from slopewise.session import checkpoint, together
 from slopewise.sources import records, sessions
-from slopewise.sources.catalog import slope_listings
+from slopewise.sources.catalog import checked_slope_listings, slope_listings
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import Outputs
 
@@ -26,14 +26,27 @@ def session_activity(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Sessions with unreadable JSON are quarantined, and values that do not convert are reported.
     """
     outputs = Outputs(spark, out_dir)
-    parsed = checkpoint(sessions.parse_sessions(read_input(spark, data_dir, "ski_sessions")))
-    report = records.unconverted_values(sessions.segment_texts(parsed), sessions.SEGMENT_FIELDS)
-    return together(
+    uploads = read_input(spark, data_dir, "ski_sessions")
+    activity, _ = together(
         spark,
-        lambda: outputs.table("activity").replace(sessions.typed_segments(parsed)),
-        lambda: outputs.table("sessions_quarantine").replace(sessions.unreadable_sessions(parsed)),
-        lambda: outputs.table("activity_unconverted").replace(report),
-    )[0]
+        lambda: outputs.table("activity").replace(sessions.checked_activity(uploads)),
+        lambda: outputs.table("sessions_quarantine").replace(sessions.unreadable_sessions(uploads)),
+    )
+    outputs.table("activity_unconverted").replace(records.unconverted_values(activity))
+    return activity.drop("unconverted")
+
+
+def unconverted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values in sessions and catalogue that are not what their column needs."""
+    checked = {
+        "activity": sessions.checked_activity(read_input(spark, data_dir, "ski_sessions")),
+        "slopes": checked_slope_listings(read_input(spark, data_dir, "catalog_documents")),
+    }
+    in_activity, in_slopes = (
+        records.unconverted_values(rows).selectExpr(f"'{name}' AS source", "*")
+        for name, rows in checked.items()
+    )
+    return in_activity.union(in_slopes)
 
 
 def persona_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +86,7 @@ def ordered_history(
 ) -> DataFrame:
     """List each persona's visits with their cluster, numbered by slope colour and then id."""
     details = ("pid", "cluster", "slope_type", "difficulty", "name")
-    visits = load_history(spark, data_dir, clustered=True).of(personas).visits()
+    visits = load_clustered_history(spark, data_dir).of(personas).visits()
     counted = visits.selectExpr("persona_guid", "visits", *details)
     numbered = number_rows(counted, ["persona_guid"], ["slope_type", "pid"], "last", "visits")
     each_visit = unroll(numbered, "last - visits + 1", "last", "row_no")

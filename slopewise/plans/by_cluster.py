@@ -6,30 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.functions.vectors import matrix_literal
-from slopewise.models.registry import SLOPE_CLUSTER, ModelRegistry
+from slopewise.models.registry import SLOPE_CLUSTER, Model, ModelRegistry
+from slopewise.models.scoring import with_cluster
 from slopewise.models.trainer import ClusterTrainer
 from slopewise.operators.features import SLOPE_ATTRIBUTES
 from slopewise.operators.history import History
 from slopewise.operators.ranking import number_rows
-from slopewise.operators.recommenders import DEFAULT_COUNT, by_dominant_cluster, by_drawn_cluster
+from slopewise.operators.recommenders import (
+    DEFAULT_COUNT,
+    Wish,
+    by_dominant_cluster,
+    by_drawn_cluster,
+)
 from slopewise.operators.sampling import explain_cluster_draw
 from slopewise.plans.catalog import slope_features
-from slopewise.plans.common import load_history, load_segment_counts, with_clusters
-from slopewise.session import together
+from slopewise.plans.common import load_clustered_history, load_counts
+from slopewise.session import checkpoint, together
 from slopewise.sources.outputs import Outputs
 
 
 def cluster_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each persona's visits per cluster and turn them into the weights of the draw."""
-    return load_history(spark, data_dir, clustered=True).cluster_affinity()
+    return load_clustered_history(spark, data_dir).cluster_affinity()
 
 
 def dominant_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each persona's most visited cluster, the lower on ties."""
-    return load_history(spark, data_dir, clustered=True).dominant_clusters()
+    return load_clustered_history(spark, data_dir).dominant_clusters()
 
 
-def weighted_cluster_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def weighted_cluster_draw(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Show every step of each persona's weighted cluster draw."""
     return explain_cluster_draw(cluster_affinity(spark, data_dir), seed)
 
@@ -45,8 +53,9 @@ def recommend_dominant_cluster(
     personas: Sequence[str] | None = None,
 ) -> DataFrame:
     """Recommend random slopes from each persona's most visited cluster."""
-    history = load_history(spark, data_dir, clustered=True).of(personas)
-    picks = by_dominant_cluster(history, not_skied_only, usual_region, num_recommendations, seed)
+    history = load_clustered_history(spark, data_dir).of(personas)
+    wish = Wish(not_skied_only, usual_region, num_recommendations)
+    picks = by_dominant_cluster(history, wish, seed)
     return Outputs(spark, out_dir).table("dominant_cluster_recommendations").replace(picks)
 
 
@@ -62,10 +71,9 @@ def recommend_weighted_cluster(
     proportional: bool = False,
 ) -> DataFrame:
     """Draw a cluster for each persona, favouring often visited ones, and recommend from it."""
-    history = load_history(spark, data_dir, clustered=True).of(personas)
-    lists = by_drawn_cluster(
-        history, not_skied_only, usual_region, num_recommendations, seed, proportional
-    )
+    history = load_clustered_history(spark, data_dir).of(personas)
+    wish = Wish(not_skied_only, usual_region, num_recommendations)
+    lists = by_drawn_cluster(history, wish, seed, proportional)
     return Outputs(spark, out_dir).table("weighted_cluster_recommendations").replace(lists)
 
 
@@ -83,15 +91,14 @@ def train_and_recommend_by_cluster(
     outputs = Outputs(spark, out_dir)
     registry = ModelRegistry(spark, outputs.path)
 
-    def deploy_clusters() -> DataFrame:
+    def train() -> tuple[Model, DataFrame]:
         slopes = slope_features(spark, data_dir, outputs.path)
-        model = ClusterTrainer(slopes, "pid", seed).saved("kmeans", registry, SLOPE_CLUSTER)
-        registry.deploy(SLOPE_CLUSTER, model.model_id)
-        return slopes
+        saved = ClusterTrainer(slopes, "pid", seed).saved("kmeans", registry, SLOPE_CLUSTER)
+        model = registry.publish(SLOPE_CLUSTER, saved)
+        return model, checkpoint(with_cluster(slopes, model))
 
-    history = History(*together(spark, deploy_clusters, lambda: load_segment_counts(spark, data_dir)))
-    deployed = registry.load(SLOPE_CLUSTER)
-    lists = by_drawn_cluster(with_clusters(history, deployed), True, False, num_recommendations, seed)
+    (deployed, clustered), counts = together(spark, train, lambda: load_counts(spark, data_dir))
+    lists = by_drawn_cluster(History(clustered, counts), Wish(count=num_recommendations), seed)
     return outputs.table("trained_cluster_recommendations").replace(
         lists.selectExpr("* EXCEPT (region_id)", f"{matrix_literal(deployed.vectors)} AS centres")
     )
@@ -104,10 +111,10 @@ def suggested_vs_skied(
     personas: Sequence[str] | None = None,
 ) -> DataFrame:
     """Put each persona's cluster suggestions beside the slopes it has skied, for review."""
-    history = load_history(spark, data_dir, clustered=True).of(personas)
-    picks = by_dominant_cluster(history, False, True, DEFAULT_COUNT, seed)
-    by_pid = "row_number() OVER (PARTITION BY persona_guid ORDER BY pid)"
-    suggested = picks.selectExpr("persona_guid", "'suggested' AS kind", f"{by_pid} AS row_no", "pid")
+    history = load_clustered_history(spark, data_dir).of(personas)
+    picks = by_dominant_cluster(history, Wish(not_skied_only=False, usual_region=True), seed)
+    by_pid = "row_number() OVER (PARTITION BY persona_guid ORDER BY pid) AS row_no"
+    suggested = picks.selectExpr("persona_guid", "'suggested' AS kind", by_pid, "pid")
     visited = history.visits().select("persona_guid", "pid")
     skied = number_rows(visited, ["persona_guid"], ["pid"], "row_no").selectExpr(
         "persona_guid", "'skied' AS kind", "int(row_no) AS row_no", "pid"

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,10 @@ from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.operators.features import SLOPE_ATTRIBUTES
 from slopewise.operators.history import History, segment_counts
 from slopewise.operators.neighbors.approximate import Accuracy, ListIndex
-from slopewise.operators.recommenders import DEFAULT_COUNT, by_taste
+from slopewise.operators.recommenders import DEFAULT_COUNT, Wish, by_taste
 from slopewise.operators.refresh import RecommendationStore
 from slopewise.operators.serving import TasteServer
-from slopewise.plans.common import load_history, load_slopes
-from slopewise.plans.sql_api import register_sql
+from slopewise.plans.common import load_clustered_history, load_history, load_slopes
 from slopewise.session import checkpoint, together
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import Outputs
@@ -34,7 +32,7 @@ def recommend_mean(
 ) -> DataFrame:
     """Recommend to every persona the slopes nearest to its taste that nobody has skied yet."""
     history = load_history(spark, data_dir).of(personas)
-    recommendations = by_taste(history, not_skied_only, usual_region, num_recommendations)
+    recommendations = by_taste(history, Wish(not_skied_only, usual_region, num_recommendations))
     return Outputs(spark, out_dir).table("taste_recommendations").replace(recommendations)
 
 
@@ -46,8 +44,8 @@ def recommend_mean_usual_region(
     personas: Sequence[str] | None = None,
 ) -> DataFrame:
     """Recommend unskied slopes within each persona's usual region, described and with cluster."""
-    history = load_history(spark, data_dir, clustered=True).of(personas)
-    nearest = by_taste(history, usual_region=True, count=num_recommendations)
+    history = load_clustered_history(spark, data_dir).of(personas)
+    nearest = by_taste(history, Wish(usual_region=True, count=num_recommendations))
     described = nearest.join(history.slopes, "pid").selectExpr(
         *nearest.columns, "cluster", *SLOPE_ATTRIBUTES
     )
@@ -63,7 +61,7 @@ def recommend_mean_own_history(
 ) -> DataFrame:
     """Recommend the nearest slopes that the persona has not skied itself, whoever else has."""
     history = load_history(spark, data_dir).of(personas)
-    recommendations = by_taste(history, count=num_recommendations, own_history=True)
+    recommendations = by_taste(history, Wish(count=num_recommendations), own_history=True)
     return Outputs(spark, out_dir).table("own_history_recommendations").replace(recommendations)
 
 
@@ -92,21 +90,18 @@ def recommend_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     outputs = Outputs(spark, out_dir)
     requests = read_input(spark, data_dir, "recommendation_requests")
     server = TasteServer.of(load_history(spark, data_dir))
-    answers = outputs.table("request_answers").replace(server.answer(requests))
-    outputs.table("unanswered_requests").replace(server.unanswered(requests, answers))
+    answers, _ = together(
+        spark,
+        lambda: outputs.table("request_answers").replace(server.answer(requests)),
+        lambda: outputs.table("unanswered_requests").replace(server.unanswered(requests)),
+    )
     return answers
 
 
-def sql_recommender_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the taste recommender from SQL under each combination of its two filters."""
-    register_sql(spark, data_dir)
-    calls = (
-        f"""SELECT persona_guid, {unskied} AS not_skied_only, {regional} AS usual_region,
-                   rank, pid, distance
-            FROM recommend_mean(not_skied_only => {unskied}, usual_region => {regional})"""
-        for unskied, regional in product(("true", "false"), repeat=2)
-    )
-    return spark.sql(" UNION ALL ".join(calls))
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the calls that get no recommendation, each with the reason."""
+    server = TasteServer.of(load_history(spark, data_dir))
+    return server.unanswered(read_input(spark, data_dir, "recommendation_requests"))
 
 
 def recommendation_refresh(
@@ -142,7 +137,7 @@ def recommend_mean_backtest(
     personas = past.visits().select("persona_guid").distinct().count()
 
     def outcome(usual_region: bool) -> DataFrame:
-        lists = by_taste(past, True, usual_region, num_recommendations, own_history=True)
+        lists = by_taste(past, Wish(True, usual_region, num_recommendations), own_history=True)
         judged = lists.join(discoveries.selectExpr("*", "persona_guid AS hit"), pair, "left")
         return judged.selectExpr(
             f"{usual_region} AS usual_region",
@@ -160,4 +155,5 @@ def _split_sessions(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[Da
     """Sessions uploaded before ``cutoff`` or at an unknown time, and all the others."""
     sessions = read_input(spark, data_dir, "ski_sessions")
     uploaded, moment = F.col("uploaded_at"), F.lit(cutoff).cast("timestamp_ntz")
-    return sessions.where(uploaded.isNull() | (uploaded < moment)), sessions.where(uploaded >= moment)
+    earlier = sessions.where(uploaded.isNull() | (uploaded < moment))
+    return earlier, sessions.where(uploaded >= moment)

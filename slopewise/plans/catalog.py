@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from slopewise.operators.features import SLOPE_ATTRIBUTES, with_piste_features
 from slopewise.operators.summaries import count_slopes, measure_statistics
 from slopewise.plans.common import load_slopes, read_valid_slopes
-from slopewise.session import checkpoint, together
 from slopewise.sources import catalog, records
 from slopewise.sources.catalog import DEFAULT_LANGUAGE
 from slopewise.sources.inputs import read_input
@@ -18,15 +17,10 @@ def slope_catalog(
 ) -> DataFrame:
     """Flatten the JSON catalogue into a typed slope table; report values that did not convert."""
     outputs = Outputs(spark, out_dir)
-    fields = catalog.slope_fields(language)
     documents = read_input(spark, data_dir, "catalog_documents")
-    texts = checkpoint(catalog.item_texts(documents, catalog.SLOPE_DOCUMENT, fields))
-    report = records.unconverted_values(texts, fields)
-    return together(
-        spark,
-        lambda: outputs.table("slopes").replace(catalog.typed_items(texts, fields)),
-        lambda: outputs.table("slopes_unconverted").replace(report),
-    )[0]
+    slopes = outputs.table("slopes").replace(catalog.checked_slope_listings(documents, language))
+    outputs.table("slopes_unconverted").replace(records.unconverted_values(slopes))
+    return slopes.drop("unconverted")
 
 
 def region_catalog(

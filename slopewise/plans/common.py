@@ -4,7 +4,9 @@ Each is checkpointed: it is far smaller than the JSON or log that it comes from,
 several times.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,24 +53,27 @@ def load_mapped_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each persona used each id."""
     return checkpoint(segment_counts(read_input(spark, data_dir, "ski_sessions")))
 
 
-def load_history(spark: SparkSession, data_dir: str, clustered: bool = False) -> History:
-    """All personas' visits to the valid slopes, with the deployed clusters if ``clustered``."""
-    slopes = load_clustered_slopes if clustered else load_slopes
-    return History(
-        *together(
-            spark, lambda: slopes(spark, data_dir), lambda: load_segment_counts(spark, data_dir)
-        )
-    )
+def load_history(
+    spark: SparkSession, data_dir: str, slopes: Callable[[], DataFrame] | None = None
+) -> History:
+    """All personas' visits, counted while ``slopes`` (default: with features) are being loaded."""
+    slopes = slopes or partial(load_slopes, spark, data_dir)
+    return History(*together(spark, slopes, lambda: load_counts(spark, data_dir)))
+
+
+def load_clustered_history(spark: SparkSession, data_dir: str) -> History:
+    """All personas' visits to the slopes, which have their ``cluster`` in the deployed model."""
+    return load_history(spark, data_dir, lambda: checkpoint(load_clustered_slopes(spark, data_dir)))
 
 
 def with_clusters(history: History, model: Model) -> History:
     """The same history, with the slopes assigned to the clusters of ``model``."""
-    return replace(history, slopes=with_cluster(history.slopes, model))
+    return replace(history, slopes=checkpoint(with_cluster(history.slopes, model)))
 
 
 def read_visited_pistes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Loading delivered files from a folder into typed tables, each file exactly once."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.functions import json_text
 from slopewise.operators.ranking import number_rows
-from slopewise.session import checkpoint, together
+from slopewise.session import cached, checkpoint
 from slopewise.sources.feeds import FEEDS, Feed
 from slopewise.sources.files import read_lines, read_whole_files, split_lines
 from slopewise.sources.inputs import read_input
@@ -66,33 +67,32 @@ def catalog_json_load(
 
     columns = ("document_id", "name", "content", "file_name")
     checked = checkpoint(files.selectExpr(*columns, f"{json_text.is_well_formed('content')} valid"))
-    together(
-        spark,
-        lambda: store.append(checked.where("valid").drop("valid")),
-        lambda: quarantine.append(checked.where("NOT valid").drop("valid")),
-    )
+    store.append(checked.where("valid").drop("valid"))
+    quarantine.append(checked.where("NOT valid").drop("valid"))
     item_count = f"bigint(array_size({json_text.parse('content', 'array<string>', 'items')}))"
-    stored = store.read().selectExpr("document_id", "name", "true stored", f"{item_count} item_count")
+    stored = store.read().selectExpr(
+        "document_id", "name", "true AS stored", f"{item_count} AS item_count"
+    )
     return stored.union(quarantine.read().selectExpr("document_id", "name", "false", "NULL"))
 
 
 def _load_feed(outputs: Outputs, folder: str, feed: Feed, serial_id: bool = False) -> DataFrame:
     """Append new files' good lines to the feed's table and their bad lines to its quarantine.
 
-    Each table takes only files that it does not have, so a rerun completes whichever write was
+    Each table takes only what it does not have, so a rerun completes whichever write was
     lost. A rejected file can be corrected and delivered again under its name.
     """
     table, quarantine = outputs.table(feed.table), outputs.table(f"{feed.table}_quarantine")
-    lines = checkpoint(feed.parse(read_lines(outputs.spark, folder, _file_names(table))))
-    bad = lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
-    good = lines.where("reason IS NULL").selectExpr("file_name", "line_no", *feed.columns)
-    if feed.all_or_nothing:
-        good = good.join(bad.select("file_name").distinct(), "file_name", "left_anti")
-    if serial_id:
-        good = _with_serial(good, "id", ["file_name", "line_no"], table)
-    # A file counts as loaded once it is in the table, so its bad lines must be safe before that.
-    quarantine.append(_not_in(bad, quarantine))
-    table.append(good.drop("line_no"))
+    with cached(feed.parse(read_lines(outputs.spark, folder, _file_names(table)))) as lines:
+        bad = lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+        # A file counts as loaded once it is in the table, so its bad lines must be safe first.
+        quarantine.append(_not_in(bad, quarantine, bad.columns))
+        good = lines.where("reason IS NULL").selectExpr("file_name", "line_no", *feed.columns)
+        if feed.all_or_nothing:
+            good = good.join(bad.select("file_name").distinct(), "file_name", "left_anti")
+        if serial_id:
+            good = _with_serial(good, "id", ["file_name", "line_no"], table)
+        table.append(good.drop("line_no"))
     return table.read()
 
 
@@ -100,9 +100,8 @@ def _file_names(table: Table) -> DataFrame | None:
     return table.read().select("file_name").distinct() if table.exists() else None
 
 
-def _not_in(rows: DataFrame, table: Table) -> DataFrame:
-    known = _file_names(table)
-    return rows if known is None else rows.join(known, "file_name", "left_anti")
+def _not_in(rows: DataFrame, table: Table, keys: Sequence[str] = ("file_name",)) -> DataFrame:
+    return rows.join(table.read(), list(keys), "left_anti") if table.exists() else rows
 
 
 def _with_serial(rows: DataFrame, name: str, order: list[str], *earlier: Table) -> DataFrame:

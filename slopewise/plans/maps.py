@@ -9,13 +9,8 @@ from slopewise.models.registry import SLOPE_CLUSTER, SLOPE_REDUCTION, ModelRegis
 from slopewise.models.scoring import coordinates
 from slopewise.models.trainer import ClusterTrainer
 from slopewise.operators.history import History
-from slopewise.operators.recommenders import DEFAULT_COUNT, by_drawn_cluster, by_taste
-from slopewise.plans.common import (
-    load_history,
-    load_mapped_slopes,
-    load_segment_counts,
-    with_clusters,
-)
+from slopewise.operators.recommenders import Wish, by_drawn_cluster, by_taste
+from slopewise.plans.common import load_history, load_mapped_slopes, with_clusters
 from slopewise.session import together
 from slopewise.sources.outputs import Outputs
 
@@ -34,16 +29,17 @@ def cluster_map(
     outputs = Outputs(spark, out_dir)
     registry = ModelRegistry(spark, outputs.path)
     history = load_history(spark, data_dir)
-    slopes = history.slopes
+    trainer = ClusterTrainer(history.slopes, "pid", seed)
     clusters, projection, personas = together(
         spark,
-        lambda: registry.publish(SLOPE_CLUSTER, ClusterTrainer(slopes, "pid", seed).train("kmeans")),
-        lambda: registry.publish(SLOPE_REDUCTION, fit_pca(slopes)),
+        lambda: registry.publish(SLOPE_CLUSTER, trainer.train("kmeans")),
+        lambda: registry.publish(SLOPE_REDUCTION, fit_pca(history.slopes)),
         lambda: _busiest_persona(history) if persona is None else [persona],
     )
     mine = with_clusters(history, clusters).of(personas)
-    lists = by_drawn_cluster(mine, False, True, DEFAULT_COUNT, seed)
-    marked = _with_counts(mine.slopes, skied=mine.visits(), picked=lists.selectExpr("explode(pids) pid"))
+    lists = by_drawn_cluster(mine, Wish(not_skied_only=False, usual_region=True), seed)
+    picks = lists.selectExpr("explode(pids) AS pid")
+    marked = _with_counts(mine.slopes, skied=mine.visits(), picked=picks)
     x, y = coordinates(projection)
     return outputs.table("persona_map").replace(
         marked.selectExpr(
@@ -61,17 +57,11 @@ def cluster_map_all_personas(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Map all slopes with the deployed models, with how many personas skied or are offered each."""
-    history = History(
-        *together(
-            spark,
-            lambda: load_mapped_slopes(spark, data_dir),
-            lambda: load_segment_counts(spark, data_dir),
-        )
-    )
+    history = load_history(spark, data_dir, lambda: load_mapped_slopes(spark, data_dir))
     counted = _with_counts(
         history.slopes.select("pid", "x", "y", "cluster"),
         skied_by=history.visits(),
-        recommended_to=by_taste(history, usual_region=True),
+        recommended_to=by_taste(history, Wish(usual_region=True)),
     )
     return Outputs(spark, out_dir).table("slope_map").replace(counted)
 

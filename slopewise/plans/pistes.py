@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.functions.vectors import matrix_literal
-from slopewise.models.piste_models import PISTE_CLUSTERS, publish_habit_model, publish_piste_clusters
+from slopewise.models.piste_models import (
+    PISTE_CLUSTER_COUNT,
+    publish_habit_model,
+    publish_piste_clusters,
+)
 from slopewise.operators import pooled
 from slopewise.operators.features import PISTE_ATTRIBUTES
 from slopewise.operators.recommenders import DEFAULT_COUNT
@@ -19,7 +23,8 @@ def recommend_pooled_mean(
 ) -> DataFrame:
     """Recommend the unskied pistes nearest to the average of everyone's visits."""
     pistes = load_pistes(spark, data_dir, *PISTE_ATTRIBUTES)
-    nearest = pooled.by_mean(pistes, not_skied_only, num_recommendations)
+    profile = pooled.pooled_profile(pistes)
+    nearest = pooled.by_mean(pistes, profile, not_skied_only, num_recommendations)
     return nearest.selectExpr("rank", "id", "distance", *PISTE_ATTRIBUTES)
 
 
@@ -33,7 +38,8 @@ def recommend_pooled_cluster(
 ) -> DataFrame:
     """Learn piste clusters and recommend random unskied pistes from the most visited one."""
     pistes = load_pistes(spark, data_dir, "name")
-    model = publish_piste_clusters(pistes, output_registry(spark, out_dir), PISTE_CLUSTERS, seed)
+    registry = output_registry(spark, out_dir)
+    model = publish_piste_clusters(pistes, registry, PISTE_CLUSTER_COUNT, seed)
     return pooled.by_cluster(pistes, model, not_skied_only, num_recommendations, seed).selectExpr(
         "pick",
         "id",
@@ -54,9 +60,24 @@ def recommend_habit(
 ) -> DataFrame:
     """Learn which kinds of piste get skied and recommend the unskied ones that score best."""
     pistes = load_pistes(spark, data_dir, *PISTE_ATTRIBUTES)
-    model = publish_habit_model(pistes, output_registry(spark, out_dir))
-    if model:
-        best = pooled.by_habit(pistes, model, not_skied_only, num_recommendations)
-    else:
-        best = pistes.limit(0).selectExpr("*", "0 AS rank", "0D AS score")
+    model = publish_habit_model(pooled.habit_rows(pistes), output_registry(spark, out_dir))
+    best = pooled.by_habit(pistes, model, not_skied_only, num_recommendations)
     return best.selectExpr("rank", "id", "score", *PISTE_ATTRIBUTES)
+
+
+def balanced_habit_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    per_class: int = pooled.HABIT_SAMPLE_PER_CLASS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit the habit model on as many skied as unskied pistes, and score every complete piste.
+
+    Balancing keeps the share of pistes that happen to be skied from shifting all scores.
+    """
+    pistes = load_pistes(spark, data_dir)
+    sample = pooled.balanced_habit_rows(pistes, per_class, seed)
+    model = publish_habit_model(sample, output_registry(spark, out_dir))
+    scored = pooled.with_habit_score(pistes, model)
+    return scored.selectExpr("id", "visits > 0 AS skied", "score", "in_band")

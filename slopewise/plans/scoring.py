@@ -1,5 +1,7 @@
 """Applying and comparing the saved models in ``data_dir``. Nothing here trains or deploys."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,16 +71,20 @@ def component_extremes(spark: SparkSession, data_dir: str, top: int = 5) -> Data
     return extremes.selectExpr("axis", "pid", "rank", "coordinate", *details)
 
 
-def model_version_shift(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+def model_version_shift(
+    spark: SparkSession, data_dir: str, version: int | None = None
+) -> DataFrame:
     """Show how slopes would move from the deployed clusters to a version's (default: newest)."""
     registry = ModelRegistry(spark, data_dir)
+    load_pinned = registry.newest if version is None else partial(registry.load, version=version)
     slopes, deployed, pinned = together(
         spark,
         lambda: load_slopes(spark, data_dir),
         lambda: registry.load(SLOPE_CLUSTER),
-        lambda: registry.newest(SLOPE_CLUSTER) if version is None else registry.load(SLOPE_CLUSTER, version),
+        lambda: load_pinned(SLOPE_CLUSTER),
     )
-    both = with_cluster(with_cluster(slopes, deployed, "deployed_cluster"), pinned, "pinned_cluster")
+    as_deployed = with_cluster(slopes, deployed, "deployed_cluster")
+    both = with_cluster(as_deployed, pinned, "pinned_cluster")
     return count_slopes(both, "deployed_cluster", "pinned_cluster").selectExpr(
         "* EXCEPT (slopes)",
         f"{deployed.model_id}L AS deployed_model_id",
@@ -125,8 +131,8 @@ def habit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = habit_rows(pistes).selectExpr("count(*)", "var_pop(skied)", errors)
     count, variance, mean_squares = figures.collect()[0]
     rows = (
-        (m.model_id, count, error, 1 - error / variance if variance else None, m.model_id == deployed)
-        for m, error in zip(models, mean_squares, strict=True)
+        (m.model_id, count, mse, 1 - mse / variance if variance else None, m.model_id == deployed)
+        for m, mse in zip(models, mean_squares, strict=True)
     )
     return small_frame(
         spark,

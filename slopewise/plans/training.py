@@ -1,6 +1,7 @@
 """Training models. Each job saves its model in the registry in ``out_dir``."""
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +10,21 @@ from slopewise.functions.vectors import matrix_literal
 from slopewise.models.birch import fit_birch
 from slopewise.models.clustering import Clustering, best
 from slopewise.models.linear import fit_pca
-from slopewise.models.piste_models import PISTE_CLUSTERS, publish_habit_model, publish_piste_clusters
+from slopewise.models.piste_models import (
+    PISTE_CLUSTER_COUNT,
+    publish_habit_model,
+    publish_piste_clusters,
+)
 from slopewise.models.registry import SLOPE_CLUSTER, SLOPE_REDUCTION, Model, ModelRegistry
 from slopewise.models.scoring import coordinates, with_cluster
 from slopewise.models.trainer import ALGORITHMS, BIRCH_CLUSTERS, BIRCH_THRESHOLD, ClusterTrainer
 from slopewise.operators.features import complete_pistes
-from slopewise.operators.pooled import HABIT_FEATURES, balanced_habit_rows
+from slopewise.operators.pooled import (
+    HABIT_FEATURES,
+    HABIT_SAMPLE_PER_CLASS,
+    balanced_habit_rows,
+    habit_rows,
+)
 from slopewise.plans.common import load_slopes, output_registry, read_visited_pistes
 from slopewise.session import small_frame, together
 from slopewise.sources.inputs import read_input
@@ -26,19 +36,20 @@ def piste_kmeans(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    clusters: int = PISTE_CLUSTERS,
+    clusters: int = PISTE_CLUSTER_COUNT,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn k-means clusters of the complete pistes and assign each piste to one."""
     pistes = complete_pistes(read_input(spark, data_dir, "pistes"))
     model = publish_piste_clusters(pistes, output_registry(spark, out_dir), clusters, seed)
-    return _assignments(pistes, "id", model)
+    assigned = with_cluster(pistes, model, distance="distance")
+    return assigned.selectExpr("id", "cluster", _centre(model), "distance")
 
 
 def slope_kmeans_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train k-means on the slopes for 2 to 10 clusters and save the one with the best silhouette."""
+    """Train k-means for 2 to 10 clusters and save the one with the best silhouette."""
     return _search(spark, data_dir, output_registry(spark, out_dir), "kmeans", seed)
 
 
@@ -73,12 +84,12 @@ def slope_affinity_propagation(
     ``exemplar_pid`` is the lowest id among the slopes that have the exemplar's features.
     """
     slopes = load_slopes(spark, data_dir)
-    registry = output_registry(spark, out_dir)
-    model = ClusterTrainer(slopes, "pid", seed).saved("affinity_propagation", registry, SLOPE_CLUSTER)
+    trainer = ClusterTrainer(slopes, "pid", seed)
+    model = trainer.saved("affinity_propagation", output_registry(spark, out_dir), SLOPE_CLUSTER)
     members = with_cluster(slopes, model, distance="distance").selectExpr("*", _centre(model))
     exemplars = dict(members.where("features = centre").groupBy("cluster").min("pid").collect())
     pids = ", ".join(f"{exemplars[cluster]}L" for cluster in range(len(model.vectors)))
-    exemplar = f"bigint(array({pids})[cluster]) AS exemplar_pid"
+    exemplar = f"bigint(get(array({pids}), cluster)) AS exemplar_pid"
     return members.selectExpr("pid", "cluster", exemplar, "centre", "distance")
 
 
@@ -91,12 +102,11 @@ def slope_cluster_train_deploy(
     """
     registry = output_registry(spark, out_dir)
     trainer = ClusterTrainer(load_slopes(spark, data_dir), "pid", seed)
-    models = together(
-        spark, *(lambda a=algorithm: trainer.saved(a, registry, SLOPE_CLUSTER) for algorithm in ALGORITHMS)
-    )
+    trainings = (partial(trainer.saved, name, registry, SLOPE_CLUSTER) for name in ALGORITHMS)
+    models = together(spark, *trainings)
     results = [Clustering.from_model(model) for model in models]
     winner = models[results.index(best(results))]
-    registry.deploy(SLOPE_CLUSTER, winner.model_id)
+    registry.publish(SLOPE_CLUSTER, winner)
     rows = (
         (m.algorithm, r.points, len(r.centres), r.centres, r.cost, r.silhouette, m is winner)
         for m, r in zip(models, results, strict=True)
@@ -113,7 +123,10 @@ def slope_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def habit_training_sample(
-    spark: SparkSession, data_dir: str, per_class: int = 200, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    per_class: int = HABIT_SAMPLE_PER_CLASS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Draw a balanced training set of skied and unskied pistes, as five features and a label."""
     return balanced_habit_rows(read_visited_pistes(spark, data_dir), per_class, seed)
@@ -121,11 +134,13 @@ def habit_training_sample(
 
 def habit_model_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a linear model of whether a piste gets skied, and list its coefficients."""
-    model = publish_habit_model(read_visited_pistes(spark, data_dir), output_registry(spark, out_dir))
+    training = habit_rows(read_visited_pistes(spark, data_dir))
+    model = publish_habit_model(training, output_registry(spark, out_dir))
     rows = []
     if model:
         metrics = json.loads(model.metrics)
-        terms = zip(["intercept", *HABIT_FEATURES], [*model.offsets, *model.vectors[0]], strict=True)
+        coefficients = [*model.offsets, *model.vectors[0]]
+        terms = zip(["intercept", *HABIT_FEATURES], coefficients, strict=True)
         rows = [(*term, metrics["training_rows"], metrics["r2"]) for term in terms]
     schema = "term string, coefficient double, training_rows bigint, r2 double"
     return small_frame(spark, rows, schema)
@@ -138,14 +153,11 @@ def _search(
     chosen = best(results) if results else None
     if chosen:
         registry.save(SLOPE_CLUSTER, chosen.as_model(algorithm, seed=seed))
-    rows = ((len(r.centres), r.points, r.centres, r.cost, r.silhouette, r is chosen) for r in results)
+    rows = (
+        (len(r.centres), r.points, r.centres, r.cost, r.silhouette, r is chosen) for r in results
+    )
     return small_frame(spark, rows, f"k int, slopes bigint, {_SCORES}, chosen boolean")
 
 
 def _centre(model: Model) -> str:
-    return f"{matrix_literal(model.vectors)}[cluster] AS centre"
-
-
-def _assignments(items: DataFrame, key: str, model: Model) -> DataFrame:
-    assigned = with_cluster(items, model, distance="distance")
-    return assigned.selectExpr(key, "cluster", _centre(model), "distance")
+    return f"get({matrix_literal(model.vectors)}, cluster) AS centre"

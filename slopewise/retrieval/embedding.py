@@ -1,20 +1,19 @@
 """Turning a text column into vectors with any embedding model."""
 
-import functools
 import hashlib
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slopewise.operators.batches import from_matrix
 
-_WORD = re.compile(r"[^\W_]+")
+_SPACE = np.uint32(ord(" "))
 
 
 class Embedder(Protocol):
@@ -28,9 +27,15 @@ class Embedder(Protocol):
         """Called once per task. The result maps texts to a matrix with one row each."""
 
 
-def words(text: str) -> list[str]:
-    """The lower-cased runs of letters and digits."""
-    return _WORD.findall(text.lower())
+def words(texts: list[str]) -> pa.ListArray:
+    """The lower-cased runs of letters and digits in each text."""
+    return pc.ascii_split_whitespace(pa.array(map(_only_words, texts), pa.large_string()))
+
+
+def _only_words(text: str) -> str | None:
+    characters = np.frombuffer(text.lower().encode("utf-32-le"), "<U1")
+    blanked = np.where(np.strings.isalnum(characters), characters.view("<u4"), _SPACE)
+    return blanked.tobytes().decode("utf-32-le").strip() or None
 
 
 def to_unit_length(vectors: np.ndarray) -> np.ndarray:
@@ -53,22 +58,19 @@ class HashingEmbedder:
         return f"word-hashing-{self.width}"
 
     def load(self) -> Callable[[list[str]], np.ndarray]:
-        width = self.width
-
-        @functools.lru_cache(maxsize=1 << 18)
-        def counter_of(word: str) -> int:
-            digest = hashlib.md5(word.encode(), usedforsecurity=False).digest()
-            return int.from_bytes(digest[:4], "big") % width + width * (digest[4] % 2)
+        return self._embed
 
-        def embed(texts: list[str]) -> np.ndarray:
-            vectors = np.empty((len(texts), width))
-            for vector, text in zip(vectors, texts, strict=True):
-                counters = np.fromiter(map(counter_of, words(text)), dtype=np.int64)
-                counts = np.bincount(counters, minlength=2 * width)
-                np.subtract(counts[:width], counts[width:], out=vector)
-            return to_unit_length(vectors)
-
-        return embed
+    def _embed(self, texts: list[str]) -> np.ndarray:
+        """A word's MD5 digest gives its position (bytes 1 to 4) and its sign (byte 5)."""
+        found = words(texts)
+        coded = found.flatten().cast(pa.large_binary()).dictionary_encode()
+        digests = b"".join(hashlib.md5(word).digest() for word in coded.dictionary.to_numpy(False))
+        parts = np.frombuffer(digests, [("position", ">u4"), ("sign", "u1"), ("unused", "V11")])
+        word = coded.indices.to_numpy()
+        positions, signs = parts["position"] % self.width, 1.0 - 2 * (parts["sign"] % 2)
+        slots = found.value_parent_indices().to_numpy() * self.width + positions[word]
+        sums = np.bincount(slots, signs[word], len(texts) * self.width)
+        return to_unit_length(sums.reshape(len(texts), self.width))
 
 
 DEFAULT_EMBEDDER = HashingEmbedder()
@@ -76,6 +78,11 @@ DEFAULT_EMBEDDER = HashingEmbedder()
 
 def embedding(text: str, embedder: Embedder, unit_length: bool = False) -> Column:
     """The vector of the whole of column ``text``, in which null counts as empty."""
+    return embedding_function(embedder, unit_length)(text)
+
+
+def embedding_function(embedder: Embedder, unit_length: bool = False) -> Callable[[str], Column]:
+    """The model as a Spark function, which can also be registered for SQL."""
 
     @F.arrow_udf("array<double>")
     def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -87,7 +94,7 @@ def embedding(text: str, embedder: Embedder, unit_length: bool = False) -> Colum
             yield from_matrix(to_unit_length(vectors) if unit_length else vectors)
 
     # Spark copies a deterministic function into any filter on its result and runs the model twice.
-    return embed_texts.asNondeterministic()(text)
+    return embed_texts.asNondeterministic()
 
 
 def word_count(text: str) -> Column:
@@ -95,6 +102,7 @@ def word_count(text: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count_words(texts: pa.Array) -> pa.Array:
-        return pa.array([len(words(text)) for text in texts.fill_null("").to_pylist()], pa.int64())
+        counts = words(texts.fill_null("").to_pylist()).value_lengths()
+        return counts.fill_null(0).cast(pa.int64())
 
     return count_words(text)

@@ -39,7 +39,7 @@ class OnnxSentenceModel:
 
         def embed(texts: list[str]) -> np.ndarray:
             encoded = enumerate(map(tokenizer.encode, texts))
-            windows = [(row, part) for row, first in encoded for part in (first, *first.overflowing)]
+            windows = [(row, part) for row, head in encoded for part in (head, *head.overflowing)]
             # Windows of similar length share a call, which keeps padding short.
             windows.sort(key=lambda window: len(window[1]))
             rows, parts = zip(*windows, strict=True)
@@ -61,5 +61,5 @@ def _token_sums(session, windows) -> np.ndarray:
     for row, window in enumerate(windows):
         ids[row, : len(window)], mask[row, : len(window)] = window.ids, 1
     known = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-    vectors = session.run(None, {given.name: known[given.name] for given in session.get_inputs()})[0]
-    return np.einsum("wt,wtd->wd", mask, vectors)
+    inputs = {needed.name: known[needed.name] for needed in session.get_inputs()}
+    return np.einsum("wt,wtd->wd", mask, session.run(None, inputs)[0])

@@ -1,7 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -22,11 +22,9 @@ _SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any session of your own."""
-    builder = SparkSession.builder.appName("slopewise").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("slopewise").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -38,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="slopewise-"))
     return context.getCheckpointDir()
@@ -76,14 +74,20 @@ def share(spark: SparkSession, value: object) -> Callable:
     return lambda: cloudpickle.loads(variable.value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy every core, including those that a cluster may yet add."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle onto every core ahead of a step that computes far more than it reads.
 
     Adaptive execution sizes partitions by bytes and would leave such a step on a few tasks.
     """
-    spark = frame.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def together(spark: SparkSession, *steps: Callable) -> list:
@@ -91,3 +95,7 @@ def together(spark: SparkSession, *steps: Callable) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -37,33 +37,32 @@ def slope_fields(language: str = DEFAULT_LANGUAGE) -> tuple[Field, ...]:
     )
 
 
-def item_texts(documents: DataFrame, name: str, fields: Sequence[Field]) -> DataFrame:
-    """``document_id, item_no`` and the fields, as text, of every item in documents of this name."""
-    items = json_text.objects("content", records.json_type(fields), key="items")
-    return (
-        documents.where(f"name = '{name}'")
-        .selectExpr("document_id", f"posexplode({items}) AS (position, item)")
-        .selectExpr("document_id", "position + 1 AS item_no", *records.as_text("item", fields))
-    )
-
-
-def typed_items(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The rows of :func:`item_texts`, converted."""
-    return texts.selectExpr("document_id", "item_no", *records.as_typed(fields))
+def checked_slope_listings(documents: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
+    """One typed row for each time a slope is listed, with its ``unconverted`` values."""
+    return _items(documents, SLOPE_DOCUMENT, slope_fields(language))
 
 
 def slope_listings(documents: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """One typed row for each time a slope is listed, complete or not."""
-    fields = slope_fields(language)
-    return typed_items(item_texts(documents, SLOPE_DOCUMENT, fields), fields)
+    return checked_slope_listings(documents, language).drop("unconverted")
 
 
 def region_listings(documents: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """One row for each time a region is listed."""
     fields = (Field("region_id", "rid", "string"), Field("name", f"name.{language}", "string"))
-    return item_texts(documents, REGION_DOCUMENT, fields)
+    return _items(documents, REGION_DOCUMENT, fields).drop("unconverted")
 
 
 def malformed_documents(documents: DataFrame) -> DataFrame:
     """The documents whose content is missing or is not exactly one JSON value."""
     return documents.where(f"NOT {json_text.is_well_formed('content')}")
+
+
+def _items(documents: DataFrame, name: str, fields: Sequence[Field]) -> DataFrame:
+    items = json_text.objects("content", records.json_type(fields), key="items")
+    listed = (
+        documents.where(f"name = '{name}'")
+        .selectExpr("document_id", f"posexplode({items}) AS (position, item)")
+        .selectExpr("document_id", "position + 1 AS item_no", "item")
+    )
+    return records.typed_columns(listed, "item", fields)

@@ -14,7 +14,9 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).selectExpr(_FILE_NAME, "value AS content")
 
 
-def read_lines(spark: SparkSession, folder: str, except_files: DataFrame | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, except_files: DataFrame | None = None
+) -> DataFrame:
     """``file_name, line_no, line`` of the files whose name is not in ``except_files``.
 
     Lines end in LF or CRLF and count from 1. A large file is read by many tasks: each numbers its

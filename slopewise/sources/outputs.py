@@ -124,7 +124,7 @@ class KeyedTable(_VersionedTable):
     def upsert(
         self, rows: DataFrame, tag: str | None = None, clearing: DataFrame | None = None
     ) -> None:
-        """Give the keys in ``rows`` exactly those rows, and delete the other keys in ``clearing``."""
+        """Give the keys in ``rows`` exactly those rows; delete the other keys in ``clearing``."""
         changes = rows.selectExpr("*", "false AS _deleted")
         if clearing is not None:
             deletions = clearing.selectExpr(*self.keys, "true AS _deleted")

@@ -25,31 +25,37 @@ def json_type(fields: Sequence[Field]) -> str:
     return _struct_type([field.path.split(".") for field in fields])
 
 
-def as_text(record: str, fields: Sequence[Field]) -> list[str]:
-    """One text column per field of a ``record`` of :func:`json_type`.
+def typed_columns(records: DataFrame, record: str, fields: Sequence[Field]) -> DataFrame:
+    """Replace the column ``record``, of :func:`json_type`, by one typed column per field.
 
-    Spark cannot address keys that differ only in case, so a cast renames the leaves first.
+    Also adds ``unconverted``: null in a clean row, otherwise a map from columns to the non-empty
+    text that did not convert. Stored beside the rows, it lets the report skip the JSON.
     """
+    # Spark cannot address keys that differ only in case, so a cast renames the leaves first.
     paths = [[*field.path.split(".")[:-1], field.column] for field in fields]
-    renamed = f"cast({record} AS {_struct_type(paths)})"
-    return [f"{renamed}.`{'`.`'.join(path)}` AS {path[-1]}" for path in paths]
+    texts = {path[-1]: f"{record}.`{'`.`'.join(path)}`" for path in paths}
+    renamed = f"cast({record} AS {_struct_type(paths)}) AS {record}"
+    values = (f"{convert(texts[name], sql_type)} AS {name}" for name, _, sql_type in fields)
 
-
-def as_typed(fields: Sequence[Field]) -> list[str]:
-    """The columns of :func:`as_text`, converted."""
-    return [f"{convert(field.column, field.sql_type)} AS {field.column}" for field in fields]
-
-
-def unconverted_values(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """How often each non-empty value failed to convert: ``field, value, occurrences``."""
-    failures = ", ".join(
-        f"'{name}', if({convert(name, sql_type)} IS NULL, {name}, NULL)"
+    failures = {
+        name: f"if({name} IS NULL AND {texts[name]} <> '', {texts[name]}, NULL)"
         for name, _, sql_type in fields
         if sql_type != "string"
+    }
+    clean = f"coalesce({', '.join([*failures.values(), 'NULL'])}) IS NULL"
+    listed = ", ".join(f"'{name}', {text}" for name, text in failures.items())
+    return (
+        records.selectExpr(f"* EXCEPT ({record})", renamed)
+        .selectExpr("*", *values)
+        .selectExpr(f"* EXCEPT ({record})", f"if({clean}, NULL, map({listed})) AS unconverted")
     )
+
+
+def unconverted_values(typed: DataFrame) -> DataFrame:
+    """How often each value failed to convert: ``field, value, occurrences``."""
     return (
-        texts.selectExpr(f"explode(map({failures})) AS (field, value)")
-        .where("value <> ''")
+        typed.selectExpr("explode_outer(unconverted) AS (field, value)")
+        .where("value IS NOT NULL")
         .groupBy("field", "value")
         .count()
         .withColumnRenamed("count", "occurrences")

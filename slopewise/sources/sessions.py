@@ -20,38 +20,24 @@ SEGMENT_FIELDS = (
 )
 
 
-def parse_sessions(sessions: DataFrame, fields: Sequence[Field] = SEGMENT_FIELDS) -> DataFrame:
-    """Sessions with their ``segments`` parsed, or else their text as ``unreadable``."""
-    segments = json_text.objects_or_lone_object("slopes_and_lifts", records.json_type(fields))
-    return sessions.selectExpr("*", f"{segments} AS segments").selectExpr(
-        "* EXCEPT (slopes_and_lifts)", "if(segments IS NULL, slopes_and_lifts, NULL) AS unreadable"
-    )
+def checked_activity(sessions: DataFrame, fields: Sequence[Field] = SEGMENT_FIELDS) -> DataFrame:
+    """One typed row per segment, lifts and repeats included, with its ``unconverted`` values."""
+    segments = sessions.selectExpr("persona_guid", f"explode({_segments(fields)}) AS segment")
+    return records.typed_columns(segments, "segment", fields)
 
 
-def segment_texts(parsed: DataFrame, fields: Sequence[Field] = SEGMENT_FIELDS) -> DataFrame:
-    """One row per segment of the parsed sessions, with every field still as text."""
-    # From a plain explode Spark infers a filter on the array, and parses the JSON again for it.
-    return (
-        parsed.selectExpr("persona_guid", "posexplode_outer(segments) AS (position, segment)")
-        .where("position IS NOT NULL")
-        .selectExpr("persona_guid", *records.as_text("segment", fields))
-    )
-
-
-def typed_segments(parsed: DataFrame, fields: Sequence[Field] = SEGMENT_FIELDS) -> DataFrame:
-    """One typed row per segment of the parsed sessions, lifts and repeats included."""
-    return segment_texts(parsed, fields).selectExpr("persona_guid", *records.as_typed(fields))
+def activity(sessions: DataFrame, *columns: str) -> DataFrame:
+    """``persona_guid`` and the named segment columns (default: all). Other keys are not parsed."""
+    by_name = {field.column: field for field in SEGMENT_FIELDS}
+    fields = [by_name[column] for column in columns or by_name]
+    return checked_activity(sessions, fields).drop("unconverted")
 
 
-def unreadable_sessions(parsed: DataFrame) -> DataFrame:
-    """The sessions, as delivered, whose text is neither a JSON array nor an object."""
-    return parsed.where("unreadable IS NOT NULL").selectExpr(
-        "* EXCEPT (segments, unreadable)", "unreadable AS slopes_and_lifts"
-    )
+def unreadable_sessions(sessions: DataFrame) -> DataFrame:
+    """The sessions that have a text, but one that is neither a JSON array nor an object."""
+    segments = _segments(SEGMENT_FIELDS[:1])
+    return sessions.where(f"slopes_and_lifts IS NOT NULL AND {segments} IS NULL")
 
 
-def activity(sessions: DataFrame, *columns: str) -> DataFrame:
-    """``persona_guid`` and the named segment columns (default: all). Other keys are skipped."""
-    by_name = {field.column: field for field in SEGMENT_FIELDS}
-    fields = [by_name[column] for column in columns or by_name]
-    return typed_segments(parse_sessions(sessions, fields), fields)
+def _segments(fields: Sequence[Field]) -> str:
+    return json_text.objects_or_lone_object("slopes_and_lifts", records.json_type(fields))

@@ -8,7 +8,7 @@ from slopewise.operators.features import FEATURE_WIDTH, IS_COMPLETE_PISTE
 from slopewise.operators.history import PROFILE_DECIMALS
 from slopewise.operators.serving import TasteServer, serving_profiles, serving_slopes
 from slopewise.plans.common import load_clustered_slopes, load_history
-from slopewise.session import cached, together
+from slopewise.session import together
 from slopewise.sources import sessions
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import Outputs
@@ -23,12 +23,14 @@ def stream_session_activity(
     activity, quarantine = outputs.table("activity"), outputs.table("sessions_quarantine")
 
     def append(batch: DataFrame, tag: str) -> None:
-        with cached(sessions.parse_sessions(batch)) as parsed:
-            activity.append(sessions.typed_segments(parsed), tag)
-            quarantine.append(sessions.unreadable_sessions(parsed), tag)
+        together(
+            spark,
+            lambda: activity.append(sessions.checked_activity(batch), tag),
+            lambda: quarantine.append(sessions.unreadable_sessions(batch), tag),
+        )
 
     run(read_inbox(spark, inbox, "ski_sessions", pace), outputs, "activity", pace, append)
-    return activity.read()
+    return activity.read().drop("unconverted")
 
 
 def stream_taste_profiles(
@@ -112,6 +114,9 @@ def stream_recommend_requests(
         )
     server = TasteServer(profiles.read(), slopes.read())
     answers = outputs.table("request_answers")
-    requests = read_inbox(spark, inbox, "recommendation_requests", pace)
-    run(requests, outputs, "calls", pace, lambda rows, tag: answers.append(server.answer(rows), tag))
+
+    def serve(requests: DataFrame, tag: str) -> None:
+        answers.append(server.answer(requests), tag)
+
+    run(read_inbox(spark, inbox, "recommendation_requests", pace), outputs, "calls", pace, serve)
     return answers.read()

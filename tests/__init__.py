@@ -1,0 +1,6 @@
+import sys
+
+from pyspark import cloudpickle
+
+# The models that tests define run in tasks, which cannot import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

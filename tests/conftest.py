@@ -8,6 +8,7 @@ from slopewise.operators.neighbors.cells import BLOCK_BYTES_SETTING
 from slopewise.operators.neighbors.exact import BROADCAST_BYTES_SETTING
 from slopewise.session import build_session
 from slopewise.sources.outputs import Outputs
+from tests import tables
 from tests.support import settings
 
 
@@ -17,8 +18,14 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Tests run many tiny queries, for which the optimising compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -XX:+UseParallelGC",
+            "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -36,6 +43,16 @@ def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return tables.write(tmp_path_factory.mktemp("awkward"), **tables.awkward())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return tables.write(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "out"))

@@ -1,9 +1,18 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+from collections import namedtuple
 from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
+import duckdb
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+
+from slopewise.plans.sql import expected_sql
 
 
 @contextmanager
@@ -62,6 +71,29 @@ def assert_same_rows(actual, expected):
         assert _close(got, wanted), f"{str(got)[:600]} instead of {str(wanted)[:600]}"
 
 
+def run_sql(data_dir, statement):
+    """The column names and rows that DuckDB gives over the tables in a folder."""
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        result = database.execute(statement)
+        return [column[0] for column in result.description], result.fetchall()
+
+
+def stated(data_dir, name):
+    """The rows, with named fields, that the SQL statement of a job or part gives."""
+    columns, result = run_sql(data_dir, expected_sql(name))
+    return list(map(namedtuple("Stated", columns)._make, result))
+
+
+def grouped(values, key):
+    """A dict from each value of the field ``key`` to the rows that have it."""
+    groups = {}
+    for value in values:
+        groups.setdefault(getattr(value, key), []).append(value)
+    return groups
+
+
 def six_decimals(value):
     return math.copysign(math.floor(abs(value) * 1e6 + 0.5), value) / 1e6
 
@@ -86,3 +118,24 @@ def brute_force(queries, items, k, barred=(), keep_ties=False):
                 break
             hits.append((query, rank, item, distance))
     return hits
+
+
+@contextmanager
+def stop_at(table_name, tag="", after_writing=False):
+    """Expect the job in the block to die at its write to this table that ends in ``tag``."""
+    write = DataFrameWriter.parquet
+
+    def write_or_die(writer, path):
+        fatal = Path(path).parent.name == table_name and path.endswith(tag)
+        if after_writing or not fatal:
+            write(writer, path)
+        if fatal:
+            raise RuntimeError("stopped on purpose")
+
+    with patch.object(DataFrameWriter, "parquet", write_or_die):
+        with pytest.raises((RuntimeError, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def nearest_centre(vector, centres):
+    return int(np.square(np.array(centres) - vector).sum(axis=1).argmin())

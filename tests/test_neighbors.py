@@ -9,13 +9,14 @@ from hypothesis import strategies as st
 from slopewise.operators.batches import from_matrix
 from slopewise.operators.neighbors.block import Block
 from slopewise.operators.neighbors.exact import (
+    BROADCAST_BYTES_SETTING,
     BroadcastIndex,
     PartitionedIndex,
     build_index,
     nearest,
 )
 from slopewise.operators.neighbors.geometry import COSINE, EUCLIDEAN, SplitTree
-from tests.support import assert_same_rows, brute_force, rows, six_decimals
+from tests.support import assert_same_rows, brute_force, rows, settings, six_decimals
 
 
 def lumpy_points(seed, count, width):
@@ -73,7 +74,8 @@ def test_tree_places_its_own_points_in_their_leaves():
 @pytest.mark.parametrize("width", [3, 20])
 def test_neighbours_among_many_copies(spark, either_path, width):
     points = lumpy_points(2, 300, width)
-    hits = nearest(table(spark, "query", points), table(spark, "item", points), 4, exclude_self=True)
+    queries, items = table(spark, "query", points), table(spark, "item", points)
+    hits = nearest(queries, items, 4, exclude_self=True)
     assert_same_rows(hits, brute_force(points, points, 4, [(key, key) for key in points]))
 
 
@@ -124,6 +126,20 @@ def test_cosine_ties_follow_code_points_of_a_composite_key(spark, either_path):
     assert hits[0][3] == six_decimals(-1.4 * 0.5**0.5)
 
 
+@pytest.mark.parametrize("keep_ties", [False, True])
+def test_few_queries_scan_many_items_in_batches(spark, keep_ties):
+    items = lumpy_points(10, 900, 20)
+    queries = dict(list(items.items())[::100])
+    limits = {
+        BROADCAST_BYTES_SETTING: "10000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with settings(spark, limits):
+        sides = table(spark, "query", queries), table(spark, "item", items)
+        hits = rows(nearest(*sides, 3, exclude_self=True, keep_ties=keep_ties))
+    assert_same_rows(hits, brute_force(queries, items, 3, [(q, q) for q in queries], keep_ties))
+
+
 def test_an_empty_side_gives_no_hits(spark, either_path):
     points = lumpy_points(9, 200, 3)
     assert not rows(nearest(table(spark, "query", {}), table(spark, "item", points), 3))
