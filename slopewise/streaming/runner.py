@@ -1,6 +1,6 @@
 """Reading a folder as a stream and handing each micro-batch to a job exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,19 @@ def run(
         query.stop()
 
 
+def keep_current(
+    aggregate: DataFrame, outputs: Outputs, name: str, keys: Sequence[str], pace: Pace
+) -> DataFrame:
+    """Upsert the changed groups of a streaming aggregate into a table, and return that.
+
+    These writes carry no tag. A replayed batch has to run again for Spark to save its state, and
+    writing the same totals twice is harmless.
+    """
+    table = outputs.keyed_table(name, *keys)
+    run(aggregate, outputs, name, pace, lambda changed, _: table.upsert(changed))
+    return table.read()
+
+
 def look_up(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner-join a stream to a stored table.
 

@@ -12,7 +12,7 @@ from slopewise.session import together
 from slopewise.sources import sessions
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import Outputs
-from slopewise.streaming.runner import DEFAULT_PACE, Pace, look_up, read_inbox, run
+from slopewise.streaming.runner import DEFAULT_PACE, Pace, keep_current, look_up, read_inbox, run
 
 
 def stream_session_activity(
@@ -66,9 +66,7 @@ def stream_taste_profiles(
             "int(array_position(by_cluster, array_max(by_cluster)) - 1) AS cluster",
         )
     )
-    profiles = outputs.keyed_table("taste_profiles", "persona_guid")
-    run(changed, outputs, "profiles", pace, profiles.upsert)
-    return profiles.read()
+    return keep_current(changed, outputs, "taste_profiles", ["persona_guid"], pace)
 
 
 def stream_visits_by_difficulty(
@@ -90,9 +88,7 @@ def stream_visits_by_difficulty(
         .groupBy(F.expr("date(visited_at) AS visit_date"), "slope_cat")
         .agg(F.expr("sum(count) AS visits"))
     )
-    counts = outputs.keyed_table("daily_visits", "visit_date", "slope_cat")
-    run(changed, outputs, "visits", pace, counts.upsert)
-    return counts.read()
+    return keep_current(changed, outputs, "daily_visits", ["visit_date", "slope_cat"], pace)
 
 
 def stream_recommend_requests(

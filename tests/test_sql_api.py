@@ -35,10 +35,10 @@ def test_vector_functions(sql):
 
 
 @pytest.mark.parametrize("count", [2, 7, 5_000])
-def test_a_call_for_one_persona_runs_one_search(spark, sql, awkward_dir, capsys, count):
+def test_a_call_for_one_persona_feeds_one_search(spark, sql, awkward_dir, capsys, count):
     call = sql(f"SELECT * FROM recommend_mean('shared', false, num_recommendations => {count})")
     call.explain()
-    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
     arguments = {"not_skied_only": False, "num_recommendations": count, "personas": ["shared"]}
     assert_same_rows(call, by_taste.recommend_mean(spark, awkward_dir, **arguments))
 

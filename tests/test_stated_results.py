@@ -1,6 +1,7 @@
 """Every job with a fixed result against its brute-force SQL statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,34 +25,52 @@ SEARCHING_JOBS = [
 ]
 
 
-def assert_as_stated(spark, folder, name):
-    columns, expected = run_sql(folder, expected_sql(name))
+def outcome(spark, folder, name):
     result = JOBS[name](spark, folder)
-    assert result.columns == columns
+    return result.columns, result.collect()
+
+
+def assert_as_stated(folder, name, columns, result):
+    stated_columns, expected = run_sql(folder, expected_sql(name))
+    assert columns == stated_columns
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", stated_jobs())
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_as_stated(spark, data_dir, name)
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", stated_jobs())
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_as_stated(spark, awkward_dir, name)
+def side_by_side(request, spark, folder, names):
+    """Starts those of the jobs whose tests were selected. One small job leaves most cores idle."""
+    cases = (getattr(item, "callspec", None) for item in request.session.items)
+    selected = {case.params.get("name") for case in cases if case}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(outcome, spark, folder, name) for name in selected & set(names)}
+
+
+@pytest.fixture(scope="module")
+def stated_runs(request, spark, folder):
+    return side_by_side(request, spark, folder, stated_jobs())
+
+
+@pytest.fixture(scope="module")
+def unstated_runs(request, spark, empty_dir):
+    return side_by_side(request, spark, empty_dir, UNSTATED_BATCH_JOBS)
 
 
 @pytest.mark.parametrize("name", stated_jobs())
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_stated(spark, empty_dir, name)
+def test_result_is_as_stated(folder, stated_runs, name):
+    assert_as_stated(folder, name, *stated_runs[name].result())
 
 
 @pytest.mark.parametrize("name", SEARCHING_JOBS)
 def test_when_nothing_may_be_broadcast(spark, tiny_dir, as_if_large, name):
-    assert_as_stated(spark, tiny_dir, name)
+    assert_as_stated(tiny_dir, name, *outcome(spark, tiny_dir, name))
 
 
 @pytest.mark.parametrize("name", UNSTATED_BATCH_JOBS)
-def test_the_other_jobs_on_empty_tables(spark, empty_dir, name):
+def test_the_other_jobs_on_empty_tables(unstated_runs, name):
     summaries = {"approx_persona_count": 1, "slope_cluster_train_deploy": 4}
-    assert len(JOBS[name](spark, empty_dir).collect()) == summaries.get(name, 0)
+    _, result = unstated_runs[name].result()
+    assert len(result) == summaries.get(name, 0)

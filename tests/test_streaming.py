@@ -56,7 +56,7 @@ def test_taste_profiles(interrupted, awkward_dir):
     job = partial(skiing.stream_taste_profiles, data_dir=awkward_dir)
     clusters = dict(row[:2] for row in stated(awkward_dir, "dominant_cluster"))
     expected = [(*row, clusters[row[0]]) for row in stated(awkward_dir, "taste_profiles")]
-    assert_same_rows(interrupted(job, "ski_sessions", "taste_profiles", "1"), expected)
+    assert_same_rows(interrupted(job, "ski_sessions", "taste_profiles", "2-part"), expected)
 
 
 def test_requests(interrupted, awkward_dir):
@@ -101,7 +101,7 @@ def test_daily_visits_through_a_salted_join_and_a_replay(spark, awkward_dir, del
 
     visits = pq.read_table(f"{awkward_dir}/piste_visits.parquet").to_pylist()
     with settings(spark, {LOOKUP_BYTES_SETTING: "0"}):
-        with stop_at("daily_visits", "0", after_writing=True):
+        with stop_at("daily_visits", after_writing=True):
             stream(visits[::2])
         result = stream(visits[1::2])
 
