@@ -2,7 +2,8 @@
 
 A summary is a count, a sum and a sum of squares, and summaries add. Where the paper inserts points
 into a tree one by one, the tree here is a nest of grids filled by aggregation, which runs in
-parallel and does not depend on row order. A subcluster is the largest cell that is tight enough.
+parallel and does not depend on row order. A subcluster is the largest cell that is tight enough,
+among only as many grid levels as it takes to condense the points: finer summaries cluster better.
 """
 
 import math
@@ -22,7 +23,8 @@ from slopewise.operators.features import FEATURE_WIDTH
 from slopewise.operators.ranking import first_rows
 from slopewise.session import checkpoint
 
-_LEVELS = 3
+_MAX_LEVELS = 3
+_POINTS_PER_SUBCLUSTER = 4
 _AXES = range(FEATURE_WIDTH)
 _ORIGIN = [0.0] * FEATURE_WIDTH
 
@@ -47,9 +49,12 @@ def fit_birch(
     placed = items.selectExpr(
         "*", f"{vector_of(f'floor(features[{axis}] / {side})' for axis in _AXES)} AS _cell"
     )
-    cells = checkpoint(_subclusters(_summaries(placed, key), threshold))
-
-    points = Points(cells.where("lowest = subcluster"), weight="size")
+    summaries = checkpoint(_summaries(placed, key))
+    for levels in range(1, _MAX_LEVELS + 1):
+        cells = _subclusters(summaries, threshold, levels)
+        points = Points(cells.where("lowest = subcluster"), weight="size")
+        if points.weight >= _POINTS_PER_SUBCLUSTER * points.distinct:
+            break
     if not points.distinct:
         empty = items.selectExpr("*", f"{key} AS subcluster", "0 AS cluster")
         return Birch(np.empty((0, FEATURE_WIDTH)), empty)
@@ -71,7 +76,7 @@ def _summaries(placed: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _subclusters(summaries: DataFrame, threshold: float) -> DataFrame:
+def _subclusters(summaries: DataFrame, threshold: float, levels: int) -> DataFrame:
     """Each finest cell with the name, ``size`` and mean ``features`` of its subcluster.
 
     A window holds the cells under one coarser cell, whose number the grid's shape bounds.
@@ -80,7 +85,7 @@ def _subclusters(summaries: DataFrame, threshold: float) -> DataFrame:
     over = "OVER (PARTITION BY level, parent)"
     mean = vector_of(f"sum(total[{axis}]) {over} / sum(size) {over}" for axis in _AXES)
     ancestors = (
-        summaries.selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level")
+        summaries.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
         .selectExpr("*", f"{parent} AS parent")
         .selectExpr(
             "_cell",

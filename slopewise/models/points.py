@@ -39,9 +39,12 @@ class Points:
         """
         spread = number(max(self._variance, 1e-12))
         importance = f"weight * (1 + {squared_distance_to('features', self._mean)} / {spread})"
+        # Importance is at least 1, so about twice ``size`` points or more stay above this priority.
+        hopeless = self.distinct / (2 * size + 100)
         drawn = (
             self.rows.selectExpr("*", f"{importance} AS importance")
             .selectExpr("*", f"importance / {uniform(seed, 'sample', 'features')} AS priority")
+            .where(f"priority >= {number(hopeless)}")
             .orderBy(F.desc("priority"))
             .limit(size + 1)
             .toArrow()

@@ -77,8 +77,8 @@ class ListIndex:
         """``k`` different near items, at their true distances, for stored ``queries``."""
         spark = queries.sparkSession
         items = self._table.read().selectExpr("*", "'' AS pool")
-        extent = measure(items)
-        trial = checkpoint(_draw(queries, "query", _CALIBRATION_QUERIES, seed))
+        extent, asking = together(spark, lambda: measure(items), queries.count)
+        trial = checkpoint(_draw(queries, "query", _CALIBRATION_QUERIES, seed, asking))
         truth = scan_items(trial, items, k * _CALIBRATION_DEPTH, metric, exclude_self)
         if not extent.rows or k < 1:
             return truth
@@ -166,10 +166,10 @@ def _learned_pivots(items: int) -> int:
     return min(_MAX_LEARNED_PIVOTS, math.isqrt(items))
 
 
-def _draw(rows: DataFrame, key: str, count: int, seed: int, known_rows: int = 0) -> DataFrame:
-    """``count`` random rows. Knowing how many there are lets most be dropped before the sort."""
+def _draw(rows: DataFrame, key: str, count: int, seed: int, total: int) -> DataFrame:
+    """``count`` random rows out of ``total``, most of which are dropped before the sort."""
     draw = uniform(seed, key, key)
-    likely = rows.where(f"{draw} * {known_rows}L < {2 * count + 100}")
+    likely = rows.where(f"{draw} * {total}L < {2 * count + 100}")
     return likely.select(key, "vector").orderBy(F.expr(draw)).limit(count)
 
 

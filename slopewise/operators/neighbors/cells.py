@@ -117,6 +117,7 @@ def _by_task(rows: DataFrame) -> GroupedData:
     count = task_count(rows.sparkSession)
     turn = f"int(pmod(hash(pool, cell) + shard * slices + slice, {count})) AS turn"
     dealt = rows.selectExpr("* EXCEPT (shards, slices)", turn)
+    # Both sides descend from one grid; renewing the columns tells Spark that they are distinct.
     return dealt.toDF(*dealt.columns).repartitionById(count, "turn").groupBy("turn", *_TASK)
 
 

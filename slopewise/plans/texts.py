@@ -83,11 +83,11 @@ def neural_text_embeddings(
     """
     embedder = OnnxSentenceModel(model_dir) if model_dir else DEFAULT_EMBEDDER
     chunks = split_documents(read_input(spark, data_dir, "guide_documents"), DEFAULT_SPLITTER)
-    pistes = piste_texts.raw(across_cores(read_input(spark, data_dir, "pistes"), "id"))
+    pistes = piste_texts.raw(read_input(spark, data_dir, "pistes"))
     texts = chunks.selectExpr(
         "'guide' AS source", "doc_id AS source_id", "chunk_no", "chunk AS text"
     ).union(pistes.selectExpr("'piste'", "string(id)", "0", "text"))
-    embedded = texts.withColumns(
+    embedded = across_cores(texts, "source_id", "chunk_no").withColumns(
         {"model": F.lit(embedder.name), "embedding": embedding("text", embedder, unit_length=True)}
     )
     return Outputs(spark, out_dir).table("text_embeddings").replace(embedded)

@@ -98,4 +98,4 @@ def together(spark: SparkSession, *steps: Callable) -> list:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")

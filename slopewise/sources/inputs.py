@@ -51,7 +51,6 @@ _COSTLY_ROWS = {
     "ski_sessions": ("uploaded_at", 4 * _MIB),
     "catalog_documents": ("document_id", 4 * _MIB),
     "import_files": ("file_name", 4 * _MIB),
-    "guide_documents": ("doc_id", 128 * _MIB),
     "documents": ("doc_id", 128 * _MIB),
 }
 _LEAST_BYTES_PER_TASK = _MIB // 8

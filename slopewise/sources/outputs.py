@@ -119,13 +119,13 @@ class KeyedTable(_VersionedTable):
         self.keys = list(keys)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        return super().replace(rows.selectExpr("*", "false AS _deleted"), tag)
+        return super().replace(self._live(rows), tag)
 
     def upsert(
         self, rows: DataFrame, tag: str | None = None, clearing: DataFrame | None = None
     ) -> None:
         """Give the keys in ``rows`` exactly those rows; delete the other keys in ``clearing``."""
-        changes = rows.selectExpr("*", "false AS _deleted")
+        changes = self._live(rows)
         if clearing is not None:
             deletions = clearing.selectExpr(*self.keys, "true AS _deleted")
             changes = changes.unionByName(deletions, allowMissingColumns=True)
@@ -141,6 +141,10 @@ class KeyedTable(_VersionedTable):
             rows = untouched.unionByName(self._last_rows(later)).selectExpr(*self._schema.names)
         return rows.where("NOT _deleted").drop("_deleted")
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        """The deletion flag also records the keys, for readers that know only the table's name."""
+        return rows.select("*", F.lit(False).alias("_deleted", metadata={"keys": self.keys}))
+
     def _last_rows(self, writes: Sequence[_Write]) -> DataFrame:
         rows = self._scan(writes)
         if len(writes) == 1:
@@ -168,3 +172,10 @@ class Outputs:
     def keyed_table(self, name: str, *keys: str) -> KeyedTable:
         """The table of this name, upserted by ``keys``."""
         return KeyedTable(self.spark, f"{self.path}/{name}", keys)
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of the table of this name, of whichever kind."""
+        rows = self.table(name).read()
+        if "_deleted" not in rows.columns:
+            return rows
+        return self.keyed_table(name, *rows.schema["_deleted"].metadata["keys"]).read()

@@ -37,7 +37,10 @@ _MODELS = {
 def write_file(path, name, values):
     """Write tuples or dicts as a Parquet file with the schema of the input table ``name``."""
     schema = to_arrow_schema(StructType.fromDDL(_SCHEMAS[name]))
-    records = [v if isinstance(v, dict) else dict(zip(schema.names, v, strict=False)) for v in values]
+    records = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=False))
+        for row in values
+    ]
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
@@ -91,7 +94,7 @@ def piste_line(name="Alta", length="1200", rid="3000000000"):
 
 
 def awkward():
-    """Tables full of nulls, repeats, ties and damage, in which one key holds a third of the rows."""
+    """Tables full of nulls, repeats, ties and damage, with a third of the rows on one key."""
     return _awkward_slopes() | _awkward_pistes() | _awkward_texts()
 
 
@@ -110,11 +113,20 @@ def _awkward_slopes():
         for pid in range(20, 60)
     ]
     copies = [slope(pid, "10") for pid in range(1, 20)]
-    incomplete = [slope(60, duration=""), slope(61, length="1,2 km"), slope(None), slope(20, height=None)]
+    incomplete = [
+        slope(60, duration=""),
+        slope(61, length="1,2 km"),
+        slope(None),
+        slope(20, height=None),
+    ]
     regions = [{"rid": 9, "name": {"it": "Valle é"}}, {"rid": "10", "name": {"de": "Tal"}}, 7]
     sessions = [
-        session(pick.choice(["shared", f"p{n % 9}", f"P{n % 9}"]), 1, *pick.sample(range(10, 45), 2),
-                uploaded=pick.choice([EARLY, EARLY, LATE, None]))
+        session(
+            pick.choice(["shared", f"p{n % 9}", f"P{n % 9}"]),
+            1,
+            *pick.sample(range(10, 45), 2),
+            uploaded=pick.choice([EARLY, EARLY, LATE, None]),
+        )
         for n in range(60)
     ]
     odd_segments = [
@@ -172,7 +184,7 @@ def _awkward_pistes():
     ]
     pistes.append(piste(2**40, 7, length=99_999, altitude_to=None))
     visited = [100] * 9 + [101, 102, 102, 7, 999, None, *range(112, 126)]
-    visits = "GUID;PID;Data\r\n1;5;13/01/2026 09:05\r\n\r\n;;\r\n1;x;y\r\n1;5;30/02/2026 09:05\r\n1;5"
+    visits = ["h", "1;5;13/01/2026 09:05", "", ";;", "1;x;y", "1;5;30/02/2026 09:05", "1;5"]
     dump = ["-- note", INSERT.format("'it''s'", "NULL"), "COMMIT;", INSERT.format("''", "'[")]
     return {
         "pistes": pistes,
@@ -181,7 +193,7 @@ def _awkward_pistes():
             ("_a b%41+é.csv.gz", "piste_csv", f"header\n{piste_line()}\n\n{piste_line()}"),
             ("Z/z", "piste_csv", f"\n{piste_line(name=chr(34))}\n"),
             ("bad", "piste_csv", f"h\n{piste_line()}\n{piste_line(length='3000000000')}\nx;y\n"),
-            (".visits", "visit_csv", visits),
+            (".visits", "visit_csv", "\r\n".join(visits)),
             ("dump", "session_dump", "\n".join(dump)),
             ("", "session_dump", ""),
             ("other", "weather", "x\ny"),

@@ -67,10 +67,12 @@ def test_weighted_picks_come_from_the_cluster_that_the_shown_draw_chose(spark, f
     for guid, visits, region, cluster, pids in result:
         steps = draws[guid]
         products = [step.weight * step.draw for step in steps]
-        assert [(s.row_no, s.total) for s in steps] == [(n + 1, len(steps)) for n in range(len(steps))]
+        assert [step.row_no for step in steps] == list(range(1, len(steps) + 1))
+        assert all(step.total == len(steps) and 0 < step.draw < 1 for step in steps)
         running = [total / sum(products) for total in accumulate(products)]
         assert [step.cumulative for step in steps] == pytest.approx(running)
-        assert [s.cluster for s in steps if s.chosen] == [steps[np.argmax(products)].cluster] == [cluster]
+        assert [step.cluster for step in steps if step.chosen] == [cluster]
+        assert steps[np.argmax(products)].chosen
         assert visits == sum(row.visits for row in facts.visits[guid])
         assert region == facts.regions.get(guid)
         assert pids == sorted(pids)

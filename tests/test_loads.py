@@ -26,7 +26,7 @@ def test_piste_files_load_whole_once_and_continue_the_serial_id(spark, folder, o
     first = [(1, "Z.csv", '"'), (2, "b.csv", " B1"), (3, "b.csv", None)]
     assert load() == first
     assert load() == first
-    quarantined = rows(outputs.table("pistes_quarantine").read())
+    quarantined = rows(outputs.read("pistes_quarantine"))
     assert quarantined == [("a.csv", 3, "bad_integer", piste_line(length="1.5"))]
 
     (folder / "a.csv").write_text(f"header\n{piste_line('corrected')}\n")
@@ -43,7 +43,7 @@ def test_a_visit_load_that_stopped_is_completed_by_a_rerun(spark, folder, output
 
     visit = ("v.csv", "7", 3_000_000_000, datetime(2026, 1, 13, 9, 5))
     assert loaded == [("v.csv", None, None, None), visit, visit]
-    reasons = outputs.table("piste_visits_quarantine").read().select("line_no", "reason")
+    reasons = outputs.read("piste_visits_quarantine").select("line_no", "reason")
     assert rows(reasons) == [(5, "bad_integer"), (6, "bad_time"), (7, "field_count")]
 
 
@@ -51,7 +51,7 @@ def test_a_dump_loads_its_good_lines(spark, folder, outputs):
     (folder / "d.sql").write_text("\n".join([INSERT.format("'a'", "'[it''s'"), "COMMIT;"]))
     loaded = loads.session_dump_load(spark, str(folder), outputs.path)
     assert rows(loaded) == [("d.sql", "a", "[it's")]
-    quarantined = outputs.table("ski_sessions_quarantine").read()
+    quarantined = outputs.read("ski_sessions_quarantine")
     assert rows(quarantined) == [("d.sql", 2, "bad_statement", "COMMIT;")]
 
 
@@ -68,4 +68,4 @@ def test_json_files_are_stored_as_delivered_and_only_once(spark, folder, outputs
     report = loads.catalog_json_load(spark, str(folder), outputs.path)
 
     assert rows(report) == [*first, (3, "lifts", True, None)]
-    assert rows(outputs.table("catalog_documents").read())[0][:3] == (1, "pistebasis", content)
+    assert rows(outputs.read("catalog_documents"))[0][:3] == (1, "pistebasis", content)

@@ -31,13 +31,13 @@ def test_a_failed_write_leaves_the_earlier_table(spark, outputs):
 def test_a_tag_is_written_once_and_marks_a_point_in_time(spark, outputs):
     for tag, value in [("a", 1), ("b", 2), ("a", 3)]:
         outputs.table("log").append(frame(spark, (tag, value)), tag)
-    assert rows(outputs.table("log").read()) == [("a", 1), ("b", 2)]
+    assert rows(outputs.read("log")) == [("a", 1), ("b", 2)]
     assert rows(outputs.table("log").read(as_of="a")) == [("a", 1)]
 
 
 def test_missing_tables_and_unusable_tags_are_refused(spark, outputs):
     with pytest.raises(FileNotFoundError):
-        outputs.table("missing").read()
+        outputs.read("missing")
     with pytest.raises(ValueError, match="tag"):
         outputs.table("log").append(spark.range(1), "../elsewhere")
 
@@ -52,14 +52,14 @@ def test_upserts_replace_and_delete_whole_keys(spark, outputs, max_parts):
     table.upsert(frame(spark, ("a", 9)), "one")
 
     reopened = outputs.keyed_table("lists", "key")
-    assert rows(reopened.read()) == [("a", 3), ("b", 4), ("b", 5), ("d", 1)]
+    assert rows(outputs.read("lists")) == [("a", 3), ("b", 4), ("b", 5), ("d", 1)]
     assert rows(reopened.read(as_of="one")) == [("a", 3), ("c", 1), ("d", 1), ("e", 1)]
 
 
 def test_a_rerun_recomputes_a_column_and_keeps_the_others(spark, awkward_dir, outputs):
     for _ in range(2):
         piste_features(spark, awkward_dir, outputs.path)
-    written = outputs.table("piste_features").read().drop("complete", "features")
+    written = outputs.read("piste_features").drop("complete", "features")
     assert rows(written) == rows(read_input(spark, awkward_dir, "pistes"))
 
 

@@ -109,13 +109,13 @@ def test_scaled_descriptions_hold_their_numbers_and_replace_each_other(spark, aw
         keys = [*measures, "slope_cat", "slopeType", "regionId"]
         assert json.loads(row.text) == dict(zip(keys, row.numbers, strict=True))
     assert all(row.embedding == hashed([row.text])[0].tolist() for row in nested + numeric)
-    assert len(nested) == outputs.table("piste_embeddings").read().count() == len(features)
+    assert len(nested) == outputs.read("piste_embeddings").count() == len(features)
 
 
 def test_an_upsert_survives_a_stop_and_a_rerun(spark, awkward_dir, outputs):
     with stop_at("guide_collection", "part"):
         guides.guide_upsert(spark, awkward_dir, outputs.path)
-    assert outputs.keyed_table("guide_collection", "doc_id").read().count() == 14
+    assert outputs.read("guide_collection").count() == 14
 
     for _ in range(2):
         collection = guides.guide_upsert(spark, awkward_dir, outputs.path)
@@ -124,7 +124,7 @@ def test_an_upsert_survives_a_stop_and_a_rerun(spark, awkward_dir, outputs):
     assert rows(quarantine.read()) == [(6, None, "No key.", None)]
 
 
-def test_a_refresh_embeds_only_what_changed_even_after_a_stop(spark, awkward_dir, outputs, tmp_path):
+def test_a_refresh_embeds_only_what_changed_despite_a_stop(spark, awkward_dir, outputs, tmp_path):
     embedder = RecordingEmbedder(tmp_path)
     with stop_at("guide_index", "part"):
         guides.guide_index_refresh(spark, awkward_dir, outputs.path, embedder=embedder)

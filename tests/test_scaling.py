@@ -29,7 +29,8 @@ def test_sessions_are_parsed_once_and_only_for_the_keys_needed(spark, data_dir,
 
 
 def test_the_visit_log_is_read_for_one_column(spark, data_dir, plan_of):
-    assert "ReadSchema: struct<pid:bigint>" in plan_of(activity.visits_by_difficulty(spark, data_dir))
+    plan = plan_of(activity.visits_by_difficulty(spark, data_dir))
+    assert "ReadSchema: struct<pid:bigint>" in plan
 
 
 def test_a_group_is_cut_to_its_winner_before_the_shuffle(spark, plan_of):

@@ -86,7 +86,10 @@ def test_a_misshapen_part_of_a_slope_spoils_only_its_columns(spark):
         "item_no", "slope_type", "difficulty", "name", "altitude_end", "height_difference"
     )
 
-    assert rows(listings) == [(1, "red", "hard", None, None, 100), (2, None, None, "Süd", None, None)]
+    assert rows(listings) == [
+        (1, "red", "hard", None, None, 100),
+        (2, None, None, "Süd", None, None),
+    ]
 
 
 def test_flattening_reports_what_it_could_not_use(spark, awkward_dir, outputs):
@@ -99,9 +102,9 @@ def test_flattening_reports_what_it_could_not_use(spark, awkward_dir, outputs):
         ("speed", "n/a", 1),
         ("start_time", "unknown", 1),
     ]
-    assert rows(outputs.table("activity_unconverted").read()) == in_activity
-    assert rows(outputs.table("slopes_unconverted").read()) == [("length", "1,2 km", 1)]
-    assert [row[0] for row in rows(outputs.table("sessions_quarantine").read())] == ["blank", "cut"]
+    assert rows(outputs.read("activity_unconverted")) == in_activity
+    assert rows(outputs.read("slopes_unconverted")) == [("length", "1,2 km", 1)]
+    assert [row[0] for row in rows(outputs.read("sessions_quarantine"))] == ["blank", "cut"]
     assert rows(unconverted_values(spark, awkward_dir)) == [
         *(("activity", *row) for row in in_activity),
         ("slopes", "length", "1,2 km", 1),

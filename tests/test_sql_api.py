@@ -62,7 +62,7 @@ def test_pooled_recommenders(spark, data_dir):
         "cluster": pistes.recommend_pooled_cluster,
         "habit": pistes.recommend_habit,
     }
-    expected = [(name, *row[:2]) for name, job in jobs.items() for row in rows(job(spark, data_dir))]
+    expected = [(name, *r[:2]) for name, job in jobs.items() for r in rows(job(spark, data_dir))]
     result = sql_calls.sql_piste_calls(spark, data_dir)
     assert_same_rows(result.select("recommender", "rank", "id"), expected)
     assert spark.sql("SELECT * FROM recommend_pooled_mean(false, 40)").count() == 40

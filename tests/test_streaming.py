@@ -49,7 +49,7 @@ def interrupted(spark, awkward_dir, deliver, outputs):
 def test_activity(interrupted, awkward_dir, outputs):
     result = interrupted(skiing.stream_session_activity, "ski_sessions", "sessions_quarantine", "1")
     assert_same_rows(result, stated(awkward_dir, "session_activity"))
-    assert [row[0] for row in rows(outputs.table("sessions_quarantine").read())] == ["blank", "cut"]
+    assert [row[0] for row in rows(outputs.read("sessions_quarantine"))] == ["blank", "cut"]
 
 
 def test_taste_profiles(interrupted, awkward_dir):
@@ -69,7 +69,7 @@ def test_slope_features(interrupted, awkward_dir, outputs):
     quarantine = "catalog_stream_quarantine"
     result = interrupted(documents.stream_slope_features, "catalog_documents", quarantine, "1")
     assert_same_rows(result, stated(awkward_dir, "valid_slopes"))
-    assert [row[0] for row in rows(outputs.table(quarantine).read())] == [6, 7]
+    assert [row[0] for row in rows(outputs.read(quarantine))] == [6, 7]
 
 
 def test_guide_index(interrupted, awkward_dir):

@@ -81,7 +81,7 @@ def test_a_refresh_that_stopped_counts_no_batch_twice(spark, awkward_dir, output
         report = by_taste.recommendation_refresh(spark, awkward_dir, outputs.path)
         assert_same_rows(report, stated(awkward_dir, "recommendation_refresh"))
 
-    stored = outputs.keyed_table("current_recommendations", "persona_guid").read()
+    stored = outputs.read("current_recommendations")
     assert_same_rows(stored, stated(awkward_dir, "recommend_mean"))
 
 
@@ -93,4 +93,4 @@ def test_a_refresh_deletes_lists_whose_last_slope_was_skied(spark, tmp_path, out
     )
     report = by_taste.recommendation_refresh(spark, folder, outputs.path)
     assert rows(report) == [("idle", 2, 1, None, "dropped")]
-    assert not rows(outputs.keyed_table("current_recommendations", "persona_guid").read())
+    assert not rows(outputs.read("current_recommendations"))

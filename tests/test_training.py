@@ -234,7 +234,8 @@ def test_habit_model_and_its_recommendations(spark, data_dir):
     scores = {r.id: six_decimals(weights @ [1, *r.features[:5]]) for r in complete if not r.visits}
     best = sorted((-score, key) for key, score in scores.items() if 0.7 <= score <= 1.3)[:3]
     expected = [(rank, key, -score) for rank, (score, key) in enumerate(best, 1)]
-    assert_same_rows(pistes.recommend_habit(spark, data_dir).select("rank", "id", "score"), expected)
+    recommended = pistes.recommend_habit(spark, data_dir)
+    assert_same_rows(recommended.select("rank", "id", "score"), expected)
 
 
 def test_collinear_and_constant_features_still_give_a_least_squares_fit(spark):
@@ -253,5 +254,7 @@ def test_the_balanced_sample_and_the_scores_fitted_to_it(spark, data_dir):
     assert all(190 <= size <= 200 for size in map(Counter(r[-1] for r in sample).get, (0, 1)))
 
     weights = np.linalg.lstsq(*habit_design(sample))[0]
-    expected = [(r.id, r.visits > 0, six_decimals(weights @ [1, *r.features[:5]])) for r in complete]
+    expected = [
+        (row.id, row.visits > 0, six_decimals(weights @ [1, *row.features[:5]])) for row in complete
+    ]
     assert_same_rows(pistes.balanced_habit_scores(spark, data_dir).drop("in_band"), expected)
