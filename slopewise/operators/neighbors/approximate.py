@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED, uniform
 from slopewise.operators.batches import from_matrix, groups, sum_batches, to_lists, to_matrix
+from slopewise.operators.neighbors.broadcast import scan_items
 from slopewise.operators.neighbors.cells import Cells, Extent, measure, without_surplus_copies
-from slopewise.operators.neighbors.exact import scan_items
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, Metric
 from slopewise.session import across_cores, checkpoint, share, together
 from slopewise.sources.outputs import Outputs

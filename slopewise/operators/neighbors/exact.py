@@ -4,43 +4,19 @@ An optional string column ``pool`` on both sides keeps a query among the items o
 null pool matches nothing. Items are read more than once, so pass a stored or checkpointed table.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slopewise.functions.draws import DEFAULT_SEED, uniform
-from slopewise.operators.batches import groups, to_lists, to_matrix, whole
-from slopewise.operators.neighbors.block import TILE_ROWS, Block
-from slopewise.operators.neighbors.cells import (
-    Cells,
-    Extent,
-    add_to_skip,
-    key_type,
-    measure,
-    without_surplus_copies,
-)
-from slopewise.operators.neighbors.geometry import (
-    EUCLIDEAN,
-    MAX_BOXED_WIDTH,
-    RESOLUTION,
-    Boxes,
-    Metric,
-    SplitTree,
-)
-from slopewise.operators.ranking import top_rows
-from slopewise.session import across_cores, checkpoint, share
+from slopewise.operators.neighbors.broadcast import BroadcastIndex, scan_items
+from slopewise.operators.neighbors.cells import Extent, measure, without_surplus_copies
+from slopewise.operators.neighbors.geometry import EUCLIDEAN, MAX_BOXED_WIDTH, Metric
+from slopewise.operators.neighbors.index import Index, as_items
+from slopewise.operators.neighbors.partitioned import PartitionedIndex
+from slopewise.session import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.slopewise.neighbors.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _MAX_NARROW_SCAN_QUERIES = 5_000
-_MAX_SAMPLE_BYTES = 32 << 20
-_SAMPLE_ROWS_PER_BLOCK = 2_000
-_LEAST_SAMPLE_ROWS_PER_CELL = 16
-_WHOLE_POOL = -1
 
 
 def nearest(
@@ -58,7 +34,7 @@ def nearest(
     item with the query's own key; both apply before the cut. With ``keep_ties``, items at equal
     distance share a rank and are all kept.
     """
-    items = _searchable(items)
+    items = as_items(items)
     extent = measure(items)
     queries = queries.selectExpr("*", f"{k:d} AS k")
     if _can_broadcast(items, extent):
@@ -76,211 +52,14 @@ def nearest(
     )
 
 
-def build_index(items: DataFrame, metric: Metric = EUCLIDEAN) -> "Index":
+def build_index(items: DataFrame, metric: Metric = EUCLIDEAN) -> Index:
     """Prepare ``items`` for any number of searches."""
-    items = _searchable(items)
+    items = as_items(items)
     extent = measure(items)
     kind = BroadcastIndex if _can_broadcast(items, extent) else PartitionedIndex
     return kind(items, metric, extent)
 
 
-def scan_items(
-    few_queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    metric: Metric = EUCLIDEAN,
-    exclude_self: bool = False,
-    keep_ties: bool = False,
-) -> DataFrame:
-    """Broadcast a bounded number of queries and stream the items past them, unshuffled."""
-    item_type = key_type(items, "item")
-    queries = _asking(few_queries.withColumn("k", F.lit(k)), item_type, exclude_self)
-    shared_queries = share(items.sparkSession, queries.toArrow())
-
-    def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking = shared_queries().combine_chunks()
-        for batch in batches:
-            found = _Pools(pa.table(batch), metric).search(asking, keep_ties)
-            keys, hits = whole(asking["query"]).take(found.value_parent_indices()), found.flatten()
-            columns = [keys, hits.field("item"), hits.field("distance")]
-            yield pa.record_batch(columns, ["query", "item", "distance"])
-
-    schema = f"query {key_type(queries, 'query')}, item {item_type}, distance double"
-    candidates = _searchable(items).mapInArrow(best_of_each, schema)
-    order = "distance" if keep_ties else "distance, item"
-    ranked = top_rows(candidates, ["query"], order, k, keep_ties)
-    return ranked.select("query", "rank", "item", "distance")
-
-
-class Index:
-    """Items that are ready to be searched."""
-
-    def __init__(self, items: DataFrame, metric: Metric, extent: Extent):
-        self._item_type = key_type(items, "item")
-        self._metric = metric
-        self._wide = extent.width > MAX_BOXED_WIDTH
-
-    def search(
-        self,
-        queries: DataFrame,
-        exclusions: DataFrame | None = None,
-        exclude_self: bool = False,
-        keep_ties: bool = False,
-    ) -> DataFrame:
-        """Like :func:`nearest`, lazily, for queries that each carry their own ``k``."""
-        asking = _asking(queries, self._item_type, exclude_self)
-        return self._search(asking, exclusions, keep_ties)
-
-    def _search(
-        self, queries: DataFrame, exclusions: DataFrame | None, keep_ties: bool
-    ) -> DataFrame:
-        raise NotImplementedError
-
-
-class BroadcastIndex(Index):
-    """Items measured to be small, copied to every executor. Queries stream past them."""
-
-    def __init__(self, items: DataFrame, metric: Metric, extent: Extent):
-        super().__init__(items, metric, extent)
-        self._items = share(items.sparkSession, items.toArrow())
-        self._keys = F.broadcast(items.select("item"))
-
-    def _search(
-        self, queries: DataFrame, exclusions: DataFrame | None, keep_ties: bool
-    ) -> DataFrame:
-        shared_items, metric = self._items, self._metric
-
-        @F.arrow_udf(f"array<struct<rank: int, item: {self._item_type}, distance: double>>")
-        def nearest_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pools = _Pools(shared_items(), metric)
-            for batch in batches:
-                yield pools.search(pa.Table.from_struct_array(batch), keep_ties)
-
-        if exclusions is not None:
-            among_items = exclusions.join(self._keys, "item", "left_semi")
-            queries = add_to_skip(queries, among_items, ["query"])
-        if self._wide:
-            queries = across_cores(queries, "query")
-        return queries.select("query", F.inline(nearest_items(F.expr("(pool, vector, k, skip)"))))
-
-
-class _Pools:
-    """A task's view of broadcast items: one block per pool, built when first asked for."""
-
-    def __init__(self, items: pa.Table, metric: Metric):
-        self._items, self._metric = items.combine_chunks(), metric
-        self._members = dict(groups(items["pool"]))
-        self._blocks: dict[str, Block] = {}
-
-    def search(self, queries: pa.Table, keep_ties: bool) -> pa.ListArray:
-        fields = {"rank": pa.int32(), "item": self._items["item"].type, "distance": pa.float64()}
-        rows, hits = [np.empty(0, dtype=np.int64)], [pa.array([], pa.struct(fields))]
-        for pool, asking in groups(queries["pool"]):
-            if pool not in self._members:
-                continue
-            if pool not in self._blocks:
-                self._blocks[pool] = Block(self._items.take(self._members[pool]), self._metric)
-            pool_rows, pool_hits = self._blocks[pool].search(queries.take(asking), keep_ties)
-            rows.append(asking[pool_rows])
-            hits.append(pool_hits)
-        return to_lists(np.concatenate(rows), pa.concat_arrays(hits), queries.num_rows)
-
-
-class PartitionedIndex(Index):
-    """Items of any number, cut into cells that queries are shuffled to.
-
-    Narrow vectors are cut along a tree learned from a bounded sample. A query's k-th nearest
-    sampled item is at least as far as its true k-th neighbour, so it only needs the cells whose
-    bounding box lies within that distance: typically two or three, however many there are. No box
-    separates wide vectors, so each of their pools is one cell and is searched block by block.
-    """
-
-    def __init__(self, items: DataFrame, metric: Metric, extent: Extent):
-        super().__init__(items, metric, extent)
-        samples, cell_rows = ({}, 0) if self._wide else _sample_large_pools(items, extent)
-        self._guides = None
-        if samples:
-            items = checkpoint(_place_in_cells(items, samples, cell_rows))
-            bounds = _cell_boxes(items, extent.width)
-            guides = {pool: (samples[pool], boxes) for pool, boxes in bounds}
-            self._guides = share(items.sparkSession, guides)
-        else:
-            items = items.withColumn("cell", F.lit(_WHOLE_POOL))
-        self._cells = Cells(items, metric, extent.block_rows)
-
-    def _search(
-        self, queries: DataFrame, exclusions: DataFrame | None, keep_ties: bool
-    ) -> DataFrame:
-        return self._cells.search(self.probes(queries, exclusions), exclusions, keep_ties)
-
-    def probes(self, queries: DataFrame, exclusions: DataFrame | None = None) -> DataFrame:
-        """One row per query and ``cell`` that may hold one of its neighbours."""
-        shared_guides, metric = self._guides, self._metric
-        if shared_guides is None:
-            return queries.withColumn("cell", F.lit(_WHOLE_POOL))
-
-        @F.arrow_udf("array<int>")
-        def cells_in_reach(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            router = _Router(shared_guides(), metric)
-            for batch in batches:
-                yield router.cells(pa.Table.from_struct_array(batch))
-
-        columns, depth = queries.columns, "bigint(k) + size(skip)"
-        if exclusions is not None:
-            queries = queries.join(exclusions.groupBy("query").count(), "query", "left")
-            depth += " + coalesce(count, 0)"
-        cells = cells_in_reach(F.expr(f"(pool, vector, {depth} AS depth)"))
-        return queries.select(*columns, F.explode(cells).alias("cell"))
-
-
-class _Router:
-    """Finds the cells in a query's reach from each large pool's sample and bounding boxes."""
-
-    def __init__(self, guides: dict[str, tuple[pa.Table, Boxes]], metric: Metric):
-        self._guides, self._metric = guides, metric
-        self._samples: dict[str, Block] = {}
-
-    def cells(self, queries: pa.Table) -> pa.ListArray:
-        points, depth = to_matrix(queries["vector"]), queries["depth"].to_numpy()
-        pairs = []
-        for pool, asking in groups(queries["pool"]):
-            if pool not in self._guides:
-                pairs.append((asking, np.full(len(asking), _WHOLE_POOL)))
-                continue
-            radius = self._squared_radius(pool, points[asking], depth[asking])
-            for tile in SplitTree(points[asking], TILE_ROWS).leaves:
-                rows, cells = self._guides[pool][1].within(points[asking[tile]], radius[tile])
-                pairs.append((asking[tile][rows], cells))
-        rows, cells = map(np.concatenate, zip(*pairs, strict=True))
-        return to_lists(rows, pa.array(cells, pa.int32()), queries.num_rows)
-
-    def _squared_radius(self, pool: str, points: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        if pool not in self._samples:
-            self._samples[pool] = Block(self._guides[pool][0], EUCLIDEAN)
-        sample = self._samples[pool]
-        bounded = np.flatnonzero(depth <= len(sample.keys))
-        hits = sample.nearest(points[bounded], depth[bounded])
-        last = hits.rank == depth[bounded][hits.row]
-        radius = np.full(len(points), np.inf)
-        radius[bounded[hits.row[last]]] = hits.distance[last] + RESOLUTION
-        return self._metric.reach(np.square(radius))
-
-
-def _pooled(rows: DataFrame) -> DataFrame:
-    if "pool" in rows.columns:
-        return rows.where("pool IS NOT NULL")
-    return rows.selectExpr("*", "'' AS pool")
-
-
-def _searchable(items: DataFrame) -> DataFrame:
-    return _pooled(items).select("pool", "item", "vector")
-
-
-def _asking(queries: DataFrame, item_type: str, exclude_self: bool) -> DataFrame:
-    skip = f"cast(array({'query' if exclude_self else ''}) AS array<{item_type}>) AS skip"
-    return _pooled(queries).where("k > 0").selectExpr("query", "pool", "vector", "k", skip)
-
-
 def _can_broadcast(rows: DataFrame, extent: Extent) -> bool:
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     return extent.bytes <= int(limit)
@@ -288,49 +67,6 @@ def _can_broadcast(rows: DataFrame, extent: Extent) -> bool:
 
 def _few_enough_to_scan_with(queries: DataFrame) -> bool:
     """A scan shows every batch to every query; many narrow queries do better with cells."""
-    extent = measure(_searchable(queries.withColumnRenamed("query", "item")))
+    extent = measure(as_items(queries.withColumnRenamed("query", "item")))
     worthwhile = extent.width > MAX_BOXED_WIDTH or extent.rows <= _MAX_NARROW_SCAN_QUERIES
     return worthwhile and _can_broadcast(queries, extent)
-
-
-def _sample_large_pools(items: DataFrame, extent: Extent) -> tuple[dict[str, pa.Table], int]:
-    """Samples of the pools that need several cells, and how many sampled rows make a cell."""
-    fraction = min(1, _MAX_SAMPLE_BYTES / extent.bytes, _SAMPLE_ROWS_PER_BLOCK / extent.block_rows)
-    cell_rows = max(_LEAST_SAMPLE_ROWS_PER_CELL, int(0.9 * fraction * extent.block_rows))
-    drawn = items.where(f"{uniform(DEFAULT_SEED, 'cells', 'pool', 'item')} < {fraction!r}")
-    sample = drawn.limit(int(2 * fraction * extent.rows) + 1).toArrow().combine_chunks()
-    pools = groups(sample["pool"])
-    return {pool: sample.take(rows) for pool, rows in pools if len(rows) > cell_rows}, cell_rows
-
-
-def _place_in_cells(items: DataFrame, samples: dict[str, pa.Table], cell_rows: int) -> DataFrame:
-    shared_trees = share(
-        items.sparkSession,
-        {pool: SplitTree(to_matrix(rows["vector"]), cell_rows) for pool, rows in samples.items()},
-    )
-
-    @F.arrow_udf("int")
-    def cell_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trees = shared_trees()
-        for batch in batches:
-            points = to_matrix(batch.field("vector"))
-            cells = np.full(len(batch), _WHOLE_POOL, dtype=np.int32)
-            for pool, rows in groups(batch.field("pool")):
-                if pool in trees:
-                    cells[rows] = trees[pool].leaf_of(points[rows])
-            yield pa.array(cells)
-
-    return items.withColumn("cell", cell_of(F.expr("(pool, vector)")))
-
-
-def _cell_boxes(items: DataFrame, width: int) -> Iterator[tuple[str, Boxes]]:
-    """The true bounding boxes of each split pool's cells; there are fewer than sampled rows."""
-    low, high = (
-        F.array(*(F.expr(f"{bound}(vector[{axis}])") for axis in range(width)))
-        for bound in ("min", "max")
-    )
-    split = items.where(f"cell <> {_WHOLE_POOL}").groupBy("pool", "cell")
-    boxes = split.agg(low.alias("low"), high.alias("high")).toArrow().sort_by("cell")
-    lows, highs = to_matrix(boxes["low"]), to_matrix(boxes["high"])
-    for pool, rows in groups(boxes["pool"]):
-        yield pool, Boxes(lows[rows], highs[rows])

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.session import checkpoint
+from slopewise.session import checkpoint, task_count
 
+_LARGEST_LIMIT_PUSHED_DOWN = 1_000
 _REPEATS_PER_ROW = 100_000
 
 
@@ -20,12 +21,20 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of every group in SQL ``order``, with their ``rank``.
 
-    Spark applies a constant limit on a rank before the shuffle too, so each task sends at most
-    ``count`` rows of a group, however large the group is.
+    Spark applies a small limit on a rank before the shuffle too, so each task sends at most
+    ``count`` rows of a group, however large the group is. For a larger limit, salted parts of
+    each group are cut first.
     """
     rank = "rank()" if keep_ties else "row_number()"
-    ranked = rows.selectExpr("*", f"{rank} OVER ({_over(keys, order)}) AS rank")
-    return ranked.where(f"rank <= {count:d}")
+
+    def cut(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
+        ranked = candidates.selectExpr("*", f"{rank} OVER ({_over(groups, order)}) AS rank")
+        return ranked.where(f"rank <= {count:d}")
+
+    if count > _LARGEST_LIMIT_PUSHED_DOWN:
+        salted = rows.selectExpr("*", f"pmod(hash(*), {task_count(rows.sparkSession)}) AS _salt")
+        rows = cut(salted, [*keys, "_salt"]).drop("_salt", "rank")
+    return cut(rows, keys)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

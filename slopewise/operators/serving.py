@@ -1,9 +1,12 @@
 """Answering calls of the taste recommender that each bring their own arguments."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from slopewise.operators.history import History
 from slopewise.operators.neighbors.exact import build_index
+from slopewise.operators.neighbors.index import Index
 from slopewise.operators.recommenders import DEFAULT_COUNT
 from slopewise.session import checkpoint, together
 
@@ -48,7 +51,10 @@ class TasteServer:
     def __init__(self, profiles: DataFrame, slopes: DataFrame):
         self.profiles = profiles
         self._items = in_pools(slopes).selectExpr("pool", "pid AS item", "features AS vector")
-        self._index = build_index(self._items)
+
+    @cached_property
+    def _index(self) -> Index:
+        return build_index(self._items)
 
     @classmethod
     def of(cls, history: History) -> "TasteServer":

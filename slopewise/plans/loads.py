@@ -57,18 +57,19 @@ def catalog_json_load(
     outputs = Outputs(spark, out_dir)
     store = outputs.table("catalog_documents")
     quarantine = outputs.table("catalog_documents_quarantine")
-    files = read_whole_files(spark, folder)
-    if manifest is not None:
-        files = manifest.join(files, "file_name", "left")
-    files = _not_in(_not_in(files, store), quarantine)
+    files = _not_in(_not_in(read_whole_files(spark, folder), store), quarantine)
+    checked = checkpoint(files.selectExpr("*", f"{json_text.is_well_formed('content')} AS valid"))
     if manifest is None:
-        named = files.selectExpr("*", "substring_index(file_name, '.', 1) AS name")
-        files = _with_serial(named, "document_id", ["file_name"], store, quarantine)
+        named = checked.selectExpr("file_name", "substring_index(file_name, '.', 1) AS name")
+        manifest = _with_serial(named, "document_id", ["file_name"], store, quarantine)
+    else:
+        manifest = _not_in(_not_in(manifest, store), quarantine)
 
     columns = ("document_id", "name", "content", "file_name")
-    checked = checkpoint(files.selectExpr(*columns, f"{json_text.is_well_formed('content')} valid"))
-    store.append(checked.where("valid").drop("valid"))
-    quarantine.append(checked.where("NOT valid").drop("valid"))
+    good, bad = checked.where("valid"), checked.where("NOT valid")
+    rejected = manifest.join(good, "file_name", "left_anti").join(bad, "file_name", "left")
+    store.append(manifest.join(good, "file_name").select(*columns))
+    quarantine.append(rejected.select(*columns))
     item_count = f"bigint(array_size({json_text.parse('content', 'array<string>', 'items')}))"
     stored = store.read().selectExpr(
         "document_id", "name", "true AS stored", f"{item_count} AS item_count"
@@ -79,8 +80,8 @@ def catalog_json_load(
 def _load_feed(outputs: Outputs, folder: str, feed: Feed, serial_id: bool = False) -> DataFrame:
     """Append new files' good lines to the feed's table and their bad lines to its quarantine.
 
-    Each table takes only what it does not have, so a rerun completes whichever write was
-    lost. A rejected file can be corrected and delivered again under its name.
+    Each table takes only what it does not have, so a rerun completes whichever write was lost.
+    A rejected file can be corrected and delivered again under its name.
     """
     table, quarantine = outputs.table(feed.table), outputs.table(f"{feed.table}_quarantine")
     with cached(feed.parse(read_lines(outputs.spark, folder, _file_names(table)))) as lines:

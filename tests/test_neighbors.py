@@ -8,14 +8,10 @@ from hypothesis import strategies as st
 
 from slopewise.operators.batches import from_matrix
 from slopewise.operators.neighbors.block import Block
-from slopewise.operators.neighbors.exact import (
-    BROADCAST_BYTES_SETTING,
-    BroadcastIndex,
-    PartitionedIndex,
-    build_index,
-    nearest,
-)
+from slopewise.operators.neighbors.broadcast import BroadcastIndex
+from slopewise.operators.neighbors.exact import BROADCAST_BYTES_SETTING, build_index, nearest
 from slopewise.operators.neighbors.geometry import COSINE, EUCLIDEAN, SplitTree
+from slopewise.operators.neighbors.partitioned import PartitionedIndex
 from tests.support import assert_same_rows, brute_force, rows, settings, six_decimals
 
 

@@ -5,7 +5,7 @@ from itertools import permutations
 
 import pytest
 
-from slopewise.operators.ranking import number_rows, unroll
+from slopewise.operators.ranking import number_rows, top_rows, unroll
 from slopewise.operators.sampling import Pools, draw_cluster, random_rows
 from tests.support import assert_same_rows, grouped, rows, settings
 
@@ -23,6 +23,13 @@ def test_numbering_equals_a_window_but_splits_a_hot_group(spark):
     assert len({row.task for row in tasks if row.key == 0}) > 1
 
 
+@pytest.mark.parametrize("count", [4, 1_501])
+def test_top_rows_keep_ties_at_any_count(spark, count):
+    values = spark.range(30_000).selectExpr("id", "id div 3 AS score")
+    expected = [(n, n // 3, n // 3 * 3 + 1) for n in range(count + 2)]
+    assert rows(top_rows(values, [], "score", count, keep_ties=True)) == expected
+
+
 def test_unrolling_a_long_run_gives_every_number_once(spark):
     runs = spark.createDataFrame([(1, 1), (2, 250_001), (250_002, 350_001)], "a bigint, b bigint")
     summary = unroll(runs, "a", "b", "n").selectExpr("count(*)", "count(DISTINCT n)", "max(n)")
