@@ -8,6 +8,7 @@ is searched exactly, which shows the least number that reaches the accuracy aske
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -101,11 +102,13 @@ class ListIndex:
                 yield lists.choose(to_matrix(vectors), wanted, k + exclude_self)
 
         skip = "array(query)" if exclude_self else "cast(array() AS array<int>)"
-        probes = across_cores(queries, "query").selectExpr(
-            "query", "vector", f"{k:d} AS k", f"{skip} AS skip", "'' AS pool"
+        routed = across_cores(queries, "query").withColumn("lists", lists_to_score("vector"))
+        filed = items.selectExpr("*", "explode(lists) AS cell")
+        routed, cells = together(
+            spark, partial(checkpoint, routed), lambda: Cells(filed, metric, extent.block_rows)
         )
-        cells = Cells(items.selectExpr("*", "explode(lists) AS cell"), metric, extent.block_rows)
-        return cells.search(probes.withColumn("cell", F.explode(lists_to_score("vector"))))
+        probe = ("query", "vector", f"{k:d} AS k", f"{skip} AS skip", "'' AS pool")
+        return cells.search(routed.selectExpr(*probe, "explode(lists) AS cell"))
 
 
 @dataclass(frozen=True)

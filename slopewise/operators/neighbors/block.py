@@ -1,7 +1,7 @@
 """Exact top-k for one batch of queries against the items that one task holds.
 
-A single-precision matrix product shortlists candidates, with a margin that covers its error. The
-shortlist is then measured in double precision, so the result equals that of comparing every pair.
+A scanner shortlists candidates: through a tree if the vectors are narrow and many, otherwise by a
+matrix product. The shortlist is then measured and ranked as if every pair had been compared.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from slopewise.operators.batches import to_matrix, whole
-from slopewise.operators.neighbors.geometry import MAX_BOXED_WIDTH, Boxes, Metric, SplitTree
+from slopewise.operators.neighbors.geometry import MAX_BOXED_WIDTH, Metric, SplitTree
 
-TILE_ROWS = 96
-_LEAF_ROWS = 256
+_LEAST_ROWS_FOR_A_TREE = 4_000
+_LEAF_ROWS = 48
 _SCRATCH_VALUES = 1 << 23
 
 
@@ -28,6 +28,8 @@ class Hits(NamedTuple):
     distance: np.ndarray
 
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 _NO_ROWS = np.empty(0, dtype=np.int64)
 
 
@@ -41,7 +43,7 @@ class Block:
         self.vectors = to_matrix(items["vector"])[order.to_numpy()]
         self.metric = metric
         self._earlier_copies = _count_earlier_copies(self.vectors)
-        self._scanners: dict[int, _Scanner] = {}
+        self._scanners: dict[int, _TreeScanner | _ProductScanner] = {}
 
     def search(self, queries: pa.Table, keep_ties: bool) -> tuple[np.ndarray, pa.StructArray]:
         """Answer ``vector, k, skip`` rows, where ``skip`` lists items that must not be returned.
@@ -86,7 +88,7 @@ class Block:
 
     def _shortlists(
         self, points: np.ndarray, depth: np.ndarray, keep_ties: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    ) -> Iterator[Pairs]:
         """Scan queries of similar depth together, so that a deep one slows no other.
 
         Of many copies of a vector only the first ``depth`` can rank, so the rest are not scanned.
@@ -95,13 +97,23 @@ class Block:
         ceilings = 4 ** ((np.frexp(depth)[1].astype(np.int64) + 1) // 2)
         for ceiling in np.unique(ceilings).tolist():
             copies = most_copies if keep_ties else min(most_copies, max(ceiling, 16))
-            if copies not in self._scanners:
-                kept = np.flatnonzero(self._earlier_copies < copies)
-                self._scanners[copies] = _Scanner(self.vectors, kept, self.metric)
             members = np.flatnonzero(ceilings == ceiling)
-            for rows, positions in self._scanners[copies].scan(points[members], depth[members]):
+            for rows, positions in self._scanner(copies).scan(points[members], depth[members]):
                 yield members[rows], positions
 
+    def _scanner(self, copies: int) -> "_TreeScanner | _ProductScanner":
+        """A scanner over the first ``copies`` of each vector.
+
+        It yields pairs of query row and item position, with all pairs of a query together. They
+        include the query's ``depth`` nearest items and all that tie with those.
+        """
+        if copies not in self._scanners:
+            kept = np.flatnonzero(self._earlier_copies < copies)
+            boxed = self.vectors.shape[1] <= MAX_BOXED_WIDTH and len(kept) >= _LEAST_ROWS_FOR_A_TREE
+            kind = _TreeScanner if boxed else _ProductScanner
+            self._scanners[copies] = kind(self.vectors[kept], kept, self.metric)
+        return self._scanners[copies]
+
     def _measure(self, points: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
         distance = np.empty(len(rows))
         for part in _slices(len(rows), 16 * points.shape[1]):
@@ -110,75 +122,97 @@ class Block:
         return distance
 
 
-class _Scanner:
-    """Finds a superset of each query's ``depth`` nearest vectors and of all that tie with them."""
+class _TreeScanner:
+    """A few near leaves give each query a radius; the leaves inside it hold all of its hits."""
+
+    def __init__(self, vectors: np.ndarray, positions: np.ndarray, metric: Metric):
+        self._tree, self._metric = SplitTree(vectors, _LEAF_ROWS), metric
+        # Infinitely distant points fill up each leaf, and an extra last leaf that -1 refers to.
+        leaves = len(self._tree.leaves) + 1
+        self._positions = np.full((leaves, _LEAF_ROWS), -1)
+        self._columns = np.full((leaves, vectors.shape[1], _LEAF_ROWS), np.inf)
+        for leaf, rows in enumerate(self._tree.leaves):
+            self._positions[leaf, : len(rows)] = positions[rows]
+            self._columns[leaf, :, : len(rows)] = vectors[rows].T
+
+    def scan(self, points: np.ndarray, depth: np.ndarray) -> Iterator[Pairs]:
+        radius = self._reach(self._radius(points, depth, 4 + depth.max() // 8))
+
+        def tighten(rows: np.ndarray, items: np.ndarray, squared: np.ndarray) -> None:
+            """So many ``items`` are known to lie within ``squared`` of each query in ``rows``."""
+            enough = items >= depth[rows]
+            np.minimum.at(radius, rows[enough], self._reach(squared[enough]))
+
+        for rows, leaves in self._tree.within(points, radius, tighten):
+            squared = self._squared_distances(points[rows], leaves)
+            items = np.minimum(depth[rows], _LEAF_ROWS)
+            tighten(rows, items, _smallest(squared, items))
+            pair, slot = np.divmod(np.flatnonzero(squared <= radius[rows, None]), _LEAF_ROWS)
+            yield rows[pair], self._positions[leaves[pair], slot]
+
+    def _reach(self, squared: np.ndarray) -> np.ndarray:
+        return self._metric.reach(squared * (1 + 1e-12))
+
+    def _radius(self, points: np.ndarray, depth: np.ndarray, leaves: int) -> np.ndarray:
+        radius = np.empty(len(points))
+        for part in _slices(len(points), 8 * leaves * self._columns[0].size):
+            near = self._tree.near_leaves(points[part], leaves)
+            squared = self._squared_distances(points[part, None], near).reshape(len(near), -1)
+            radius[part] = _smallest(squared, depth[part])
+        short = np.flatnonzero(np.isinf(radius))
+        if len(short):
+            radius[short] = self._radius(points[short], depth[short], 4 * leaves)
+        return radius
+
+    def _squared_distances(self, points: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        offsets = self._columns.take(leaves, axis=0)
+        offsets -= points[..., None]
+        return np.einsum("...ij,...ij->...j", offsets, offsets)
+
+
+class _ProductScanner:
+    """Scores all pairs in single precision, and allows a margin that covers the error of that.
+
+    A score is ``|x|^2 - 2 q.x``: the squared distance less the query's own ``|q|^2``.
+    """
 
     def __init__(self, vectors: np.ndarray, positions: np.ndarray, metric: Metric):
-        vectors = vectors[positions]
-        width = vectors.shape[1]
         self._positions, self._metric = positions, metric
         self._origin = np.median(vectors[:: 1 + len(vectors) // 64], axis=0)
         self._unit = float(np.ptp(vectors, axis=0).max()) or 1.0
-        self._relative_error = (width + 4) * float(np.finfo(np.float32).eps)
+        self._relative_error = (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self._terms = self._normalised(vectors)
         self._terms[:, -1] = np.einsum("ij,ij->i", self._terms[:, :-1], self._terms[:, :-1])
         self._terms[:, :-1] *= -2
-        self._leaves = SplitTree(vectors, _LEAF_ROWS).leaves if width <= MAX_BOXED_WIDTH else []
-        self._leaf_sizes = np.array([len(leaf) for leaf in self._leaves])
-        self._boxes = Boxes(
-            np.array([vectors[leaf].min(axis=0) for leaf in self._leaves]),
-            np.array([vectors[leaf].max(axis=0) for leaf in self._leaves]),
-        )
-
-    def scan(
-        self, points: np.ndarray, depth: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of query row and item position; all pairs of a query come together."""
-        boxed = len(self._leaves) > 8
-        for tile in SplitTree(points, TILE_ROWS).leaves if boxed else [np.arange(len(points))]:
-            near = self._in_reach(points[tile], depth[tile]) if boxed else slice(None)
-            terms, positions = self._terms[near], self._positions[near]
-            for part in _slices(len(tile), len(terms)):
-                rows = tile[part]
-                scores, limit, _ = self._score(points[rows], depth[rows], terms)
-                row, column = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(terms))
-                yield rows[row], positions[column]
-
-    def _in_reach(self, points: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """The closest leaves give each query a radius; return the leaves inside any radius."""
-        gaps = self._boxes.gaps_to_group(points)
-        order = np.argsort(gaps)
-        enough = 2 + np.searchsorted(np.cumsum(self._leaf_sizes[order]), depth.max())
-        terms = self._terms[self._members(order[: max(enough, np.count_nonzero(gaps == 0))])]
-        parts = _slices(len(points), len(terms))
-        radius = np.concatenate([self._score(points[p], depth[p], terms)[2] for p in parts])
-        return self._members(np.unique(self._boxes.within(points, radius)[1]))
-
-    def _score(self, points: np.ndarray, depth: np.ndarray, terms: np.ndarray) -> tuple:
-        """Rough scores, the highest that may still be a hit, and a squared radius holding all hits.
-
-        A score is ``|x|^2 - 2 q.x``: the squared distance less the query's own ``|q|^2``.
-        """
-        queries = self._normalised(points)
+
+    def scan(self, points: np.ndarray, depth: np.ndarray) -> Iterator[Pairs]:
+        for part in _slices(len(points), len(self._terms)):
+            queries = self._normalised(points[part])
+            scores = queries @ self._terms.T
+            limit = self._highest_score(queries, _smallest(scores, depth[part]))
+            rows, columns = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(self._terms))
+            yield part.start + rows, self._positions[columns]
+
+    def _highest_score(self, queries: np.ndarray, last_needed: np.ndarray) -> np.ndarray:
         own = np.square(queries[:, :-1], dtype=np.float64).sum(axis=1)
-        scores = queries @ terms.T
-        best = np.sort(np.partition(scores, depth.max() - 1, axis=1)[:, : depth.max()], axis=1)
 
         def with_margin(squared: np.ndarray) -> np.ndarray:
             return squared + self._relative_error * (8 * own + 2 * squared) + 1e-30
 
-        last = with_margin(np.maximum(best[np.arange(len(best)), depth - 1] + own, 0.0))
-        radius = self._metric.reach(last * self._unit**2)
-        limit = np.minimum(with_margin(radius / self._unit**2) - own, np.finfo(np.float32).max)
-        return scores, limit.astype(np.float32), radius
+        radius = self._metric.reach(with_margin(np.maximum(last_needed + own, 0)) * self._unit**2)
+        limit = with_margin(radius / self._unit**2) - own
+        return np.minimum(limit, np.finfo(np.float32).max).astype(np.float32)
 
     def _normalised(self, vectors: np.ndarray) -> np.ndarray:
         extended = np.ones((len(vectors), vectors.shape[1] + 1), dtype=np.float32)
         np.divide(vectors - self._origin, self._unit, out=extended[:, :-1], casting="same_kind")
         return extended
 
-    def _members(self, leaves: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._leaves[leaf] for leaf in leaves])
+
+def _smallest(values: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The ``rank[i]``-th smallest value of row ``i``."""
+    least = np.sort(np.partition(values, rank.max() - 1, axis=1)[:, : rank.max()], axis=1)
+    return least[np.arange(len(least)), rank - 1]
 
 
 def _slices(rows: int, values_per_row: int) -> list[slice]:

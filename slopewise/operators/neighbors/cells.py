@@ -20,6 +20,7 @@ from slopewise.session import checkpoint, task_count
 BLOCK_BYTES_SETTING = "spark.slopewise.neighbors.blockBytes"
 _DEFAULT_BLOCK_BYTES = 32 << 20
 _MAX_BROADCAST_CELL_BYTES = 32 << 20
+_SAMPLED_ROWS_OF_A_CROWD = 200
 
 _CELL = ["pool", "cell"]
 _TASK = [*_CELL, "shard", "slice"]
@@ -58,8 +59,10 @@ def without_surplus_copies(items: DataFrame, count: int, extent: Extent) -> Data
     searches for its neighbours no longer has to meet itself in full.
     """
     digests = ["xxhash64(pool, vector)", "xxhash64(1, pool, vector)"]
-    groups = items.groupBy(*map(F.expr, digests)).count()
-    if groups.where(f"count > {max(count, extent.block_rows // 4)}").isEmpty():
+    crowd = max(count, extent.block_rows // 4)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_CROWD / max(crowd, 1))
+    groups = items.sample(fraction, seed=0).groupBy(*map(F.expr, digests)).count()
+    if groups.where(f"count > {crowd * fraction}").isEmpty():
         return items
     return checkpoint(top_rows(items, digests, "item", count).drop("rank"))
 
@@ -78,7 +81,7 @@ class Cells:
     def search(
         self, probes: DataFrame, exclusions: DataFrame | None = None, keep_ties: bool = False
     ) -> DataFrame:
-        """Hits for ``query, vector, k, skip, pool, cell`` rows, one per query and cell."""
+        """Hits for ``query, vector, k, skip, pool, cell`` rows, which are read several times."""
         grid = self._pieces(probes, "slices").join(self._shards, _CELL)
         if self._few_cells:
             grid = F.broadcast(grid)

@@ -52,12 +52,16 @@ def nearest(
     )
 
 
-def build_index(items: DataFrame, metric: Metric = EUCLIDEAN) -> Index:
-    """Prepare ``items`` for any number of searches."""
+def build_index(items: DataFrame, metric: Metric = EUCLIDEAN, lazy: bool = False) -> Index:
+    """Prepare ``items`` for any number of searches.
+
+    The searches of a ``lazy`` index compute nothing until they are read, but may repeat work.
+    """
     items = as_items(items)
     extent = measure(items)
-    kind = BroadcastIndex if _can_broadcast(items, extent) else PartitionedIndex
-    return kind(items, metric, extent)
+    if _can_broadcast(items, extent):
+        return BroadcastIndex(items, metric, extent)
+    return PartitionedIndex(items, metric, extent, lazy)
 
 
 def _can_broadcast(rows: DataFrame, extent: Extent) -> bool:

@@ -1,4 +1,7 @@
-"""Metrics, and the two structures that let a search skip distant vectors."""
+"""Metrics, and the tree that lets a search skip distant vectors."""
+
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -9,6 +12,13 @@ RESOLUTION = 1 / _UNITS
 # In more dimensions than this, bounding boxes overlap too much to rule anything out.
 MAX_BOXED_WIDTH = 12
 
+# The last node of a tree stands for none: it is infinitely far from everything.
+_NO_NODE = -1
+_PAIRS_PER_STEP = 8_192
+_MANY_NODES = 12
+
+Tighten = Callable[[np.ndarray, np.ndarray, np.ndarray], None]
+
 
 def _at_resolution(values: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(values) * _UNITS + 0.5), values) / _UNITS + 0.0
@@ -46,67 +56,107 @@ COSINE = Cosine()
 class SplitTree:
     """Cuts points at the median of their widest axis until a leaf has at most ``leaf_rows``.
 
-    Only copies of one point can make a larger leaf.
+    Copies of one point cannot be cut, so they are halved by count; :meth:`leaf_of` sends them all
+    to the first of their leaves. Every node has the bounding box of its points.
     """
 
     def __init__(self, points: np.ndarray, leaf_rows: int):
         self.leaves: list[np.ndarray] = []
-        nodes = []
-        pending = [np.arange(len(points))]
-        for rows in pending:
-            cut = _median_cut(points[rows]) if len(rows) > leaf_rows else None
-            if cut is None:
-                nodes.append((-1, 0.0, len(self.leaves)))
+        nodes, sizes = [], []
+        pending = deque([(np.arange(len(points)), np.ascontiguousarray(points.T))])
+        while pending:
+            rows, columns = pending.popleft()
+            sizes.append(len(rows))
+            low, high = columns.min(axis=1), columns.max(axis=1)
+            if len(rows) <= leaf_rows:
+                nodes.append((low, high, 0, np.inf, (len(nodes), _NO_NODE), len(self.leaves)))
                 self.leaves.append(rows)
-            else:
-                nodes.append((*cut, len(pending)))
-                above = points[rows, cut[0]] > cut[1]
-                pending += [rows[~above], rows[above]]
-        self._axis, self._threshold, self._target = map(np.array, zip(*nodes, strict=True))
+                continue
+            axis, child = (high - low).argmax(), len(nodes) + len(pending) + 1
+            threshold, above = _median_cut(columns[axis])
+            nodes.append((low, high, axis, threshold, (child, child + 1), -1))
+            pending += [(rows[side], columns.compress(side, axis=1)) for side in (~above, above)]
+        self._sizes = np.array(sizes)
+        far = np.full(points.shape[1], np.inf)
+        nodes.append((far, -far, 0, np.inf, (_NO_NODE, _NO_NODE), -1))
+        self._low, self._high, self._axis, self._threshold, self._children, self._leaf = map(
+            np.array, zip(*nodes, strict=True)
+        )
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf into which each point falls."""
-        node = np.zeros(len(points), dtype=np.int64)
-        while len(moving := np.flatnonzero(self._axis[node] >= 0)):
-            at = node[moving]
-            node[moving] = self._target[at] + (points[moving, self._axis[at]] > self._threshold[at])
-        return self._target[node]
-
-
-def _median_cut(points: np.ndarray) -> tuple[int, float] | None:
-    columns = np.ascontiguousarray(points.T)
-    extent = np.ptp(columns, axis=1)
-    if not extent.any():
-        return None
-    axis = int(extent.argmax())
-    values = columns[axis]
-    median = np.partition(values, len(values) // 2)[len(values) // 2]
-    ties_go_low = np.count_nonzero(values > median) > np.count_nonzero(values < median)
-    return axis, median if ties_go_low else np.nextafter(median, -np.inf)
-
-
-class Boxes:
-    """Bounding boxes of groups of vectors, as rows of ``low`` and ``high`` corners."""
-
-    def __init__(self, low: np.ndarray, high: np.ndarray):
-        self.low, self.high = low, high
-
-    def gaps_to_group(self, points: np.ndarray) -> np.ndarray:
-        """For each box, a squared distance that none of ``points`` is closer than."""
-        return _squared_gap(self.low - points.max(axis=0), points.min(axis=0) - self.high)
-
-    def within(self, points: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of point and box no farther apart than that point's ``squared`` radius.
-
-        Fastest for points that lie close together, as most boxes then fail one common test.
+        each, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        while not self._all_leaves(nodes):
+            above = points[each, self._axis[nodes]] > self._threshold[nodes]
+            nodes = self._children[nodes, above.astype(np.int64)]
+        return self._leaf[nodes]
+
+    def enclose(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Replace the boxes by those of other points; leaves that are not named become empty."""
+        nodes = np.flatnonzero(self._leaf >= 0)[leaves]
+        self._low[:], self._high[:] = np.inf, -np.inf
+        self._low[nodes], self._high[nodes] = low, high
+        for node, children in reversed(list(enumerate(self._children))):
+            self._low[node] = self._low[children].min(axis=0)
+            self._high[node] = self._high[children].max(axis=0)
+
+    def near_leaves(self, points: np.ndarray, count: int) -> np.ndarray:
+        """Up to ``count`` leaves that are close to each point, by beam search; -1 fills up."""
+        nodes = np.zeros((len(points), 1), dtype=np.int64)
+        while not self._all_leaves(nodes):
+            nodes = self._children.take(nodes, axis=0).reshape(len(points), -1)
+            if nodes.shape[1] > count:
+                closest = np.argsort(self._squared_gaps(points[:, None], nodes), axis=1)
+                nodes = np.take_along_axis(nodes, closest[:, :count], axis=1)
+        return self._leaf[nodes]
+
+    def within(
+        self, points: np.ndarray, squared_radius: np.ndarray, tighten: Tighten | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a point and a leaf inside its radius, in portions of whole points.
+
+        While a point has many nodes in reach, ``tighten`` is told their sizes and the squared
+        distances to their far corners, and may lower ``squared_radius`` in place.
         """
-        near = np.flatnonzero(self.gaps_to_group(points) <= squared.max())
-        each = points[:, None, :]
-        gaps = _squared_gap(self.low[near] - each, each - self.high[near])
-        rows, boxes = np.nonzero(gaps <= squared[:, None])
-        return rows, near[boxes]
-
-
-def _squared_gap(before: np.ndarray, beyond: np.ndarray) -> np.ndarray:
-    gap = np.maximum(np.maximum(before, beyond), 0.0)
-    return np.einsum("...i,...i->...", gap, gap)
+        pending = [(np.arange(len(points)), np.zeros(len(points), dtype=np.int64))]
+        while pending:
+            rows, nodes = pending.pop()
+            if len(rows) > _PAIRS_PER_STEP and rows[0] < rows[-1]:
+                cut = np.searchsorted(rows, (rows[0] + rows[-1]) // 2, side="right")
+                pending += [(rows[:cut], nodes[:cut]), (rows[cut:], nodes[cut:])]
+            elif self._all_leaves(nodes):
+                yield rows, self._leaf[nodes]
+            else:
+                rows, nodes = rows.repeat(2), self._children.take(nodes, axis=0).ravel()
+                gaps = self._squared_gaps(points.take(rows, axis=0), nodes)
+                inside = (gaps <= squared_radius[rows]) & (gaps < np.inf)
+                rows, nodes = rows[inside], nodes[inside]
+                pending.append((rows, nodes))
+                crowded = np.flatnonzero(np.bincount(rows)[rows] > _MANY_NODES)
+                if tighten and len(crowded):
+                    rows, nodes = rows[crowded], nodes[crowded]
+                    tighten(rows, self._sizes[nodes], self._squared_spans(points[rows], nodes))
+
+    def _all_leaves(self, nodes: np.ndarray) -> bool:
+        return bool((self._children[nodes, 1] == _NO_NODE).all())
+
+    def _squared_gaps(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        low, high = self._low.take(nodes, axis=0), self._high.take(nodes, axis=0)
+        gap = np.maximum(np.minimum(points, high, out=high), low, out=low)
+        gap -= points
+        return np.einsum("...i,...i->...", gap, gap)
+
+    def _squared_spans(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        span = np.maximum(points - self._low[nodes], self._high[nodes] - points)
+        return np.einsum("...i,...i->...", span, span)
+
+
+def _median_cut(values: np.ndarray) -> tuple[float, np.ndarray]:
+    """The threshold that divides ``values`` most evenly, and which of them go to its upper side."""
+    median = np.partition(values, len(values) // 2)[len(values) // 2]
+    above, below = values > median, values < median
+    if np.count_nonzero(above) > np.count_nonzero(below):
+        return median, above
+    if below.any():
+        return np.nextafter(median, -np.inf), ~below
+    return np.inf, np.arange(len(values)) >= len(values) // 2

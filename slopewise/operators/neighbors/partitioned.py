@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED, uniform
 from slopewise.operators.batches import groups, to_lists, to_matrix
-from slopewise.operators.neighbors.block import TILE_ROWS, Block
+from slopewise.operators.neighbors.block import Block
 from slopewise.operators.neighbors.cells import Cells, Extent
-from slopewise.operators.neighbors.geometry import EUCLIDEAN, RESOLUTION, Boxes, Metric, SplitTree
+from slopewise.operators.neighbors.geometry import EUCLIDEAN, RESOLUTION, Metric, SplitTree
 from slopewise.operators.neighbors.index import Index
 from slopewise.session import checkpoint, share
 
@@ -32,15 +32,15 @@ class PartitionedIndex(Index):
     separates wide vectors, so each of their pools is one cell and is searched block by block.
     """
 
-    def __init__(self, items: DataFrame, metric: Metric, extent: Extent):
+    def __init__(self, items: DataFrame, metric: Metric, extent: Extent, lazy: bool = False):
         super().__init__(items, metric, extent)
         samples, cell_rows = ({}, 0) if self._wide else _sample_large_pools(items, extent)
-        self._maps = None
-        if samples:
-            items = checkpoint(_place_in_cells(items, samples, cell_rows))
-            bounds = _cell_boxes(items, extent.width)
-            maps = {pool: (samples[pool], boxes) for pool, boxes in bounds}
-            self._maps = share(items.sparkSession, maps)
+        trees = {pool: SplitTree(to_matrix(s["vector"]), cell_rows) for pool, s in samples.items()}
+        self._lazy, self._router = lazy, None
+        if trees:
+            items = checkpoint(_place_in_cells(items, trees))
+            _enclose_cells(trees, items, extent.width)
+            self._router = share(items.sparkSession, _Router(samples, trees, metric))
         else:
             items = items.withColumn("cell", F.lit(_WHOLE_POOL))
         self._cells = Cells(items, metric, extent.block_rows)
@@ -52,13 +52,13 @@ class PartitionedIndex(Index):
 
     def probes(self, queries: DataFrame, exclusions: DataFrame | None = None) -> DataFrame:
         """One row per query and ``cell`` that may hold one of its neighbours."""
-        shared_maps, metric = self._maps, self._metric
-        if shared_maps is None:
+        shared_router = self._router
+        if shared_router is None:
             return queries.withColumn("cell", F.lit(_WHOLE_POOL))
 
         @F.arrow_udf("array<int>")
         def cells_in_reach(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            router = _Router(shared_maps(), metric)
+            router = shared_router()
             for batch in batches:
                 yield router.cells(pa.Table.from_struct_array(batch))
 
@@ -67,40 +67,39 @@ class PartitionedIndex(Index):
             queries = queries.join(exclusions.groupBy("query").count(), "query", "left")
             depth += " + coalesce(count, 0)"
         cells = cells_in_reach(F.expr(f"struct(pool, vector, {depth} AS depth)"))
-        return queries.select(*columns, F.explode(cells).alias("cell"))
+        routed = queries.select(*columns, cells.alias("cells"))
+        routed = routed if self._lazy else checkpoint(routed)
+        return routed.selectExpr(*columns, "explode_outer(cells) AS cell")
 
 
 class _Router:
-    """Finds the cells in a query's reach from each large pool's sample and bounding boxes."""
+    """Finds the cells in a query's reach from each large pool's sample and tree."""
 
-    def __init__(self, maps: dict[str, tuple[pa.Table, Boxes]], metric: Metric):
-        self._maps, self._metric = maps, metric
-        self._samples: dict[str, Block] = {}
+    def __init__(self, samples: dict[str, pa.Table], trees: dict[str, SplitTree], metric: Metric):
+        self._samples = {pool: Block(rows, EUCLIDEAN) for pool, rows in samples.items()}
+        self._trees, self._metric = trees, metric
 
     def cells(self, queries: pa.Table) -> pa.ListArray:
         points, depth = to_matrix(queries["vector"]), queries["depth"].to_numpy()
         pairs = []
         for pool, asking in groups(queries["pool"]):
-            if pool not in self._maps:
+            if pool not in self._trees:
                 pairs.append((asking, np.full(len(asking), _WHOLE_POOL)))
                 continue
             radius = self._squared_radius(pool, points[asking], depth[asking])
-            for tile in SplitTree(points[asking], TILE_ROWS).leaves:
-                rows, cells = self._maps[pool][1].within(points[asking[tile]], radius[tile])
-                pairs.append((asking[tile][rows], cells))
+            in_reach = self._trees[pool].within(points[asking], radius)
+            pairs += [(asking[rows], cells) for rows, cells in in_reach]
         rows, cells = map(np.concatenate, zip(*pairs, strict=True))
         return to_lists(rows, pa.array(cells, pa.int32()), queries.num_rows)
 
     def _squared_radius(self, pool: str, points: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        if pool not in self._samples:
-            self._samples[pool] = Block(self._maps[pool][0], EUCLIDEAN)
         sample = self._samples[pool]
         bounded = np.flatnonzero(depth <= len(sample.keys))
         hits = sample.nearest(points[bounded], depth[bounded])
         last = hits.rank == depth[bounded][hits.row]
         radius = np.full(len(points), np.inf)
         radius[bounded[hits.row[last]]] = hits.distance[last] + RESOLUTION
-        return self._metric.reach(np.square(radius))
+        return self._metric.reach(np.square(radius) * (1 + 1e-12))
 
 
 def _sample_large_pools(items: DataFrame, extent: Extent) -> tuple[dict[str, pa.Table], int]:
@@ -113,11 +112,8 @@ def _sample_large_pools(items: DataFrame, extent: Extent) -> tuple[dict[str, pa.
     return {pool: sample.take(rows) for pool, rows in pools if len(rows) > cell_rows}, cell_rows
 
 
-def _place_in_cells(items: DataFrame, samples: dict[str, pa.Table], cell_rows: int) -> DataFrame:
-    shared_trees = share(
-        items.sparkSession,
-        {pool: SplitTree(to_matrix(rows["vector"]), cell_rows) for pool, rows in samples.items()},
-    )
+def _place_in_cells(items: DataFrame, pool_trees: dict[str, SplitTree]) -> DataFrame:
+    shared_trees = share(items.sparkSession, pool_trees)
 
     @F.arrow_udf("int")
     def cell_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,14 +129,14 @@ def _place_in_cells(items: DataFrame, samples: dict[str, pa.Table], cell_rows: i
     return items.withColumn("cell", cell_of(F.expr("struct(pool, vector)")))
 
 
-def _cell_boxes(items: DataFrame, width: int) -> Iterator[tuple[str, Boxes]]:
-    """The true bounding boxes of each split pool's cells; there are fewer than sampled rows."""
+def _enclose_cells(trees: dict[str, SplitTree], items: DataFrame, width: int) -> None:
+    """Give the trees their cells' true bounding boxes; there are fewer than sampled rows."""
     low, high = (
         F.array(*(F.expr(f"{bound}(vector[{axis}])") for axis in range(width)))
         for bound in ("min", "max")
     )
     split = items.where(f"cell <> {_WHOLE_POOL}").groupBy("pool", "cell")
-    boxes = split.agg(low.alias("low"), high.alias("high")).toArrow().sort_by("cell")
+    boxes = split.agg(low.alias("low"), high.alias("high")).toArrow()
     lows, highs = to_matrix(boxes["low"]), to_matrix(boxes["high"])
     for pool, rows in groups(boxes["pool"]):
-        yield pool, Boxes(lows[rows], highs[rows])
+        trees[pool].enclose(boxes["cell"].to_numpy()[rows], lows[rows], highs[rows])

@@ -46,25 +46,29 @@ def in_pools(slopes: DataFrame) -> DataFrame:
 
 
 class TasteServer:
-    """Stored profiles and slopes, indexed once for any number of calls."""
+    """Stored profiles and slopes, indexed once for any number of calls.
 
-    def __init__(self, profiles: DataFrame, slopes: DataFrame):
+    A ``lazy`` server computes nothing for answers that are never read.
+    """
+
+    def __init__(self, profiles: DataFrame, slopes: DataFrame, lazy: bool = False):
         self.profiles = profiles
+        self._lazy = lazy
         self._items = in_pools(slopes).selectExpr("pool", "pid AS item", "features AS vector")
 
     @cached_property
     def _index(self) -> Index:
-        return build_index(self._items)
+        return build_index(self._items, lazy=self._lazy)
 
     @classmethod
-    def of(cls, history: History) -> "TasteServer":
+    def of(cls, history: History, lazy: bool = False) -> "TasteServer":
         """A server for the length of one job, over checkpoints and not stored tables."""
         profiles, slopes = together(
             history.slopes.sparkSession,
             lambda: checkpoint(serving_profiles(history)),
             lambda: checkpoint(serving_slopes(history)),
         )
-        return cls(profiles, slopes)
+        return cls(profiles, slopes, lazy)
 
     def answer_calls(self, calls: DataFrame) -> DataFrame:
         """Add ``rank, pid, distance`` to different calls that are joined to their profiles."""

@@ -67,7 +67,7 @@ class SlopeSql:
 
     def register_taste(self) -> None:
         """``recommend_mean(guid, not_skied_only, usual_region, num_recommendations)``."""
-        server = TasteServer.of(self._history)
+        server = TasteServer.of(self._history, lazy=True)
         calls = server.profiles.selectExpr("*", "explode(array(true, false)) AS not_skied_only")
         calls = calls.selectExpr("*", "explode(array(true, false)) AS usual_region")
 

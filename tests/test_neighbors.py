@@ -32,7 +32,7 @@ def table(spark, key, points):
 @hypothesis.settings(max_examples=60, deadline=None, database=None)
 @hypothesis.given(
     seed=st.integers(0, 10_000),
-    count=st.sampled_from([1, 2, 40, 6_000]),
+    count=st.sampled_from([1, 2, 40, 12_500]),
     width=st.sampled_from([1, 3, 6, 40]),
     scale=st.sampled_from([1e-7, 1e-4, 1.0, 1e6]),
     shift=st.sampled_from([0.0, 1e5]),
@@ -59,12 +59,25 @@ def test_block_equals_brute_force(seed, count, width, scale, shift, outlier, kee
     )
 
 
-def test_tree_places_its_own_points_in_their_leaves():
+def test_tree_leaves_are_small_and_each_point_is_sent_to_one_that_holds_it():
     points = np.array(list(lumpy_points(1, 900, 3).values()))
     tree = SplitTree(points, 20)
-    for number, leaf in enumerate(tree.leaves):
-        assert set(tree.leaf_of(points[leaf])) == {number}
-        assert len(leaf) <= 20 or len(np.unique(points[leaf], axis=0)) == 1
+    assert sorted(np.concatenate(tree.leaves)) == list(range(900))
+    assert max(map(len, tree.leaves)) <= 20
+    for point, leaf in zip(points, tree.leaf_of(points), strict=True):
+        assert (points[tree.leaves[leaf]] == point).all(axis=1).any()
+
+
+def test_queries_far_from_flat_layers_of_items():
+    random = np.random.default_rng(0)
+    layers = np.floor(random.exponential(size=(20_000, 2))) / 8
+    vectors = np.hstack([random.lognormal(size=(20_000, 3)) / 50, layers])
+    points, k = random.random((40, 5)) / 2, random.choice([1, 3, 70], 40)
+    block = Block(pa.table({"item": range(20_000), "vector": from_matrix(vectors)}), EUCLIDEAN)
+
+    found = sorted(zip(*block.nearest(points, k), strict=True))
+
+    assert found == brute_force(*(dict(enumerate(values)) for values in (points, vectors, k)))
 
 
 @pytest.mark.parametrize("width", [3, 20])
