@@ -16,6 +16,7 @@ MAX_BOXED_WIDTH = 12
 _NO_NODE = -1
 _PAIRS_PER_STEP = 8_192
 _MANY_NODES = 12
+_MANY_POINTS = 500
 
 Tighten = Callable[[np.ndarray, np.ndarray, np.ndarray], None]
 
@@ -54,7 +55,7 @@ COSINE = Cosine()
 
 
 class SplitTree:
-    """Cuts points at the median of their widest axis until a leaf has at most ``leaf_rows``.
+    """Cuts points at the median of their most spread axis until a leaf has at most ``leaf_rows``.
 
     Copies of one point cannot be cut, so they are halved by count; :meth:`leaf_of` sends them all
     to the first of their leaves. Every node has the bounding box of its points.
@@ -72,7 +73,7 @@ class SplitTree:
                 nodes.append((low, high, 0, np.inf, (len(nodes), _NO_NODE), len(self.leaves)))
                 self.leaves.append(rows)
                 continue
-            axis, child = (high - low).argmax(), len(nodes) + len(pending) + 1
+            axis, child = _most_spread(columns, high - low), len(nodes) + len(pending) + 1
             threshold, above = _median_cut(columns[axis])
             nodes.append((low, high, axis, threshold, (child, child + 1), -1))
             pending += [(rows[side], columns.compress(side, axis=1)) for side in (~above, above)]
@@ -151,6 +152,13 @@ class SplitTree:
         return np.einsum("...i,...i->...", span, span)
 
 
+def _most_spread(columns: np.ndarray, extent: np.ndarray) -> int:
+    """The axis to cut. Among many points, the extent of a long tail would lead to thin slabs."""
+    if columns.shape[1] < _MANY_POINTS:
+        return int(extent.argmax())
+    return int(np.where(extent > 0, columns.var(axis=1), -1).argmax())
+
+
 def _median_cut(values: np.ndarray) -> tuple[float, np.ndarray]:
     """The threshold that divides ``values`` most evenly, and which of them go to its upper side."""
     median = np.partition(values, len(values) // 2)[len(values) // 2]

@@ -28,7 +28,7 @@ class PartitionedIndex(Index):
 
     Narrow vectors are cut along a tree learned from a bounded sample. A query's k-th nearest
     sampled item is at least as far as its true k-th neighbour, so it only needs the cells whose
-    bounding box lies within that distance: typically two or three, however many there are. No box
+    bounding box lies within that distance: typically a handful, however many there are. No box
     separates wide vectors, so each of their pools is one cell and is searched block by block.
     """
 
