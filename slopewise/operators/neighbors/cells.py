@@ -116,9 +116,9 @@ class Cells:
 
 
 def _by_task(rows: DataFrame) -> GroupedData:
-    """Deal a cell's blocks out in turn. They are few and costly, so hashing would be uneven."""
+    """Deal a pool's blocks out in turn. They are few and costly, so hashing would be uneven."""
     count = task_count(rows.sparkSession)
-    turn = f"int(pmod(hash(pool, cell) + shard * slices + slice, {count})) AS turn"
+    turn = f"int(pmod(shard * slices + slice + cell + hash(pool), {count})) AS turn"
     dealt = rows.selectExpr("* EXCEPT (shards, slices)", turn)
     # Both sides descend from one grid; renewing the columns tells Spark that they are distinct.
     return dealt.toDF(*dealt.columns).repartitionById(count, "turn").groupBy("turn", *_TASK)

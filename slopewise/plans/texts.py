@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.vectors import element_columns
 from slopewise.operators import piste_texts
 from slopewise.retrieval.chunking import DEFAULT_SPLITTER, Splitter, split_documents
-from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder, embedding, word_count
+from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder, counted_embedding, embedding
 from slopewise.retrieval.sentence_model import OnnxSentenceModel
 from slopewise.session import across_cores
 from slopewise.sources.inputs import read_input
@@ -29,9 +29,9 @@ def embed_texts(
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
     """Write one vector and a word count for every document."""
-    vectors = read_input(spark, data_dir, "documents").select(
-        "doc_id", word_count("text").alias("words"), embedding("text", embedder).alias("embedding")
-    )
+    documents = read_input(spark, data_dir, "documents")
+    embedded = documents.withColumn("counted", counted_embedding("text", embedder))
+    vectors = embedded.select("doc_id", "counted.*")
     return Outputs(spark, out_dir).table("document_embeddings").replace(vectors)
 
 

@@ -88,21 +88,30 @@ def embedding_function(embedder: Embedder, unit_length: bool = False) -> Callabl
     def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         embed = embedder.load()
         for texts in batches:
-            vectors = np.asarray(embed(texts.fill_null("").to_pylist()), dtype=np.float64)
-            if vectors.ndim != 2 or len(vectors) != len(texts) or not np.isfinite(vectors).all():
-                raise ValueError(f"{embedder.name} must return one finite vector for each text")
+            vectors = _checked_vectors(embed, texts.fill_null("").to_pylist())
             yield from_matrix(to_unit_length(vectors) if unit_length else vectors)
 
     # Spark copies a deterministic function into any filter on its result and runs the model twice.
     return embed_texts.asNondeterministic()
 
 
-def word_count(text: str) -> Column:
-    """The number of :func:`words` in column ``text``; 0 for null."""
+def counted_embedding(text: str, embedder: Embedder) -> Column:
+    """A struct of the number of :func:`words` in column ``text`` and its :func:`embedding`."""
+
+    @F.arrow_udf("words bigint, embedding array<double>")
+    def count_and_embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        embed = embedder.load()
+        for batch in batches:
+            texts = batch.fill_null("").to_pylist()
+            counts = words(texts).value_lengths().fill_null(0).cast(pa.int64())
+            vectors = from_matrix(_checked_vectors(embed, texts))
+            yield pa.StructArray.from_arrays([counts, vectors], ["words", "embedding"])
+
+    return count_and_embed.asNondeterministic()(text)
 
-    @F.arrow_udf("bigint")
-    def count_words(texts: pa.Array) -> pa.Array:
-        counts = words(texts.fill_null("").to_pylist()).value_lengths()
-        return counts.fill_null(0).cast(pa.int64())
 
-    return count_words(text)
+def _checked_vectors(embed: Callable[[list[str]], np.ndarray], texts: list[str]) -> np.ndarray:
+    vectors = np.asarray(embed(texts), dtype=np.float64)
+    if vectors.ndim != 2 or len(vectors) != len(texts) or not np.isfinite(vectors).all():
+        raise ValueError("an embedding model must return one finite vector for each text")
+    return vectors
