@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
@@ -11,13 +12,13 @@ def _open(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """Sorted names in a folder; none if it does not exist."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -25,5 +26,5 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything under a folder."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
