@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slopewise.session import checkpoint, share, shared_folder
 from slopewise.sources import folders
@@ -23,6 +25,11 @@ PIECE_BYTES = 1 << 19
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow schema that Spark expects for columns declared in SQL."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def pieces(texts: pa.Array | pa.ChunkedArray, size: int = PIECE_BYTES) -> Iterator[slice]:
     """Consecutive rows with about ``size`` bytes of text each. A text is never cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy() + np.int64(1)
