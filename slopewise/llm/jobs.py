@@ -7,8 +7,20 @@ marked ``held_out``, so the result also shows how well a model does on texts it
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm import decontamination, language, mixing, quality
+from slopewise.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    lines,
+    mixing,
+    pitman_yor,
+    quality,
+    toxicity,
+    warc,
+)
 from slopewise.sources import folders
+from slopewise.sources.outputs import Outputs
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -27,6 +39,51 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds:d} <=> {fold:d}").alias("held_out")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked where 90% of three-word shingles are shared."""
+    return jaccard.jaccard_groups(read_table(spark, data_dir, "documents"), width=3, similarity=0.9)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all ``pages`` to the WARC archive ``<out_dir>/pages``, and list what it then holds."""
+    folder = f"{Outputs(spark, out_dir).path}/pages"
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+    )
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a Pitman-Yor model of six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(7, 2)
+    scores = pitman_yor.score_texts(docs, pitman_yor.fit_pitman_yor(docs.where(~held_out)))
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that every document is or states; null where there is none."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "nullif(array_join(license_ids, ','), '') AS licenses",
+        "bigint(size(matches)) AS n_matches",
+        "array_contains(matches.scope, 'document') <=> true AS is_license_text",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within one edit of an earlier line."""
+    return lines.report_repeated_lines(read_table(spark, data_dir, "documents")).drop("removed")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the ``labels`` of four fifths of them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _held_out(5, 0)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out)))
+    found = "int(score >= 0.5) AS predicted", "bigint(size(passages)) AS n_passages"
+    return scores.select("doc_id", held_out, "score", *map(F.expr, found))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the ``lang`` of three quarters of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
