@@ -61,6 +61,7 @@ class Lexicon(NamedTuple):
         """The maximal segments. Texts that were learned from give their ``labels``, to undo that."""
         stems, spellings = _terms(words)
         own = np.zeros(len(stems), np.int64) if labels is None else labels[words.rows]
+        # Each different word is scored once per label, through one example of it.
         _, kinds = np.unique(spellings + own.astype(np.uint64), return_inverse=True)
         example = np.zeros(kinds.max(initial=-1) + 1, np.int64)
         example[kinds] = np.arange(len(kinds))
@@ -111,20 +112,16 @@ def _fit_lexicon(
         .groupBy("key")
         .agg(F.expr("int(sum(texts)) AS texts"), F.expr("int(sum(toxic)) AS toxic"))
     )
-    spectrum = terms.groupBy("texts").agg(F.count("*"), F.sum("toxic")).collect()
-    texts, n_terms, toxic = np.array(sorted(spectrum, reverse=True), np.int64).reshape(-1, 3).T
-    min_texts = int(texts[np.cumsum(n_terms) > max_terms].max(initial=1)) + 1
+    spectrum = sorted(terms.groupBy("texts").count().collect(), reverse=True)
+    frequencies, n_terms = np.array(spectrum, np.int64).reshape(-1, 2).T
+    min_texts = int(frequencies[np.cumsum(n_terms) > max_terms].max(initial=1)) + 1
     kept = terms.where(f"texts >= {min_texts}").toArrow()
     keys = kept["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Lexicon(
-        np.append(keys[order], ~np.uint64(0)),
-        *(np.append(kept[name].to_numpy()[order], np.int32(0)) for name in ("texts", "toxic")),
-        min_texts,
-        (toxic.sum() + 1) / (texts @ n_terms + 2),
-        prior,
-        toll,
-    )
+    texts, toxic = (np.append(kept[name].take(order), np.int32(0)) for name in ("texts", "toxic"))
+    toxic_share = (toxic.sum() + 1) / (texts.sum() + 2)
+    keys = np.append(keys[order], ~np.uint64(0))
+    return Lexicon(keys, texts, toxic, min_texts, toxic_share, prior, toll)
 
 
 def _trial(examples: DataFrame, lexicon: Lexicon, chance: Gumbel) -> list[np.ndarray]:
