@@ -9,11 +9,14 @@ def _framed(text: str, sql_type: str, result: str) -> str:
     """Evaluate ``result``, in which ``frame[0]`` is the parsed text; null if it is malformed.
 
     ``from_json`` ignores whatever follows the first value. Parsing ``[text, null]`` instead shows
-    whether the text ended where its value did. ``transform`` only gives the parse a name, so
-    that it runs once.
+    whether the text ended where its value did. A text that might close this frame by itself is
+    also put into a longer one, since it cannot imitate both. ``transform`` only gives the parse a
+    name, so that it runs once.
     """
     frame = f"from_json(concat('[', {text}, ',null]'), 'array<{sql_type}>', {_STRICT})"
-    whole = "size(frame) = 2 AND get(frame, 1) IS NULL"
+    longer = f"from_json(concat('[', {text}, ',0,0]'), 'array<string>', {_STRICT})"
+    suspect = rf"contains({text}, 'null') AND {text} RLIKE r'null\s*]'"
+    whole = f"size(frame) = 2 AND get(frame, 1) IS NULL AND if({suspect}, size({longer}) = 3, true)"
     return f"transform(array({frame}), frame -> if({whole}, {result}, NULL))[0]"
 
 
@@ -29,6 +32,17 @@ def parse(text: str, sql_type: str, key: str | None = None) -> str:
     return _framed(text, f"struct<`{key}`: {sql_type}>", f"frame[0].`{key}`")
 
 
+def without_earlier(text: str, key: str) -> str:
+    """``text``, cut down to the last value of its top-level ``key`` if that may be repeated.
+
+    The last value is the one that counts, but Spark would take the last that has the right shape.
+    Only arrays are of interest, so a string, which could pass for one, becomes null.
+    """
+    is_string = f"schema_of_variant({parse(text, 'variant', key)}) = 'STRING'"
+    last = f"""'{{"{key}":' || if({is_string}, NULL, {parse(text, "string", key)}) || '}}'"""
+    return f"""if(size(split({text}, '"{key}"', 3)) = 3, {last}, {text})"""
+
+
 def objects(text: str, struct_type: str, key: str | None = None) -> str:
     """The elements of a JSON array as structs; an element that is no object has no keys.
 

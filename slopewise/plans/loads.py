@@ -1,17 +1,15 @@
 """Loading delivered files from a folder into typed tables, each file exactly once."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.functions import json_text
-from slopewise.operators.ranking import number_rows
-from slopewise.session import cached, checkpoint
-from slopewise.sources.feeds import FEEDS, Feed
-from slopewise.sources.files import read_lines, read_whole_files, split_lines
+from slopewise.sources.feeds import FEEDS
+from slopewise.sources.files import split_lines
 from slopewise.sources.inputs import read_input
-from slopewise.sources.outputs import Outputs, Table
+from slopewise.sources.loading import DOCUMENT_STORE, load_documents, load_feed
+from slopewise.sources.outputs import Outputs
 
 
 def piste_csv_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -19,17 +17,17 @@ def piste_csv_load(spark: SparkSession, folder: str, out_dir: str | None = None)
 
     ``id`` numbers the rows by file name and line, and later loads continue it.
     """
-    return _load_feed(Outputs(spark, out_dir), folder, FEEDS["piste_csv"], serial_id=True)
+    return load_feed(Outputs(spark, out_dir), FEEDS["piste_csv"], folder)
 
 
 def visit_csv_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load visit files with day-first times into the visit table, setting bad lines aside."""
-    return _load_feed(Outputs(spark, out_dir), folder, FEEDS["visit_csv"])
+    return load_feed(Outputs(spark, out_dir), FEEDS["visit_csv"], folder)
 
 
 def session_dump_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load database dumps of one INSERT per line into the session table, never executing them."""
-    return _load_feed(Outputs(spark, out_dir), folder, FEEDS["session_dump"])
+    return load_feed(Outputs(spark, out_dir), FEEDS["session_dump"], folder)
 
 
 def import_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,64 +48,13 @@ def catalog_json_load(
 ) -> DataFrame:
     """Load whole JSON files into the document store, and report on every file delivered so far.
 
-    ``manifest`` gives each ``file_name`` its ``document_id`` and ``name``; a listed file that is
-    missing or empty is quarantined like a malformed one. Without a manifest, ids are serial and a
-    document is named by its file name up to the first dot. Content is stored as delivered.
+    ``manifest`` gives each ``file_name`` its ``document_id`` and ``name``. Without one, ids are
+    serial and a document is named by its file name up to the first dot.
     """
     outputs = Outputs(spark, out_dir)
-    store = outputs.table("catalog_documents")
-    quarantine = outputs.table("catalog_documents_quarantine")
-    files = _not_in(_not_in(read_whole_files(spark, folder), store), quarantine)
-    checked = checkpoint(files.selectExpr("*", f"{json_text.is_well_formed('content')} AS valid"))
-    if manifest is None:
-        named = checked.selectExpr("file_name", "substring_index(file_name, '.', 1) AS name")
-        manifest = _with_serial(named, "document_id", ["file_name"], store, quarantine)
-    else:
-        manifest = _not_in(_not_in(manifest, store), quarantine)
-
-    columns = ("document_id", "name", "content", "file_name")
-    good, bad = checked.where("valid"), checked.where("NOT valid")
-    rejected = manifest.join(good, "file_name", "left_anti").join(bad, "file_name", "left")
-    store.append(manifest.join(good, "file_name").select(*columns))
-    quarantine.append(rejected.select(*columns))
-    item_count = f"bigint(array_size({json_text.parse('content', 'array<string>', 'items')}))"
-    stored = store.read().selectExpr(
-        "document_id", "name", "true AS stored", f"{item_count} AS item_count"
-    )
-    return stored.union(quarantine.read().selectExpr("document_id", "name", "false", "NULL"))
-
-
-def _load_feed(outputs: Outputs, folder: str, feed: Feed, serial_id: bool = False) -> DataFrame:
-    """Append new files' good lines to the feed's table and their bad lines to its quarantine.
-
-    Each table takes only what it does not have, so a rerun completes whichever write was lost.
-    A rejected file can be corrected and delivered again under its name.
-    """
-    table, quarantine = outputs.table(feed.table), outputs.table(f"{feed.table}_quarantine")
-    with cached(feed.parse(read_lines(outputs.spark, folder, _file_names(table)))) as lines:
-        bad = lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
-        # A file counts as loaded once it is in the table, so its bad lines must be safe first.
-        quarantine.append(_not_in(bad, quarantine, bad.columns))
-        good = lines.where("reason IS NULL").selectExpr("file_name", "line_no", *feed.columns)
-        if feed.all_or_nothing:
-            good = good.join(bad.select("file_name").distinct(), "file_name", "left_anti")
-        if serial_id:
-            good = _with_serial(good, "id", ["file_name", "line_no"], table)
-        table.append(good.drop("line_no"))
-    return table.read()
-
-
-def _file_names(table: Table) -> DataFrame | None:
-    return table.read().select("file_name").distinct() if table.exists() else None
-
-
-def _not_in(rows: DataFrame, table: Table, keys: Sequence[str] = ("file_name",)) -> DataFrame:
-    return rows.join(table.read(), list(keys), "left_anti") if table.exists() else rows
-
-
-def _with_serial(rows: DataFrame, name: str, order: list[str], *earlier: Table) -> DataFrame:
-    """Put first a serial number that carries on from the highest in the ``earlier`` tables."""
-    stored = [table.read() for table in earlier if table.exists()]
-    last = max((old.selectExpr(f"max({name})").collect()[0][0] or 0 for old in stored), default=0)
-    numbered = number_rows(rows, [], order, name)
-    return numbered.selectExpr(f"{name} + {last} AS {name}", f"* EXCEPT ({name})")
+    load_documents(outputs, folder, manifest)
+    stored, rejected = outputs.read(DOCUMENT_STORE), outputs.read(f"{DOCUMENT_STORE}_quarantine")
+    stored = stored.selectExpr("*", f"{json_text.without_earlier('content', 'items')} AS listing")
+    item_count = f"bigint(array_size({json_text.parse('listing', 'array<string>', 'items')}))"
+    report = stored.selectExpr("document_id", "name", "true AS stored", f"{item_count} item_count")
+    return report.union(rejected.selectExpr("document_id", "name", "false", "NULL"))

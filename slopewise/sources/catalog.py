@@ -62,6 +62,7 @@ def _items(documents: DataFrame, name: str, fields: Sequence[Field]) -> DataFram
     items = json_text.objects("content", records.json_type(fields), key="items")
     listed = (
         documents.where(f"name = '{name}'")
+        .selectExpr("document_id", f"{json_text.without_earlier('content', 'items')} AS content")
         .selectExpr("document_id", f"posexplode({items}) AS (position, item)")
         .selectExpr("document_id", "position + 1 AS item_no", "item")
     )

@@ -24,12 +24,16 @@ _STATEMENT = rf"^{re.escape(_INSERT)}{_LITERAL}, {_LITERAL}\);\z"
 
 
 class Feed(NamedTuple):
-    """A format: the table it loads into, its columns and parser, and whether files stand whole."""
+    """A format: the table it loads into, its columns and parser, and whether files stand whole.
+
+    ``serial`` names a further column that numbers the loaded rows.
+    """
 
     table: str
     columns: tuple[str, ...]
     parse: Callable[[DataFrame], DataFrame]
     all_or_nothing: bool = False
+    serial: str | None = None
 
 
 def _parse_csv(columns: Mapping[str, str], lines: DataFrame) -> DataFrame:
@@ -75,7 +79,11 @@ def _parse_dump(lines: DataFrame) -> DataFrame:
 
 FEEDS = {
     "piste_csv": Feed(
-        "pistes", tuple(PISTE_COLUMNS), partial(_parse_csv, PISTE_COLUMNS), all_or_nothing=True
+        "pistes",
+        tuple(PISTE_COLUMNS),
+        partial(_parse_csv, PISTE_COLUMNS),
+        all_or_nothing=True,
+        serial="id",
     ),
     "visit_csv": Feed("piste_visits", tuple(_VISIT_COLUMNS), partial(_parse_csv, _VISIT_COLUMNS)),
     "session_dump": Feed("ski_sessions", ("persona_guid", "slopes_and_lifts"), _parse_dump),

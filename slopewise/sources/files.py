@@ -1,47 +1,88 @@
-"""Delivered text files, read from a folder or from a table with one row per file."""
+"""Delivered text files, read from a folder or from a table with one row per file.
 
+Spark's own readers pass over empty files and names that begin with ``_`` or ``.``, and alter the
+text's ends. A load has to account for every file and line, so here tasks read the listed files byte
+for byte, through PyArrow's file systems.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from slopewise.session import checkpoint
-
-# Spark reports names in URI form, in which a plus sign is only a plus sign.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-
-
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, content`` of every file that is not empty."""
-    return spark.read.text(folder, wholetext=True).selectExpr(_FILE_NAME, "value AS content")
-
-
-def read_lines(
-    spark: SparkSession, folder: str, except_files: DataFrame | None = None
-) -> DataFrame:
-    """``file_name, line_no, line`` of the files whose name is not in ``except_files``.
-
-    Lines end in LF or CRLF and count from 1. A large file is read by many tasks: each numbers its
-    own piece, and the pieces' lengths are then added up in file order.
-    """
-    lines = spark.read.text(folder, lineSep="\n").selectExpr(
-        _FILE_NAME,
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS serial",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
-    if except_files is not None:
-        lines = lines.join(except_files, "file_name", "left_anti")
-    lines = checkpoint(lines)
-    earlier = "sum(lines) OVER (PARTITION BY file_name ORDER BY piece) - lines"
-    offsets = (
-        lines.groupBy("file_name", "piece")
-        .agg(F.expr("count(*) AS lines"), F.expr("min(serial) AS first"))
-        .selectExpr("file_name", "piece", f"{earlier} + 1 - first AS offset")
-    )
-    numbered = lines.join(offsets, ["file_name", "piece"])
-    return numbered.selectExpr("file_name", "serial + offset AS line_no", "line")
+
+from slopewise.session import across_cores, checkpoint, small_frame
+from slopewise.sources import folders
+
+PIECE_BYTES = 16 << 20
+
+_LOOK_AHEAD_BYTES = 1 << 16
+
+
+class Delivery:
+    """A folder of delivered files. Those in subfolders are named by their path within it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._uri = spark, folders.arrow_uri(spark, folder)
+
+    def files(self) -> DataFrame:
+        """``file_name, size`` of every file, whatever its name."""
+        store, root = FileSystem.from_uri(self._uri)
+        entries = store.get_file_info(FileSelector(root, recursive=True))
+        rows = ((entry.path[len(root) + 1 :], entry.size) for entry in entries if entry.is_file)
+        return small_frame(self._spark, rows, "file_name string, size bigint")
+
+    def read_whole(self, files: DataFrame) -> DataFrame:
+        """``file_name, content`` of these of the :meth:`files`."""
+        pieces = files.selectExpr("file_name", "0L AS start", "size AS end")
+        return self._read(pieces).select("file_name", "content")
+
+    def read_lines(self, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """``file_name, line_no, line`` of these of the :meth:`files`, as by :func:`split_lines`.
+
+        A large file is read by many tasks: each numbers its own piece, and the pieces' lengths are
+        then added up in file order.
+        """
+        starts = f"explode(sequence(0L, greatest(size - 1, 0), {piece_bytes:d})) AS start"
+        pieces = files.selectExpr("file_name", starts).selectExpr("*", f"start + {piece_bytes} end")
+        earlier = "sum(line_feeds) OVER (PARTITION BY file_name ORDER BY start) - line_feeds"
+        texts = checkpoint(self._read(pieces))
+        offsets = texts.selectExpr("file_name", "start", f"{earlier} AS offset")
+        lines = split_lines(texts.join(offsets, ["file_name", "start"]))
+        return lines.where("line_no <= line_feeds OR line <> ''").selectExpr(
+            "file_name", "offset + line_no AS line_no", "line"
+        )
+
+    def _read(self, pieces: DataFrame) -> DataFrame:
+        """The ``content`` of the lines that begin from byte ``start`` up to ``end``."""
+        uri = self._uri
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = FileSystem.from_uri(uri)
+            for piece in (piece for batch in batches for piece in batch.to_pylist()):
+                with store.open_input_file(f"{root}/{piece['file_name']}") as file:
+                    start, end = _line_start(file, piece["start"]), _line_start(file, piece["end"])
+                    content = file.read_at(end - start, start)
+                found = {"content": content, "line_feeds": content.count(b"\n")}
+                yield pa.RecordBatch.from_pylist([piece | found])
+
+        schema = "file_name string, start bigint, end bigint, content binary, line_feeds bigint"
+        texts = across_cores(pieces, "file_name", "start").mapInArrow(read, schema)
+        return texts.selectExpr("* EXCEPT (content)", "make_valid_utf8(string(content)) AS content")
+
+
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """The first position from this one on at which a line begins or the file ends."""
+    size = file.size()
+    while 0 < position < size:
+        ahead = file.read_at(min(_LOOK_AHEAD_BYTES, size - position), position - 1)
+        if b"\n" in ahead:
+            return position + ahead.index(b"\n")
+        position += len(ahead)
+    return min(position, size)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """``line_no, line`` in place of the column ``content``, as :func:`read_lines` would give."""
+    """``line_no, line`` in place of the column ``content``. Lines end in LF or CRLF, from 1 on."""
     lines = files.selectExpr("*", r"posexplode(split(content, '\r?\n')) AS (position, line)")
     return lines.selectExpr("* EXCEPT (content, position)", "position + 1L AS line_no")

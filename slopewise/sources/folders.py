@@ -1,5 +1,7 @@
 """Listings of any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,13 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which PyArrow finds ``path``, on any machine of the cluster."""
+    file_system, location = locate(spark, path)
+    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
