@@ -93,6 +93,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter if some form of it can be written on a command line."""
+    if parameter.kind is parameter.VAR_KEYWORD:
+        return
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return

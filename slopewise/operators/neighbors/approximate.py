@@ -1,8 +1,10 @@
 """Approximate nearest neighbours through stored inverted lists.
 
 Every item is filed under its nearest pivots, and a query scores only the lists that look closest.
-How many lists that must be depends on the data, so it is not a setting: a sample of the queries
-is searched exactly, which shows the least number that reaches the accuracy asked for.
+How many lists that must be depends on the data, so it is not a setting: when the index is built, a
+sample of typical queries is searched exactly, which shows the least number that reaches the accuracy
+asked for. That number is stored with the pivots and the lists' means, so a later query costs no
+exact scan and its hits do not depend on the queries beside it.
 """
 
 import math
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from slopewise.functions.draws import DEFAULT_SEED, uniform
 from slopewise.operators.batches import from_matrix, groups, sum_batches, to_lists, to_matrix
 from slopewise.operators.neighbors.broadcast import scan_items
-from slopewise.operators.neighbors.cells import Cells, Extent, measure, without_surplus_copies
+from slopewise.operators.neighbors.cells import Cells, measure, without_surplus_copies
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, Metric
-from slopewise.session import across_cores, checkpoint, share, together
+from slopewise.operators.neighbors.index import as_items
+from slopewise.session import across_cores, checkpoint, share, small_frame, together
 from slopewise.sources.outputs import Outputs
 
 _LISTS_PER_ITEM = 2
@@ -31,6 +34,8 @@ _CALIBRATION_DEPTH = 16
 _SAFETY_DEVIATIONS = 4
 _ROWS_PER_STEP = 1_000
 
+_DIRECTORY = "list int, size double, mean array<double>, pivot array<double>, wanted int"
+
 
 @dataclass(frozen=True)
 class Accuracy:
@@ -45,54 +50,90 @@ class Accuracy:
 
 
 class ListIndex:
-    """A table of ``item, vector, lists`` that any later job can search."""
+    """Tables of ``item, vector, lists`` and of the lists, which any later job can search."""
 
     def __init__(self, outputs: Outputs, name: str):
-        self._table = outputs.table(name)
+        self._table = outputs.keyed_table(name, "item")
+        self._directory = outputs.table(f"{name}_directory")
 
-    def build(self, items: DataFrame, seed: int = DEFAULT_SEED) -> None:
-        """File stored ``item, vector`` rows, replacing an earlier index."""
-        rows = items.count()
-        learned = _learned_pivots(rows)
-        sample = _draw(items, "item", learned * _TRAINING_ROWS_PER_PIVOT, seed, rows).toArrow()
-        pivots = _choose_pivots(to_matrix(sample["vector"]), learned)
-        shared_pivots = share(items.sparkSession, pivots)
+    def exists(self) -> bool:
+        """Whether an index with any items has been built."""
+        return self._directory.common_value("wanted") is not None
 
-        @F.arrow_udf("array<int>")
-        def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            targets = shared_pivots()
-            for vectors in batches:
-                yield from_matrix(_closest(to_matrix(vectors), targets, _LISTS_PER_ITEM))
-
-        self._table.replace(items.select("item", "vector", nearest_pivots("vector").alias("lists")))
-
-    def search(
+    def build(
         self,
+        items: DataFrame,
         queries: DataFrame,
         k: int,
         accuracy: Accuracy,
         metric: Metric = EUCLIDEAN,
         exclude_self: bool = False,
         seed: int = DEFAULT_SEED,
-    ) -> DataFrame:
-        """``k`` different near items, at their true distances, for stored ``queries``."""
-        spark = queries.sparkSession
-        items = self._table.read().selectExpr("*", "'' AS pool")
-        extent, asking = together(spark, lambda: measure(items), queries.count)
-        trial = checkpoint(_draw(queries, "query", _CALIBRATION_QUERIES, seed, asking))
-        truth = scan_items(trial, items, k * _CALIBRATION_DEPTH, metric, exclude_self)
-        if not extent.rows or k < 1:
-            return truth
-
+    ) -> None:
+        """File stored ``item, vector`` rows so that searches like these reach ``accuracy``."""
+        spark = items.sparkSession
+        extent, asking = together(spark, lambda: measure(as_items(items)), queries.count)
+        learned = _learned_pivots(extent.rows)
+        sample, trial = together(
+            spark,
+            _draw(items, "item", learned * _TRAINING_ROWS_PER_PIVOT, seed, extent.rows).toArrow,
+            lambda: checkpoint(_draw(queries, "query", _CALIBRATION_QUERIES, seed, asking)),
+        )
+        pivots = _choose_pivots(to_matrix(sample["vector"]), learned)
+        self.retire()
+        filed = self._table.replace(_filed(items, pivots))
+        if not extent.rows:
+            return
+        truth = scan_items(trial, items, max(k, 1) * _CALIBRATION_DEPTH, metric, exclude_self)
         directory, asked, found = together(
             spark,
-            lambda: _Directory.of(items, extent),
+            lambda: _Directory.of(filed, pivots),
             trial.toArrow,
-            items.select("item", "lists").join(F.broadcast(truth), "item").toArrow,
+            filed.select("item", "lists").join(F.broadcast(truth), "item").toArrow,
         )
+        wanted = _lists_needed(directory, asked, found, max(k, 1), accuracy)
+        columns = (directory.numbers, directory.sizes, directory.means, pivots[directory.numbers])
+        lists = zip(*(column.tolist() for column in columns), strict=True)
+        self._directory.replace(small_frame(spark, ((*row, wanted) for row in lists), _DIRECTORY))
+
+    def retire(self) -> None:
+        """Empty the directory, so that the lists count as missing until they are built again."""
+        if self.exists():
+            self._directory.replace(small_frame(self._directory.spark, [], _DIRECTORY))
+
+    def items(self) -> DataFrame:
+        """The keys of the filed items."""
+        return self._table.read().select("item")
+
+    def update(self, items: DataFrame, removed: DataFrame) -> None:
+        """File new ``items`` under the stored pivots, and take out the other ``removed`` keys."""
+        lists = self._directory.read().toArrow().sort_by("list")
+        filed = _filed(items, to_matrix(lists["pivot"]), lists["list"].to_numpy())
+        self._table.upsert(filed, clearing=removed)
+        sizes = self._table.read().selectExpr("explode(lists) AS list").groupBy("list").count()
+        recounted = self._directory.read().join(sizes, "list", "left")
+        self._directory.replace(
+            recounted.withColumn("size", F.expr("double(coalesce(count, 0))")).drop("count")
+        )
+
+    def search(
+        self, queries: DataFrame, k: int, metric: Metric = EUCLIDEAN, exclude_self: bool = False
+    ) -> DataFrame:
+        """``k`` different near items, at their true distances, for each of the ``queries``."""
+        spark = queries.sparkSession
+        items = self._table.read().selectExpr("*", "'' AS pool")
+        extent = measure(items)
+        if not extent.rows or k < 1:
+            return scan_items(queries.limit(0), items, k, metric, exclude_self)
+
+        lists = self._directory.read().where("size > 0").drop("pivot").toArrow().sort_by("list")
+        if not lists.num_rows:
+            raise LookupError(f"{self._table.path} is out of date and must be built again")
+        numbers, sizes = lists["list"].to_numpy(), lists["size"].to_numpy()
+        directory = _Directory(numbers, sizes, to_matrix(lists["mean"]))
+        wanted = lists["wanted"][0].as_py()
         if directory.sizes.max() > extent.block_rows:
             items = without_surplus_copies(items, k + exclude_self, extent)
-        wanted = _lists_needed(directory, asked, found, k, accuracy)
         shared_directory = share(spark, directory)
 
         @F.arrow_udf("array<int>")
@@ -111,6 +152,20 @@ class ListIndex:
         return cells.search(routed.selectExpr(*probe, "explode(lists) AS cell"))
 
 
+def _filed(items: DataFrame, pivots: np.ndarray, numbers: np.ndarray | None = None) -> DataFrame:
+    """Add the ``lists`` of each item's nearest pivots, which go by ``numbers`` or by position."""
+    numbers = np.arange(len(pivots), dtype=np.int32) if numbers is None else numbers
+    shared_pivots = share(items.sparkSession, pivots)
+
+    @F.arrow_udf("array<int>")
+    def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        targets = shared_pivots()
+        for vectors in batches:
+            yield from_matrix(numbers[_closest(to_matrix(vectors), targets, _LISTS_PER_ITEM)])
+
+    return items.select("item", "vector", nearest_pivots("vector").alias("lists"))
+
+
 @dataclass(frozen=True)
 class _Directory:
     """The numbers, sizes and mean vectors of the lists that hold any item."""
@@ -120,15 +175,15 @@ class _Directory:
     means: np.ndarray
 
     @classmethod
-    def of(cls, items: DataFrame, extent: Extent) -> "_Directory":
-        lists = _learned_pivots(extent.rows) + 2 * extent.width
+    def of(cls, items: DataFrame, pivots: np.ndarray) -> "_Directory":
+        lists, width = pivots.shape
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
             vectors = to_matrix(batch["vector"])
             filed = to_matrix(batch["lists"]).astype(np.int64)
             return sum(_sizes_and_sums(vectors, column, lists) for column in filed.T)
 
-        table = sum_batches(items.select("vector", "lists"), of_batch, (lists, extent.width + 1))
+        table = sum_batches(items.select("vector", "lists"), of_batch, (lists, width + 1))
         used = np.flatnonzero(table[:, 0])
         return cls(used.astype(np.int32), table[used, 0], table[used, 1:] / table[used, :1])
 
@@ -146,7 +201,7 @@ def _lists_needed(
 ) -> int:
     """The fewest lists with which the trial queries beat ``accuracy`` by a safe margin."""
     if not truth.num_rows:
-        return 1
+        return len(directory.numbers)
     truth = truth.sort_by("rank")
     distances = truth["distance"].to_numpy()
     filed = np.searchsorted(directory.numbers, to_matrix(truth["lists"]))

@@ -1,5 +1,7 @@
 """Keeping stored taste recommendations current without reading earlier sessions again."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from slopewise.operators.history import (
@@ -11,14 +13,36 @@ from slopewise.operators.history import (
 )
 from slopewise.operators.recommenders import DEFAULT_COUNT, nearest_slopes
 from slopewise.session import checkpoint, together
-from slopewise.sources.outputs import Outputs
+from slopewise.sources.outputs import KeyedTable, Outputs, Table
+
+# A session without an upload time counts as older than all others.
+_UNDATED = -(2**63)
+_UPLOADED = f"coalesce(timestampdiff(MICROSECOND, timestamp_ntz'1970', uploaded_at), {_UNDATED})"
+
+
+class _State(NamedTuple):
+    """What a write of the store stands for: so many ``sessions``, uploaded up to ``until``."""
+
+    number: int
+    catalogue: int
+    sessions: int
+    until: int
+
+    @property
+    def tag(self) -> str:
+        return "_".join(map(str, self))
+
+
+def _states(table: Table | KeyedTable) -> list[_State]:
+    return [_State(*map(int, tag.split("_"))) for tag in table.tags()]
 
 
 class RecommendationStore:
     """Profiles as running totals, the slopes skied so far, and the lists that follow from them.
 
-    Every write carries its batch's name, so a merge that is run again after a stop skips the
-    writes that finished and counts nothing twice.
+    The store follows a growing log of sessions, and every write is tagged with the part of the log
+    that it covers. So it knows which sessions are new, and a merge that is run again after a stop
+    counts nothing twice.
     """
 
     def __init__(self, outputs: Outputs, slopes: DataFrame, count: int = DEFAULT_COUNT):
@@ -27,28 +51,18 @@ class RecommendationStore:
         self.recommendations = outputs.keyed_table("current_recommendations", "persona_guid")
         self._slopes = slopes
         self._count = count
+        digest = f"coalesce(bit_xor(xxhash64(pid, features, {count:d})), 0)"
+        self._catalogue = slopes.selectExpr(digest).first()[0]
 
-    def merge(self, sessions: DataFrame, batch: str) -> None:
-        """Take in a batch of sessions and renew the lists that it affects."""
-        if self.recommendations.has(batch):
-            return
-        history = History(self._slopes, checkpoint(segment_counts(sessions)))
-        together(
-            sessions.sparkSession,
-            lambda: self._add_totals(history, batch),
-            lambda: self._add_skied(history, batch),
-        )
-        skied = self.skied.read()
-        stale = self._stale_profiles(history, skied)
-        candidates = self._slopes.join(skied, "pid", "left_anti")
-        fresh = nearest_slopes(with_profile(stale), candidates, self._count)
-        self.recommendations.upsert(fresh, batch, clearing=stale)
-
-    def changes(self, before: str, after: str) -> DataFrame:
-        """``persona_guid, pid, old_rank, new_rank, change`` between two merged batches."""
+    def refresh(self, earlier: DataFrame, sessions: DataFrame) -> DataFrame:
+        """Catch up with the log ``sessions``, and compare the lists with those of its ``earlier`` part.
+
+        Returns ``persona_guid, pid, old_rank, new_rank, change``.
+        """
+        states = self._catch_up(earlier, past_will_do=True), self._catch_up(sessions)
         old, new = (
-            self.recommendations.read(batch).selectExpr("persona_guid", "pid", f"rank AS {rank}")
-            for batch, rank in ((before, "old_rank"), (after, "new_rank"))
+            self.recommendations.read(state.tag).selectExpr("persona_guid", "pid", f"rank {name}")
+            for state, name in zip(states, ("old_rank", "new_rank"), strict=True)
         )
         change = """CASE
             WHEN old_rank IS NULL THEN 'added'
@@ -58,24 +72,61 @@ class RecommendationStore:
         END"""
         return old.join(new, ["persona_guid", "pid"], "full").selectExpr("*", f"{change} AS change")
 
-    def _add_totals(self, history: History, batch: str) -> None:
-        totals = feature_totals(history.visits(), ["persona_guid"])
-        if self.profiles.exists():
-            earlier = self.profiles.read().join(totals, "persona_guid", "left_semi")
-            totals = add_totals(earlier.unionByName(totals), ["persona_guid"])
-        self.profiles.upsert(totals, batch)
+    def _catch_up(self, sessions: DataFrame, past_will_do: bool = False) -> _State:
+        """Merge the sessions uploaded since the last merge; of the others only times are read.
+
+        If the catalogue has changed, or the log in its merged part, the store starts over.
+        """
+        states = _states(self.recommendations)
+        last = states[-1] if states else _State(0, 0, -1, _UNDATED)
+        is_known = f"{_UPLOADED} <= {last.until}"
+        total, until, known = sessions.selectExpr(
+            "count(*)", f"coalesce(max({_UPLOADED}), {_UNDATED})", f"count_if({is_known})"
+        ).first()
+        wanted = (self._catalogue, total, until)
+        for stored in states if past_will_do else states[-1:]:
+            if stored[1:] == wanted:
+                return stored
+
+        # An unfinished merge of anything else has left its sessions in the running totals.
+        begun = [state for table in (self.profiles, self.skied) for state in _states(table)[-1:]]
+        state = _State(last.number + 1, *wanted)
+        unchanged = (last.catalogue, last.sessions) == (self._catalogue, known)
+        if unchanged and set(begun) <= {last, state}:
+            self._merge(self._history(sessions.where(f"NOT {is_known}")), state.tag)
+        else:
+            state = _State(max([last, *begun]).number + 1, *wanted)
+            self._start_over(self._history(sessions), state.tag)
+        return state
 
-    def _add_skied(self, history: History, batch: str) -> None:
-        skied = history.skied_ids().join(self._slopes, "pid", "left_semi")
-        if self.skied.exists():
-            skied = skied.join(self.skied.read(), "pid", "left_anti")
-        self.skied.append(skied, batch)
+    def _history(self, sessions: DataFrame) -> History:
+        return History(self._slopes, checkpoint(segment_counts(sessions)))
+
+    def _start_over(self, history: History, tag: str) -> None:
+        totals, _ = together(
+            self.profiles.spark,
+            lambda: self.profiles.replace(feature_totals(history.visits(), ["persona_guid"]), tag),
+            lambda: self.skied.replace(history.skied_ids(), tag),
+        )
+        self.recommendations.replace(self._lists(totals), tag)
 
-    def _stale_profiles(self, history: History, skied: DataFrame) -> DataFrame:
+    def _merge(self, history: History, tag: str) -> None:
         """A list changes only if its persona skied again or one of its slopes has been skied."""
-        profiles = self.profiles.read()
-        if not self.recommendations.exists():
-            return profiles
-        overtaken = self.recommendations.read().join(skied, "pid", "left_semi")
+        added = feature_totals(history.visits(), ["persona_guid"])
+        earlier = self.profiles.read().join(added, "persona_guid", "left_semi")
+        totals = add_totals(earlier.unionByName(added), ["persona_guid"])
+        discovered = history.skied_ids().join(self.skied.read(), "pid", "left_anti")
+        together(
+            self.profiles.spark,
+            lambda: self.profiles.upsert(totals, tag),
+            lambda: self.skied.append(discovered, tag),
+        )
+        overtaken = self.recommendations.read().join(self.skied.read(), "pid", "left_semi")
         affected = history.counts.select("persona_guid").union(overtaken.select("persona_guid"))
-        return checkpoint(profiles.join(affected.distinct(), "persona_guid", "left_semi"))
+        profiles = self.profiles.read()
+        stale = checkpoint(profiles.join(affected.distinct(), "persona_guid", "left_semi"))
+        self.recommendations.upsert(self._lists(stale), tag, clearing=stale)
+
+    def _lists(self, totals: DataFrame) -> DataFrame:
+        candidates = self._slopes.join(self.skied.read(), "pid", "left_anti")
+        return nearest_slopes(with_profile(totals), candidates, self._count)

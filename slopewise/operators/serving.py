@@ -1,5 +1,6 @@
 """Answering calls of the taste recommender that each bring their own arguments."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -54,18 +55,25 @@ class TasteServer:
     def __init__(self, profiles: DataFrame, slopes: DataFrame, lazy: bool = False):
         self.profiles = profiles
         self._lazy = lazy
-        self._items = in_pools(slopes).selectExpr("pool", "pid AS item", "features AS vector")
+        self.items = in_pools(slopes).selectExpr("pool", "pid AS item", "features AS vector")
 
     @cached_property
     def _index(self) -> Index:
-        return build_index(self._items, lazy=self._lazy)
+        return build_index(self.items, lazy=self._lazy)
 
     @classmethod
-    def of(cls, history: History, lazy: bool = False) -> "TasteServer":
-        """A server for the length of one job, over checkpoints and not stored tables."""
+    def of(
+        cls, history: History, requests: DataFrame | None = None, lazy: bool = False
+    ) -> "TasteServer":
+        """A server for the length of one job, for all personas or those that send ``requests``."""
+        asking = history
+        if requests is not None:
+            senders = requests.select("persona_guid").distinct()
+            counts = history.counts.join(senders, "persona_guid", "left_semi")
+            asking = replace(history, counts=counts)
         profiles, slopes = together(
             history.slopes.sparkSession,
-            lambda: checkpoint(serving_profiles(history)),
+            lambda: checkpoint(serving_profiles(asking)),
             lambda: checkpoint(serving_slopes(history)),
         )
         return cls(profiles, slopes, lazy)
@@ -100,7 +108,7 @@ class TasteServer:
             _with_defaults(requests)
             .join(self.profiles, "persona_guid", "left")
             .selectExpr("*", CALLED_POOL)
-            .join(self._items.groupBy("pool").count(), "pool", "left")
+            .join(self.items.groupBy("pool").count(), "pool", "left")
             .selectExpr("request_id", "persona_guid", f"{reason} AS reason")
             .where("reason IS NOT NULL")
         )

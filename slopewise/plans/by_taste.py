@@ -78,10 +78,11 @@ def approx_recommend_mean(
     candidates = history.unvisited().selectExpr("pid AS item", "features AS vector")
     profiles = history.profiles().selectExpr("persona_guid AS query", "profile AS vector")
     lists = ListIndex(Outputs(spark, out_dir), "unskied_slope_lists")
-    _, profiles = together(
-        spark, lambda: lists.build(checkpoint(candidates), seed), lambda: checkpoint(profiles)
+    candidates, profiles = together(
+        spark, lambda: checkpoint(candidates), lambda: checkpoint(profiles)
     )
-    hits = lists.search(profiles, num_recommendations, Accuracy(recall), seed=seed)
+    lists.build(candidates, profiles, num_recommendations, Accuracy(recall), seed=seed)
+    hits = lists.search(profiles, num_recommendations)
     return hits.toDF("persona_guid", "rank", "pid", "distance")
 
 
@@ -89,7 +90,7 @@ def recommend_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Answer a table of calls, each with its own arguments, and list those left unanswered."""
     outputs = Outputs(spark, out_dir)
     requests = read_input(spark, data_dir, "recommendation_requests")
-    server = TasteServer.of(load_history(spark, data_dir))
+    server = TasteServer.of(load_history(spark, data_dir), requests)
     answers, _ = together(
         spark,
         lambda: outputs.table("request_answers").replace(server.answer(requests)),
@@ -100,19 +101,21 @@ def recommend_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the calls that get no recommendation, each with the reason."""
-    server = TasteServer.of(load_history(spark, data_dir))
-    return server.unanswered(read_input(spark, data_dir, "recommendation_requests"))
+    requests = read_input(spark, data_dir, "recommendation_requests")
+    return TasteServer.of(load_history(spark, data_dir), requests).unanswered(requests)
 
 
 def recommendation_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge the sessions uploaded since ``cutoff`` into stored lists and report what changed."""
-    earlier, later = _split_sessions(spark, data_dir, cutoff)
+    """Merge newly uploaded sessions into stored lists and report the changes since ``cutoff``.
+
+    Run it again with the same ``out_dir`` whenever the session table has grown. It is incremental
+    as long as ``cutoff`` is one used before or lies after the sessions merged so far.
+    """
+    earlier, _ = _split_sessions(spark, data_dir, cutoff)
     store = RecommendationStore(Outputs(spark, out_dir), load_slopes(spark, data_dir))
-    store.merge(earlier, "earlier")
-    store.merge(later, "later")
-    return store.changes("earlier", "later")
+    return store.refresh(earlier, read_input(spark, data_dir, "ski_sessions"))
 
 
 def recommend_mean_backtest(

@@ -58,19 +58,18 @@ class HashingEmbedder:
         return f"word-hashing-{self.width}"
 
     def load(self) -> Callable[[list[str]], np.ndarray]:
-        return self._embed
+        return lambda texts: self.embed_words(words(texts))
 
-    def _embed(self, texts: list[str]) -> np.ndarray:
+    def embed_words(self, found: pa.ListArray) -> np.ndarray:
         """A word's MD5 digest gives its position (bytes 1 to 4) and its sign (byte 5)."""
-        found = words(texts)
         coded = found.flatten().cast(pa.large_binary()).dictionary_encode()
         digests = b"".join(hashlib.md5(word).digest() for word in coded.dictionary.to_numpy(False))
         parts = np.frombuffer(digests, [("position", ">u4"), ("sign", "u1"), ("unused", "V11")])
         word = coded.indices.to_numpy()
         positions, signs = parts["position"] % self.width, 1.0 - 2 * (parts["sign"] % 2)
         slots = found.value_parent_indices().to_numpy() * self.width + positions[word]
-        sums = np.bincount(slots, signs[word], len(texts) * self.width)
-        return to_unit_length(sums.reshape(len(texts), self.width))
+        sums = np.bincount(slots, signs[word], len(found) * self.width)
+        return to_unit_length(sums.reshape(len(found), self.width))
 
 
 DEFAULT_EMBEDDER = HashingEmbedder()
@@ -103,9 +102,11 @@ def counted_embedding(text: str, embedder: Embedder) -> Column:
         embed = embedder.load()
         for batch in batches:
             texts = batch.fill_null("").to_pylist()
-            counts = words(texts).value_lengths().fill_null(0).cast(pa.int64())
-            vectors = from_matrix(_checked_vectors(embed, texts))
-            yield pa.StructArray.from_arrays([counts, vectors], ["words", "embedding"])
+            found = words(texts)
+            counts = found.value_lengths().fill_null(0).cast(pa.int64())
+            hashing = isinstance(embedder, HashingEmbedder)
+            vectors = embedder.embed_words(found) if hashing else _checked_vectors(embed, texts)
+            yield pa.StructArray.from_arrays([counts, from_matrix(vectors)], ["words", "embedding"])
 
     return count_and_embed.asNondeterministic()(text)
 

@@ -1,8 +1,10 @@
 """A pretrained sentence encoder in ONNX form, as an embedding model."""
 
+import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -13,7 +15,7 @@ from slopewise.retrieval.embedding import to_unit_length
 class OnnxSentenceModel:
     """The mean of an encoder's token vectors, scaled to unit length.
 
-    ``folder`` holds ``model.onnx`` and ``tokenizer.json`` and must exist on every executor, for
+    ``folder`` holds ``model.onnx`` and ``tokenizer.json`` and must exist on every machine, for
     example through ``--archives``. A text longer than ``window`` tokens is encoded window by
     window, so all of it counts. Needs the packages ``onnxruntime`` and ``tokenizers``.
     """
@@ -22,9 +24,14 @@ class OnnxSentenceModel:
     window: int = 256
     windows_per_call: int = 32
 
-    @property
+    @cached_property
     def name(self) -> str:
-        return f"onnx-{os.path.basename(os.path.normpath(self.folder))}-{self.window}"
+        """Follows the files' content, so a model may move but cannot pass for another."""
+        digest = hashlib.sha256()
+        for file_name in ("model.onnx", "tokenizer.json"):
+            with open(os.path.join(self.folder, file_name), "rb") as file:
+                digest.update(hashlib.file_digest(file, "sha256").digest())
+        return f"onnx-{digest.hexdigest()[:16]}-{self.window}"
 
     def load(self) -> Callable[[list[str]], np.ndarray]:
         import onnxruntime

@@ -44,6 +44,10 @@ class _VersionedTable:
         """Whether a write with this tag has finished."""
         return any(write.tag == tag and self._is_finished(write) for write in self._writes())
 
+    def tags(self) -> list[str]:
+        """The tags of the finished writes, oldest first."""
+        return [write.tag for write in self._writes() if write.tag and self._is_finished(write)]
+
     def read(self, as_of: str | None = None) -> DataFrame:
         """The rows now, or just after the write tagged ``as_of``."""
         return self._scan(self._current(as_of))
@@ -53,6 +57,13 @@ class _VersionedTable:
         self._write(rows, "full", tag)
         return self.read()
 
+    def common_value(self, column: str) -> object:
+        """The value that all rows have in ``column``, read from any one; ``None`` without rows."""
+        if not self.exists():
+            return None
+        row = self._scan(self._current()).select(column).dropna().first()
+        return row and row[0]
+
     def _writes(self) -> list[_Write]:
         names = map(_WRITE_NAME.fullmatch, folders.children(self.spark, self.path))
         return [

@@ -1,6 +1,7 @@
 """Streams of catalogue files and guide updates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.operators.features import (
     SLOPE_ATTRIBUTES,
@@ -10,7 +11,7 @@ from slopewise.operators.features import (
     with_slope_features,
 )
 from slopewise.retrieval.chunking import DEFAULT_SPLITTER, Splitter
-from slopewise.retrieval.collection import Collection, mentioned_in
+from slopewise.retrieval.collection import Collection
 from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder
 from slopewise.retrieval.index import GuideIndex
 from slopewise.session import checkpoint, together
@@ -55,8 +56,7 @@ def stream_guide_index(
     together(spark, lambda: collection.create(stored), lambda: index.create(stored))
 
     def merge(updates: DataFrame, tag: str) -> None:
-        collection.upsert(updates, tag)
-        index.refresh(mentioned_in(collection.read(), updates), tag)
+        index.refresh(collection.upsert(updates, tag))
 
     run(read_inbox(spark, inbox, "guide_updates", pace), outputs, "guides", pace, merge)
     chunks = index.read().join(collection.read().select("doc_id", "update_id"), "doc_id")
@@ -64,21 +64,35 @@ def stream_guide_index(
 
 
 def _merge_slopes(table: KeyedTable, arrived: DataFrame, tag: str) -> None:
-    """Upsert the listings that beat the stored ones; rewrite all only if a maximum has moved."""
+    """Upsert the listings that beat the stored ones; rewrite all only if a maximum has moved.
+
+    Rows record the maxima that scaled them, so the table is read once, for the batch's slopes,
+    unless a listing that reaches a maximum arrives or is replaced.
+    """
     if table.has(tag):
         return
-    if not table.exists():
-        table.replace(with_slope_features(checkpoint(arrived)), tag)
+    arrived = checkpoint(arrived)
+    greatest = table.common_value("greatest")
+    if greatest is None:
+        table.replace(_scaled(arrived, maxima(arrived, SLOPE_MEASURES)), tag)
         return
-    stored = table.read().drop("features")
+    stored, before = table.read().drop("features", "greatest"), tuple(greatest)
     place = "struct(document_id, item_no)"
-    compared = arrived.join(stored.selectExpr("pid", f"{place} AS held"), "pid", "left")
-    winners = checkpoint(compared.where(f"held IS NULL OR {place} > held").drop("held"))
-    merged = stored.join(winners, "pid", "left_anti").unionByName(winners)
-    before, after = together(
-        table.spark, lambda: maxima(stored, SLOPE_MEASURES), lambda: maxima(merged, SLOPE_MEASURES)
+    extreme = " OR ".join(f"{name} >= {most}" for name, most in zip(SLOPE_MEASURES, before))
+    held = stored.join(arrived, "pid", "left_semi").selectExpr(
+        "pid", f"{place} AS held", f"{extreme} AS was_extreme"
     )
+    winners = checkpoint(arrived.join(held, "pid", "left").where(f"held IS NULL OR {place} > held"))
+    listings = winners.drop("held", "was_extreme")
+    merged = stored.join(listings, "pid", "left_anti").unionByName(listings)
+    may_move = not winners.where(f"was_extreme OR {extreme}").isEmpty()
+    after = maxima(merged, SLOPE_MEASURES) if may_move else before
     if before == after:
-        table.upsert(with_slope_features(winners, after), tag)
+        table.upsert(_scaled(listings, after), tag)
     else:
-        table.replace(with_slope_features(merged, after), tag)
+        table.replace(_scaled(merged, after), tag)
+
+
+def _scaled(slopes: DataFrame, greatest: tuple) -> DataFrame:
+    recorded = F.lit(list(greatest)).cast("array<int>")
+    return with_slope_features(slopes, greatest).withColumn("greatest", recorded)

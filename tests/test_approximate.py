@@ -1,14 +1,17 @@
 """Approximate results against the exact ones."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from slopewise.cli import jobs
+from slopewise.operators.neighbors import approximate
 from slopewise.operators.neighbors.approximate import Accuracy, ListIndex
 from slopewise.plans import activity, guides
 from slopewise.retrieval.index import GuideIndex
 from slopewise.sources.inputs import read_input
-from tests.support import brute_force, grouped, rows, six_decimals, stated
+from tests.support import brute_force, grouped, rows, six_decimals, stated, stop_at
 
 
 @pytest.mark.parametrize(
@@ -42,8 +45,21 @@ def test_guide_search_reaches_its_recall_and_later_questions_reuse_it(spark, dat
 
     assert [row[:2] for row in found] == sorted(row[:2] for row in exact)
     assert np.mean([row[-1] >= lowest[row[0]] for row in found]) >= 0.8
-    questions = read_input(spark, data_dir, "guide_questions").repartition(5)
-    assert rows(GuideIndex(outputs).search_approximately(questions, 5, Accuracy(0.8))) == found
+    some = read_input(spark, data_dir, "guide_questions").where("question_id < 9").repartition(5)
+    with patch.object(approximate, "scan_items", None):
+        again = rows(GuideIndex(outputs).search_approximately(some, 5))
+    assert again == [row for row in found if row[0] < 9]
+
+
+def test_the_lists_follow_a_refresh_even_if_it_stops(spark, tiny_dir, outputs):
+    guides.approx_guide_search(spark, tiny_dir, outputs.path)
+    with stop_at("guide_lists_directory"):
+        guides.guide_index_refresh(spark, tiny_dir, outputs.path)
+    guides.guide_index_refresh(spark, tiny_dir, outputs.path)
+
+    every_chunk = guides.approx_guide_search(spark, tiny_dir, outputs.path, limit=1_000)
+    exact = guides.guide_vector_search(spark, tiny_dir, outputs.path, limit=1_000)
+    assert rows(every_chunk) == rows(exact.drop("chunk"))
 
 
 @pytest.mark.parametrize("count", [1, 3, 1_500])
@@ -53,9 +69,9 @@ def test_held_out_queries_get_all_rows_among_many_copies(spark, as_if_large, out
     values = [(key, vector.tolist()) for key, vector in points.items()]
     items = spark.createDataFrame(values, "item bigint, vector array<double>")
     index = ListIndex(outputs, "lists")
-    index.build(items)
+    index.build(items, items.toDF("query", "vector"), 3, Accuracy(0.9), exclude_self=True)
 
-    found = rows(index.search(items.toDF("query", "vector"), 3, Accuracy(0.9), exclude_self=True))
+    found = rows(index.search(items.toDF("query", "vector"), 3, exclude_self=True))
 
     exact = brute_force(points, points, 3, [(key, key) for key in points])
     assert [row[:2] for row in found] == [row[:2] for row in exact]

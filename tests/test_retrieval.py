@@ -17,6 +17,8 @@ from slopewise.retrieval.answers import answer_prompts
 from slopewise.retrieval.chunking import Splitter
 from slopewise.retrieval.embedding import HashingEmbedder
 from slopewise.retrieval.index import GuideIndex
+from slopewise.sources.inputs import read_input
+from tests import tables
 from tests.support import assert_same_rows, rows, stated, stop_at
 
 hashed = HashingEmbedder().load()
@@ -173,3 +175,32 @@ def test_every_prompt_gets_an_answer_within_the_limit(spark, awkward_dir):
         for row in stated(awkward_dir, "guide_prompts")
     ]
     assert_same_rows(guides.chat_model_answers(spark, awkward_dir, max_tokens=9), expected)
+
+
+def test_searches_use_the_refreshed_index_and_leave_it_alone(spark, awkward_dir, outputs, tmp_path):
+    def recording(name):
+        (tmp_path / name).mkdir()
+        return RecordingEmbedder(tmp_path / name)
+
+    guides.guide_rag_answers(spark, awkward_dir, outputs.path, embedder=recording("1"))
+    index = guides.guide_index_refresh(spark, awkward_dir, outputs.path, embedder=recording("2"))
+    assert_same_rows(index, stated(awkward_dir, "guide_index_refresh"))
+    writes, embedder = set(Path(outputs.path).glob("guide_index/*")), recording("searching")
+
+    guides.guide_vector_search(spark, awkward_dir, outputs.path, embedder=embedder).collect()
+    answers = guides.answer_questions(spark, outputs.path, awkward_dir, embedder=embedder)
+
+    assert_same_rows(answers, stated(awkward_dir, "stored_index_answers"))
+    assert set(Path(outputs.path).glob("guide_index/*")) == writes
+    asked = {row.question for row in read_input(spark, awkward_dir, "guide_questions").collect()}
+    assert embedder.seen() == sorted(2 * [question or "" for question in asked])
+    with pytest.raises(ValueError, match="recording"):
+        guides.answer_questions(spark, outputs.path, awkward_dir)
+
+
+def test_the_caller_words_the_prompts(spark, tmp_path):
+    documents = [("a", "hut {QUESTION} $1"), ("b", "hut lift"), ("c", "hut up there on top")]
+    folder = tables.write(tmp_path, guide_documents=documents, guide_questions=[(1, "hut %s")])
+    options = {"system_message": "100% {QUESTION}", "user_message": "<{CONTEXT}>", "separator": "|"}
+    answers = guides.stored_index_answers(spark, folder, limit=2, max_tokens=1, **options)
+    assert answers.first()[4:] == ("100% hut %s", "<hut lift|hut {QUESTION} $1>", "<hut")

@@ -1,5 +1,8 @@
 """The ONNX sentence model, on a made-up encoder that looks up one vector per word."""
 
+import shutil
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -77,3 +80,10 @@ def test_search_matches_meaning_and_both_sources_are_embedded(spark, model_dir,
     assert rows(embedded.selectExpr("source", "source_id", "model", "size(embedding)")) == [
         (*source, model.name, 3) for source in [("guide", "hut"), ("guide", "top"), ("piste", "5")]
     ]
+
+
+def test_a_model_is_named_by_its_files_and_not_its_folder(model_dir, tmp_path_factory):
+    copy = shutil.copytree(model_dir, tmp_path_factory.mktemp("moved") / Path(model_dir).name)
+    assert OnnxSentenceModel(str(copy)).name == OnnxSentenceModel(model_dir).name
+    (copy / "model.onnx").write_bytes(b"another made-up model")
+    assert OnnxSentenceModel(str(copy)).name != OnnxSentenceModel(model_dir).name

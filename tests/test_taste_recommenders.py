@@ -1,8 +1,12 @@
 """The taste recommender on a case worked out by hand, its refresh, and its approximation."""
 
+import os
+from datetime import datetime
+
 import pytest
 
 from slopewise.plans import activity, by_taste, catalog
+from slopewise.sources.inputs import read_input
 from tests import tables
 from tests.support import assert_same_rows, grouped, rows, stated, stop_at
 from tests.tables import document, session, slope
@@ -74,7 +78,9 @@ def test_lists_that_exclude_only_own_history(spark, worked_dir):
 
 
 def test_a_refresh_that_stopped_counts_no_batch_twice(spark, awkward_dir, outputs):
-    with stop_at("current_recommendations", "later"):
+    log = read_input(spark, awkward_dir, "ski_sessions")
+    last_upload = log.selectExpr("unix_micros(timestamp(max(uploaded_at)))").first()[0]
+    with stop_at("current_recommendations", str(last_upload)):
         by_taste.recommendation_refresh(spark, awkward_dir, outputs.path)
 
     for _ in range(2):
@@ -94,3 +100,25 @@ def test_a_refresh_deletes_lists_whose_last_slope_was_skied(spark, tmp_path, out
     report = by_taste.recommendation_refresh(spark, folder, outputs.path)
     assert rows(report) == [("idle", 2, 1, None, "dropped")]
     assert not rows(outputs.read("current_recommendations"))
+
+
+def test_a_refresh_follows_a_growing_log(spark, tmp_path, outputs):
+    catalogue = [document(1, *(slope(pid, length=100 * pid**2) for pid in range(1, 12)))]
+    log = [session("a", 1, 2), session("b", 9, uploaded=None)]
+
+    def deliver(*sessions, cutoff=by_taste.DEFAULT_CUTOFF):
+        log.extend(sessions)
+        folder = tables.write(tmp_path / "data", catalog_documents=catalogue, ski_sessions=log)
+        report = rows(by_taste.recommendation_refresh(spark, folder, outputs.path, cutoff))
+        assert_same_rows(outputs.read("current_recommendations"), stated(folder, "recommend_mean"))
+        return report, sorted(os.listdir(outputs.table("profile_totals").path))
+
+    deliver(session("a", 3, uploaded=datetime(2026, 3, 2)))
+    deliver(session("c", 8, 1, uploaded=datetime(2026, 3, 9)), cutoff="2026-03-05")
+    report, writes = deliver(session("b", 4, 4, uploaded=datetime(2026, 4, 1)))
+    assert deliver() == (report, writes)
+    assert [name.split("-")[1] for name in writes] == ["full", "part", "part", "part"]
+
+    deliver(session("backdated", 5), session("a", 10, uploaded=None))
+    catalogue.append(document(2, slope(12, length=90_000)))
+    deliver()
