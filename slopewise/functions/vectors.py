@@ -8,6 +8,11 @@ from collections.abc import Iterable, Sequence
 
 Vector = Sequence[float]
 
+# Longer sums would not fit into one compiled method.
+MAX_UNROLLED_WIDTH = 32
+
+_Z_ORDER_BITS = 10
+
 
 def number(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
@@ -53,12 +58,19 @@ def round_elements(vector: str, decimals: int) -> str:
 
 def l2_distance(left: str, right: str) -> str:
     """Euclidean distance of two vector columns; null if their lengths differ."""
+    return f"sqrt({squared_distance(left, right)})"
+
+
+def squared_distance(left: str, right: str) -> str:
+    """The square of :func:`l2_distance`."""
     squares = f"zip_with({left}, {right}, (x, y) -> (x - y) * (x - y))"
-    return f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x))"
+    return f"aggregate({squares}, 0D, (total, x) -> total + x)"
 
 
 def squared_distance_to(vector: str, point: Vector) -> str:
     """Squared Euclidean distance to a constant point."""
+    if len(point) > MAX_UNROLLED_WIDTH:
+        return squared_distance(vector, vector_of(map(number, point)))
     terms = (f"pow({vector}[{i}] - {number(x)}, 2)" for i, x in enumerate(point))
     return f"({' + '.join(terms)})"
 
@@ -67,3 +79,16 @@ def affine(vector: str, weights: Vector, offset: float) -> str:
     """Dot product of the leading elements with constant ``weights``, plus ``offset``."""
     terms = (f"{vector}[{i}] * {number(weight)}" for i, weight in enumerate(weights))
     return f"({' + '.join(terms)} + {number(offset)})"
+
+
+def z_order(vector: str, extent: float, shifts: Vector) -> str:
+    """A sort key that keeps near vectors of up to six elements together: their bits, interleaved.
+
+    The order repeats after ``extent``. Each axis is moved by its share of that in ``shifts``.
+    """
+    cells = vector_of(
+        f"floor(({vector}[{axis}] / {number(extent)} + {number(shift)}) * {2**_Z_ORDER_BITS})"
+        for axis, shift in enumerate(shifts)
+    )
+    next_bits = f"aggregate({cells}, z, (bits, cell) -> 2 * bits + getbit(cell, bit))"
+    return f"aggregate(sequence({_Z_ORDER_BITS - 1}, 0), 0L, (z, bit) -> {next_bits})"

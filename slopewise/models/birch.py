@@ -2,8 +2,8 @@
 
 A summary is a count, a sum and a sum of squares, and summaries add. Where the paper inserts points
 into a tree one by one, the tree here is a nest of grids filled by aggregation, which runs in
-parallel and does not depend on row order. A subcluster is the largest cell that is tight enough,
-among only as many grid levels as it takes to condense the points: finer summaries cluster better.
+parallel and does not depend on row order. A subcluster is the largest cell whose points keep within
+the threshold, at any number of points.
 """
 
 import math
@@ -23,8 +23,6 @@ from slopewise.operators.features import FEATURE_WIDTH
 from slopewise.operators.ranking import first_rows
 from slopewise.session import checkpoint
 
-_MAX_LEVELS = 3
-_POINTS_PER_SUBCLUSTER = 4
 _AXES = range(FEATURE_WIDTH)
 _ORIGIN = [0.0] * FEATURE_WIDTH
 
@@ -45,16 +43,14 @@ def fit_birch(
     A subcluster is named by the lowest ``key`` in it.
     """
     # Points in a cube of this side cannot exceed the threshold, even if they fill its corners.
-    side = number(2 * threshold / math.sqrt(FEATURE_WIDTH))
+    side = 2 * threshold / math.sqrt(FEATURE_WIDTH)
+    # Features are shares of a maximum, so cells double until they span that unit.
+    levels = 1 + max(math.ceil(-math.log2(side)), 0)
     placed = items.selectExpr(
-        "*", f"{vector_of(f'floor(features[{axis}] / {side})' for axis in _AXES)} AS _cell"
+        "*", f"{vector_of(f'floor(features[{axis}] / {number(side)})' for axis in _AXES)} AS _cell"
     )
-    summaries = checkpoint(_summaries(placed, key))
-    for levels in range(1, _MAX_LEVELS + 1):
-        cells = _subclusters(summaries, threshold, levels)
-        points = Points(cells.where("lowest = subcluster"), weight="size")
-        if points.weight >= _POINTS_PER_SUBCLUSTER * points.distinct:
-            break
+    cells = checkpoint(_subclusters(_summaries(placed, key), threshold, levels))
+    points = Points(cells.where("lowest = subcluster"), weight="size")
     if not points.distinct:
         empty = items.selectExpr("*", f"{key} AS subcluster", "0 AS cluster")
         return Birch(np.empty((0, FEATURE_WIDTH)), empty)

@@ -1,16 +1,19 @@
 """Measuring sets of centres against weighted points. Any number of sets share one pass."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from slopewise.functions.vectors import MAX_UNROLLED_WIDTH
 from slopewise.models.registry import Model
 from slopewise.operators.batches import sum_batches, to_matrix
 
+_DISTANCES_PER_STEP = 1 << 21
+
 
 @dataclass(frozen=True)
 class ClusterSums:
@@ -22,7 +25,7 @@ class ClusterSums:
     @classmethod
     def of(cls, vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> "ClusterSums":
         """The sums over one batch of points."""
-        cluster = squared_distances(vectors, centres).argmin(axis=0)
+        cluster = nearest_centres(vectors, centres)
         offset = (vectors - centres[cluster]).T
         terms = [np.ones(len(vectors)), np.square(offset).sum(axis=0), *offset]
         sums = [np.bincount(cluster, term * weights, len(centres)) for term in terms]
@@ -83,12 +86,27 @@ class Clustering:
 
 def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, with one row per centre and one column per vector."""
+    if centres.shape[1] > MAX_UNROLLED_WIDTH:
+        offsets = (vectors - centre for centre in centres)
+        return np.array([np.einsum("ij,ij->i", offset, offset) for offset in offsets])
     total = np.zeros((len(centres), len(vectors)))
     for values, positions in zip(np.ascontiguousarray(vectors.T), centres.T, strict=True):
         total += np.square(values - positions[:, None])
     return total
 
 
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest centre, the lower on ties."""
+    steps = _steps(vectors, centres)
+    return np.concatenate([squared_distances(step, centres).argmin(axis=0) for step in steps])
+
+
+def _steps(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """As many vectors at a time as keep their distances small, however many centres there are."""
+    rows = max(_DISTANCES_PER_STEP // len(centres), 1)
+    return (vectors[start : start + rows] for start in range(0, max(len(vectors), 1), rows))
+
+
 def in_ascending_order(centres: np.ndarray) -> np.ndarray:
     """Centres sorted element by element, which gives clusters reproducible numbers."""
     return centres[np.lexsort(centres.T[::-1])]
@@ -124,7 +142,8 @@ def score(rows: DataFrame, fits: Sequence[ClusterSums]) -> list[Clustering]:
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
         vectors, weights = to_matrix(batch["features"]), batch["weight"].to_numpy()
-        return np.array([_silhouettes(vectors, fit) @ weights for fit in fits])
+        by_fit = ([_silhouettes(step, fit) for step in _steps(vectors, fit.centres)] for fit in fits)
+        return np.array([np.concatenate(silhouettes) @ weights for silhouettes in by_fit])
 
     results = []
     for fit, total in zip(fits, sum_batches(rows, of_batch, (len(fits),)), strict=True):

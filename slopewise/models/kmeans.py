@@ -4,7 +4,8 @@ All counts are updated in the same passes, so a search over nine of them reads t
 as training one does. Starting centres come from a bounded sample, which leaves few passes to do.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from slopewise.models.clustering import (
 from slopewise.models.points import Points
 from slopewise.session import checkpoint
 
+BATCH_ROWS = 50_000
+
+_BATCHES_PER_SCAN = 4
 _SAMPLE_ROWS = 2_048
 _RESTARTS = 6
 
@@ -54,13 +58,14 @@ def fit_minibatch_kmeans(
     points: Points,
     counts: Sequence[int],
     seed: int = DEFAULT_SEED,
-    steps: int = 5,
-    batch_rows: int = 50_000,
+    batch_rows: int = BATCH_ROWS,
+    tolerance: float = 1e-3,
 ) -> list[np.ndarray]:
     """Centres that follow the running mean of successive random batches (Sculley, 2010).
 
     Every row of ``items``, whose features make up ``points``, is equally likely to be in a batch.
-    All batches are drawn in one scan, so a step costs the same at any table size.
+    Steps go on until, for every count, the squared moves of the centres come to less than
+    ``tolerance`` of the cost. Moves shrink with every step, so that point is always reached.
     """
     if not counts:
         return []
@@ -69,15 +74,28 @@ def fit_minibatch_kmeans(
     centre_sets = [_cheapest(on_sample(_spread_starts(vectors, weights, k, seed))) for k in counts]
     seen = [np.ones(k) for k in counts]
 
-    fraction = number(min(batch_rows / points.weight, 1 / steps))
-    step = f"floor({uniform(seed, 'batch', key)} / {fraction}) AS step"
-    batches = checkpoint(items.selectExpr("features", "1 AS weight", step).where(f"step < {steps}"))
-    for current in range(steps):
-        sums = cluster_sums(batches.where(f"step = {current}"), centre_sets)
-        for i, batch in enumerate(sums):
-            seen[i] = seen[i] + batch.weight
-            centre_sets[i] = batch.centres + batch.displacement / seen[i][:, None]
-    return [in_ascending_order(centres) for centres in centre_sets]
+    # Where every point is a centre there is no cost to compare with.
+    least_cost = 1e-12 * points.weight
+    for batch in _batches(items, key, batch_rows / points.weight, seed):
+        settled = True
+        for i, sums in enumerate(cluster_sums(batch, centre_sets)):
+            seen[i] = seen[i] + sums.weight
+            moves = sums.displacement / seen[i][:, None]
+            centre_sets[i] = sums.centres + moves
+            moved = sums.weight @ np.square(moves).sum(axis=1)
+            settled &= moved <= tolerance * max(sums.cost, least_cost)
+        if settled:
+            return [in_ascending_order(centres) for centres in centre_sets]
+
+
+def _batches(items: DataFrame, key: str, share: float, seed: int) -> Iterator[DataFrame]:
+    """Random batches without end, of this ``share`` of the rows but at most a quarter."""
+    fraction = number(min(share, 1 / _BATCHES_PER_SCAN))
+    for scan in itertools.count():
+        step = f"floor({uniform(seed, f'batches {scan}', key)} / {fraction}) AS step"
+        drawn = items.selectExpr("features", "1 AS weight", step)
+        drawn = checkpoint(drawn.where(f"step < {_BATCHES_PER_SCAN}"))
+        yield from (drawn.where(f"step = {step}") for step in range(_BATCHES_PER_SCAN))
 
 
 def _sums_over(vectors: np.ndarray, weights: np.ndarray) -> SumsOf:

@@ -17,14 +17,14 @@ class Points:
     Copies of a vector are merged into one weighted row, so they cost nothing however many.
     """
 
-    def __init__(self, items: DataFrame, weight: str = "1"):
+    def __init__(self, items: DataFrame, weight: str = "1", width: int = FEATURE_WIDTH):
         self.rows = checkpoint(items.groupBy("features").agg(F.expr(f"sum({weight}) AS weight")))
-        axes = range(FEATURE_WIDTH)
+        axes = range(width)
         self.distinct, self.weight, self._mean, mean_square, digest = self.rows.selectExpr(
             "count(*)",
             "coalesce(sum(weight), 0)",
             vector_of(f"sum(features[{axis}] * weight) / sum(weight)" for axis in axes),
-            f"sum({squared_distance_to('features', [0] * FEATURE_WIDTH)} * weight) / sum(weight)",
+            f"sum({squared_distance_to('features', [0] * width)} * weight) / sum(weight)",
             "bit_xor(xxhash64(features, weight))",
         ).collect()[0]
         self._variance = mean_square - np.square(self._mean).sum() if self.distinct else 0.0
@@ -37,6 +37,8 @@ class Points:
         missed (Bachem, Lucic and Krause, 2018). Priority sampling keeps the weights unbiased
         (Duffield, Lund and Thorup, 2007).
         """
+        if not self.distinct:
+            return np.empty((0, len(self._mean))), np.empty(0)
         spread = number(max(self._variance, 1e-12))
         importance = f"weight * (1 + {squared_distance_to('features', self._mean)} / {spread})"
         # Importance is at least 1, so about twice ``size`` points or more stay above this priority.

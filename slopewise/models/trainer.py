@@ -9,7 +9,7 @@ from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.models.affinity import fit_affinity_propagation
 from slopewise.models.birch import fit_birch
 from slopewise.models.clustering import Clustering, best, evaluate, score
-from slopewise.models.kmeans import fit_kmeans, fit_minibatch_kmeans
+from slopewise.models.kmeans import BATCH_ROWS, fit_kmeans, fit_minibatch_kmeans
 from slopewise.models.points import Points
 from slopewise.models.registry import Model, ModelRegistry
 
@@ -24,39 +24,54 @@ BIRCH_THRESHOLD = 0.1
 class ClusterTrainer:
     """Trains on the ``features`` of stored ``items``, which ``key`` tells apart."""
 
-    def __init__(self, items: DataFrame, key: str, seed: int = DEFAULT_SEED):
+    def __init__(
+        self,
+        items: DataFrame,
+        key: str,
+        seed: int = DEFAULT_SEED,
+        batch_rows: int = BATCH_ROWS,
+        preference: float | None = None,
+    ):
         self.points = Points(items)
         self._items, self._key, self._seed = items, key, seed
+        self._own_settings = {
+            "affinity_propagation": {"preference": preference},
+            "birch": {"threshold": BIRCH_THRESHOLD},
+            "mini_batch_kmeans": {"batch_rows": batch_rows},
+        }
+
+    def settings(self, algorithm: str) -> dict:
+        """The arguments that decide what the algorithm learns, as saved with its models."""
+        return self._own_settings.get(algorithm, {}) | {"seed": self._seed}
 
     def search(self, algorithm: str, counts: Sequence[int] = SEARCHED_COUNTS) -> list[Clustering]:
         """A scored k-means of either kind for each count that there are enough vectors for."""
-        points, seed = self.points, self._seed
+        points, settings = self.points, self.settings(algorithm)
         counts = [count for count in counts if 0 < count <= points.distinct]
         if algorithm == "kmeans":
-            return score(points.rows, fit_kmeans(points, counts, seed))
+            return score(points.rows, fit_kmeans(points, counts, **settings))
         if algorithm == "mini_batch_kmeans":
-            centre_sets = fit_minibatch_kmeans(self._items, self._key, points, counts, seed)
+            centre_sets = fit_minibatch_kmeans(self._items, self._key, points, counts, **settings)
             return evaluate(points.rows, centre_sets)
         raise ValueError(f"{algorithm!r} is not a kind of k-means")
 
     def train(self, algorithm: str) -> Model:
         """The algorithm's best model, with its settings and scores."""
-        points, seed = self.points, self._seed
+        points, settings = self.points, self.settings(algorithm)
         if not points.distinct:
             return Clustering([], 0, 0, 0.0, None).as_model(algorithm)
         if algorithm == "affinity_propagation":
-            (result,) = evaluate(points.rows, [fit_affinity_propagation(points, seed)])
-            return result.as_model(algorithm, seed=seed)
-        if algorithm == "birch":
-            birch = fit_birch(self._items, self._key, BIRCH_CLUSTERS, BIRCH_THRESHOLD, seed)
-            (result,) = evaluate(points.rows, [birch.centres])
-            return result.as_model(algorithm, threshold=BIRCH_THRESHOLD, seed=seed)
-        candidates = self.search(algorithm) or self.search(algorithm, [1])
-        return best(candidates).as_model(algorithm, seed=seed)
+            candidates = evaluate(points.rows, [fit_affinity_propagation(points, **settings)])
+        elif algorithm == "birch":
+            birch = fit_birch(self._items, self._key, BIRCH_CLUSTERS, **settings)
+            candidates = evaluate(points.rows, [birch.centres])
+        else:
+            candidates = self.search(algorithm) or self.search(algorithm, [1])
+        return best(candidates).as_model(algorithm, **settings)
 
     def saved(self, algorithm: str, registry: ModelRegistry, name: str) -> Model:
-        """The version of project ``name`` for these points and this seed, trained if need be."""
-        key = f"{algorithm}/{self._seed}/{self.points.fingerprint}"
+        """The version of project ``name`` for these points and settings, trained if need be."""
+        key = f"{algorithm}/{self.settings(algorithm)}/{self.points.fingerprint}"
         for model in registry.versions(name):
             if model.training_key == key:
                 return model

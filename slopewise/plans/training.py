@@ -4,11 +4,13 @@ import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.functions.vectors import matrix_literal
 from slopewise.models.birch import fit_birch
 from slopewise.models.clustering import Clustering, best
+from slopewise.models.kmeans import BATCH_ROWS
 from slopewise.models.linear import fit_pca
 from slopewise.models.piste_models import (
     PISTE_CLUSTER_COUNT,
@@ -50,14 +52,19 @@ def slope_kmeans_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train k-means for 2 to 10 clusters and save the one with the best silhouette."""
-    return _search(spark, data_dir, output_registry(spark, out_dir), "kmeans", seed)
+    return _search(ClusterTrainer(load_slopes(spark, data_dir), "pid", seed), "kmeans", out_dir)
 
 
 def slope_minibatch_kmeans_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Train mini-batch k-means for 2 to 10 clusters and save the one with the best silhouette."""
-    return _search(spark, data_dir, output_registry(spark, out_dir), "mini_batch_kmeans", seed)
+    trainer = ClusterTrainer(load_slopes(spark, data_dir), "pid", seed, batch_rows)
+    return _search(trainer, "mini_batch_kmeans", out_dir)
 
 
 def slope_birch(
@@ -77,31 +84,44 @@ def slope_birch(
 
 
 def slope_affinity_propagation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    preference: float | None = None,
 ) -> DataFrame:
     """Cluster the slopes around exemplar slopes, with the number of clusters as an outcome.
 
-    ``exemplar_pid`` is the lowest id among the slopes that have the exemplar's features.
+    ``exemplar_pid`` is the lowest id among the slopes that have the exemplar's features. The
+    ``preference`` defaults to minus the median squared distance; a lower one gives fewer clusters.
     """
     slopes = load_slopes(spark, data_dir)
-    trainer = ClusterTrainer(slopes, "pid", seed)
+    trainer = ClusterTrainer(slopes, "pid", seed, preference=preference)
     model = trainer.saved("affinity_propagation", output_registry(spark, out_dir), SLOPE_CLUSTER)
-    members = with_cluster(slopes, model, distance="distance").selectExpr("*", _centre(model))
-    exemplars = dict(members.where("features = centre").groupBy("cluster").min("pid").collect())
-    pids = ", ".join(f"{exemplars[cluster]}L" for cluster in range(len(model.vectors)))
-    exemplar = f"bigint(get(array({pids}), cluster)) AS exemplar_pid"
-    return members.selectExpr("pid", "cluster", exemplar, "centre", "distance")
+    centres = small_frame(spark, enumerate(model.vectors), "cluster int, centre array<double>")
+    exemplars = (
+        centres.join(slopes, F.expr("centre = features"))
+        .groupBy("cluster", "centre")
+        .agg(F.expr("min(pid) AS exemplar_pid"))
+    )
+    members = with_cluster(slopes, model, distance="distance").join(exemplars, "cluster")
+    return members.select("pid", "cluster", "exemplar_pid", "centre", "distance")
 
 
 def slope_cluster_train_deploy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    batch_rows: int = BATCH_ROWS,
+    preference: float | None = None,
 ) -> DataFrame:
     """Train four kinds of slope clustering as versions of one project and deploy the best.
 
     Each version is saved as it finishes, and a restart trains only those that are missing.
     """
     registry = output_registry(spark, out_dir)
-    trainer = ClusterTrainer(load_slopes(spark, data_dir), "pid", seed)
+    trainer = ClusterTrainer(load_slopes(spark, data_dir), "pid", seed, batch_rows, preference)
     trainings = (partial(trainer.saved, name, registry, SLOPE_CLUSTER) for name in ALGORITHMS)
     models = together(spark, *trainings)
     results = [Clustering.from_model(model) for model in models]
@@ -146,13 +166,12 @@ def habit_model_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return small_frame(spark, rows, schema)
 
 
-def _search(
-    spark: SparkSession, data_dir: str, registry: ModelRegistry, algorithm: str, seed: int
-) -> DataFrame:
-    results = ClusterTrainer(load_slopes(spark, data_dir), "pid", seed).search(algorithm)
+def _search(trainer: ClusterTrainer, algorithm: str, out_dir: str | None) -> DataFrame:
+    spark, results = trainer.points.rows.sparkSession, trainer.search(algorithm)
     chosen = best(results) if results else None
     if chosen:
-        registry.save(SLOPE_CLUSTER, chosen.as_model(algorithm, seed=seed))
+        model = chosen.as_model(algorithm, **trainer.settings(algorithm))
+        output_registry(spark, out_dir).save(SLOPE_CLUSTER, model)
     rows = (
         (len(r.centres), r.points, r.centres, r.cost, r.silhouette, r is chosen) for r in results
     )
