@@ -8,20 +8,26 @@ from slopewise.models.kmeans import fit_kmeans
 from slopewise.models.linear import fit_least_squares
 from slopewise.models.points import Points
 from slopewise.models.registry import PISTE_CLUSTER, PISTE_HABIT, Model, ModelRegistry
+from slopewise.operators.features import FEATURE_WIDTH
 from slopewise.operators.pooled import HABIT_FEATURES
 
 PISTE_CLUSTER_COUNT = 10
 
 
 def publish_piste_clusters(
-    pistes: DataFrame, registry: ModelRegistry, clusters: int, seed: int
+    pistes: DataFrame,
+    registry: ModelRegistry,
+    clusters: int,
+    seed: int,
+    name: str = PISTE_CLUSTER,
+    width: int = FEATURE_WIDTH,
 ) -> Model:
     """Train, deploy and reload k-means; with fewer centres only if there are fewer vectors."""
-    points = Points(pistes)
+    points = Points(pistes, width=width)
     count = min(clusters, points.distinct)
     centres = fit_kmeans(points, [count], seed)[0].centres.tolist() if count else []
     settings = json.dumps({"n_clusters": count, "seed": seed})
-    return registry.publish(PISTE_CLUSTER, Model("clustering", "kmeans", centres, (), settings))
+    return registry.publish(name, Model("clustering", "kmeans", centres, (), settings))
 
 
 def publish_habit_model(habit_rows: DataFrame, registry: ModelRegistry) -> Model | None:

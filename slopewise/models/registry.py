@@ -14,6 +14,7 @@ from slopewise.sources import folders
 SLOPE_CLUSTER = "slope_cluster"
 SLOPE_REDUCTION = "slope_reduction"
 PISTE_CLUSTER = "piste_cluster"
+PISTE_TEXT_CLUSTER = "piste_text_cluster"
 PISTE_HABIT = "piste_habit"
 
 _MODEL_SCHEMA = (
@@ -70,6 +71,15 @@ class ModelRegistry:
         pinned = self._project(name).where(f"model_id = {version:d}")
         return _only(pinned, name, f"version {version}")
 
+    def deployed_models_sql(self) -> str:
+        """A query for every project's deployed model, which reads the tables anew on each use."""
+        if not folders.exists(self._spark, self._deployments):
+            return "SELECT string(NULL) AS project_name, NULL AS model"
+        return f"""
+            SELECT project_name, max_by(struct(task, vectors, offsets), deployment_id) AS model
+            FROM parquet.`{self._models}` JOIN parquet.`{self._deployments}` USING (model_id)
+            GROUP BY project_name"""
+
     def save(self, name: str, model: Model) -> Model:
         """Add a version to a project, without deploying it, and return it with its ``model_id``."""
         with self._writing:

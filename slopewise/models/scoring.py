@@ -1,37 +1,63 @@
-"""Applying a model to rows with ``features``. Its numbers are folded into the expressions."""
+"""Applying a model to rows with ``features``. A small one is folded into the expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.functions.vectors import affine, squared_distance_to, vector_of
+from slopewise.models.clustering import nearest_centres
 from slopewise.models.registry import Model
+from slopewise.operators.batches import to_matrix
 from slopewise.operators.features import FEATURE_WIDTH
+from slopewise.session import share
 
 # A regression leaves out the spare last feature.
 REGRESSION_WIDTH = FEATURE_WIDTH - 1
 
+_MAX_FOLDED_NUMBERS = 256
 
-def centres_of(model: Model) -> Sequence[Sequence[float]]:
-    """A clustering's centres, once they are known to fit the features."""
-    _require(model, "clustering", FEATURE_WIDTH)
+
+def centres_of(model: Model, width: int = FEATURE_WIDTH) -> Sequence[Sequence[float]]:
+    """A clustering's centres, once they are known to fit features of this ``width``."""
+    _require(model, "clustering", width)
     return model.vectors
 
 
 def with_cluster(
-    items: DataFrame, model: Model, name: str = "cluster", distance: str | None = None
+    items: DataFrame,
+    model: Model,
+    name: str = "cluster",
+    distance: str | None = None,
+    width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Add the number of the nearest centre, the lower on ties, and its distance if named."""
-    added = [f"{_position_of_least('_squares')} AS {name}"]
+    if len(centres_of(model, width)) * width <= _MAX_FOLDED_NUMBERS:
+        measures = F.expr(_squared_distances(model.vectors))
+        cluster, least = _position_of_least("_measures"), "array_min(_measures)"
+    else:
+        measures = _nearest_of_many(items.sparkSession, np.array(model.vectors))
+        cluster, least = "coalesce(_measures.cluster, -1)", "_measures.squared"
+    added = [f"{cluster} AS {name}"]
     if distance:
-        added.append(f"round(sqrt(array_min(_squares)), 6) AS {distance}")
-    measured = items.selectExpr("*", f"{_squared_distances(model)} AS _squares")
-    return measured.selectExpr("* EXCEPT (_squares)", *added)
+        added.append(f"round(sqrt({least}), 6) AS {distance}")
+    return items.withColumn("_measures", measures).selectExpr("* EXCEPT (_measures)", *added)
+
+
+def _nearest_of_many(spark: SparkSession, centres: np.ndarray) -> Column:
+    shared_centres = share(spark, centres)
 
+    @F.arrow_udf("cluster int, squared double")
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        targets = shared_centres()
+        for vectors in map(to_matrix, batches):
+            cluster = nearest_centres(vectors, targets)
+            squared = np.square(vectors - targets[cluster]).sum(axis=1)
+            yield pa.StructArray.from_arrays([cluster, squared], ["cluster", "squared"])
 
-def nearest_centre(model: Model) -> str:
-    """The expression for a row's cluster, as :func:`with_cluster` assigns it."""
-    return _position_of_least(_squared_distances(model))
+    return nearest("features")
 
 
 def coordinates(model: Model) -> list[str]:
@@ -48,8 +74,8 @@ def prediction(model: Model | None, features: str = "features") -> str:
     return affine(features, model.vectors[0], model.offsets[0])
 
 
-def _squared_distances(model: Model) -> str:
-    squares = vector_of(squared_distance_to("features", centre) for centre in centres_of(model))
+def _squared_distances(centres: Sequence[Sequence[float]]) -> str:
+    squares = vector_of(squared_distance_to("features", centre) for centre in centres)
     return f"cast({squares} AS array<double>)"
 
 

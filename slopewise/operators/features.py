@@ -59,10 +59,10 @@ def maxima(rows: DataFrame, measures: Sequence[str]) -> tuple:
     return tuple(rows.selectExpr(*(f"max({measure})" for measure in measures)).collect()[0])
 
 
-def valid_slopes(listings: DataFrame) -> DataFrame:
+def valid_slopes(listings: DataFrame, attributes: Sequence[str] = SLOPE_ATTRIBUTES) -> DataFrame:
     """The last complete listing of every slope. An incomplete one never replaces another."""
     complete = listings.where(IS_COMPLETE_SLOPE)
-    return latest_listings(complete.selectExpr("pid", "document_id", "item_no", *SLOPE_ATTRIBUTES))
+    return latest_listings(complete.selectExpr("pid", "document_id", "item_no", *attributes))
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:

@@ -20,8 +20,12 @@ PROFILE_DECIMALS = 9
 
 def segment_counts(sessions: DataFrame) -> DataFrame:
     """``persona_guid, pid, visits`` for every id in the sessions, null guids included."""
-    segments = activity(sessions, "id").withColumnRenamed("id", "pid")
-    return segments.groupBy("persona_guid", "pid").agg(F.expr("count(*) AS visits"))
+    return activity_counts(activity(sessions, "id"))
+
+
+def activity_counts(segments: DataFrame) -> DataFrame:
+    """:func:`segment_counts` from the rows of an activity table."""
+    return segments.groupBy("persona_guid", F.expr("id AS pid")).agg(F.expr("count(*) AS visits"))
 
 
 def with_visit_counts(pistes: DataFrame, piste_visits: DataFrame) -> DataFrame:
@@ -32,9 +36,9 @@ def with_visit_counts(pistes: DataFrame, piste_visits: DataFrame) -> DataFrame:
     )
 
 
-def feature_totals(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def feature_totals(visits: DataFrame, keys: Sequence[str], width: int = FEATURE_WIDTH) -> DataFrame:
     """Per group, its ``visits`` and the ``total`` of ``features``, counted once for each visit."""
-    total = vector_of(f"sum(features[{i}] * visits)" for i in range(FEATURE_WIDTH))
+    total = vector_of(f"sum(features[{i}] * visits)" for i in range(width))
     return visits.groupBy(*keys).agg(F.expr("sum(visits) AS visits"), F.expr(f"{total} AS total"))
 
 

@@ -5,18 +5,20 @@ count per piste before any join, so its size and its hot pistes matter only to t
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.vectors import element_columns, squared_distance_to
 from slopewise.models.registry import Model
-from slopewise.models.scoring import REGRESSION_WIDTH, prediction, with_cluster
+from slopewise.models.scoring import REGRESSION_WIDTH, prediction
+from slopewise.operators.features import FEATURE_WIDTH
 from slopewise.operators.history import dominant_cluster, feature_totals, with_profile
 from slopewise.operators.neighbors.exact import nearest
-from slopewise.operators.ranking import top_rows
-from slopewise.operators.sampling import random_rows
-from slopewise.session import checkpoint
+from slopewise.operators.ranking import number_rows, top_rows
+from slopewise.operators.sampling import random_rows, row_draw
+from slopewise.session import across_cores, checkpoint
 
 HABIT_FEATURES = tuple(f"data{number}" for number in range(1, REGRESSION_WIDTH + 1))
 HABIT_SAMPLE_PER_CLASS = 200
@@ -24,33 +26,57 @@ HABIT_SAMPLE_PER_CLASS = 200
 # The habit scores that count as a match, both ends included; a skied piste's label is 1.
 HABIT_BAND = (0.7, 1.3)
 
+_TILE_PISTES = 128
 
-def pooled_profile(pistes: DataFrame) -> list[float] | None:
+
+def pooled_profile(pistes: DataFrame, width: int = FEATURE_WIDTH) -> list[float] | None:
     """The mean features of all visits, if there are any."""
-    pooled = with_profile(feature_totals(pistes.where("visits > 0"), [])).collect()[0]
+    pooled = with_profile(feature_totals(pistes.where("visits > 0"), [], width)).collect()[0]
     return pooled.profile if pooled.visits else None
 
 
-def by_mean(
-    pistes: DataFrame, profile: list[float] | None, not_skied_only: bool, count: int
-) -> DataFrame:
-    """The pistes nearest to ``profile``, with ``distance`` and ``rank``; none without one."""
-    if profile is None:
-        return pistes.limit(0).selectExpr("*", "0D AS distance", "0 AS rank")
-    distance = f"round(sqrt({squared_distance_to('features', profile)}), 6) AS distance"
-    measured = _candidates(pistes, not_skied_only).selectExpr("*", distance)
-    return top_rows(measured, [], "distance, id", count)
+def by_distance(measured: DataFrame, not_skied_only: bool, count: int) -> DataFrame:
+    """The pistes of the least ``distance``, with ``rank``; none of those that have no distance."""
+    candidates = _candidates(measured, not_skied_only).where("distance IS NOT NULL")
+    return top_rows(candidates, [], "distance, id", count)
+
 
+def with_distance(pistes: DataFrame, profile: list[float] | None) -> DataFrame:
+    """Add the ``distance`` to ``profile`` at six decimals; null without a profile."""
+    squared = squared_distance_to("features", profile) if profile else "NULL"
+    return pistes.selectExpr("*", f"round(sqrt({squared}), 6) AS distance")
 
-def by_cluster(
-    pistes: DataFrame, model: Model, not_skied_only: bool, count: int, seed: int
-) -> DataFrame:
-    """Random pistes of the most visited cluster, with ``pick`` and that cluster's figures."""
-    clustered = with_cluster(pistes, model)
+
+def by_cluster(clustered: DataFrame, not_skied_only: bool, count: int, seed: int) -> DataFrame:
+    """Random pistes of the most visited ``cluster``, with ``pick`` and that cluster's figures."""
+    candidates = _candidates(_in_most_visited_cluster(clustered), not_skied_only)
+    return random_rows(candidates, [], "id", count, seed)
+
+
+def _in_most_visited_cluster(clustered: DataFrame) -> DataFrame:
     visits = clustered.where("visits > 0").groupBy("cluster").agg(F.expr("sum(visits) AS visits"))
     one_row = F.broadcast(dominant_cluster(visits, []))
-    candidates = _candidates(clustered, not_skied_only).join(one_row, "cluster")
-    return random_rows(candidates, [], "id", count, seed)
+    return clustered.join(one_row, "cluster")
+
+
+def full_rankings(clustered: DataFrame, habit: Model | None, seed: int) -> DataFrame:
+    """``recommender, new, id, rank`` of every candidate of the three recommenders, for any count.
+
+    Rows with ``new`` rank the unskied pistes only. Ranks are counted range by range, in parallel.
+    """
+    orders = {
+        "mean": (with_distance(clustered, pooled_profile(clustered)), "distance"),
+        "habit": (with_habit_score(clustered, habit).where("in_band"), "-score"),
+        "cluster": (_in_most_visited_cluster(clustered), row_draw("id", seed)),
+    }
+    listed = (
+        rows.selectExpr(f"'{name}' AS recommender", "id", "visits", f"{order} AS place")
+        for name, (rows, order) in orders.items()
+    )
+    scopes = "explode(if(visits = 0, array(false, true), array(false))) AS new"
+    candidates = reduce(DataFrame.union, listed).where("place IS NOT NULL").selectExpr("*", scopes)
+    ranked = number_rows(candidates, ["recommender", "new"], ["place", "id"], "rank")
+    return ranked.selectExpr("recommender", "new", "id", "int(rank) AS rank")
 
 
 def by_habit(pistes: DataFrame, model: Model | None, not_skied_only: bool, count: int) -> DataFrame:
@@ -82,7 +108,7 @@ def similar_pairs(pistes: DataFrame, attributes: Sequence[str], max_rank: int) -
 
     A pair counts once per visit: its rank is 1 plus ``visits`` times the number of strictly closer
     pistes, and ties are all kept. The search runs on different vectors with their number of
-    copies; only pairs that make the cut are expanded to pistes.
+    copies; only pairs that make the cut are expanded to pistes, and many equal ones in many tasks.
     """
     shapes = checkpoint(
         pistes.groupBy("features").agg(
@@ -99,18 +125,23 @@ def similar_pairs(pistes: DataFrame, attributes: Sequence[str], max_rank: int) -
     near = hits.selectExpr(
         "query AS shape",
         "item.shape AS shape_other",
+        "item.copies",
         "distance",
         f"coalesce({others} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS closer",
     ).where(f"closer < {max_rank:d}")
 
-    members = pistes.join(shapes.select("features", "shape"), "features")
+    members = pistes.join(shapes.select("features", "shape", "copies"), "features")
     columns = ("shape", "id", *attributes)
     anchors = members.where("visits > 0").selectExpr("visits", *columns)
-    neighbours = members.selectExpr(*(f"{name} AS {name}_other" for name in columns))
+    tiles = f"int(ceil(copies / {_TILE_PISTES}))"
+    neighbours = members.selectExpr(
+        *(f"{name} AS {name}_other" for name in columns), f"pmod(hash(id), {tiles}) AS tile"
+    )
+    asking = anchors.join(near, "shape").where(f"visits * closer < {max_rank:d}")
+    asking = asking.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
     return (
-        anchors.join(near, "shape")
-        .where(f"visits * closer < {max_rank:d}")
-        .join(neighbours, "shape_other")
+        across_cores(asking, "shape_other", "tile")
+        .join(neighbours, ["shape_other", "tile"])
         .where("id <> id_other")
         .selectExpr(
             "id",

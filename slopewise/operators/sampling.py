@@ -9,11 +9,16 @@ from slopewise.functions.draws import distinct_positions, uniform
 from slopewise.operators.ranking import number_rows, top_rows
 
 
+def row_draw(key: str, seed: int) -> str:
+    """The number by which :func:`random_rows` orders the rows."""
+    return uniform(seed, "row", key)
+
+
 def random_rows(
     rows: DataFrame, groups: Sequence[str], key: str, count: int, seed: int
 ) -> DataFrame:
     """``count`` rows of every group, without replacement, numbered by ``pick``."""
-    order = f"{uniform(seed, 'row', key)}, {key}"
+    order = f"{row_draw(key, seed)}, {key}"
     return top_rows(rows, groups, order, count).withColumnRenamed("rank", "pick")
 
 

@@ -9,8 +9,13 @@ from slopewise.functions.vectors import round_elements
 from slopewise.operators.features import IS_COMPLETE_PISTE, IS_COMPLETE_SLOPE, SLOPE_ATTRIBUTES
 from slopewise.operators.history import PROFILE_DECIMALS, History, segment_counts, with_visit_counts
 from slopewise.operators.ranking import number_rows, unroll
-from slopewise.plans.common import load_clustered_history, load_history, read_valid_slopes
-from slopewise.session import checkpoint, together
+from slopewise.plans.common import (
+    load_clustered_history,
+    load_history,
+    read_valid_slopes,
+    write_activity,
+)
+from slopewise.session import checkpoint
 from slopewise.sources import records, sessions
 from slopewise.sources.catalog import checked_slope_listings, slope_listings
 from slopewise.sources.inputs import read_input
@@ -25,21 +30,15 @@ def session_activity(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Sessions with unreadable JSON are quarantined, and values that do not convert are reported.
     """
-    outputs = Outputs(spark, out_dir)
     uploads = read_input(spark, data_dir, "ski_sessions")
-    activity, _ = together(
-        spark,
-        lambda: outputs.table("activity").replace(sessions.checked_activity(uploads)),
-        lambda: outputs.table("sessions_quarantine").replace(sessions.unreadable_sessions(uploads)),
-    )
-    outputs.table("activity_unconverted").replace(records.unconverted_values(activity))
-    return activity.drop("unconverted")
+    return write_activity(Outputs(spark, out_dir), uploads, ["persona_guid"]).drop("unconverted")
 
 
 def unconverted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values in sessions and catalogue that are not what their column needs."""
+    parsed = sessions.parse_sessions(read_input(spark, data_dir, "ski_sessions"))
     checked = {
-        "activity": sessions.checked_activity(read_input(spark, data_dir, "ski_sessions")),
+        "activity": sessions.checked_activity(parsed),
         "slopes": checked_slope_listings(read_input(spark, data_dir, "catalog_documents")),
     }
     in_activity, in_slopes = (

@@ -1,10 +1,11 @@
 """The derived tables that most jobs start from.
 
 Each is checkpointed: it is far smaller than the JSON or log that it comes from, and jobs read it
-several times.
+several times. A folder without the JSON may hold the tables ``slope_features`` and ``activity``
+instead, as the jobs ``slope_features`` and ``session_activity`` write them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,21 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.models.registry import SLOPE_CLUSTER, SLOPE_REDUCTION, Model, ModelRegistry
 from slopewise.models.scoring import coordinates, with_cluster
+from slopewise.operators import piste_texts
 from slopewise.operators.features import complete_pistes, valid_slopes, with_slope_features
-from slopewise.operators.history import History, segment_counts, with_visit_counts
-from slopewise.session import checkpoint, together
+from slopewise.operators.history import History, activity_counts, segment_counts, with_visit_counts
+from slopewise.retrieval.embedding import Embedder, embedding
+from slopewise.session import across_cores, cached, checkpoint, together
 from slopewise.sources.catalog import slope_listings
-from slopewise.sources.inputs import read_input
+from slopewise.sources.inputs import has_input, read_input
 from slopewise.sources.outputs import Outputs
+from slopewise.sources.records import unconverted_values
+from slopewise.sources.sessions import checked_activity, parse_sessions, unreadable_sessions
 
 
 def read_valid_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid slopes without features, not yet computed, for jobs that read them once."""
+    if not has_input(spark, data_dir, "catalog_documents"):
+        return load_slopes(spark, data_dir).drop("features")
     return valid_slopes(slope_listings(read_input(spark, data_dir, "catalog_documents")))
 
 
 def load_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid slopes with their ``features``."""
+    if not has_input(spark, data_dir, "catalog_documents"):
+        return Outputs(spark, data_dir).read("slope_features")
     return with_slope_features(checkpoint(read_valid_slopes(spark, data_dir)))
 
 
@@ -53,8 +62,19 @@ def load_mapped_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_activity(outputs: Outputs, uploads: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Write the activity table, the unreadable sessions and the bad values, from one parse."""
+    with cached(parse_sessions(uploads)) as parsed:
+        activity = outputs.table("activity").replace(checked_activity(parsed, carried=carried))
+        outputs.table("sessions_quarantine").replace(unreadable_sessions(parsed))
+    outputs.table("activity_unconverted").replace(unconverted_values(activity))
+    return activity
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each persona used each id."""
+    if not has_input(spark, data_dir, "ski_sessions"):
+        return checkpoint(activity_counts(Outputs(spark, data_dir).read("activity")))
     return checkpoint(segment_counts(read_input(spark, data_dir, "ski_sessions")))
 
 
@@ -88,6 +108,15 @@ def load_pistes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return checkpoint(pistes.selectExpr("id", "features", "visits", *columns))
 
 
+def embed_pistes(
+    spark: SparkSession, data_dir: str, out_dir: str | None, form: str, embedder: Embedder
+) -> DataFrame:
+    """Write the whole catalogue with the ``embedding`` of each piste's text in this ``form``."""
+    described = piste_texts.FORMS[form](across_cores(read_input(spark, data_dir, "pistes"), "id"))
+    embedded = described.withColumn("embedding", embedding("text", embedder))
+    return Outputs(spark, out_dir).table("piste_embeddings").replace(embedded)
+
+
 def output_registry(spark: SparkSession, out_dir: str | None) -> ModelRegistry:
     """The registry in which a job saves the models that it trains."""
     return ModelRegistry(spark, Outputs(spark, out_dir).path)

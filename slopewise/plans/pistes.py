@@ -9,10 +9,17 @@ from slopewise.models.piste_models import (
     publish_habit_model,
     publish_piste_clusters,
 )
+from slopewise.models.registry import PISTE_TEXT_CLUSTER
+from slopewise.models.scoring import with_cluster
 from slopewise.operators import pooled
-from slopewise.operators.features import PISTE_ATTRIBUTES
+from slopewise.operators.features import IS_COMPLETE_PISTE, PISTE_ATTRIBUTES
+from slopewise.operators.history import with_visit_counts
 from slopewise.operators.recommenders import DEFAULT_COUNT
-from slopewise.plans.common import load_pistes, output_registry
+from slopewise.plans.common import embed_pistes, load_pistes, output_registry
+from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder
+from slopewise.session import checkpoint
+from slopewise.sources.inputs import read_input
+from slopewise.sources.outputs import Outputs
 
 
 def recommend_pooled_mean(
@@ -23,8 +30,8 @@ def recommend_pooled_mean(
 ) -> DataFrame:
     """Recommend the unskied pistes nearest to the average of everyone's visits."""
     pistes = load_pistes(spark, data_dir, *PISTE_ATTRIBUTES)
-    profile = pooled.pooled_profile(pistes)
-    nearest = pooled.by_mean(pistes, profile, not_skied_only, num_recommendations)
+    measured = pooled.with_distance(pistes, pooled.pooled_profile(pistes))
+    nearest = pooled.by_distance(measured, not_skied_only, num_recommendations)
     return nearest.selectExpr("rank", "id", "distance", *PISTE_ATTRIBUTES)
 
 
@@ -40,7 +47,8 @@ def recommend_pooled_cluster(
     pistes = load_pistes(spark, data_dir, "name")
     registry = output_registry(spark, out_dir)
     model = publish_piste_clusters(pistes, registry, PISTE_CLUSTER_COUNT, seed)
-    return pooled.by_cluster(pistes, model, not_skied_only, num_recommendations, seed).selectExpr(
+    clustered = with_cluster(pistes, model)
+    return pooled.by_cluster(clustered, not_skied_only, num_recommendations, seed).selectExpr(
         "pick",
         "id",
         "name",
@@ -51,6 +59,41 @@ def recommend_pooled_cluster(
     )
 
 
+def recommend_pooled_by_text(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    not_skied_only: bool = True,
+    num_recommendations: int = DEFAULT_COUNT,
+    seed: int = DEFAULT_SEED,
+    text: str = "raw",
+    embedder: Embedder = DEFAULT_EMBEDDER,
+) -> DataFrame:
+    """Recommend pistes by embeddings of their ``raw``, ``nested`` or ``numeric`` description.
+
+    Every complete piste gets its ``distance`` to the mean of all visits and its ``cluster``.
+    ``mean_rank`` numbers the nearest candidates, and ``drawn`` marks those drawn from the most
+    visited cluster. The embedding may have any width.
+    """
+    folder = Outputs(spark, out_dir).path
+    complete = embed_pistes(spark, data_dir, folder, text, embedder).where(IS_COMPLETE_PISTE)
+    vectors = complete.selectExpr("id", "rid", "embedding AS features")
+    pistes = checkpoint(with_visit_counts(vectors, read_input(spark, data_dir, "piste_visits")))
+    width = next((len(row.features) for row in pistes.take(1)), 1)
+    registry = output_registry(spark, folder)
+    model = publish_piste_clusters(
+        pistes, registry, PISTE_CLUSTER_COUNT, seed, PISTE_TEXT_CLUSTER, width
+    )
+    measured = pooled.with_distance(pistes, pooled.pooled_profile(pistes, width))
+    placed = checkpoint(with_cluster(measured, model, width=width).drop("features"))
+    nearest = pooled.by_distance(placed, not_skied_only, num_recommendations).select("id", "rank")
+    picks = pooled.by_cluster(placed, not_skied_only, num_recommendations, seed).select("id", "pick")
+    marked = placed.join(nearest, "id", "left").join(picks, "id", "left")
+    return marked.selectExpr(
+        "id", "visits", "distance", "rank AS mean_rank", "cluster", "pick IS NOT NULL AS drawn"
+    )
+
+
 def recommend_habit(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,8 @@ from slopewise.operators.features import PISTE_ATTRIBUTES
 from slopewise.operators.pooled import habit_rows
 from slopewise.plans.common import load_pistes, output_registry
 from slopewise.session import together
-from slopewise.sql_api import SlopeSql, register_pistes, register_vector_functions
+from slopewise.sources.inputs import read_input
+from slopewise.sql_api import SlopeSql, register_models, register_pistes, register_vector_functions
 
 
 def sql_recommender_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,19 +26,37 @@ def sql_recommender_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = (
         f"""SELECT persona_guid, {unskied} AS not_skied_only, {regional} AS usual_region,
                 rank, pid, distance
-            FROM recommend_mean(not_skied_only => {unskied}, usual_region => {regional})"""
+            FROM recommend_mean_for_all(not_skied_only => {unskied}, usual_region => {regional})"""
         for unskied, regional in product(("true", "false"), repeat=2)
     )
     return spark.sql(" UNION ALL ".join(calls))
 
 
+def sql_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each request by a SQL call with its own arguments, and describe the slopes in full."""
+    register_models(spark, ModelRegistry(spark, data_dir))
+    SlopeSql(spark, data_dir).register_taste()
+    read_input(spark, data_dir, "recommendation_requests").createOrReplaceTempView("requests")
+    return spark.sql(
+        """SELECT request_id, rank, hit.persona_guid, hit.pid, distance,
+               int(predict('slope_cluster', features)) AS cluster, slope.* EXCEPT (pid)
+           FROM requests r
+           JOIN LATERAL recommend_mean(
+               r.persona_guid, r.not_skied_only, r.usual_region, r.num_recommendations) hit
+           JOIN valid_slopes slope ON slope.pid = hit.pid"""
+    )
+
+
 def sql_cluster_calls(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Call the cluster recommender from SQL and place its picks with the deployed models."""
-    SlopeSql(spark, data_dir).register_clusters(ModelRegistry(spark, data_dir), seed)
+    registry = ModelRegistry(spark, data_dir)
+    register_models(spark, registry)
+    SlopeSql(spark, data_dir).register_clusters(registry, seed)
     return spark.sql(
-        """SELECT persona_guid, pick, pid, predict_cluster(features) AS cluster,
-               round(decompose(features)[0], 6) AS x, round(decompose(features)[1], 6) AS y
-           FROM recommend_cluster(not_skied_only => false, usual_region => true)
+        """SELECT persona_guid, pick, pid, int(predict('slope_cluster', features)) AS cluster,
+               round(decompose('slope_reduction', features)[0], 6) AS x,
+               round(decompose('slope_reduction', features)[1], 6) AS y
+           FROM recommend_cluster_for_all(not_skied_only => false, usual_region => true)
            JOIN valid_slopes USING (pid)"""
     )
 

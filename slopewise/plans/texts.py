@@ -1,12 +1,11 @@
 """Splitting and embedding texts. Every job takes the embedding model as an argument."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.vectors import element_columns
 from slopewise.operators import piste_texts
+from slopewise.plans.common import embed_pistes
 from slopewise.retrieval.chunking import DEFAULT_SPLITTER, Splitter, split_documents
 from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder, counted_embedding, embedding
 from slopewise.retrieval.sentence_model import OnnxSentenceModel
@@ -42,7 +41,7 @@ def piste_text_embedding_nested(
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
     """Embed each piste as nested JSON of its scaled measures and raw labels."""
-    return _embed_pistes(spark, data_dir, out_dir, piste_texts.nested, embedder).selectExpr(
+    return embed_pistes(spark, data_dir, out_dir, "nested", embedder).selectExpr(
         "id",
         "text",
         *element_columns("features", piste_texts.MEASURE_KEYS),
@@ -58,7 +57,7 @@ def piste_text_embedding_raw(
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
     """Embed each piste as flat JSON of its unscaled values."""
-    embedded = _embed_pistes(spark, data_dir, out_dir, piste_texts.raw, embedder)
+    embedded = embed_pistes(spark, data_dir, out_dir, "raw", embedder)
     return embedded.select("id", "text", "embedding")
 
 
@@ -69,7 +68,7 @@ def piste_text_embedding_numeric(
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
     """Embed each piste as flat JSON of six scaled numbers."""
-    embedded = _embed_pistes(spark, data_dir, out_dir, piste_texts.numeric, embedder)
+    embedded = embed_pistes(spark, data_dir, out_dir, "numeric", embedder)
     return embedded.select("id", "text", "numbers", "embedding")
 
 
@@ -91,16 +90,3 @@ def neural_text_embeddings(
         {"model": F.lit(embedder.name), "embedding": embedding("text", embedder, unit_length=True)}
     )
     return Outputs(spark, out_dir).table("text_embeddings").replace(embedded)
-
-
-def _embed_pistes(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    describe: Callable[[DataFrame], DataFrame],
-    embedder: Embedder,
-) -> DataFrame:
-    """Write the whole catalogue with its ``embedding``, replacing that of any earlier run."""
-    described = describe(across_cores(read_input(spark, data_dir, "pistes"), "id"))
-    embedded = described.withColumn("embedding", embedding("text", embedder))
-    return Outputs(spark, out_dir).table("piste_embeddings").replace(embedded)

@@ -1,8 +1,10 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or folder."""
+"""The input tables: Parquet at ``<data_dir>/<name>.parquet``, or what a job wrote to ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from slopewise.sources import folders
+from slopewise.sources.outputs import Outputs
 
 # The columns of a delivered piste, in file order.
 PISTE_COLUMNS = {
@@ -56,12 +58,20 @@ _COSTLY_ROWS = {
 _LEAST_BYTES_PER_TASK = _MIB // 8
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds this table in either form."""
+    given = folders.exists(spark, f"{data_dir}/{name}.parquet")
+    return given or Outputs(spark, data_dir).table(name).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema.
 
     A small table of costly rows is spread over the cores; a large one is never shuffled here.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path, written = f"{data_dir}/{name}.parquet", Outputs(spark, data_dir)
+    if not folders.exists(spark, path) and written.table(name).exists():
+        return written.read(name).to(StructType.fromDDL(SCHEMAS[name]))
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if name not in _COSTLY_ROWS:
         return table

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.functions import json_text
 from slopewise.sources import records
@@ -20,9 +21,22 @@ SEGMENT_FIELDS = (
 )
 
 
-def checked_activity(sessions: DataFrame, fields: Sequence[Field] = SEGMENT_FIELDS) -> DataFrame:
-    """One typed row per segment, lifts and repeats included, with its ``unconverted`` values."""
-    segments = sessions.selectExpr("persona_guid", f"explode({_segments(fields)}) AS segment")
+def parse_sessions(sessions: DataFrame, fields: Sequence[Field] = SEGMENT_FIELDS) -> DataFrame:
+    """Sessions with their ``segments``. The text stays only where it is no JSON array or object."""
+    segments = json_text.objects_or_lone_object("slopes_and_lifts", records.json_type(fields))
+    unreadable = F.expr("if(segments IS NULL, slopes_and_lifts, NULL)")
+    parsed = sessions.withColumn("segments", F.expr(segments))
+    return parsed.withColumn("slopes_and_lifts", unreadable)
+
+
+def checked_activity(
+    parsed: DataFrame,
+    fields: Sequence[Field] = SEGMENT_FIELDS,
+    carried: Sequence[str] = ("persona_guid",),
+) -> DataFrame:
+    """Per segment its session's ``carried`` columns, its typed ones and ``unconverted`` values."""
+    # Exploding an expression keeps Spark from inferring a filter that would parse again.
+    segments = parsed.selectExpr(*carried, "explode(coalesce(segments, array())) AS segment")
     return records.typed_columns(segments, "segment", fields)
 
 
@@ -30,14 +44,9 @@ def activity(sessions: DataFrame, *columns: str) -> DataFrame:
     """``persona_guid`` and the named segment columns (default: all). Other keys are not parsed."""
     by_name = {field.column: field for field in SEGMENT_FIELDS}
     fields = [by_name[column] for column in columns or by_name]
-    return checked_activity(sessions, fields).drop("unconverted")
-
-
-def unreadable_sessions(sessions: DataFrame) -> DataFrame:
-    """The sessions that have a text, but one that is neither a JSON array nor an object."""
-    segments = _segments(SEGMENT_FIELDS[:1])
-    return sessions.where(f"slopes_and_lifts IS NOT NULL AND {segments} IS NULL")
+    return checked_activity(parse_sessions(sessions, fields), fields).drop("unconverted")
 
 
-def _segments(fields: Sequence[Field]) -> str:
-    return json_text.objects_or_lone_object("slopes_and_lifts", records.json_type(fields))
+def unreadable_sessions(parsed: DataFrame) -> DataFrame:
+    """Those of the ``parsed`` sessions that have a text, but neither a JSON array nor an object."""
+    return parsed.where("slopes_and_lifts IS NOT NULL").drop("segments")

@@ -1,42 +1,82 @@
 """Temporary views and functions that offer the tables, models and recommenders in Spark SQL.
 
 Registering again replaces the earlier definitions. A recommender takes its arguments by position
-or name, and without a ``guid`` it answers for all personas::
+or name, as constants or from the columns of any table. A null argument stands for its default, and
+a null ``guid`` for nobody; the forms that end in ``_for_all`` answer for every persona::
 
     SELECT * FROM recommend_mean('<guid>', usual_region => true, num_recommendations => 5)
+    SELECT * FROM calls, LATERAL recommend_mean(calls.guid, num_recommendations => calls.wanted)
+    SELECT * FROM recommend_mean_for_all(usual_region => true)
 """
 
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED, distinct_positions
-from slopewise.functions.vectors import divide, l2_distance, vector_of
-from slopewise.models.registry import SLOPE_CLUSTER, SLOPE_REDUCTION, Model, ModelRegistry
-from slopewise.models.scoring import coordinates, nearest_centre, prediction
+from slopewise.functions.vectors import divide, l2_distance, squared_distance, vector_of, z_order
+from slopewise.models.registry import SLOPE_CLUSTER, Model, ModelRegistry
+from slopewise.models.scoring import with_cluster
 from slopewise.operators import pooled
+from slopewise.operators.features import FEATURE_WIDTH, valid_slopes, with_slope_features
+from slopewise.operators.ranking import number_rows
 from slopewise.operators.recommenders import DEFAULT_COUNT
 from slopewise.operators.sampling import Pools, draw_cluster
-from slopewise.operators.serving import CALLED_POOL, TasteServer, in_pools, serving_slopes
+from slopewise.operators.serving import TasteServer, in_pools, pool_name, serving_slopes
 from slopewise.plans.common import load_history, with_clusters
 from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder, embedding_function
-from slopewise.sources.catalog import region_listings, slope_listings
+from slopewise.session import checkpoint
+from slopewise.sources.catalog import region_listings, slope_fields, slope_listings
 from slopewise.sources.inputs import read_input
 from slopewise.sources.sessions import activity
 
-_GUID = "guid string DEFAULT NULL"
+_GUID = "guid string"
 _NOT_SKIED_ONLY = "not_skied_only boolean DEFAULT true"
-_USUAL_REGION = "usual_region boolean DEFAULT false"
+_FILTERS = f"{_NOT_SKIED_ONLY}, usual_region boolean DEFAULT false"
 _COUNT = f"num_recommendations int DEFAULT {DEFAULT_COUNT}"
 _FEATURES = "features array<double>"
+_MODEL = "model struct<task: string, vectors: array<array<double>>, offsets: array<double>>"
 
-# A SQL argument cannot reach into a view, so a view of rankings offers one lazy plan for each of
-# these depths. A call filters on the least depth that covers its count; Spark prunes the others.
-_DEPTHS = (DEFAULT_COUNT, 100, 3_000, 2**31 - 1)
-_CALLED_RANKS = "rank <= num_recommendations AND depth = CASE {} END".format(
-    " ".join(f"WHEN num_recommendations <= {depth} THEN {depth}" for depth in _DEPTHS)
-)
+_NEW, _REGIONAL = "coalesce(not_skied_only, true)", "coalesce(usual_region, false)"
+_WANTED = f"coalesce(num_recommendations, {DEFAULT_COUNT})"
+
+_AXES = range(FEATURE_WIDTH)
+
+
+def _length(step: str) -> str:
+    """The length of the vector that has ``step`` along each axis ``{0}``."""
+    return f"sqrt({' + '.join(f'pow({step.format(axis)}, 2)' for axis in _AXES)})"
+
+
+# A SQL argument cannot reach a search that Python plans, so this one is SQL throughout. The cells
+# whose far corners are nearest hold enough slopes to bound the distance of a call's last hit, and
+# only the cells within that reach are opened. Rounding may lift a slope by a millionth.
+_CALLED_CELLS = f"""
+    SELECT call.*, profile, slope_cells.*,
+        {_length("greatest(low[{0}] - profile[{0}], profile[{0}] - high[{0}], 0)")} AS near,
+        {_length("greatest(profile[{0}] - low[{0}], high[{0}] - profile[{0}])")} AS far
+    FROM (SELECT guid persona_guid, {_NEW} new, {_REGIONAL} regional, {_WANTED} wanted) call
+    JOIN persona_profiles ON persona_profiles.persona_guid = call.persona_guid
+    JOIN slope_cells ON pool = {pool_name("new", "regional")}
+"""
+_CELLS_WITH_REACH = f"""
+    SELECT *, max(if(nearer < wanted, far, NULL)) OVER (PARTITION BY persona_guid) AS reach
+    FROM (SELECT *, sum(size) OVER (PARTITION BY persona_guid ORDER BY far, cell) - size AS nearer
+          FROM ({_CALLED_CELLS}))
+"""
+_SLOPES_IN_REACH = f"""
+    SELECT persona_guid, wanted, item AS pid,
+        round({_length("vector[{0}] - profile[{0}]")}, 6) AS distance
+    FROM ({_CELLS_WITH_REACH}) JOIN cell_slopes USING (pool, cell)
+    WHERE near <= reach + 2e-6
+"""
+_NEAREST_SLOPES = f"""
+    SELECT persona_guid, rank, pid, distance
+    FROM (SELECT *, row_number() OVER (PARTITION BY persona_guid ORDER BY distance, pid) AS rank
+          FROM ({_SLOPES_IN_REACH}))
+    WHERE rank <= wanted
+"""
 
 
 def register_vector_functions(spark: SparkSession, embedder: Embedder = DEFAULT_EMBEDDER) -> None:
@@ -46,6 +86,27 @@ def register_vector_functions(spark: SparkSession, embedder: Embedder = DEFAULT_
     spark.udf.register("embed", embedding_function(embedder))
 
 
+def register_models(spark: SparkSession, registry: ModelRegistry) -> None:
+    """``predict(project, features)`` and ``decompose(project, features)``.
+
+    The first gives a clustering's cluster or a regression's score, and the second a position. Each
+    statement uses the model that is deployed under that name when it runs; without one, null.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW deployed_models AS {registry.deployed_models_sql()}")
+    products = "zip_with(w, slice(features, 1, size(w)), (x, y) -> x * y)"
+    dot = f"aggregate({products}, 0D, (total, x) -> total + x)"
+    outputs = f"zip_with(model.vectors, model.offsets, (w, offset) -> {dot} + offset)"
+    squares = f"transform(model.vectors, centre -> {squared_distance('features', 'centre')})"
+    cluster = f"array_position({squares}, array_min({squares})) - 1"
+    deployed = "(SELECT first(model) FROM deployed_models WHERE project_name = project)"
+    for name, value in {
+        "predict": f"if(model.task = 'clustering', {cluster}, {outputs}[0])",
+        "decompose": outputs,
+    }.items():
+        _define(spark, f"{name}_with({_MODEL}, {_FEATURES})", value)
+        _define(spark, f"{name}(project string, {_FEATURES})", f"{name}_with({deployed}, features)")
+
+
 class SlopeSql:
     """Registers the views ``activity``, ``slopes``, ``regions`` and ``valid_slopes``.
 
@@ -54,8 +115,12 @@ class SlopeSql:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
-        self._history = load_history(spark, data_dir)
         documents = read_input(spark, data_dir, "catalog_documents")
+        columns = [field.column for field in slope_fields()]
+        valid = valid_slopes(slope_listings(documents), [name for name in columns if name != "pid"])
+        self._history = load_history(
+            spark, data_dir, lambda: with_slope_features(checkpoint(valid.select(columns)))
+        )
         _name(
             {
                 "activity": activity(read_input(spark, data_dir, "ski_sessions")),
@@ -65,98 +130,98 @@ class SlopeSql:
             }
         )
 
-    def register_taste(self) -> None:
-        """``recommend_mean(guid, not_skied_only, usual_region, num_recommendations)``."""
-        server = TasteServer.of(self._history, lazy=True)
-        calls = server.profiles.selectExpr("*", "explode(array(true, false)) AS not_skied_only")
-        calls = calls.selectExpr("*", "explode(array(true, false)) AS usual_region")
-
-        def ranked(depth: int) -> DataFrame:
-            asking = calls.selectExpr("*", f"{depth} AS num_recommendations")
-            return server.answer_calls(asking).drop("num_recommendations")
+    def register_taste(self, count_for_all: int = DEFAULT_COUNT) -> None:
+        """``recommend_mean(guid, not_skied_only, usual_region, num_recommendations)``.
 
-        _name({"taste_rankings": _at_every_depth(ranked)})
+        ``recommend_mean_for_all(not_skied_only, usual_region)`` gives ``count_for_all`` slopes to
+        every persona, through the faster search of the DataFrame jobs.
+        """
+        spark, server = self._spark, TasteServer.of(self._history, lazy=True)
+        cells, members = _cells(server.items.where("pool IS NOT NULL"))
+        _name({"persona_profiles": server.profiles, "slope_cells": cells, "cell_slopes": members})
+        _define_table(spark, f"recommend_mean({_GUID}, {_FILTERS}, {_COUNT})", _NEAREST_SLOPES)
+
+        calls = server.profiles.withColumn("num_recommendations", F.lit(count_for_all))
+        for flag in ("not_skied_only", "usual_region"):
+            calls = calls.withColumn(flag, F.explode(F.lit([True, False])))
+        filters = {"not_skied_only": "new", "usual_region": "regional"}
+        _name({"taste_lists": server.answer_calls(calls).withColumnsRenamed(filters)})
         _define_table(
-            self._spark,
-            f"recommend_mean({_GUID}, {_NOT_SKIED_ONLY}, {_USUAL_REGION}, {_COUNT})",
-            f"""SELECT persona_guid, rank, pid, distance
-                FROM taste_rankings r
-                WHERE {_CALLED_RANKS}
-                    AND r.not_skied_only = recommend_mean.not_skied_only
-                    AND r.usual_region = recommend_mean.usual_region
-                    AND (guid IS NULL OR persona_guid = guid)""",
+            spark,
+            f"recommend_mean_for_all({_FILTERS})",
+            f"""SELECT persona_guid, rank, pid, distance FROM taste_lists
+                WHERE new = {_NEW} AND regional = {_REGIONAL}""",
         )
 
     def register_clusters(self, registry: ModelRegistry, seed: int = DEFAULT_SEED) -> None:
-        """``predict_cluster(features)``, ``decompose(features)`` and ``recommend_cluster(...)``.
+        """``recommend_cluster(guid, ...)`` and ``recommend_cluster_for_all(...)``.
 
-        The recommender takes the arguments of ``recommend_mean``, and ``weighted``: whether the
-        cluster is drawn (the default) or is simply the most visited one.
+        They take the other arguments of ``recommend_mean``, and ``weighted``: whether the cluster
+        is drawn (the default) or is simply the most visited one.
         """
-        spark, model = self._spark, registry.load(SLOPE_CLUSTER)
-        position = vector_of(coordinates(registry.load(SLOPE_REDUCTION)))
-        _define(spark, f"predict_cluster({_FEATURES})", nearest_centre(model))
-        _define(spark, f"decompose({_FEATURES})", position)
-
-        history = with_clusters(self._history, model)
+        history = with_clusters(self._history, registry.load(SLOPE_CLUSTER))
         drawn = draw_cluster(history.cluster_visits(), seed).withColumnRenamed("cluster", "drawn")
         choices = history.with_usual_region(history.dominant_clusters().join(drawn, "persona_guid"))
         pools = Pools(in_pools(serving_slopes(history, "cluster")), "pid", ["pool", "cluster"])
         _name({"cluster_choices": choices, "pool_sizes": pools.sizes, "pool_slopes": pools.members})
         positions = distinct_positions(seed, "persona_guid", "wanted", "candidates")
-        _define_table(
-            spark,
-            f"recommend_cluster({_GUID}, {_NOT_SKIED_ONLY}, {_USUAL_REGION}, {_COUNT},"
-            " weighted boolean DEFAULT true)",
-            f"""SELECT persona_guid, earlier_picks + 1 AS pick, pid, cluster
-                FROM (
-                    SELECT persona_guid, if(weighted, drawn, cluster) AS cluster, {CALLED_POOL},
-                        coalesce(num_recommendations, 0) AS wanted
-                    FROM cluster_choices
-                    WHERE guid IS NULL OR persona_guid = guid
-                    |> JOIN pool_sizes USING (pool, cluster)
-                    |> SELECT *, posexplode({positions}) AS (earlier_picks, position)
-                ) JOIN pool_slopes USING (pool, cluster, position)""",
-        )
+        arguments = f"{_FILTERS}, {_COUNT}, weighted boolean DEFAULT true"
+        for signature, personas in {
+            f"recommend_cluster({_GUID}, {arguments})": "persona_guid = guid",
+            f"recommend_cluster_for_all({arguments})": "true",
+        }.items():
+            _define_table(
+                self._spark,
+                signature,
+                f"""SELECT persona_guid, earlier_picks + 1 AS pick, pid, cluster
+                    FROM (
+                        SELECT *, posexplode({positions}) AS (earlier_picks, position)
+                        FROM (
+                            SELECT persona_guid, if(NOT weighted, cluster, drawn) AS cluster,
+                                {pool_name(_NEW, _REGIONAL)} AS pool, {_WANTED} AS wanted
+                            FROM cluster_choices
+                            WHERE {personas}
+                        ) JOIN pool_sizes USING (pool, cluster)
+                    ) JOIN pool_slopes USING (pool, cluster, position)""",
+            )
 
 
 def register_pistes(
     pistes: DataFrame, habit: Model | None, clusters: Model, seed: int = DEFAULT_SEED
 ) -> None:
-    """The view ``complete_pistes``, ``predict_habit(features)`` and the pooled recommenders.
+    """The view ``complete_pistes`` and the pooled recommenders.
 
     ``pistes`` needs ``features`` and ``visits``. ``recommend_pooled_mean``, ``recommend_habit``
     and ``recommend_pooled_cluster`` each take ``not_skied_only`` and ``num_recommendations`` and
     return ``rank, id``.
     """
-    spark = pistes.sparkSession
-    _name({"complete_pistes": pistes})
-    _define(spark, f"predict_habit({_FEATURES})", prediction(habit))
-    recommenders = {
-        "recommend_pooled_mean": partial(pooled.by_mean, pistes, pooled.pooled_profile(pistes)),
-        "recommend_habit": partial(pooled.by_habit, pistes, habit),
-        "recommend_pooled_cluster": partial(pooled.by_cluster, pistes, clusters, seed=seed),
-    }
-    for name, recommend in recommenders.items():
-        _name({f"{name}_rankings": _at_every_depth(partial(_with_and_without_filter, recommend))})
+    rankings = pooled.full_rankings(with_cluster(pistes, clusters), habit, seed)
+    _name({"complete_pistes": pistes, "piste_rankings": checkpoint(rankings)})
+    for name in ("recommend_pooled_mean", "recommend_habit", "recommend_pooled_cluster"):
         _define_table(
-            spark,
+            pistes.sparkSession,
             f"{name}({_NOT_SKIED_ONLY}, {_COUNT})",
-            f"SELECT rank, id FROM {name}_rankings WHERE {_CALLED_RANKS} AND new = not_skied_only",
+            f"""SELECT rank, id FROM piste_rankings
+                WHERE recommender = '{name.rpartition("_")[2]}'
+                    AND new = {_NEW} AND rank <= {_WANTED}""",
         )
 
 
-def _with_and_without_filter(recommend: Callable[[bool, int], DataFrame], depth: int) -> DataFrame:
-    def ranked(new: bool) -> DataFrame:
-        picks = recommend(new, depth).withColumnRenamed("pick", "rank")
-        return picks.selectExpr("rank", "id", f"{new} AS new")
+def _cells(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of near slopes within each pool, as their sizes and corners and as their members.
 
-    return ranked(True).union(ranked(False))
-
-
-def _at_every_depth(ranked: Callable[[int], DataFrame]) -> DataFrame:
-    plans = (ranked(depth).selectExpr("*", f"{depth} AS depth") for depth in _DEPTHS)
-    return reduce(DataFrame.union, plans)
+    A call looks at all cells of its pool and into a few, so both grow with the root of the pool.
+    """
+    size = "int(8 + sqrt(count) / 4) AS cell_size"
+    sized = items.join(items.groupBy("pool").count().selectExpr("pool", size), "pool")
+    placed = sized.selectExpr("*", f"{z_order('vector', 2, [0.5] * FEATURE_WIDTH)} AS z")
+    numbered = number_rows(placed, ["pool"], ["z", "item"], "place")
+    members = checkpoint(numbered.selectExpr("pool", "place DIV cell_size cell", "item", "vector"))
+    corners = (
+        F.expr(f"{vector_of(f'{end}(vector[{axis}])' for axis in _AXES)} AS {corner}")
+        for end, corner in (("min", "low"), ("max", "high"))
+    )
+    return members.groupBy("pool", "cell").agg(F.expr("count(*) AS size"), *corners), members
 
 
 def _name(views: Mapping[str, DataFrame]) -> None:

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.session import task_count
 from slopewise.sources.inputs import SCHEMAS
 from slopewise.sources.outputs import Outputs
 
 LOOKUP_BYTES_SETTING = "spark.slopewise.streaming.broadcastBytes"
 _DEFAULT_LOOKUP_BYTES = 64 << 20
-_SALTS = 16
+_KEY_SAMPLE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -70,15 +71,30 @@ def keep_current(
     return table.read()
 
 
-def look_up(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner-join a stream to a stored table.
+def read_arrived(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The files that are in an inbox now, as a batch."""
+    return spark.read.schema(SCHEMAS[table]).parquet(inbox)
+
+
+def look_up(stream: DataFrame, table: DataFrame, key: str, arrived: DataFrame) -> DataFrame:
+    """Inner-join a stream to a stored table on an integer ``key``.
 
     Spark neither measures tables nor splits hot keys in a stateful stream. So the table is
-    broadcast if measured to be small, and otherwise the join is salted.
+    broadcast if measured to be small. Otherwise the keys that are hot among the rows that have
+    ``arrived`` so far are spread over as many tasks as they fill, and only their rows are copied.
     """
     size = table.selectExpr("sum(octet_length(string(struct(*))))").collect()[0][0] or 0
     if size <= int(table.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_DEFAULT_LOOKUP_BYTES))):
         return stream.join(F.broadcast(table), key)
-    salted = stream.selectExpr("*", f"int(pmod(xxhash64(*), {_SALTS})) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    hot = ", ".join(f"{value}L, {tasks}" for value, tasks in _hot_keys(arrived, key))
+    salts = f"coalesce(try_element_at(map({hot}), {key}), 1)" if hot else "1"
+    salted = stream.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than one task's share of a sample, and how many shares each has."""
+    counts = rows.select(key).dropna().limit(_KEY_SAMPLE_ROWS).groupBy(key).count()
+    shares = f"int(ceil(count * {task_count(rows.sparkSession)} / sum(count) OVER ())) AS shares"
+    return counts.selectExpr(key, shares).where("shares > 1").collect()

@@ -8,11 +8,19 @@ from slopewise.operators.features import FEATURE_WIDTH, IS_COMPLETE_PISTE
 from slopewise.operators.history import PROFILE_DECIMALS
 from slopewise.operators.serving import TasteServer, serving_profiles, serving_slopes
 from slopewise.plans.common import load_clustered_slopes, load_history
-from slopewise.session import together
+from slopewise.session import cached, together
 from slopewise.sources import sessions
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import Outputs
-from slopewise.streaming.runner import DEFAULT_PACE, Pace, keep_current, look_up, read_inbox, run
+from slopewise.streaming.runner import (
+    DEFAULT_PACE,
+    Pace,
+    keep_current,
+    look_up,
+    read_arrived,
+    read_inbox,
+    run,
+)
 
 
 def stream_session_activity(
@@ -23,11 +31,9 @@ def stream_session_activity(
     activity, quarantine = outputs.table("activity"), outputs.table("sessions_quarantine")
 
     def append(batch: DataFrame, tag: str) -> None:
-        together(
-            spark,
-            lambda: activity.append(sessions.checked_activity(batch), tag),
-            lambda: quarantine.append(sessions.unreadable_sessions(batch), tag),
-        )
+        with cached(sessions.parse_sessions(batch)) as parsed:
+            activity.append(sessions.checked_activity(parsed), tag)
+            quarantine.append(sessions.unreadable_sessions(parsed), tag)
 
     run(read_inbox(spark, inbox, "ski_sessions", pace), outputs, "activity", pace, append)
     return activity.read().drop("unconverted")
@@ -53,10 +59,11 @@ def stream_taste_profiles(
     clusters = range(slopes.selectExpr("coalesce(max(cluster), 0) + 1").collect()[0][0])
 
     segments = sessions.activity(read_inbox(spark, inbox, "ski_sessions", pace), "id")
+    arrived = sessions.activity(read_arrived(spark, inbox, "ski_sessions"), "id")
     mean = vector_of(f"avg(features[{axis}])" for axis in range(FEATURE_WIDTH))
     by_cluster = vector_of(f"count_if(cluster = {cluster})" for cluster in clusters)
     changed = (
-        look_up(segments.where("persona_guid IS NOT NULL"), slopes, "id")
+        look_up(segments.where("persona_guid IS NOT NULL"), slopes, "id", arrived)
         .groupBy("persona_guid")
         .agg(F.expr("count(*) visits"), F.expr(f"{mean} mean"), F.expr(f"{by_cluster} by_cluster"))
         .selectExpr(
@@ -84,7 +91,7 @@ def stream_visits_by_difficulty(
         fixed.replace(pistes.groupBy(F.expr("rid AS pid"), "slope_cat").count())
     visits = read_inbox(spark, inbox, "piste_visits", pace).where("visited_at IS NOT NULL")
     changed = (
-        look_up(visits, fixed.read(), "pid")
+        look_up(visits, fixed.read(), "pid", read_arrived(spark, inbox, "piste_visits"))
         .groupBy(F.expr("date(visited_at) AS visit_date"), "slope_cat")
         .agg(F.expr("sum(count) AS visits"))
     )

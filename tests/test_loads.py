@@ -4,9 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from slopewise.plans import loads
+from slopewise.plans import activity, by_taste, catalog, deliveries, loads
+from slopewise.sources.outputs import Outputs
+from tests import tables
 from tests.support import rows, stop_at
-from tests.tables import INSERT, piste_line
+from tests.tables import INSERT, document, piste, piste_line, session, slope
 
 
 @pytest.fixture
@@ -64,8 +66,80 @@ def test_json_files_are_stored_as_delivered_and_only_once(spark, folder, outputs
         loads.catalog_json_load(spark, str(folder), outputs.path)
     assert rows(loads.catalog_json_load(spark, str(folder), outputs.path)) == first
 
-    (folder / "lifts.json").write_text('{"items": {}}')
+    (folder / "lifts.json").write_text('{"items": [1], "items": {}}')
     report = loads.catalog_json_load(spark, str(folder), outputs.path)
 
     assert rows(report) == [*first, (3, "lifts", True, None)]
     assert rows(outputs.read("catalog_documents"))[0][:3] == (1, "pistebasis", content)
+
+
+def test_every_file_and_line_is_loaded_or_quarantined_as_the_report_says(spark, folder, tmp_path):
+    good = "7;1;13/01/2026 09:05"
+    contents = dict.fromkeys(["_b.csv", ".c.csv", "d:[1].gz", "old/e.csv"], f"header\n{good}\r\n")
+    contents |= {"cr.csv": f"header\n{good}\r", "empty.csv": "", "header.csv": "header\n"}
+    (folder / "old").mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    waiting = [(name, "visit_csv", content) for name, content in contents.items()]
+    outputs = Outputs(spark, tables.write(tmp_path / "data", import_files=waiting))
+
+    loaded = loads.visit_csv_load(spark, str(folder), outputs.path)
+
+    assert [row[0] for row in rows(loaded)] == [".c.csv", "_b.csv", "d:[1].gz", "old/e.csv"]
+    assert rows(outputs.read("piste_visits_quarantine")) == [
+        *rows(loads.import_rejects(spark, outputs.path).drop("feed")),
+        ("empty.csv", 0, "no_data", ""),
+        ("header.csv", 0, "no_data", ""),
+    ]
+
+
+def test_a_byte_order_mark_spoils_its_line_and_empty_json_is_quarantined(spark, folder, outputs):
+    line = "\ufeff" + INSERT.format("NULL", "NULL")
+    (folder / "_marked").write_text(line, encoding="utf-8")
+    (folder / "empty").touch()
+    assert not rows(loads.session_dump_load(spark, str(folder), outputs.path))
+    assert rows(outputs.read("ski_sessions_quarantine"))[0] == ("_marked", 1, "bad_statement", line)
+    report = loads.catalog_json_load(spark, str(folder), outputs.path)
+    assert rows(report) == [(1, "_marked", False, None), (2, "empty", False, None)]
+
+
+def dump(guid, *ids):
+    return INSERT.format(f"'{guid}'", f"'{session(guid, *ids)[1]}'")
+
+
+def test_recommendations_follow_from_what_loads_and_other_jobs_wrote(spark, folder, tmp_path):
+    out_dir, derived = str(tmp_path / "out"), str(tmp_path / "derived")
+    documents = tmp_path / "json"
+    documents.mkdir()
+    listed = (slope(pid, length=100 * pid**2) for pid in range(1, 5))
+    (documents / "pistebasis.json").write_text(document(1, *listed)[2])
+    (folder / "1.sql").write_text(dump("a", 1))
+    stored = tables.write(tmp_path / "data", ski_sessions=[session("a", 1)])
+
+    def recommended(*inputs):
+        return rows(deliveries.load_and_recommend(spark, out_dir, *inputs))
+
+    inputs = str(folder), str(documents), stored
+    assert [(row[2], *row[4:]) for row in recommended(*inputs)] == [(2, 2, 1), (3, 2, 1), (4, 2, 1)]
+    (folder / "_2.sql").write_text(dump("b", 2, 4))
+    later = recommended(*inputs)
+    assert [(*row[:3], *row[4:]) for row in later] == [("a", 1, 3, 2, 1), ("b", 1, 3, 2, 2)]
+    assert recommended() == later
+
+    activity.session_activity(spark, out_dir, derived)
+    catalog.slope_features(spark, out_dir, derived)
+    for written in (out_dir, derived):
+        assert rows(by_taste.recommend_mean(spark, written)) == [row[:4] for row in later]
+
+
+def test_loaded_pistes_continue_the_ids_and_rescale_the_stored_ones(spark, folder, tmp_path):
+    (folder / "p.csv").write_text(f"header\n{piste_line(length='4000', rid='9')}")
+    given = {"pistes": [piste(70, 1), piste(3, 2, length=None)], "piste_visits": [("s", 1, None)]}
+    stored, out_dir = tables.write(tmp_path / "data", **given), str(tmp_path / "out")
+    for inputs in [(str(folder), None, stored)] * 2 + [()]:
+        result = deliveries.piste_load_and_recommend(spark, out_dir, *inputs)
+        assert rows(result.selectExpr("id", "file_name", "features[1]", "visits", "rank")) == [
+            (3, None, None, 0, None),
+            (70, None, 0.25, 1, None),
+            (71, "p.csv", 1.0, 0, 1),
+        ]

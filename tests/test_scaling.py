@@ -1,12 +1,17 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from slopewise.operators.history import History
 from slopewise.operators.ranking import first_rows
-from slopewise.plans import activity, catalog
+from slopewise.plans import activity, catalog, similarity
+from slopewise.plans.common import write_activity
 from slopewise.session import checkpoint
-from tests.support import settings
+from slopewise.sources.inputs import read_input
+from slopewise.streaming.runner import LOOKUP_BYTES_SETTING, look_up
+from tests import tables
+from tests.support import rows, settings
 
 
 @pytest.fixture
@@ -52,3 +57,45 @@ def test_a_slope_that_everybody_skis_is_joined_in_several_tasks(spark, as_if_lar
         visits = history.visits().selectExpr("count(*)", "max(persona_guid)")
         assert visits.collect()[0][0] == 60_000
     assert "skew=true" in plan_of(visits)
+
+
+def test_activity_and_quarantine_come_from_one_parse(spark, awkward_dir, outputs):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    uploads = read_input(spark, awkward_dir, "ski_sessions")
+    write_activity(outputs, uploads.mapInArrow(counting, uploads.schema), ["persona_guid"])
+    assert reads.value == uploads.count()
+
+
+def test_the_pairs_of_many_equal_pistes_come_from_many_tasks(spark, as_if_large, tmp_path):
+    equal = [tables.piste(number, 1) for number in range(2_000)]
+    folder = tables.write(tmp_path, pistes=equal, piste_visits=[("skier", 1, None)])
+    pairs = similarity.similar_pistes(spark, folder)
+    per_task = [n for _, n in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2_000 * 1_999
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
+def test_distinct_anchors_keep_their_neighbours_however_often_they_are_skied(spark, tmp_path):
+    listed = [tables.piste(number, number, length=100 * number**2) for number in range(1, 6)]
+    folder = tables.write(tmp_path, pistes=listed, piste_visits=[("skier", 1, None)] * 3)
+    for distinct, expected in {False: [(2, 1)], True: [(2, 1), (3, 2), (4, 3)]}.items():
+        pairs = similarity.similar_pistes(spark, folder, distinct_anchors=distinct)
+        assert rows(pairs.select("id_other", "rank")) == expected
+
+
+def test_a_large_lookup_table_is_copied_only_for_hot_keys(spark, monkeypatch):
+    visits = spark.range(900).selectExpr("id", "if(id % 2 = 0, 7, id) AS pid")
+    table, copied = spark.range(900).toDF("pid"), []
+    join = type(table).join
+    monkeypatch.setattr(
+        type(table), "join", lambda left, right, on: copied.append(right) or join(left, right, on)
+    )
+    with settings(spark, {LOOKUP_BYTES_SETTING: "0"}):
+        assert look_up(visits, table, "pid", visits).count() == 900
+    assert rows(copied[0].groupBy("pid").count().where("count > 1")) == [(7, 2)]

@@ -10,7 +10,7 @@ from slopewise.plans.activity import session_activity, unconverted_values
 from slopewise.plans.catalog import slope_catalog
 from slopewise.sources import catalog, sessions
 from slopewise.sources.feeds import FEEDS
-from slopewise.sources.files import read_lines
+from slopewise.sources.files import Delivery
 from slopewise.sources.inputs import SCHEMAS
 from tests import tables
 from tests.support import rows, settings
@@ -56,6 +56,8 @@ def test_conversions_are_strict_in_any_time_zone(spark, conversion):
 def test_json_syntax_is_strict(spark):
     good = ["{}", " [1]\n", "null", '"text"', "1.5", '{"a": 1, "a": 2}']
     bad = ["", " ", "{} x", "{}{}", "{},{}", "[1]]", "[1,]", "{'a': 1}", "NaN", '"a\nb"', None]
+    good += ["[1, null]", '[[null], "],null]"]']
+    bad += ['{"items":[1,2]},null]', "1, null ] junk", "1,0,0]"]
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert evaluate(spark, json_text.is_well_formed, expected) == expected
 
@@ -68,12 +70,22 @@ def test_shapes_of_a_session(spark):
         "[]": [],
     }
     unreadable = ['[{"id": 1}, {"id"', '[{"id": 1}] x', '{"id": 1}, {"id": 2}]', "7", ""]
+    unreadable += ['[{"id":1}],null] junk', '[{"id":1}],5]', '[{"id":1}],""]', '{"id":1},[]]']
     texts = [*ids_by_text, *unreadable, None]
     frame = spark.createDataFrame([(text, text, None) for text in texts], SCHEMAS["ski_sessions"])
 
     expected = [(text, pid) for text, ids in ids_by_text.items() for pid in ids]
     assert rows(sessions.activity(frame, "id")) == rows(expected)
-    assert {row[1] for row in rows(sessions.unreadable_sessions(frame))} == set(unreadable)
+    quarantined = sessions.unreadable_sessions(sessions.parse_sessions(frame))
+    assert {row[1] for row in rows(quarantined)} == set(unreadable)
+
+
+def test_the_last_value_of_a_repeated_key_counts_whatever_its_shape(spark):
+    lasts = ["5", '"[2]"', "null", '{"items": [2]}', "[{}, 3]", '[{"items": 1}]']
+    texts = (f'{{"items": [{{}}], "items": {last}}}' for last in lasts)
+    values = [(number, "pistebasis", text) for number, text in enumerate(texts)]
+    listings = catalog.slope_listings(spark.createDataFrame(values, SCHEMAS["catalog_documents"]))
+    assert rows(listings.select("document_id", "item_no")) == [(4, 1), (4, 2), (5, 1)]
 
 
 def test_a_misshapen_part_of_a_slope_spoils_only_its_columns(spark):
@@ -130,9 +142,10 @@ def test_dump_lines_are_data_of_any_length(spark):
     assert {r.line for r in parsed if r.reason == "bad_statement"} == set(bad)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [7, 300])
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, piece_bytes):
     lines = [f"line {number}\ré" if number % 7 else "" for number in range(1, 500)]
     (tmp_path / "a b+%41.txt").write_bytes("\r\n".join(lines).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = rows(read_lines(spark, str(tmp_path)))
+    delivery = Delivery(spark, str(tmp_path))
+    found = rows(delivery.read_lines(delivery.files(), piece_bytes))
     assert found == [("a b+%41.txt", *numbered) for numbered in enumerate(lines, 1)]

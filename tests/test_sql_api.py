@@ -1,10 +1,12 @@
 """Calls from SQL give what the DataFrame jobs give."""
 
+import re
+
 import pytest
 
-from slopewise.models.registry import ModelRegistry
+from slopewise.models.registry import Model, ModelRegistry
 from slopewise.plans import by_cluster, by_taste, pistes, sql_calls
-from slopewise.sql_api import SlopeSql, register_vector_functions
+from slopewise.sql_api import SlopeSql, register_models, register_vector_functions
 from tests.support import assert_same_rows, rows, stated
 
 
@@ -35,16 +37,40 @@ def test_vector_functions(sql):
 
 
 @pytest.mark.parametrize("count", [2, 7, 5_000])
-def test_a_call_for_one_persona_feeds_one_search(spark, sql, awkward_dir, capsys, count):
+def test_a_call_for_one_persona(spark, sql, awkward_dir, count):
     call = sql(f"SELECT * FROM recommend_mean('shared', false, num_recommendations => {count})")
-    call.explain()
-    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
     arguments = {"not_skied_only": False, "num_recommendations": count, "personas": ["shared"]}
     assert_same_rows(call, by_taste.recommend_mean(spark, awkward_dir, **arguments))
 
 
+def test_calls_from_a_table_are_equi_joins_and_a_null_guid_is_nobody(sql, capsys):
+    for function in ("recommend_mean", "recommend_cluster"):
+        calls = sql(
+            f"""SELECT n FROM VALUES ('shared', 1), ('shared', 2), (NULL, 3) calls(who, n),
+                LATERAL {function}(who, false, num_recommendations => n)"""
+        )
+        assert rows(calls) == [(1,), (2,), (2,)]
+    sql(
+        """SELECT * FROM VALUES ('shared', true, 9), ('other', false, 4) calls(who, flag, n),
+           LATERAL recommend_mean(who, flag, flag, n)"""
+    ).explain()
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_predictions_follow_the_deployment(spark, outputs):
+    registry = ModelRegistry(spark, outputs.path)
+    registry.publish("kind", Model("clustering", "kmeans", [[0.0, 0.0], [1.0, 1.0]]))
+    register_models(spark, registry)
+    statement = "SELECT name, predict(name, array(1, 2)) FROM VALUES ('kind'), ('worth') t(name)"
+    assert rows(spark.sql(statement)) == [("kind", 1), ("worth", None)]
+
+    registry.publish("kind", Model("clustering", "kmeans", [[1.0, 2.0], [1.0, 2.0]]))
+    registry.publish("worth", Model("regression", "linear", [[3.0]], [0.5]))
+    assert rows(spark.sql(statement)) == [("kind", 0), ("worth", 3.5)]
+
+
 def test_picks_from_the_most_visited_cluster(spark, sql, awkward_dir):
-    call = sql("SELECT * FROM recommend_cluster(usual_region => true, weighted => false)")
+    call = sql("SELECT * FROM recommend_cluster_for_all(usual_region => true, weighted => false)")
     expected = by_cluster.recommend_dominant_cluster(spark, awkward_dir).select(call.columns)
     assert rows(call) == rows(expected) != []
 

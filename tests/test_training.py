@@ -1,20 +1,29 @@
 """Trained models against plain NumPy versions."""
 
+import json
 from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from slopewise.models import kmeans
 from slopewise.models.affinity import fit_affinity_propagation
 from slopewise.models.clustering import cluster_sums
 from slopewise.models.kmeans import fit_kmeans
 from slopewise.models.linear import fit_least_squares
 from slopewise.models.points import Points
-from slopewise.models.registry import PISTE_CLUSTER, SLOPE_CLUSTER, Model, ModelRegistry
+from slopewise.models.registry import (
+    PISTE_CLUSTER,
+    PISTE_TEXT_CLUSTER,
+    SLOPE_CLUSTER,
+    Model,
+    ModelRegistry,
+)
 from slopewise.models.scoring import with_cluster
 from slopewise.models.trainer import ALGORITHMS, ClusterTrainer
 from slopewise.plans import pistes, scoring, training
+from slopewise.retrieval.embedding import HashingEmbedder
 from tests import tables
 from tests.support import assert_same_rows, grouped, nearest_centre, rows, six_decimals, stated
 
@@ -126,7 +135,75 @@ def test_sums_are_the_same_from_many_tasks(blobs):
 
 
 def test_affinity_propagation_finds_the_groups_through_several_levels(blobs):
-    assert fit_affinity_propagation(blobs, block_rows=64)[:, 0].tolist() == [0, 1, 2, 40]
+    """An exemplar here costs more than the scatter of a large group, which is about 10."""
+    exemplars = fit_affinity_propagation(blobs, block_rows=64, preference=-50.0)
+    assert exemplars[:, 0].tolist() == [0, 1, 2, 40]
+
+
+def dense_affinity_propagation(points):
+    """The algorithm as published, with the median preference and each cluster's best member."""
+    similarity, each = -squared(points, points), np.arange(len(points))
+    np.fill_diagonal(similarity, np.median(similarity[np.triu_indices(len(points), 1)]))
+    responsibility = availability = np.zeros_like(similarity)
+    for _ in range(300):
+        offers = availability + similarity
+        second, first = np.partition(offers, -2, axis=1)[:, -2:].T
+        rival = np.where(offers == first[:, None], second[:, None], first[:, None])
+        responsibility = 0.9 * responsibility + 0.1 * (similarity - rival)
+        support = np.where(each[:, None] == each, responsibility, responsibility.clip(min=0))
+        others = support.sum(axis=0) - support
+        fresh = np.where(each[:, None] == each, others, others.clip(max=0))
+        availability = 0.9 * availability + 0.1 * fresh
+    labels = squared(points, points[np.diag(availability + responsibility) > 0]).argmin(axis=1)
+    clusters = (points[labels == label] for label in np.unique(labels))
+    return sorted(own[squared(own, own).sum(axis=0).argmin()].tolist() for own in clusters)
+
+
+def test_one_block_is_dense_affinity_propagation(spark):
+    vectors = np.random.default_rng(1).normal(size=(90, 6)) * [1, 1, 1, 0, 0, 0]
+    table = Points(spark.createDataFrame(zip(vectors.tolist()), "features array<double>"))
+    assert fit_affinity_propagation(table).tolist() == dense_affinity_propagation(vectors)
+
+
+def test_the_preference_and_not_the_block_size_decides_the_cluster_count(spark, points):
+    table = Points(spark.createDataFrame(zip(points.tolist()), "features array<double>"))
+    dense = len(dense_affinity_propagation(np.unique(points, axis=0)))
+    for block_rows in (64, 256, 1_024):
+        found = fit_affinity_propagation(table, block_rows=block_rows)
+        assert len(found) == pytest.approx(dense, rel=0.1)
+    assert len(fit_affinity_propagation(table, preference=-2.0)) < dense / 2
+
+
+def test_small_batches_go_on_until_the_centres_settle(spark, data_dir, points, outputs):
+    search = training.slope_minibatch_kmeans_search
+    with patch.object(kmeans, "cluster_sums", wraps=cluster_sums) as steps:
+        result = search(spark, data_dir, outputs.path, batch_rows=80)
+    assert steps.call_count > 5
+    assert all(row.cost <= 1.5 * best_of_ten_cost(points, row.k) for row in result.collect())
+    saved = ModelRegistry(spark, outputs.path).newest(SLOPE_CLUSTER)
+    assert json.loads(saved.hyperparams)["batch_rows"] == 80
+
+
+@pytest.mark.parametrize(("text", "width"), [("raw", 384), ("numeric", 8)])
+def test_pooled_recommendations_from_text_embeddings(spark, data_dir, outputs, text, width):
+    arguments = {"text": text, "embedder": HashingEmbedder(width)}
+    result = pistes.recommend_pooled_by_text(spark, data_dir, outputs.path, **arguments).collect()
+
+    complete = stated(data_dir, "complete_pistes")
+    assert rows(row[:2] for row in result) == rows((row.id, row.visits) for row in complete)
+    written = dict(outputs.read("piste_embeddings").select("id", "embedding").collect())
+    vectors = np.array([written[row.id] for row in result])
+    visits, clusters = np.array([(row.visits, row.cluster) for row in result]).T
+    distances = np.linalg.norm(vectors - np.average(vectors, axis=0, weights=visits), axis=1)
+    assert [row.distance for row in result] == pytest.approx(distances, abs=1e-6)
+    nearest = sorted((row.distance, row.id, row.mean_rank) for row in result if not row.visits)
+    assert [rank for *_, rank in nearest[:4]] == [1, 2, 3, None]
+
+    centres = ModelRegistry(spark, outputs.path).load(PISTE_TEXT_CLUSTER).vectors
+    assert (clusters == squared(vectors, centres).argmin(axis=1)).all()
+    assert squared(vectors, centres).min(axis=1).sum() <= 1.1 * best_of_ten_cost(vectors, 10)
+    favourite = np.bincount(clusters, visits).argmax()
+    assert [(row.visits, row.cluster) for row in result if row.drawn] == [(0, favourite)] * 3
 
 
 def test_piste_clusters(spark, data_dir, outputs):
