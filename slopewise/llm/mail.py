@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from slopewise.llm.frames import arrow_schema
 from slopewise.operators.batches import groups
 
-# A task needs about 25 times the text of a block in memory. Larger blocks make fewer, longer
+# A task needs about 15 times the text of a block in memory. Larger blocks make fewer, longer
 # letters, so a very large corpus is best run with as large a block as the executors allow.
 BLOCK_BYTES = 8 << 20
 
@@ -44,7 +44,7 @@ class Letter(NamedTuple):
 def letter(address: int, sender: int, topic: str, records: np.ndarray) -> Letter:
     """Pack an array. Bytes of equal rank go together, so sorted keys and small counts shrink."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
-    content = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    content = pa.compress(planes.ravel(), "zstd", asbytes=True)
     return Letter(address, sender, topic, len(records), content)
 
 
@@ -62,7 +62,7 @@ def fingerprints(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
 def scatter(
     keys: np.ndarray, shards: int, sender: int, topic: str, records: np.ndarray
 ) -> Iterator[Letter]:
-    """Address records to the shards of their ``keys``, which are sorted."""
+    """Address records to the shards of their ``keys``, by which they are sorted."""
     addresses = shard_of(keys, shards)
     starts = np.flatnonzero(np.diff(addresses, prepend=-1))
     for address, part in zip(addresses[starts].tolist(), np.split(records, starts[1:])):

@@ -43,18 +43,21 @@ from slopewise.llm.mail import (
     letter,
     post,
     scatter,
+    shard_of,
 )
 from slopewise.llm.seating import draw_tables
 from slopewise.llm.words import Words, bounds_of, combine, ranges
 
 _END = 1
+_TOKENS_PER_STEP = 1 << 15
 
 # Of the n-grams that a model has not seen, about one in a million passes for one that it has.
 _FINGERPRINT_BITS = 40
 
 # An n-gram is named by the hashes of its words without the last and without the first. ``direct``
 # counts the occurrences that are not part of a longer n-gram, which are its own customers.
-_NGRAM = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("count", "<i8"), ("direct", "<i8")])
+_NAME = [("context", "<u8"), ("suffix", "<u8")]
+_TALLY = np.dtype([*_NAME, ("count", "<u4"), ("direct", "<u4")])
 
 # What longer n-grams add to one: customers for its dish, and guests and tables in its restaurant.
 _ADDED = [("customers", "<i8"), ("guests", "<i8"), ("tables", "<i8")]
@@ -66,26 +69,51 @@ class _Level(NamedTuple):
     """For every token, the n-gram of one length that ends with it, if it ``exists``."""
 
     exists: np.ndarray
+    is_longest: np.ndarray
     contexts: np.ndarray
     suffixes: np.ndarray
     keys: np.ndarray
 
 
-def _ngrams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[_Level]]:
-    """The number of tokens of each text, and their n-grams of the lengths from 0 to ``order``."""
-    tokens, lengths = [], []
+def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens of each text, and the hashes of all tokens."""
+    lengths, tokens = [], []
     for piece in pieces(texts):
         words = Words(texts[piece], lower=True)
-        tokens.append(np.insert(words.hashes(), words.first[1:], _END))
         lengths.append(words.counts + 1)
-    tokens, lengths = np.concatenate(tokens), np.concatenate(lengths)
-    positions, empty = ranges(np.zeros_like(lengths), lengths), np.zeros_like(tokens)
-    levels = [_Level(positions >= 0, empty, empty, empty)]
+        tokens.append(np.insert(words.hashes(), words.first[1:], _END))
+    return np.concatenate(lengths), np.concatenate(tokens)
+
+
+def _levels(lengths: np.ndarray, tokens: np.ndarray, order: int) -> Iterator[_Level]:
+    """The n-grams of the lengths from 0 to ``order``, one length in memory at a time."""
+    longest = ranges(np.full_like(lengths, 2), lengths).clip(max=order).astype(np.uint8)
+    keys = np.broadcast_to(np.uint64(0), tokens.shape)
+    yield _Level(longest > 0, longest == 0, keys, keys, keys)
     for length in range(1, order + 1):
-        contexts, suffixes = np.roll(levels[-1].keys, 1), levels[-1].keys if length > 1 else tokens
-        exists = positions >= length - 2
-        levels.append(_Level(exists, contexts, suffixes, combine(contexts, suffixes)))
-    return lengths, levels
+        contexts, suffixes = (np.roll(keys, 1), keys) if length > 1 else (keys, tokens)
+        keys = combine(contexts, suffixes)
+        yield _Level(longest >= length, longest == length, contexts, suffixes, keys)
+
+
+def _tallies(level: _Level, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and tallies of a block's n-grams, by shard and then by context, which packs well."""
+    rank = shard_of(level.keys, shards).view(np.uint64) << 40
+    rank |= level.contexts >> 44 << 20
+    rank |= level.keys & (1 << 20) - 1
+    tokens = np.argsort(rank)
+    tokens = tokens[level.exists[tokens]]
+    keys = level.keys[tokens]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    tallies, examples = np.empty(len(starts), _TALLY), tokens[starts]
+    tallies["context"], tallies["suffix"] = level.contexts[examples], level.suffixes[examples]
+    tallies["count"] = np.diff(starts, append=len(tokens))
+    tallies["direct"] = np.add.reduceat(level.is_longest[tokens], starts, dtype=np.uint32)
+    return keys[starts], tallies
+
+
+def _keys(ngrams: np.ndarray) -> np.ndarray:
+    return combine(ngrams["context"], ngrams["suffix"])
 
 
 class _Parents:
@@ -146,60 +174,50 @@ class _Franchise:
         return self._entry if length < self.order else np.dtype([("mass", "<f4", (1,))])
 
     def _node_at(self, length: int) -> np.dtype:
-        names = [("context", "<u8"), ("suffix", "<u8"), ("own_tables", "<i8")]
-        return np.dtype([*names, ("fixed", _ADDED), ("entry", self._entry_at(length))])
+        seating = [("own_tables", "<i8"), ("fixed", _ADDED), ("entry", self._entry_at(length))]
+        return np.dtype(_NAME + seating)
 
     def _fingerprints(self, keys: np.ndarray) -> np.ndarray:
         return fingerprints(keys, self.shards, _FINGERPRINT_BITS)
 
-    def tally(self, batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    def tally(self, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in pieces(batch["text"], block_bytes):
-                yield from post(self._tally_block(batch["text"][block])).to_batches()
-
-    def _tally_block(self, texts: pa.Array) -> Iterator[Letter]:
-        _, levels = _ngrams(texts, self.order)
-        for length, level in enumerate(levels):
-            tokens = np.flatnonzero(level.exists)
-            tokens = tokens[np.argsort(level.keys[tokens])]
-            keys = level.keys[tokens]
-            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-            extended = levels[length + 1].exists if length < self.order else ~level.exists
-            columns = (
-                level.contexts[tokens[starts]],
-                level.suffixes[tokens[starts]],
-                np.diff(starts, append=len(tokens)),
-                np.add.reduceat(~extended[tokens], starts),
-            )
-            ngrams = np.rec.fromarrays(columns, _NGRAM)
-            yield from scatter(keys[starts], self.shards, 0, f"tallies {length}", ngrams)
+            for block in pieces(batch["text"], size):
+                for length, level in enumerate(_levels(*_tokens(batch["text"][block]), self.order)):
+                    yield from post(self._send_tallies(length, level)).to_batches()
+
+    def _send_tallies(self, length: int, level: _Level) -> Iterator[Letter]:
+        keys, tallies = _tallies(level, self.shards)
+        return scatter(keys, self.shards, 0, f"tallies {length}", tallies)
 
     def count(self, shard: Inbox) -> Iterator[Letter]:
-        """Add up the tallies, and part the n-grams seen once from the nodes that are swept."""
+        """Part the n-grams seen once, whose share is fixed, from the nodes that are swept."""
         here = partial(letter, shard.address, shard.address)
         for length in range(self.order + 1):
-            tallies = shard.read(f"tallies {length}", _NGRAM)
-            keys, firsts, kinds = np.unique(
-                combine(tallies["context"], tallies["suffix"]), return_index=True, return_inverse=True
-            )
-            ngrams = tallies[firsts]
-            for name in ("count", "direct"):
-                ngrams[name] = np.bincount(kinds, tallies[name])
-            once = (ngrams["count"] == 1) & (length > 0)
-            yield here(f"singles {length}", self._fingerprints(keys[once]))
-
-            repeated = ngrams[~once]
-            nodes = np.zeros(len(repeated), self._node_at(length))
-            nodes["context"], nodes["suffix"] = repeated["context"], repeated["suffix"]
-            nodes["fixed"]["customers"], nodes["own_tables"] = repeated["direct"], 1
-            if length < self.order:
-                nodes["entry"]["count"] = repeated["count"]
+            singles, nodes = self._add_up(shard.read(f"tallies {length}", _TALLY), length)
+            yield here(f"singles {length}", self._fingerprints(_keys(singles)))
             yield here(f"nodes {length}", nodes)
-
-            parents, ones = _Parents(ngrams[once], length), np.ones(once.sum())
+            parents, ones = _Parents(singles, length), np.ones(len(singles))
             fixed = parents.reports(ones, ones)
             yield from scatter(parents.keys, self.shards, 0, f"fixed {length - 1}", fixed)
 
+    def _add_up(self, tallies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        keys = _keys(tallies)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        counts, direct = (
+            np.add.reduceat(tallies[name][order], starts, dtype=np.int64)
+            for name in ("count", "direct")
+        )
+        swept = (counts > 1) | (length == 0)
+        repeated = tallies.take(order[starts[swept]])
+        nodes = np.zeros(len(repeated), self._node_at(length))
+        nodes["context"], nodes["suffix"] = repeated["context"], repeated["suffix"]
+        nodes["fixed"]["customers"], nodes["own_tables"] = direct[swept], 1
+        if length < self.order:
+            nodes["entry"]["count"] = counts[swept]
+        return tallies.take(order[starts[~swept]]), nodes
+
     def reseat(self, shard: Inbox, turns: dict[int, int]) -> Iterator[Letter]:
         """Give each length in ``turns`` the sweep with that number."""
         for length, sweep in turns.items():
@@ -207,7 +225,7 @@ class _Franchise:
 
     def _sweep(self, shard: Inbox, length: int, sweep: int) -> Iterator[Letter]:
         nodes = shard.read(f"nodes {length}", self._node_at(length))
-        keys, discount = combine(nodes["context"], nodes["suffix"]), self.discounts[length]
+        keys, discount = _keys(nodes), self.discounts[length]
         _add_reports(nodes["fixed"], keys, shard.read(f"fixed {length}", _REPORT))
         totals = nodes["fixed"].copy()
         asked = _add_reports(totals, keys, shard.read(f"reports {length}", _REPORT))
@@ -219,19 +237,17 @@ class _Franchise:
         elif sweep == 0:
             probability = customers / (customers.sum() * self.shards)
         else:
+            random = np.random.default_rng([self.seed, length, shard.address, sweep])
             status = shard.read(f"status {length}", _STATUS)
             restaurant = status[parents.restaurants]
             parent = status["probability"][parents.dishes].astype(np.float64)
-            others = (restaurant["tables"] - tables).clip(min=0)
-            random = np.random.default_rng([self.seed, length, shard.address, sweep])
-            tables[:] = draw_tables(random, customers, tables, others, parent, discount, self.strength)
-            backoff = (self.strength + discount * (others + tables)) * parent
-            probability = (customers - discount * tables + backoff) / (
-                self.strength + restaurant["guests"]
-            )
-
-        if sweep > self.burn_in:
-            self._record(nodes["entry"], sweep - self.burn_in - 1, customers - discount * tables, totals)
+            others, strength = (restaurant["tables"] - tables).clip(min=0), self.strength
+            tables[:] = draw_tables(random, customers, tables, others, parent, discount, strength)
+            weight = customers - discount * tables + (strength + discount * (others + tables)) * parent
+            probability = weight / (strength + restaurant["guests"])
+
+        if (sample := sweep - self.burn_in - 1) >= 0:
+            self._record(nodes["entry"], sample, customers - discount * tables, totals)
         if length > 0:
             reports = parents.reports(customers, tables)
             topic = f"reports {length - 1}"
@@ -254,8 +270,7 @@ class _Franchise:
             entries["mass"][:, 0] += mass / self.samples
 
     def ask(self, block: Inbox) -> Iterator[Letter]:
-        _, levels = _ngrams(block.documents()["text"], self.order)
-        for length, level in enumerate(levels):
+        for length, level in enumerate(_levels(*_tokens(block.documents()["text"]), self.order)):
             keys, _ = np.unique(self._fingerprints(level.keys[level.exists]), return_counts=True)
             yield from scatter(keys, self.shards, block.address, f"wanted {length}", keys)
 
@@ -271,29 +286,15 @@ class _Franchise:
 
     def score(self, block: Inbox) -> pa.Table:
         docs = block.documents()
-        lengths, levels = _ngrams(docs["text"], self.order)
+        lengths, tokens = _tokens(docs["text"])
+        places = list(map(self._places, _levels(lengths, tokens, self.order)))
         entries = [block.read(f"found {n}", self._entry_at(n)) for n in range(self.order + 1)]
-        places = [np.zeros(lengths.sum(), np.int64) for _ in levels]
-        for level, at in zip(levels[1:], places[1:], strict=True):
-            keys = self._fingerprints(level.keys[level.exists])
-            at[level.exists] = np.unique(keys, return_inverse=True)[1]
-
-        probabilities = np.full((self.samples, lengths.sum()), 1 / (self.vocabulary + 1))
-        for length in range(1, self.order + 1):
-            tokens = np.flatnonzero(levels[length].exists)
-            dishes, restaurants = places[length][tokens], places[length - 1][tokens - 1]
-            masses = np.broadcast_to(entries[length]["mass"], (len(entries[length]), self.samples))
-            for sample, probability in enumerate(probabilities):
-                guests, tables = (
-                    entries[length - 1][name][:, sample].astype(np.float64)[restaurants]
-                    for name in ("guests", "tables")
-                )
-                backoff = (self.strength + self.discounts[length] * tables) * probability[tokens]
-                probability[tokens] = (masses[dishes, sample] + backoff) / (self.strength + guests)
+        steps = np.array_split(np.arange(len(tokens)), 1 + len(tokens) // _TOKENS_PER_STEP)
+        probabilities = np.concatenate([self._predict(step, places, entries) for step in steps])
 
         per_text = partial(np.add.reduceat, indices=bounds_of(lengths)[:-1])
         counts, seen = entries[1]["count"][places[1]], entries[0]["count"][0]
-        score = per_text(np.log10(probabilities.mean(axis=0)))
+        score = per_text(np.log10(probabilities))
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
@@ -306,6 +307,25 @@ class _Franchise:
             }
         )
 
+    def _places(self, level: _Level) -> np.ndarray:
+        """Where among the replies each token's n-gram is; -1 if the token has none so long."""
+        places = np.full(len(level.keys), -1, np.int32)
+        keys = self._fingerprints(level.keys[level.exists])
+        places[level.exists] = np.unique(keys, return_inverse=True)[1]
+        return places
+
+    def _predict(self, tokens: np.ndarray, places: list, entries: list) -> np.ndarray:
+        """The tokens' probabilities, from the base up through ever longer contexts."""
+        sampled = np.full((len(tokens), self.samples), 1 / (self.vocabulary + 1))
+        for length in range(1, self.order + 1):
+            reached = np.flatnonzero(places[length][tokens] >= 0)
+            dish = entries[length].take(places[length][tokens[reached]])
+            restaurant = entries[length - 1].take(places[length - 1][tokens[reached] - 1])
+            guests, tables = (restaurant[name].astype(np.float64) for name in ("guests", "tables"))
+            backoff = (self.strength + self.discounts[length] * tables) * sampled[reached]
+            sampled[reached] = (dish["mass"] + backoff) / (self.strength + guests)
+        return sampled.mean(axis=1)
+
 
 class PitmanYorModel(NamedTuple):
     """A trained model: its shape, and its shards as a checkpointed table."""
@@ -365,7 +385,7 @@ def fit_pitman_yor(
     if order < 2 or strength <= 0 or samples < 1:
         raise ValueError("order must be at least 2, strength positive and samples at least 1")
     franchise = _Franchise(order, block_count(docs, block_bytes), strength, burn_in, samples, seed)
-    tallies = docs.select("text").mapInArrow(partial(franchise.tally, block_bytes=block_bytes), MAIL)
+    tallies = docs.select("text").mapInArrow(partial(franchise.tally, block_bytes), MAIL)
     with Scratch(docs.sparkSession) as scratch:
         counted = scratch.keep(deliver(tallies, franchise.count))
         sizes = dict(counted.groupBy("topic").sum("size").collect())

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from slopewise.operators.batches import whole
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_CACHED_VALUES = 1 << 15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -27,14 +28,21 @@ CHARACTER_STARTS = byte_class(bytes([*range(0x80), *range(0xC0, 0x100)]))
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    mixed = values ^ values >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of ordered pairs, of which at least one part is a hash already."""
-    return mix(first.astype(np.uint64, copy=False) * _GOLDEN + second.astype(np.uint64, copy=False))
+    """A hash of ordered pairs, whose ``second`` parts are hashes already."""
+    hashes = first.astype(np.uint64)
+    for start in range(0, len(hashes), _CACHED_VALUES):
+        step = slice(start, start + _CACHED_VALUES)
+        hashes[step] = mix(hashes[step] * _GOLDEN + second[step])
+    return hashes
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
