@@ -4,13 +4,13 @@ The join is the metric-space join of ``regions``. It cannot start from the whole
 region: unrelated texts are all at distance 1 from any pivot, so each would lie in every window. The
 first regions are therefore seeded by rare shingles. With all shingles ordered from rare to common,
 two similar sets must have one of their first few in common. Each such shingle elects the lowest of
-its holders as pivot, and a set enters the region of every pivot that its first shingles elect. Equal
-sets are one node throughout, and the links are resolved into connected components.
+its holders as pivot, and a set enters the region of every pivot that its first shingles elect.
+Equal sets are one node throughout, and the links are resolved into connected components.
 
 Words are runs of characters other than ASCII white space, with A to Z in lower case, and shingles
-are compared by 64-bit hashes. A text with fewer words than a shingle is one shingle. A null or blank
-text has none and is linked with nothing. Texts of any length are compared whole. Repeated rows are
-copies like any others; a document without an id names its group only if no member has one.
+are compared by 64-bit hashes. A text with fewer words than a shingle is one shingle. A null or
+blank text has none and is linked with nothing. Texts of any length are compared whole. Repeated
+rows are copies like any others; a document without an id names its group only if no member has one.
 """
 
 from collections.abc import Iterator

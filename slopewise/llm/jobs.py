@@ -24,14 +24,17 @@ from slopewise.sources.outputs import Outputs
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
-_MIB = 1 << 20
+# Tables of these sizes are worth all cores, but a scan would give them only one.
+_SPREAD_BYTES = range(4 << 20, 16 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns. One too small for a scan to occupy the cores is spread."""
+    """A table with all its columns. A large one is never shuffled here."""
     path = f"{data_dir}/{name}.parquet"
-    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 4 <= folders.size_in_bytes(spark, path) / _MIB < 16 else table
+    table = spark.read.parquet(path)
+    if folders.size_in_bytes(spark, path) in _SPREAD_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def _held_out(folds: int, fold: int) -> Column:

@@ -1,9 +1,9 @@
 """Recognise licences by the digest of their canonical wording.
 
 The canonical form of a text, after the SPDX matching guidelines, has no case, punctuation, spacing,
-list markers or copyright lines, and one spelling of each word. Its SHA-256 is joined to those of the
-known licences. That is done for the entire document and, since notices stand within longer texts,
-for each entire paragraph and line. A match is exact: one changed word makes another licence.
+list markers or copyright lines, and one spelling of each word. Its SHA-256 is joined to those of
+the known licences. That is done for the entire document and, since notices stand within longer
+texts, for each entire paragraph and line. A match is exact: one changed word makes another licence.
 
 A null or empty text, like one of nothing but punctuation and copyright lines, matches nothing, on
 either side. Texts of any length are hashed whole. Repeated rows get the same result, and a wording

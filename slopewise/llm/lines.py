@@ -11,9 +11,9 @@ shrinks from half the line, over its square root, to the one position. Only fram
 share are taken further, which drops no variant that could join. All of it is built-in SQL.
 
 Lines end at line feeds and are ordered by document id, then position. A line goes even if the
-earlier one goes too. Blank lines always stay, and null or empty texts are left as they are. Lines of
-any length are compared whole. Rows with the same id and text count as one document and get the same
-result; other rows with one id are ordered by a hash of their text.
+earlier one goes too. Blank lines always stay, and null or empty texts are left as they are. Lines
+of any length are compared whole. Rows with the same id and text count as one document and get the
+same result; other rows with one id are ordered by a hash of their text.
 """
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ def _half_frame(cut: int, half: int) -> str:
 
 
 def _narrow(frames: DataFrame, width: str) -> DataFrame:
-    """Cut the open ``stretch`` of each frame, which begins ``at`` some position, into shorter ones."""
+    """Cut each frame's open ``stretch``, which begins ``at`` some position, into shorter ones."""
     narrower = {
         "frame": _frame("frame", "stretch", "size", "start", "stop"),
         "stretch": "substr(stretch, start + 1, stop - start)",
@@ -94,9 +94,8 @@ def _candidates(texts: DataFrame, distinct: DataFrame, scratch: Scratch) -> Data
 
 def _near_copies(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """The places of the lines that are one edit away from an earlier one."""
-    whole = candidates.selectExpr(
-        "place", "frames", "0L AS frame", "line AS stretch", "0 AS at", "explode(array(0, 1)) AS cut"
-    )
+    unframed = "0L AS frame", "line AS stretch", "0 AS at", "explode(array(0, 1)) AS cut"
+    whole = candidates.selectExpr("place", "frames", *unframed)
     halves = _narrow(whole, _HALF).where("array_contains(frames, frame)").drop("frames")
     variants = scratch.keep(
         _narrow(_shared(_narrow(halves, _ROOT)), _ONE).selectExpr("frame AS variant", "place", "at")
@@ -107,7 +106,7 @@ def _near_copies(candidates: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("place", "earlier")
         .agg(F.expr("min(at) AS at"))
     )
-    # The distance is taken between equal ends, as on whole lines it would cost their length squared.
+    # Equal ends are taken off first, as the distance of whole lines costs their length squared.
     after = "greatest(length(line), length(other)) - at - 1"
     middles = (f"substr({text}, at + 1, length({text}) - at - after)" for text in ("line", "other"))
     return (
@@ -116,7 +115,7 @@ def _near_copies(candidates: DataFrame, scratch: Scratch) -> DataFrame:
         .withColumn("after", F.expr(after))
         .where("left(line, at) = left(other, at) AND right(line, after) = right(other, after)")
         .where(f"levenshtein({', '.join(middles)}) <= 1")
-        .select("place")
+        .selectExpr("place", "true AS near")
         .distinct()
     )
 
@@ -140,7 +139,7 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
         editable = distinct.where(f"chars >= {min_chars:d} AND {max_edits:d} > 0")
         near = _near_copies(_candidates(texts, editable, scratch), scratch)
         verdicts = (
-            distinct.join(near.selectExpr("*", "true AS near").hint("shuffle_hash"), "place", "left")
+            distinct.join(near.hint("shuffle_hash"), "place", "left")
             .where("n > 1 OR near")
             .selectExpr(*_DIGEST, "place AS first", "near")
         )
@@ -179,7 +178,9 @@ def report_repeated_lines(
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """``docs`` without the lines that repeat, and without the documents that this leaves blank."""
     return (
         _rewritten(docs, max_edits, min_chars)

@@ -40,9 +40,9 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """Add a ``target`` to rows of ``source_size`` and ``weight``.
 
-    The targets add up to ``share`` of all sizes, in proportion to weight. Those above ``max_epochs``
-    times their source are clamped and the excess goes to the others, until none is above. If all
-    are clamped, the mix stays smaller than asked.
+    The targets add up to ``share`` of all sizes, in proportion to weight. Those above
+    ``max_epochs`` times their source are clamped and the excess goes to the others, until none is
+    above. If all are clamped, the mix stays smaller than asked.
     """
     size, weight = F.col("source_size"), F.col("weight")
     cap = size * float(max_epochs)

@@ -7,9 +7,10 @@ restaurant of its first words, and a restaurant for the n-grams that extend it.
 
 N-grams are sharded by hash, which spreads even the restaurant of the commonest word over all tasks.
 In a Gibbs sweep, odd and even lengths take turns. A dish gets its customers from the longer n-grams
-and the state of its restaurant from the shorter ones, and draws its number of tables anew. The dishes
-of one length draw at the same time, each given the others' tables of the sweep before. An n-gram seen
-once has only one seating, so it is counted but not swept. Nothing is pruned, collected or broadcast.
+and the state of its restaurant from the shorter ones, and draws its number of tables anew. The
+dishes of one length draw at the same time, each given the others' tables of the sweep before. An
+n-gram seen once has only one seating, so it is counted but not swept. Nothing is pruned, collected
+or broadcast.
 
 A token's probability is the mean of its predictive probabilities under the sampled seatings.
 
@@ -117,7 +118,7 @@ def _keys(ngrams: np.ndarray) -> np.ndarray:
 
 
 class _Parents:
-    """The shorter n-grams that some n-grams depend on: their restaurants and their parent dishes."""
+    """The shorter n-grams that some n-grams depend on: their restaurants and parent dishes."""
 
     def __init__(self, ngrams: np.ndarray, length: int):
         dishes = ngrams["suffix"] if length > 1 else ngrams["context"]
@@ -243,7 +244,8 @@ class _Franchise:
             parent = status["probability"][parents.dishes].astype(np.float64)
             others, strength = (restaurant["tables"] - tables).clip(min=0), self.strength
             tables[:] = draw_tables(random, customers, tables, others, parent, discount, strength)
-            weight = customers - discount * tables + (strength + discount * (others + tables)) * parent
+            backoff = (strength + discount * (others + tables)) * parent
+            weight = customers - discount * tables + backoff
             probability = weight / (strength + restaurant["guests"])
 
         if (sample := sweep - self.burn_in - 1) >= 0:
@@ -261,7 +263,9 @@ class _Franchise:
             yield here(f"keys {length}", self._fingerprints(keys))
             yield here(f"entries {length}", nodes["entry"])
 
-    def _record(self, entries: np.ndarray, sample: int, mass: np.ndarray, totals: np.ndarray) -> None:
+    def _record(
+        self, entries: np.ndarray, sample: int, mass: np.ndarray, totals: np.ndarray
+    ) -> None:
         if entries.dtype == self._entry:
             entries["mass"][:, sample] = mass
             entries["guests"][:, sample] = totals["guests"]
@@ -400,7 +404,9 @@ def fit_pitman_yor(
         return PitmanYorModel(franchise, settle(_sample_seatings(franchise, counted, scratch)))
 
 
-def score_texts(docs: DataFrame, model: PitmanYorModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: PitmanYorModel, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Report each text's log10 probability as ``score``, and its ``perplexity`` per token.
 
     They follow ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,

@@ -4,8 +4,8 @@ A *region* holds sets that are to be compared: all with each other (``side`` 0),
 with those of side 2. A region too large for one task draws pivots from its members and sends each
 member to the cell of its nearest pivot. By the triangle inequality, a set can have a partner in
 another cell only if that cell's pivot is at most twice the join distance farther than its own. The
-sets in this *window* are copied to a two-sided region for that pair of cells. Every linked pair thus
-lands in exactly one new region, and the new regions are split in turn (Jacox and Samet, 2008).
+sets in this *window* are copied to a two-sided region for that pair of cells. Every linked pair
+thus lands in exactly one new region, and the new regions are split in turn (Jacox and Samet, 2008).
 
 Pivots cannot separate sets that are all about equally far apart, such as many edits of one text. A
 region that a split has hardly made smaller is cut into tiles by hash, which is just as exact.
@@ -93,11 +93,11 @@ def _voronoi_cells(members: DataFrame, distance: float) -> DataFrame:
         sort_array(transform(pivots, (pivot, cell) -> struct(
             2 - (n_shingles + size(pivot)) / {union} AS away, xxhash64(region, node, cell), cell)))
     """
-    window = f"cells[0].away + {2 * distance + 1e-9}D"
+    window = f"filter(cells, other -> other.away <= cells[0].away + {2 * distance + 1e-9}D)"
     return (
         members.join(pivots, "region")
         .withColumn("cells", F.expr(nearest_first))
-        .selectExpr("*", "cells[0].cell AS home", f"filter(cells, c -> c.away <= {window}).cell reach")
+        .selectExpr("*", "cells[0].cell AS home", f"{window}.cell AS reach")
     )
 
 

@@ -11,8 +11,9 @@ scored without its own contribution to the counts.
 
 Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A to Z in lower
 case. A null or empty text has no passage and gets the lowest score. Texts of any length are scanned
-whole, and repeated rows each on their own. In learning, null ids and labels are ignored, equal texts
-count once, and of conflicting labels the toxic one holds. Without labels nothing is found toxic.
+whole, and repeated rows each on their own. In learning, null ids and labels are ignored, equal
+texts count once, and of conflicting labels the toxic one holds. Without labels nothing is found
+toxic.
 """
 
 from collections.abc import Iterator
@@ -58,7 +59,7 @@ class Lexicon(NamedTuple):
     toll: float
 
     def segments(self, words: Words, labels: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """The maximal segments. Texts that were learned from give their ``labels``, to undo that."""
+        """The maximal segments. Given texts' ``labels``, their own counts are left out."""
         stems, spellings = _terms(words)
         own = np.zeros(len(stems), np.int64) if labels is None else labels[words.rows]
         # Each different word is scored once per label, through one example of it.

@@ -32,7 +32,7 @@ from slopewise.functions.draws import DEFAULT_SEED, uniform
 from slopewise.llm.frames import Scratch, arrow_schema, pieces
 from slopewise.llm.warc_records import Capture, info_member, page_member, read_pages
 from slopewise.session import share, task_count
-from slopewise.sources import folders
+from slopewise.sources.folders import arrow_uri
 from slopewise.sources.outputs import Table
 
 MAX_SHARDS = 1 << 14
@@ -83,7 +83,8 @@ class _ShardWriter(NamedTuple):
                 if row["original"]:
                     original = Capture(**row["original"])
                     continue
-                page = Capture(key + b" %d" % repeats if repeats else key, row["page_id"], row["url"])
+                unique_key = key + b" %d" % repeats if repeats else key
+                page = Capture(unique_key, row["page_id"], row["url"])
                 yield page_member(page, row["payload"], self.date, original)
                 repeats += 1
                 if original is None and len(row["payload"]) >= self.min_revisit_bytes:
@@ -112,17 +113,13 @@ class _ShardWriter(NamedTuple):
                 checksum.update(member)
                 count += 1
             size = stream.tell()
-        name = f"{label}-{checksum.hexdigest()[:16]}.warc.gz"
+        sha256 = checksum.hexdigest()
+        name = f"{label}-{sha256[:16]}.warc.gz"
         if store.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
             store.move(temporary, f"{folder}/{name}")
         else:
             store.delete_file(temporary)
-        return {"file": name, "n_records": count - 1, "n_bytes": size, "sha256": checksum.hexdigest()}
-
-
-def _uri(spark: SparkSession, folder: str) -> str:
-    file_system, location = folders.locate(spark, folder)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+        return {"file": name, "n_records": count - 1, "n_bytes": size, "sha256": sha256}
 
 
 def _manifest(spark: SparkSession, folder: str) -> Table:
@@ -179,14 +176,14 @@ def write_warc(
     manifest = _manifest(spark, folder)
     if manifest.exists():
         raise FileExistsError(f"{folder} holds a finished archive")
-    writer = _ShardWriter(_uri(spark, folder), file_bytes, min_revisit_bytes, date)
+    writer = _ShardWriter(arrow_uri(spark, folder), file_bytes, min_revisit_bytes, date)
     schema = arrow_schema(_MANIFEST)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(list(writer.write(batches)), schema)
 
     records = (
-        pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
+        pages.selectExpr("bigint(page_id) page_id", "url", "binary(coalesce(html, '')) payload")
         .withColumn("digest", F.sha1("payload"))
         .withColumn("key", F.expr(_SORT_KEY))
     )
@@ -210,7 +207,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     and ``payload_digest`` (of the full payload, for revisits too), the page that a revisit
     ``refers_to``, and the ``file``.
     """
-    uri, schema = _uri(spark, folder), arrow_schema(_RECORDS)
+    uri, schema = arrow_uri(spark, folder), arrow_schema(_RECORDS)
 
     def read_file(name: str, expected: int) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(uri)

@@ -43,7 +43,8 @@ def _member(kind: str, key: bytes, date: str, fields: dict, block: bytes) -> byt
     headers = {"WARC-Type": kind, "WARC-Record-ID": _record_id(key), "WARC-Date": date} | fields
     headers |= {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
-    return zlib.compress(b"%s%s\r\n%s\r\n\r\n" % (_VERSION, lines.encode(), block), wbits=_GZIP_FRAME)
+    record = b"%s%s\r\n%s\r\n\r\n" % (_VERSION, lines.encode(), block)
+    return zlib.compress(record, wbits=_GZIP_FRAME)
 
 
 def info_member(label: str, date: str) -> bytes:

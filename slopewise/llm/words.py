@@ -124,7 +124,8 @@ class Words(Texts):
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         owners, skips = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        rest = eights[self.starts[owners] + skips] & _LOW_BYTES[(lengths[owners] - skips).clip(0, 8)]
+        rest = eights[self.starts[owners] + skips]
+        rest &= _LOW_BYTES[(lengths[owners] - skips).clip(max=8)]
         np.add.at(hashes, owners, combine(skips, mix(rest)))
         return combine(lengths, hashes)
 

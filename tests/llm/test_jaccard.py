@@ -23,7 +23,7 @@ def all_pairs(docs, width, similarity):
     groups, links = [{number} for number in range(len(docs))], [0] * len(docs)
     for a, b in combinations(range(len(docs)), 2):
         common = len(sets[a] & sets[b])
-        if common and Fraction(common, len(sets[a]) + len(sets[b]) - common) >= Fraction(similarity):
+        if common and common >= Fraction(similarity) * (len(sets[a]) + len(sets[b]) - common):
             links[a], links[b] = links[a] + 1, links[b] + 1
             merged = groups[a] | groups[b]
             for member in merged:
@@ -93,6 +93,7 @@ def test_components_of_long_paths(spark):
     path = random.Random(0).sample(range(100, 140), 40)
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     edges += [(n + 1, n) for n in range(20)]
+    graph = small_frame(spark, edges, "node long, root long")
     with Scratch(spark) as scratch:
-        found = rows(connected_components(small_frame(spark, edges, "node long, root long"), scratch))
+        found = rows(connected_components(graph, scratch))
     assert found == [(n, 0) for n in range(1, 21)] + [(n, 100) for n in range(101, 140)]

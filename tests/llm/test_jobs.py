@@ -11,7 +11,9 @@ from slopewise.session import shared_folder
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("job", [jobs.similar_documents, jobs.quality_verdicts, jobs.benchmark_overlap])
+@pytest.mark.parametrize(
+    "job", [jobs.similar_documents, jobs.quality_verdicts, jobs.benchmark_overlap]
+)
 def test_fixed_results_match_their_sql(spark, data_dir, job):
     columns, expected = run_sql(data_dir, stated_sql(job.__name__))
     result = job(spark, data_dir)

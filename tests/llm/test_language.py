@@ -27,7 +27,8 @@ def posterior(text, bits, smoothing):
         own = [doc[1] for doc in TRAINING if doc[2] == language]
         counts = Counter(gram for known in own for gram in ngrams(known))
         total = counts.total() + smoothing * 2**bits
-        joint[language] = len(own) * math.prod((counts[g] + smoothing) / total for g in ngrams(text))
+        likelihood = math.prod((counts[gram] + smoothing) / total for gram in ngrams(text))
+        joint[language] = len(own) * likelihood
     best = max(joint, key=joint.get)
     return best, joint[best] / sum(joint.values())
 
@@ -50,7 +51,8 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark):
     found = identify_languages(docs, model).collect()
     assert found[0] == (1, "bb", 1.0)
     assert [row.doc_id for row in found if row.lang_pred == "und"] == [2, 900, 901, 902, None]
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
+    assert all((row.score == 0) == (row.lang_pred == "und") for row in found)
 
 
 def test_ties_go_to_the_first_language_by_name(spark):

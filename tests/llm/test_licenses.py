@@ -37,7 +37,8 @@ def test_form_does_not_matter_but_wording_does(spark):
 
 
 def test_notices_inside_a_text_are_located_and_odd_rows_match_nothing(spark):
-    text = f"{prose(1, 9)}\nAll rights reserved.\n\nReleased under\nthe MIT License.\n\n{prose(2, 9)}"
+    notices = "All rights reserved.\n\nReleased under\nthe MIT License."
+    text = f"{prose(1, 9)}\n{notices}\n\n{prose(2, 9)}"
     reserved = "LicenseRef-All-Rights-Reserved"
     located = (None, [reserved, "MIT"], [(1, 1, reserved, "line"), (3, 4, "MIT", "paragraph")])
     found = scan_licenses(with_clashes(frame(spark, [*odd_rows(), (None, text), (None, text)])))
@@ -45,8 +46,10 @@ def test_notices_inside_a_text_are_located_and_odd_rows_match_nothing(spark):
 
 
 def test_own_and_empty_catalogues(spark):
-    docs, schema = frame(spark, [(1, "Do: WHAT you like!"), (2, "")]), "license_id string, text string"
-    own = [("b", "do what you like"), ("a", "Do what you like."), ("c", ""), ("d", None), (None, "x")]
+    docs = frame(spark, [(1, "Do: WHAT you like!"), (2, "")])
+    schema = "license_id string, text string"
+    own = [("b", "do what you like"), ("a", "Do what you like.")]
+    own += [("c", ""), ("d", None), (None, "do what you like")]
     found = scan_licenses(docs, small_frame(spark, own * 2, schema))
     assert rows(found.select("doc_id", "license_ids")) == [(1, ["a", "b"]), (2, [])]
     assert rows(scan_licenses(docs, small_frame(spark, [], schema))) == [(1, [], []), (2, [], [])]

@@ -45,7 +45,7 @@ def edited_lines():
             lines += [line, line[:at] + put + line[at + cut :]]
     lines += ["".join(draw.choices("01 ", k=draw.randint(0, 7))) for _ in range(200)]
     draw.shuffle(lines)
-    return [(1000 - start, "\n".join(lines[start : start + 7])) for start in range(0, len(lines), 7)]
+    return [(1000 - at, "\n".join(lines[at : at + 7])) for at in range(0, len(lines), 7)]
 
 
 @pytest.mark.parametrize("max_edits, min_chars", [(1, 2), (1, 5), (0, 2)])

@@ -43,7 +43,8 @@ def test_sources_come_near_their_targets_in_even_epochs(mix):
     docs, _, _, plan = mix
     assert rows(row[:2] for row in plan) == rows((doc[0], len(words(doc[1]))) for doc in docs)
     by_source = grouped(plan, "source")
-    assert sum(own[0].target for own in by_source.values()) == pytest.approx(sum(r.size for r in plan))
+    total = sum(row.size for row in plan)
+    assert sum(own[0].target for own in by_source.values()) == pytest.approx(total)
     assert [by_source[name][0].target for name in ("tiny", "blank", "unweighted")] == [6, 0, 0]
     assert by_source["a"][0].target == pytest.approx(0.3 * by_source["hot"][0].target)
     for source, own in by_source.items():

@@ -71,7 +71,8 @@ def test_a_costly_rule_goes_last_and_sees_only_survivors(spark):
         return is_spam(texts)
 
     docs = frame(spark, [(n, "spam" if n % 3 else "fine") for n in range(30)])
-    cascade = quality.plan_cascade(docs, [quality.Rule("slow", slowly), quality.Rule("fast", is_spam)])
+    rules = [quality.Rule("slow", slowly), quality.Rule("fast", is_spam)]
+    cascade = quality.plan_cascade(docs, rules)
     assert [rule.name for rule in cascade.rules] == ["fast", "slow"]
     strict = quality.Cascade([cascade.rules[0], quality.Rule("strict", only_survivors)])
     assert docs.where(strict.rejected_by(spark).isNull()).count() == 10

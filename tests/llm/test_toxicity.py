@@ -62,7 +62,8 @@ def model(spark):
 
 def test_unseen_texts_are_told_apart(spark, model):
     unseen = frame(spark, [(n, text(n, n % 2)) for n in range(1_000, 1_100)])
-    assert all((row.score >= 0.5) == row.doc_id % 2 for row in score_toxicity(unseen, model).collect())
+    found = score_toxicity(unseen, model).collect()
+    assert all((row.score >= 0.5) == row.doc_id % 2 for row in found)
 
 
 def test_every_passage_of_a_very_long_text_is_located(spark, model):

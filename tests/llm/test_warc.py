@@ -69,7 +69,7 @@ def test_files_are_sorted_rolled_and_listed(archive):
     folder, manifest = archive
     contents = files(folder)
     assert {entry.file: (entry.n_bytes, entry.sha256) for entry in manifest} == {
-        name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items()
+        name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()
     }
     assert len({entry.shard for entry in manifest}) > 1
     assert all(entry.n_bytes <= SMALL["file_bytes"] or entry.n_records == 1 for entry in manifest)
@@ -104,7 +104,8 @@ def test_a_failed_run_shows_nothing_and_its_rerun_gives_the_same_bytes(spark, ar
 
 
 def test_small_payloads_can_be_stored_every_time_and_damage_is_noticed(spark, tmp_path):
-    pages = [(1, "u", "tiny"), (1, "u", "tiny"), (2, "v", "tiny"), (3, "w", "large"), (4, "x", "large")]
+    pages = [(1, "u", "tiny"), (1, "u", "tiny"), (2, "v", "tiny")]
+    pages += [(3, "w", "large"), (4, "x", "large")]
     write_warc(small_frame(spark, pages, SCHEMA), str(tmp_path), min_revisit_bytes=5)
     revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
     assert rows(revisits.select("page_id", "refers_to")) == [(4, 3)]

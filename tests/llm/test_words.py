@@ -38,7 +38,8 @@ def test_offsets_count_characters(texts):
 
 
 def test_long_words_differ_by_any_byte_and_by_order():
-    spellings = ["a" * n + "b" + "a" * (40 - n) for n in range(41)] + ["a" * n for n in range(1, 42)]
+    spellings = ["a" * n + "b" + "a" * (40 - n) for n in range(41)]
+    spellings += ["a" * n for n in range(1, 42)]
     assert len(set(Words(pa.array(spellings)).hashes())) == len(spellings)
 
 
