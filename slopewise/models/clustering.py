@@ -142,8 +142,7 @@ def score(rows: DataFrame, fits: Sequence[ClusterSums]) -> list[Clustering]:
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
         vectors, weights = to_matrix(batch["features"]), batch["weight"].to_numpy()
-        by_fit = ([_silhouettes(step, fit) for step in _steps(vectors, fit.centres)] for fit in fits)
-        return np.array([np.concatenate(silhouettes) @ weights for silhouettes in by_fit])
+        return np.array([_silhouettes(vectors, fit) @ weights for fit in fits])
 
     results = []
     for fit, total in zip(fits, sum_batches(rows, of_batch, (len(fits),)), strict=True):
@@ -162,6 +161,10 @@ def best(candidates: Sequence[Clustering]) -> Clustering:
 def _silhouettes(vectors: np.ndarray, fit: ClusterSums) -> np.ndarray:
     if np.count_nonzero(fit.weight) < 2:
         return np.zeros(len(vectors))
+    return np.concatenate([_step_silhouettes(step, fit) for step in _steps(vectors, fit.centres)])
+
+
+def _step_silhouettes(vectors: np.ndarray, fit: ClusterSums) -> np.ndarray:
     cluster = squared_distances(vectors, fit.centres).argmin(axis=0)
     variance = np.where(fit.weight > 0, fit.scatter / np.maximum(fit.weight, 1), np.inf)
     mean_squares = squared_distances(vectors, fit.means) + variance[:, None]

@@ -2,9 +2,9 @@
 
 Every item is filed under its nearest pivots, and a query scores only the lists that look closest.
 How many lists that must be depends on the data, so it is not a setting: when the index is built, a
-sample of typical queries is searched exactly, which shows the least number that reaches the accuracy
-asked for. That number is stored with the pivots and the lists' means, so a later query costs no
-exact scan and its hits do not depend on the queries beside it.
+sample of typical queries is searched exactly, which shows the least number that reaches the
+accuracy asked for. That number is stored with the pivots and the lists' means, so a later query
+costs no exact scan and its hits do not depend on the queries beside it.
 """
 
 import math

@@ -55,7 +55,7 @@ class RecommendationStore:
         self._catalogue = slopes.selectExpr(digest).first()[0]
 
     def refresh(self, earlier: DataFrame, sessions: DataFrame) -> DataFrame:
-        """Catch up with the log ``sessions``, and compare the lists with those of its ``earlier`` part.
+        """Catch up with the log ``sessions``, and compare with the lists of its ``earlier`` part.
 
         Returns ``persona_guid, pid, old_rank, new_rank, change``.
         """

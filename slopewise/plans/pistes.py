@@ -87,8 +87,8 @@ def recommend_pooled_by_text(
     measured = pooled.with_distance(pistes, pooled.pooled_profile(pistes, width))
     placed = checkpoint(with_cluster(measured, model, width=width).drop("features"))
     nearest = pooled.by_distance(placed, not_skied_only, num_recommendations).select("id", "rank")
-    picks = pooled.by_cluster(placed, not_skied_only, num_recommendations, seed).select("id", "pick")
-    marked = placed.join(nearest, "id", "left").join(picks, "id", "left")
+    picks = pooled.by_cluster(placed, not_skied_only, num_recommendations, seed)
+    marked = placed.join(nearest, "id", "left").join(picks.select("id", "pick"), "id", "left")
     return marked.selectExpr(
         "id", "visits", "distance", "rank AS mean_rank", "cluster", "pick IS NOT NULL AS drawn"
     )

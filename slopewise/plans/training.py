@@ -17,7 +17,7 @@ from slopewise.models.piste_models import (
     publish_habit_model,
     publish_piste_clusters,
 )
-from slopewise.models.registry import SLOPE_CLUSTER, SLOPE_REDUCTION, Model, ModelRegistry
+from slopewise.models.registry import SLOPE_CLUSTER, SLOPE_REDUCTION, Model
 from slopewise.models.scoring import coordinates, with_cluster
 from slopewise.models.trainer import ALGORITHMS, BIRCH_CLUSTERS, BIRCH_THRESHOLD, ClusterTrainer
 from slopewise.operators.features import complete_pistes

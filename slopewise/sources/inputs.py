@@ -1,4 +1,4 @@
-"""The input tables: Parquet at ``<data_dir>/<name>.parquet``, or what a job wrote to ``data_dir``."""
+"""The input tables: ``<data_dir>/<name>.parquet``, or what another job wrote to that folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

@@ -1,4 +1,4 @@
-"""Appending delivered files to stored tables. Every file is loaded or quarantined, and only once."""
+"""Appending delivered files to stored tables. Each is loaded or quarantined, and only once."""
 
 from collections.abc import Sequence
 

@@ -92,7 +92,7 @@ def register_models(spark: SparkSession, registry: ModelRegistry) -> None:
     The first gives a clustering's cluster or a regression's score, and the second a position. Each
     statement uses the model that is deployed under that name when it runs; without one, null.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW deployed_models AS {registry.deployed_models_sql()}")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW deployed_models AS {registry.deployed_models_sql()}")
     products = "zip_with(w, slice(features, 1, size(w)), (x, y) -> x * y)"
     dot = f"aggregate({products}, 0D, (total, x) -> total + x)"
     outputs = f"zip_with(model.vectors, model.offsets, (w, offset) -> {dot} + offset)"
