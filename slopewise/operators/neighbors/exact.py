@@ -2,8 +2,13 @@
 
 An optional string column ``pool`` on both sides keeps a query among the items of its own pool; a
 null pool matches nothing. Items are read more than once, so pass a stored or checkpointed table.
+
+Partitioning rules nothing out among wide vectors and would copy both sides many times. So wide
+items are never shuffled: they stream past one block of queries after the other.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from slopewise.operators.neighbors.broadcast import BroadcastIndex, scan_items
@@ -11,6 +16,7 @@ from slopewise.operators.neighbors.cells import Extent, measure, without_surplus
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, MAX_BOXED_WIDTH, Metric
 from slopewise.operators.neighbors.index import Index, as_items
 from slopewise.operators.neighbors.partitioned import PartitionedIndex
+from slopewise.operators.ranking import number_rows
 from slopewise.session import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.slopewise.neighbors.broadcastBytes"
@@ -43,8 +49,10 @@ def nearest(
         )
 
     queries = checkpoint(queries)
-    if exclusions is None and _few_enough_to_scan_with(queries):
-        return scan_items(queries, items, k, metric, exclude_self, keep_ties)
+    if exclusions is None and (blocks := _blocks_to_scan_with(queries)):
+        scans = (scan_items(block, items, k, metric, exclude_self, keep_ties) for block in blocks)
+        # Finishing each scan before the next keeps one block in memory at a time.
+        return reduce(DataFrame.union, map(checkpoint, scans) if len(blocks) > 1 else scans)
     if exclusions is None and not keep_ties:
         items = without_surplus_copies(items, k + exclude_self, extent)
     return PartitionedIndex(items, metric, extent).search(
@@ -64,13 +72,23 @@ def build_index(items: DataFrame, metric: Metric = EUCLIDEAN, lazy: bool = False
     return PartitionedIndex(items, metric, extent, lazy)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _can_broadcast(rows: DataFrame, extent: Extent) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return extent.bytes <= int(limit)
+    return extent.bytes <= _broadcast_limit(rows)
 
 
-def _few_enough_to_scan_with(queries: DataFrame) -> bool:
-    """A scan shows every batch to every query; many narrow queries do better with cells."""
+def _blocks_to_scan_with(queries: DataFrame) -> list[DataFrame]:
+    """The queries in parts that can be broadcast; none if they are many and narrow."""
     extent = measure(as_items(queries.withColumnRenamed("query", "item")))
-    worthwhile = extent.width > MAX_BOXED_WIDTH or extent.rows <= _MAX_NARROW_SCAN_QUERIES
-    return worthwhile and _can_broadcast(queries, extent)
+    wide = extent.width > MAX_BOXED_WIDTH
+    if _can_broadcast(queries, extent):
+        return [queries] if wide or extent.rows <= _MAX_NARROW_SCAN_QUERIES else []
+    size = _broadcast_limit(queries) * extent.rows // extent.bytes
+    if not wide or not size:
+        return []
+    numbered = checkpoint(number_rows(queries, [], ["query"], "_number"))
+    starts = range(1, numbered.count() + 1, size)
+    return [numbered.where(f"_number BETWEEN {start} AND {start + size - 1}") for start in starts]

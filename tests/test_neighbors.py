@@ -174,3 +174,12 @@ def test_a_query_probes_few_of_many_cells(spark, as_if_large):
 
     assert probes.select("cell").distinct().count() > 100
     assert probes.count() < 4 * len(points)
+
+
+def test_wide_items_stream_past_blocks_of_queries_when_neither_side_is_small(spark, monkeypatch):
+    points = lumpy_points(5, 90, 40)
+    monkeypatch.delattr(PartitionedIndex, "__init__")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "12000"}):
+        sides = table(spark, "query", points), table(spark, "item", points)
+        found = nearest(*sides, 3, exclude_self=True)
+    assert_same_rows(found, brute_force(points, points, 3, [(key, key) for key in points]))
