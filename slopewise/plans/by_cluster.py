@@ -27,12 +27,12 @@ from slopewise.sources.outputs import Outputs
 
 def cluster_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each persona's visits per cluster and turn them into the weights of the draw."""
-    return load_clustered_history(spark, data_dir).cluster_affinity()
+    return load_clustered_history(spark, data_dir, named=False).cluster_affinity()
 
 
 def dominant_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each persona's most visited cluster, the lower on ties."""
-    return load_clustered_history(spark, data_dir).dominant_clusters()
+    return load_clustered_history(spark, data_dir, named=False).dominant_clusters()
 
 
 def weighted_cluster_draw(
@@ -53,7 +53,7 @@ def recommend_dominant_cluster(
     personas: Sequence[str] | None = None,
 ) -> DataFrame:
     """Recommend random slopes from each persona's most visited cluster."""
-    history = load_clustered_history(spark, data_dir).of(personas)
+    history = load_clustered_history(spark, data_dir, named=False).of(personas)
     wish = Wish(not_skied_only, usual_region, num_recommendations)
     picks = by_dominant_cluster(history, wish, seed)
     return Outputs(spark, out_dir).table("dominant_cluster_recommendations").replace(picks)
@@ -71,7 +71,7 @@ def recommend_weighted_cluster(
     proportional: bool = False,
 ) -> DataFrame:
     """Draw a cluster for each persona, favouring often visited ones, and recommend from it."""
-    history = load_clustered_history(spark, data_dir).of(personas)
+    history = load_clustered_history(spark, data_dir, named=False).of(personas)
     wish = Wish(not_skied_only, usual_region, num_recommendations)
     lists = by_drawn_cluster(history, wish, seed, proportional)
     return Outputs(spark, out_dir).table("weighted_cluster_recommendations").replace(lists)

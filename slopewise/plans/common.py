@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from slopewise.models.registry import SLOPE_CLUSTER, SLOPE_REDUCTION, Model, ModelRegistry
 from slopewise.models.scoring import coordinates, with_cluster
 from slopewise.operators import piste_texts
-from slopewise.operators.features import complete_pistes, valid_slopes, with_slope_features
+from slopewise.operators.features import (
+    SLOPE_ATTRIBUTES,
+    complete_pistes,
+    valid_slopes,
+    with_slope_features,
+)
 from slopewise.operators.history import History, activity_counts, segment_counts, with_visit_counts
 from slopewise.retrieval.embedding import Embedder, embedding
 from slopewise.session import across_cores, cached, checkpoint, together
@@ -25,25 +30,32 @@ from slopewise.sources.records import unconverted_values
 from slopewise.sources.sessions import checked_activity, parse_sessions, unreadable_sessions
 
 
-def read_valid_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_valid_slopes(
+    spark: SparkSession, data_dir: str, attributes: Sequence[str] = SLOPE_ATTRIBUTES
+) -> DataFrame:
     """The valid slopes without features, not yet computed, for jobs that read them once."""
     if not has_input(spark, data_dir, "catalog_documents"):
         return load_slopes(spark, data_dir).drop("features")
-    return valid_slopes(slope_listings(read_input(spark, data_dir, "catalog_documents")))
+    documents = read_input(spark, data_dir, "catalog_documents")
+    return valid_slopes(slope_listings(documents), attributes)
 
 
-def load_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_slopes(
+    spark: SparkSession, data_dir: str, attributes: Sequence[str] = SLOPE_ATTRIBUTES
+) -> DataFrame:
     """The valid slopes with their ``features``."""
     if not has_input(spark, data_dir, "catalog_documents"):
         return Outputs(spark, data_dir).read("slope_features")
-    return with_slope_features(checkpoint(read_valid_slopes(spark, data_dir)))
+    return with_slope_features(checkpoint(read_valid_slopes(spark, data_dir, attributes)))
 
 
-def load_clustered_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_clustered_slopes(
+    spark: SparkSession, data_dir: str, attributes: Sequence[str] = SLOPE_ATTRIBUTES
+) -> DataFrame:
     """The valid slopes with their ``features`` and their ``cluster`` in the deployed model."""
     slopes, model = together(
         spark,
-        lambda: load_slopes(spark, data_dir),
+        lambda: load_slopes(spark, data_dir, attributes),
         lambda: ModelRegistry(spark, data_dir).load(SLOPE_CLUSTER),
     )
     return with_cluster(slopes, model)
@@ -86,9 +98,10 @@ def load_history(
     return History(*together(spark, slopes, lambda: load_counts(spark, data_dir)))
 
 
-def load_clustered_history(spark: SparkSession, data_dir: str) -> History:
+def load_clustered_history(spark: SparkSession, data_dir: str, named: bool = True) -> History:
     """All personas' visits to the slopes, which have their ``cluster`` in the deployed model."""
-    return load_history(spark, data_dir, lambda: checkpoint(load_clustered_slopes(spark, data_dir)))
+    attributes = [column for column in SLOPE_ATTRIBUTES if named or column != "name"]
+    return load_history(spark, data_dir, lambda: load_clustered_slopes(spark, data_dir, attributes))
 
 
 def with_clusters(history: History, model: Model) -> History:
