@@ -22,7 +22,12 @@ DOCUMENT_KEY = "struct(doc_id IS NULL AS unnumbered, doc_id, xxhash64(text) AS t
 # NumPy works fastest on arrays that stay in the processor's cache.
 PIECE_BYTES = 1 << 19
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While an intermediate result is computed, hot join keys are split even at the price of another
+# shuffle, and shuffle files go when the query ends instead of at some garbage collection.
+_SWITCHED_ON = (
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+)
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -62,7 +67,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` and give back the disk that the shuffles behind it took."""
-    with _releasing_shuffles(frame.sparkSession):
+    with _intermediate_settings(frame.sparkSession):
         return checkpoint(frame.select("*"))
 
 
@@ -85,9 +90,13 @@ class Scratch:
         self._remove(self._folder)
 
     def keep(self, frame: DataFrame) -> DataFrame:
-        """Compute ``frame`` once and return it as read back."""
+        """Compute ``frame`` once and return it as read back.
+
+        Keep an aggregate before joining it back on its own key. Otherwise Spark finishes it in the
+        join's tasks, and then cannot split a hot key among several.
+        """
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        with _releasing_shuffles(self._spark):
+        with _intermediate_settings(self._spark):
             frame.write.parquet(path)
         table = self._spark.read.schema(frame.schema).parquet(path)
         self._paths[table] = path
@@ -103,11 +112,12 @@ class Scratch:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries planned here drop their shuffle files as they end, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _intermediate_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _SWITCHED_ON}
+    for name in _SWITCHED_ON:
+        spark.conf.set(name, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -148,13 +148,13 @@ def _shard(spark: SparkSession, boundaries: list[bytes]) -> Column:
     return F.arrow_udf(locate, "int")("key")
 
 
-def _revisit_notes(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _revisit_notes(index: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     """For the ``key`` of each page that repeats another's payload, that ``original``."""
     eligible = index.where(f"size >= {min_revisit_bytes:d}")
     first = "min_by(struct(key, page_id, url), struct(page_id IS NULL, page_id, key)) AS original"
     originals = eligible.groupBy("digest").agg(F.expr(first), F.expr("count(*) AS copies"))
-    repeats = eligible.join(originals.where("copies > 1"), "digest").where("key <> original.key")
-    return repeats.select("key", "original")
+    repeats = eligible.join(scratch.keep(originals.where("copies > 1")), "digest")
+    return repeats.where("key <> original.key").select("key", "original")
 
 
 def write_warc(
@@ -190,9 +190,10 @@ def write_warc(
     with Scratch(spark) as scratch:
         index = scratch.keep(records.selectExpr("* EXCEPT (payload)", "length(payload) AS size"))
         boundaries = _boundaries(index, shard_bytes)
+        notes = _revisit_notes(index, min_revisit_bytes, scratch)
         return manifest.replace(
             records.drop("digest")
-            .unionByName(_revisit_notes(index, min_revisit_bytes), allowMissingColumns=True)
+            .unionByName(notes, allowMissingColumns=True)
             .withColumn("shard", _shard(spark, boundaries))
             .repartitionById(len(boundaries) + 1, "shard")
             .sortWithinPartitions("key", F.isnull("original"))
