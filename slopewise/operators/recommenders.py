@@ -55,7 +55,7 @@ def by_taste(history: History, wish: Wish, own_history: bool = False) -> DataFra
     if wish.usual_region:
         profiles = history.with_usual_region(profiles)
     if wish.not_skied_only and own_history:
-        candidates, exclusions = history.slopes, history.visits()
+        candidates, exclusions = history.slopes, history.counts
     else:
         candidates, exclusions = _candidates(history, wish), None
     return nearest_slopes(profiles, candidates, wish.count, wish.usual_region, exclusions)

@@ -13,6 +13,7 @@ import pytest
 from hypothesis import strategies as st
 
 from slopewise.plans import guides, texts
+from slopewise.retrieval import embedding
 from slopewise.retrieval.answers import answer_prompts
 from slopewise.retrieval.chunking import Splitter
 from slopewise.retrieval.embedding import HashingEmbedder
@@ -204,3 +205,9 @@ def test_the_caller_words_the_prompts(spark, tmp_path):
     options = {"system_message": "100% {QUESTION}", "user_message": "<{CONTEXT}>", "separator": "|"}
     answers = guides.stored_index_answers(spark, folder, limit=2, max_tokens=1, **options)
     assert answers.first()[4:] == ("100% hut %s", "<hut lift|hut {QUESTION} $1>", "<hut")
+
+
+def test_counting_and_hashing_words_share_one_tokenisation(spark, awkward_dir, monkeypatch):
+    tokenised, words = spark.sparkContext.accumulator(0), embedding.words
+    monkeypatch.setattr(embedding, "words", lambda batch: tokenised.add(len(batch)) or words(batch))
+    assert texts.embed_texts(spark, awkward_dir).count() == tokenised.value

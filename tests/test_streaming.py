@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,6 +95,15 @@ def test_features_are_rescaled_when_a_replacement_lowers_a_maximum(spark, delive
     assert lengths(document(6, slope(1, length=500))) == [(1, 6, 0.25), (2, 5, 0.5), (3, 3, 1.0)]
 
 
+def test_ordinary_slopes_arrive_without_a_scan_for_the_maxima(spark, deliver, outputs):
+    greatest = slope(1, height=900, length=9000, duration=90)
+    inbox = deliver("catalog_documents", [document(1, greatest, slope(2))], [document(2, slope(2))])
+    with patch.object(documents, "maxima", wraps=documents.maxima) as scans:
+        table = documents.stream_slope_features(spark, inbox, outputs.path, ONE_FILE)
+    assert rows(table.select("pid", "document_id")) == [(1, 1), (2, 2)]
+    assert scans.call_count == 1
+
+
 def test_daily_visits_through_a_salted_join_and_a_replay(spark, awkward_dir, deliver, outputs):
     def stream(batch):
         inbox = deliver("piste_visits", batch)

@@ -9,6 +9,7 @@ import pytest
 
 from slopewise.models import kmeans
 from slopewise.models.affinity import fit_affinity_propagation
+from slopewise.models.birch import fit_birch
 from slopewise.models.clustering import cluster_sums
 from slopewise.models.kmeans import fit_kmeans
 from slopewise.models.linear import fit_least_squares
@@ -240,6 +241,16 @@ def test_birch_subclusters_are_tight_and_whole(spark, data_dir, slopes, points,
     assert cost <= 1.3 * best_of_ten_cost(points, 6)
 
 
+def test_birch_merges_alike_however_many_rows_there_are(spark, points):
+    def subclusters(copies):
+        listed = enumerate(points.tolist() * copies)
+        table = spark.createDataFrame(listed, "pid bigint, features array<double>")
+        members = fit_birch(table, "pid", 6, 0.1).members
+        return rows(members.where(f"pid < {len(points)}").select("pid", "subcluster"))
+
+    assert subclusters(1) == subclusters(30)
+
+
 def test_every_slope_joins_its_nearest_exemplar(spark, data_dir, slopes, points):
     result = training.slope_affinity_propagation(spark, data_dir).collect()
 
