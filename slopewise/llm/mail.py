@@ -38,7 +38,7 @@ class Letter(NamedTuple):
     sender: int
     topic: str
     size: int
-    content: bytes
+    content: bytes | pa.Buffer
 
 
 def letter(address: int, sender: int, topic: str, records: np.ndarray) -> Letter:
@@ -79,7 +79,13 @@ class Inbox:
     """The letters for one address, by topic and in the order of their senders."""
 
     def __init__(self, *tables: pa.Table):
-        rows = (Letter(**row) for table in tables for row in table.to_pylist())
+        # Workers are reused, and Arrow would keep what the last address needed.
+        pa.default_memory_pool().release_unused()
+        rows = (
+            Letter(**labels, content=content.as_buffer())
+            for table in tables
+            for labels, content in zip(table.drop_columns("content").to_pylist(), table["content"])
+        )
         self._topics: dict[str, list[Letter]] = {}
         for row in sorted(rows, key=lambda row: row.sender):
             self.address = row.address

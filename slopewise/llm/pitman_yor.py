@@ -23,6 +23,7 @@ only the unknown word, and gives every token probability 1.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -47,12 +48,13 @@ from slopewise.llm.mail import (
     shard_of,
 )
 from slopewise.llm.seating import draw_tables
-from slopewise.llm.words import Words, bounds_of, combine, ranges
+from slopewise.llm.words import Words, bounds_of, combine, distinct, ranges, run_starts
 
 _END = 1
 _TOKENS_PER_STEP = 1 << 15
 
-# Of the n-grams that a model has not seen, about one in a million passes for one that it has.
+# Words are looked up by their whole hash, and the far more numerous longer n-grams by a part of it.
+# Of those that a model has not seen, under one in a million passes for one that it has.
 _FINGERPRINT_BITS = 40
 
 # An n-gram is named by the hashes of its words without the last and without the first. ``direct``
@@ -97,15 +99,20 @@ def _levels(lengths: np.ndarray, tokens: np.ndarray, order: int) -> Iterator[_Le
         yield _Level(longest >= length, longest == length, contexts, suffixes, keys)
 
 
-def _tallies(level: _Level, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and tallies of a block's n-grams, by shard and then by context, which packs well."""
+def _packing_order(level: _Level, shards: int) -> np.ndarray:
+    """The tokens that have an n-gram: by its shard, its context (which packs well) and itself."""
     rank = shard_of(level.keys, shards).view(np.uint64) << 40
     rank |= level.contexts >> 44 << 20
     rank |= level.keys & (1 << 20) - 1
-    tokens = np.argsort(rank)
-    tokens = tokens[level.exists[tokens]]
+    tokens = np.argsort(rank).astype(np.int32)
+    return tokens[level.exists[tokens]]
+
+
+def _tallies(level: _Level, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and tallies of a block's n-grams, sorted by shard."""
+    tokens = _packing_order(level, shards)
     keys = level.keys[tokens]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    starts = np.flatnonzero(run_starts(keys))
     tallies, examples = np.empty(len(starts), _TALLY), tokens[starts]
     tallies["context"], tallies["suffix"] = level.contexts[examples], level.suffixes[examples]
     tallies["count"] = np.diff(starts, append=len(tokens))
@@ -122,7 +129,7 @@ class _Parents:
 
     def __init__(self, ngrams: np.ndarray, length: int):
         dishes = ngrams["suffix"] if length > 1 else ngrams["context"]
-        self.keys, places = np.unique([ngrams["context"], dishes], return_inverse=True)
+        self.keys, places = distinct(np.concatenate([ngrams["context"], dishes]))
         self.restaurants, self.dishes = places.reshape(2, len(ngrams))
 
     def reports(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -178,8 +185,8 @@ class _Franchise:
         seating = [("own_tables", "<i8"), ("fixed", _ADDED), ("entry", self._entry_at(length))]
         return np.dtype(_NAME + seating)
 
-    def _fingerprints(self, keys: np.ndarray) -> np.ndarray:
-        return fingerprints(keys, self.shards, _FINGERPRINT_BITS)
+    def _fingerprints(self, length: int, keys: np.ndarray) -> np.ndarray:
+        return fingerprints(keys, self.shards, _FINGERPRINT_BITS) if length > 1 else keys
 
     def tally(self, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +203,7 @@ class _Franchise:
         here = partial(letter, shard.address, shard.address)
         for length in range(self.order + 1):
             singles, nodes = self._add_up(shard.read(f"tallies {length}", _TALLY), length)
-            yield here(f"singles {length}", self._fingerprints(_keys(singles)))
+            yield here(f"singles {length}", self._fingerprints(length, _keys(singles)))
             yield here(f"nodes {length}", nodes)
             parents, ones = _Parents(singles, length), np.ones(len(singles))
             fixed = parents.reports(ones, ones)
@@ -205,7 +212,7 @@ class _Franchise:
     def _add_up(self, tallies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         keys = _keys(tallies)
         order = np.argsort(keys)
-        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        starts = np.flatnonzero(run_starts(keys[order]))
         counts, direct = (
             np.add.reduceat(tallies[name][order], starts, dtype=np.int64)
             for name in ("count", "direct")
@@ -260,7 +267,7 @@ class _Franchise:
             yield from shard.answer(f"reports {length}", f"status {length + 1}", status[asked])
             yield here(f"nodes {length}", nodes)
         else:
-            yield here(f"keys {length}", self._fingerprints(keys))
+            yield here(f"keys {length}", self._fingerprints(length, keys))
             yield here(f"entries {length}", nodes["entry"])
 
     def _record(
@@ -273,9 +280,13 @@ class _Franchise:
         else:
             entries["mass"][:, 0] += mass / self.samples
 
+    def _occurring(self, length: int, level: _Level) -> np.ndarray:
+        return self._fingerprints(length, level.keys[level.exists])
+
     def ask(self, block: Inbox) -> Iterator[Letter]:
         for length, level in enumerate(_levels(*_tokens(block.documents()["text"]), self.order)):
-            keys, _ = np.unique(self._fingerprints(level.keys[level.exists]), return_counts=True)
+            keys = np.sort(self._occurring(length, level))
+            keys = keys[run_starts(keys)]
             yield from scatter(keys, self.shards, block.address, f"wanted {length}", keys)
 
     def look_up(self, shard: Inbox) -> Iterator[Letter]:
@@ -291,7 +302,7 @@ class _Franchise:
     def score(self, block: Inbox) -> pa.Table:
         docs = block.documents()
         lengths, tokens = _tokens(docs["text"])
-        places = list(map(self._places, _levels(lengths, tokens, self.order)))
+        places = list(starmap(self._places, enumerate(_levels(lengths, tokens, self.order))))
         entries = [block.read(f"found {n}", self._entry_at(n)) for n in range(self.order + 1)]
         steps = np.array_split(np.arange(len(tokens)), 1 + len(tokens) // _TOKENS_PER_STEP)
         probabilities = np.concatenate([self._predict(step, places, entries) for step in steps])
@@ -311,11 +322,10 @@ class _Franchise:
             }
         )
 
-    def _places(self, level: _Level) -> np.ndarray:
+    def _places(self, length: int, level: _Level) -> np.ndarray:
         """Where among the replies each token's n-gram is; -1 if the token has none so long."""
         places = np.full(len(level.keys), -1, np.int32)
-        keys = self._fingerprints(level.keys[level.exists])
-        places[level.exists] = np.unique(keys, return_inverse=True)[1]
+        places[level.exists] = distinct(self._occurring(length, level))[1]
         return places
 
     def _predict(self, tokens: np.ndarray, places: list, entries: list) -> np.ndarray:

@@ -55,6 +55,22 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """A mask of the values that differ from the one before."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted different values and each value's place among them, in half of NumPy's memory."""
+    order = np.argsort(values)
+    starts = run_starts(values[order])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return values[order[starts]], places
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` positions lie in any of the half-open intervals."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
