@@ -9,12 +9,12 @@ from slopewise.llm.frames import Scratch
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """From edges between a ``node`` and a lower ``root``, each node's lowest reachable ``root``.
 
-    The lowest node of a component gets no row. Rounds grow with the logarithm of a component's
+    The lowest node of a component gets no row. Passes grow with the logarithm of a component's
     size, edges never multiply, and a node's neighbours meet only in a partial aggregate.
     """
     edges = scratch.keep(edges.distinct())
     while not _are_stars(edges):
-        before, edges = edges, scratch.keep(_small_star(_large_star(edges)))
+        before, edges = edges, scratch.keep(_small_star(_large_star(edges, scratch)))
         scratch.discard(before)
     return edges
 
@@ -23,9 +23,9 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hand every node's higher neighbours over to its lowest one."""
-    onward = _lowest(edges).withColumnRenamed("node", "root")
+    onward = scratch.keep(_lowest(edges).withColumnRenamed("node", "root"))
     return edges.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 

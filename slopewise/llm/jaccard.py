@@ -128,11 +128,11 @@ def _screened(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
     return conclude(blocks, ranks, screen.describe, schema)
 
 
-def _first_regions(nodes: DataFrame) -> DataFrame:
+def _first_regions(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     holders = nodes.selectExpr("node", "explode(rare) AS shingle")
     elected = holders.groupBy("shingle").agg(F.expr("min(node) AS pivot"), F.expr("count(*) AS n"))
     pivots = (
-        holders.join(elected.where("n > 1"), "shingle")
+        holders.join(scratch.keep(elected.where("n > 1")), "shingle")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_set(pivot)) AS pivots"))
     )
@@ -159,7 +159,8 @@ def _groups(
             .agg(F.expr("count(*) AS copies"), F.expr("min(key) AS key"), *same)
             .withColumn("node", F.monotonically_increasing_id())
         )
-        linked = scratch.keep(join_regions(_first_regions(nodes), threshold, region_sets, scratch))
+        members = _first_regions(nodes, scratch)
+        linked = scratch.keep(join_regions(members, threshold, region_sets, scratch))
         roots = connected_components(linked.where("root < node").select("node", "root"), scratch)
         classes = scratch.keep(
             nodes.join(roots, "node", "left")
@@ -169,7 +170,7 @@ def _groups(
                 "copies - 1 + coalesce(links, 0) AS n_links",
             )
         )
-        firsts = classes.groupBy("root").agg(F.expr("min(key) AS first"))
+        firsts = scratch.keep(classes.groupBy("root").agg(F.expr("min(key) AS first")))
         grouped = sets.where("NOT alone").join(classes.drop("key").join(firsts, "root"), "digest")
         alone = sets.where("alone").selectExpr("key", "n_shingles", "0L AS n_links", "key AS first")
         return settle(alone.union(grouped.select(alone.columns)))

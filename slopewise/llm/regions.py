@@ -8,7 +8,8 @@ sets in this *window* are copied to a two-sided region for that pair of cells. E
 thus lands in exactly one new region, and the new regions are split in turn (Jacox and Samet, 2008).
 
 Pivots cannot separate sets that are all about equally far apart, such as many edits of one text. A
-region that a split has hardly made smaller is cut into tiles by hash, which is just as exact.
+region that a split has hardly made smaller is cut into tiles by hash, which is just as exact. Its
+sets are copied as their small differences from a pivot, which differ from each other as they do.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,36 +78,41 @@ def _final_regions(
 
         crowded = crowded.where("left_load > 0 AND right_load > 0")
         stuck, divisible = crowded.agg(F.count_if(is_stuck), F.count_if(~is_stuck)).first()
-        members = members.drop("parent_load")
+        if not stuck + divisible:
+            return
+        members = _with_pivots(members.drop("parent_load"), crowded, scratch)
         if stuck:
-            yield _route(_tiles(members.join(crowded.where(is_stuck), "region"), region_sets))
+            yield _route(_tiles(members.where(is_stuck), region_sets))
         if not divisible:
             return
-        members = _route(_voronoi_cells(members.join(crowded.where(~is_stuck), "region"), distance))
+        members = _route(_voronoi_cells(members.where(~is_stuck), distance))
+
+
+def _with_pivots(members: DataFrame, regions: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of ``regions``, with its columns and the sets of a few as ``pivots``."""
+    draws = (F.min_by("shingles", F.xxhash64("region", "node", F.lit(n))) for n in range(_PIVOTS))
+    by_region = members.join(regions, "region").groupBy(regions.columns)
+    return members.join(scratch.keep(by_region.agg(F.array(*draws).alias("pivots"))), "region")
 
 
 def _voronoi_cells(members: DataFrame, distance: float) -> DataFrame:
     """Add each member's nearest pivot as ``home``, and the pivots in its window as ``reach``."""
-    draws = (F.min_by("shingles", F.xxhash64("region", "node", F.lit(n))) for n in range(_PIVOTS))
-    pivots = members.groupBy("region").agg(F.array(*draws).alias("pivots"))
     union = "size(array_union(shingles, pivot))"
     nearest_first = f"""
         sort_array(transform(pivots, (pivot, cell) -> struct(
             2 - (n_shingles + size(pivot)) / {union} AS away, xxhash64(region, node, cell), cell)))
     """
     window = f"filter(cells, other -> other.away <= cells[0].away + {2 * distance + 1e-9}D)"
-    return (
-        members.join(pivots, "region")
-        .withColumn("cells", F.expr(nearest_first))
-        .selectExpr("*", "cells[0].cell AS home", f"{window}.cell AS reach")
-    )
+    placed = members.withColumn("cells", F.expr(nearest_first))
+    return placed.selectExpr("*", "cells[0].cell AS home", f"{window}.cell AS reach")
 
 
 def _tiles(members: DataFrame, region_sets: int) -> DataFrame:
     """Add a ``home`` by hash, and as ``reach`` all the homes of the opposite side."""
     left, right = (f"int(ceil(2 * {side}_load / {region_sets:d}))" for side in ("left", "right"))
     return members.selectExpr(
-        "*",
+        "* EXCEPT (shingles)",
+        "array_except(shingles, pivots[0]) || array_except(pivots[0], shingles) AS shingles",
         f"int(pmod(xxhash64(region, node), if(side = 2, {right}, {left}))) AS home",
         f"sequence(0, if(side = 2, {left}, {right}) - 1) AS reach",
     )
@@ -128,9 +135,10 @@ def _link(region: pa.Table, threshold: Fraction) -> pa.Table:
         region[name].to_numpy() for name in ("side", "node", "copies", "n_shingles")
     )
     left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
-    common = _overlaps(region["shingles"], left, right)
-    union = sizes[left, None] + sizes[right] - common
-    linked = threshold.denominator * common >= threshold.numerator * union
+    listed = pc.list_value_length(region["shingles"]).to_numpy()
+    differing = listed[left, None] + listed[right] - 2 * _overlaps(region["shingles"], left, right)
+    common = (sizes[left, None] + sizes[right] - differing) // 2
+    linked = threshold.denominator * common >= threshold.numerator * (common + differing)
     linked &= _overlaps(region["met_in"], left, right) == 0
     rows, columns = np.nonzero(linked if side[0] else np.triu(linked, 1))
     ends = np.concatenate([left[rows], right[columns]])
