@@ -66,10 +66,11 @@ def _narrow(frames: DataFrame, width: str) -> DataFrame:
     )
 
 
-def _shared(frames: DataFrame) -> DataFrame:
+def _shared(frames: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows whose frame another line has too, with a deletion in at least one of them."""
     holders = frames.groupBy("frame").agg(F.expr("count(*) > 1 AND max(cut) = 1 AS shared"))
-    return frames.join(holders.where("shared").hint("shuffle_hash"), "frame", "left_semi")
+    shared = scratch.keep(holders.where("shared"))
+    return frames.join(shared.hint("shuffle_hash"), "frame", "left_semi")
 
 
 def _candidates(texts: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
@@ -77,7 +78,7 @@ def _candidates(texts: DataFrame, distinct: DataFrame, scratch: Scratch) -> Data
     pairs = ", ".join(f"{cut}, {name}" for name, (cut, _) in _HALVES.items())
     halves = distinct.selectExpr("place", f"stack({len(_HALVES)}, {pairs}) AS (cut, frame)")
     wanted = scratch.keep(
-        _shared(halves)
+        _shared(halves, scratch)
         .groupBy("place")
         .agg(F.expr("collect_list(frame) AS frames"))
         .groupBy(F.expr("place.key AS key"))
@@ -97,11 +98,11 @@ def _near_copies(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     unframed = "0L AS frame", "line AS stretch", "0 AS at", "explode(array(0, 1)) AS cut"
     whole = candidates.selectExpr("place", "frames", *unframed)
     halves = _narrow(whole, _HALF).where("array_contains(frames, frame)").drop("frames")
-    variants = scratch.keep(
-        _narrow(_shared(_narrow(halves, _ROOT)), _ONE).selectExpr("frame AS variant", "place", "at")
-    )
+    deletions = _narrow(_shared(_narrow(halves, _ROOT), scratch), _ONE)
+    variants = scratch.keep(deletions.selectExpr("frame AS variant", "place", "at"))
+    earliest = scratch.keep(variants.groupBy("variant").agg(F.expr("min(place) AS earlier")))
     pairs = (
-        variants.join(variants.groupBy("variant").agg(F.expr("min(place) AS earlier")), "variant")
+        variants.join(earliest, "variant")
         .where("earlier < place")
         .groupBy("place", "earlier")
         .agg(F.expr("min(at) AS at"))
