@@ -1,8 +1,9 @@
 """Nearest-neighbour joins that never produce the pairs they reject.
 
 Start from ``exact``, which chooses between ``broadcast`` and ``partitioned``, or from
-``approximate``. These decide which items each query has to meet; ``cells`` brings them together in
-tasks of bounded size, and ``block`` is the arithmetic inside one task.
+``approximate``, which uses ``directory`` and ``calibration``. These decide which items each query
+has to meet; ``cells`` brings them together in tasks of bounded size, and ``block`` is the
+arithmetic inside one task.
 
 All of them use the same column names. Items have ``item`` (any sortable key; it breaks ties) and
 ``vector``; queries have ``query`` (a unique key) and ``vector``. Hits are

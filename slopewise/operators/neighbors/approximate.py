@@ -3,62 +3,59 @@
 Every item is filed under its nearest pivots, and a query scores only the lists that look closest.
 How many lists that must be depends on the data, so it is not a setting: when the index is built, a
 sample of typical queries is searched exactly, which shows the least number that reaches the
-accuracy asked for. That number is stored with the pivots and the lists' means, so a later query
-costs no exact scan and its hits do not depend on the queries beside it.
+accuracy asked for. That number is stored with the lists, so a later query costs no exact scan and
+its hits do not depend on the queries beside it.
+
+The number of lists grows with the items, without a limit. While there are few, their directory is
+broadcast. Beyond that, their means are the items of an index one level up, which may have a level
+above it in turn, and neither the driver nor any task holds them all.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED, uniform
-from slopewise.operators.batches import from_matrix, groups, sum_batches, to_lists, to_matrix
 from slopewise.operators.neighbors.broadcast import scan_items
-from slopewise.operators.neighbors.cells import Cells, measure, without_surplus_copies
+from slopewise.operators.neighbors.calibration import TRIAL_QUERIES, Accuracy, Trial, draw
+from slopewise.operators.neighbors.cells import Cells, Extent, measure, without_surplus_copies
+from slopewise.operators.neighbors.directory import (
+    ENTRY,
+    LISTS_PER_ITEM,
+    BroadcastDirectory,
+    Directory,
+)
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, Metric
 from slopewise.operators.neighbors.index import as_items
-from slopewise.session import across_cores, checkpoint, share, small_frame, together
-from slopewise.sources.outputs import Outputs
-
-_LISTS_PER_ITEM = 2
-_MAX_LEARNED_PIVOTS = 4_096
-_TRAINING_ROWS_PER_PIVOT = 8
-_CALIBRATION_QUERIES = 500
-_CALIBRATION_DEPTH = 16
-_SAFETY_DEVIATIONS = 4
-_ROWS_PER_STEP = 1_000
-
-_DIRECTORY = "list int, size double, mean array<double>, pivot array<double>, wanted int"
-
-
-@dataclass(frozen=True)
-class Accuracy:
-    """The ``share`` of hits that must be good.
+from slopewise.operators.summaries import vector_means
+from slopewise.session import checkpoint, small_frame, together
+from slopewise.sources.outputs import KeyedTable, Outputs, Table
 
-    A hit is good if it is no farther than the query's true k-th neighbour or, given a ``stretch``,
-    no farther than that multiple of the true Euclidean distance at its own rank.
-    """
+BROADCAST_LISTS_SETTING = "spark.slopewise.neighbors.broadcastLists"
+_DEFAULT_BROADCAST_LISTS = 4_096
+_LEAST_BROADCAST_LISTS = 8
 
-    share: float
-    stretch: float | None = None
+# The lists that an upper level misses are mostly the farthest wanted, which hold the fewest hits.
+_ROUTING = Accuracy(0.95)
+# An item may lie under any near pivot, since queries go by the means that result.
+_FILING = Accuracy(0.8, stretch=1.1)
+_FIRST_TRIAL_LISTS = 64
 
 
 class ListIndex:
     """Tables of ``item, vector, lists`` and of the lists, which any later job can search."""
 
     def __init__(self, outputs: Outputs, name: str):
+        self._spark = outputs.spark
         self._table = outputs.keyed_table(name, "item")
-        self._directory = outputs.table(f"{name}_directory")
+        self._entries = outputs.table(f"{name}_directory")
+        self._upper_level = partial(ListIndex, outputs, f"{name}_upper")
 
     def exists(self) -> bool:
         """Whether an index with any items has been built."""
-        return self._directory.common_value("wanted") is not None
+        return self._entries.common_value("wanted") is not None
 
     def build(
         self,
@@ -71,204 +68,142 @@ class ListIndex:
         seed: int = DEFAULT_SEED,
     ) -> None:
         """File stored ``item, vector`` rows so that searches like these reach ``accuracy``."""
-        spark = items.sparkSession
-        extent, asking = together(spark, lambda: measure(as_items(items)), queries.count)
-        learned = _learned_pivots(extent.rows)
-        sample, trial = together(
-            spark,
-            _draw(items, "item", learned * _TRAINING_ROWS_PER_PIVOT, seed, extent.rows).toArrow,
-            lambda: checkpoint(_draw(queries, "query", _CALIBRATION_QUERIES, seed, asking)),
+        extent, typical = together(
+            self._spark,
+            lambda: measure(as_items(items)),
+            lambda: checkpoint(draw(queries, "query", TRIAL_QUERIES, seed, queries.count())),
         )
-        pivots = _choose_pivots(to_matrix(sample["vector"]), learned)
         self.retire()
-        filed = self._table.replace(_filed(items, pivots))
         if not extent.rows:
+            self._table.replace(items.selectExpr("item", "vector", "array(0) AS lists"))
             return
-        truth = scan_items(trial, items, max(k, 1) * _CALIBRATION_DEPTH, metric, exclude_self)
-        directory, asked, found = together(
-            spark,
-            lambda: _Directory.of(filed, pivots),
-            trial.toArrow,
-            filed.select("item", "lists").join(F.broadcast(truth), "item").toArrow,
-        )
-        wanted = _lists_needed(directory, asked, found, max(k, 1), accuracy)
-        columns = (directory.numbers, directory.sizes, directory.means, pivots[directory.numbers])
-        lists = zip(*(column.tolist() for column in columns), strict=True)
-        self._directory.replace(small_frame(spark, ((*row, wanted) for row in lists), _DIRECTORY))
+        limit = int(self._spark.conf.get(BROADCAST_LISTS_SETTING, str(_DEFAULT_BROADCAST_LISTS)))
+        few_lists = math.isqrt(extent.rows) <= max(limit, _LEAST_BROADCAST_LISTS)
+        trial = Trial(typical, max(k, 1), accuracy, metric, exclude_self)
+        self._directory(few_lists).build(items, extent, trial, seed)
 
     def retire(self) -> None:
         """Empty the directory, so that the lists count as missing until they are built again."""
         if self.exists():
-            self._directory.replace(small_frame(self._directory.spark, [], _DIRECTORY))
+            self._entries.replace(small_frame(self._spark, [], ENTRY))
 
     def items(self) -> DataFrame:
         """The keys of the filed items."""
         return self._table.read().select("item")
 
     def update(self, items: DataFrame, removed: DataFrame) -> None:
-        """File new ``items`` under the stored pivots, and take out the other ``removed`` keys."""
-        lists = self._directory.read().toArrow().sort_by("list")
-        filed = _filed(items, to_matrix(lists["pivot"]), lists["list"].to_numpy())
-        self._table.upsert(filed, clearing=removed)
-        sizes = self._table.read().selectExpr("explode(lists) AS list").groupBy("list").count()
-        recounted = self._directory.read().join(sizes, "list", "left")
-        self._directory.replace(
-            recounted.withColumn("size", F.expr("double(coalesce(count, 0))")).drop("count")
-        )
+        """File new ``items`` in the stored lists, and take out the other ``removed`` keys."""
+        directory = self._stored_directory()
+        self._table.upsert(directory.file(items), clearing=removed)
+        directory.recount()
+
+    def remove(self, removed: DataFrame) -> None:
+        """Take out the items with these keys."""
+        self.update(self._table.read().limit(0), removed)
 
     def search(
         self, queries: DataFrame, k: int, metric: Metric = EUCLIDEAN, exclude_self: bool = False
     ) -> DataFrame:
         """``k`` different near items, at their true distances, for each of the ``queries``."""
-        spark = queries.sparkSession
         items = self._table.read().selectExpr("*", "'' AS pool")
         extent = measure(items)
         if not extent.rows or k < 1:
             return scan_items(queries.limit(0), items, k, metric, exclude_self)
 
-        lists = self._directory.read().where("size > 0").drop("pivot").toArrow().sort_by("list")
-        if not lists.num_rows:
-            raise LookupError(f"{self._table.path} is out of date and must be built again")
-        numbers, sizes = lists["list"].to_numpy(), lists["size"].to_numpy()
-        directory = _Directory(numbers, sizes, to_matrix(lists["mean"]))
-        wanted = lists["wanted"][0].as_py()
-        if directory.sizes.max() > extent.block_rows:
+        routed = self._stored_directory().route(queries, k + exclude_self)
+        if not self._entries.read().where(f"size > {extent.block_rows}").isEmpty():
             items = without_surplus_copies(items, k + exclude_self, extent)
-        shared_directory = share(spark, directory)
-
-        @F.arrow_udf("array<int>")
-        def lists_to_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lists = shared_directory()
-            for vectors in batches:
-                yield lists.choose(to_matrix(vectors), wanted, k + exclude_self)
-
-        skip = "array(query)" if exclude_self else "cast(array() AS array<int>)"
-        routed = across_cores(queries, "query").withColumn("lists", lists_to_score("vector"))
         filed = items.selectExpr("*", "explode(lists) AS cell")
         routed, cells = together(
-            spark, partial(checkpoint, routed), lambda: Cells(filed, metric, extent.block_rows)
+            self._spark,
+            partial(checkpoint, routed),
+            partial(Cells, filed, metric, extent.block_rows),
         )
+        skip = "array(query)" if exclude_self else "cast(array() AS array<int>)"
         probe = ("query", "vector", f"{k:d} AS k", f"{skip} AS skip", "'' AS pool")
         return cells.search(routed.selectExpr(*probe, "explode(lists) AS cell"))
 
+    def _stored_directory(self) -> Directory:
+        has_pivots = self._entries.common_value("pivot") is not None
+        if not has_pivots and not self.exists():
+            raise LookupError(f"{self._table.path} is out of date and must be built again")
+        return self._directory(few_lists=has_pivots)
 
-def _filed(items: DataFrame, pivots: np.ndarray, numbers: np.ndarray | None = None) -> DataFrame:
-    """Add the ``lists`` of each item's nearest pivots, which go by ``numbers`` or by position."""
-    numbers = np.arange(len(pivots), dtype=np.int32) if numbers is None else numbers
-    shared_pivots = share(items.sparkSession, pivots)
-
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        targets = shared_pivots()
-        for vectors in batches:
-            yield from_matrix(numbers[_closest(to_matrix(vectors), targets, _LISTS_PER_ITEM)])
-
-    return items.select("item", "vector", nearest_pivots("vector").alias("lists"))
-
-
-@dataclass(frozen=True)
-class _Directory:
-    """The numbers, sizes and mean vectors of the lists that hold any item."""
-
-    numbers: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-
-    @classmethod
-    def of(cls, items: DataFrame, pivots: np.ndarray) -> "_Directory":
-        lists, width = pivots.shape
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            vectors = to_matrix(batch["vector"])
-            filed = to_matrix(batch["lists"]).astype(np.int64)
-            return sum(_sizes_and_sums(vectors, column, lists) for column in filed.T)
-
-        table = sum_batches(items.select("vector", "lists"), of_batch, (lists, width + 1))
-        used = np.flatnonzero(table[:, 0])
-        return cls(used.astype(np.int32), table[used, 0], table[used, 1:] / table[used, :1])
-
-    def choose(self, points: np.ndarray, count: int, least_items: int) -> pa.ListArray:
-        """Each point's ``count`` closest lists, and more until they surely hold ``least_items``."""
-        entries = least_items * _LISTS_PER_ITEM
-        closest = _closest(points, self.means, max(count, entries))
-        earlier = np.cumsum(self.sizes[closest], axis=1) - self.sizes[closest]
-        rows, places = np.nonzero((np.arange(closest.shape[1]) < count) | (earlier < entries))
-        return to_lists(rows, pa.array(self.numbers[closest[rows, places]]), len(points))
-
-
-def _lists_needed(
-    directory: _Directory, queries: pa.Table, truth: pa.Table, k: int, accuracy: Accuracy
-) -> int:
-    """The fewest lists with which the trial queries beat ``accuracy`` by a safe margin."""
-    if not truth.num_rows:
-        return len(directory.numbers)
-    truth = truth.sort_by("rank")
-    distances = truth["distance"].to_numpy()
-    filed = np.searchsorted(directory.numbers, to_matrix(truth["lists"]))
-    order = _closest(to_matrix(queries["vector"]), directory.means, len(directory.means))
-    turns = dict(zip(queries["query"].to_pylist(), np.argsort(order, axis=1) + 1, strict=True))
-
-    needs = []
-    for query, rows in groups(truth["query"]):
-        distance, found_at = distances[rows], turns[query][filed[rows]].min(axis=1)
-        exact = distance[:k]
-        limits = exact * accuracy.stretch if accuracy.stretch else np.full_like(exact, exact[-1])
-        needs += [np.sort(found_at[distance <= limit])[rank] for rank, limit in enumerate(limits)]
-
-    deviation = math.sqrt(accuracy.share * (1 - accuracy.share) / _CALIBRATION_QUERIES)
-    target = min(1.0, accuracy.share + _SAFETY_DEVIATIONS * deviation)
-    return int(np.quantile(needs, target, method="higher"))
-
-
-def _learned_pivots(items: int) -> int:
-    return min(_MAX_LEARNED_PIVOTS, math.isqrt(items))
-
-
-def _draw(rows: DataFrame, key: str, count: int, seed: int, total: int) -> DataFrame:
-    """``count`` random rows out of ``total``, most of which are dropped before the sort."""
-    draw = uniform(seed, key, key)
-    likely = rows.where(f"{draw} * {total}L < {2 * count + 100}")
-    return likely.select(key, "vector").orderBy(F.expr(draw)).limit(count)
+    def _directory(self, few_lists: bool) -> Directory:
+        if few_lists:
+            return BroadcastDirectory(self._entries, self._table)
+        return _IndexedDirectory(self._entries, self._table, self._upper_level())
 
 
-def _choose_pivots(sample: np.ndarray, learned: int) -> np.ndarray:
-    """Cluster means of the sample, and a point on either side of its centre along every axis.
+class _IndexedDirectory(Directory):
+    """``n ** (2/3)`` lists for ``n`` items, whose means are looked up in an ``upper`` index.
 
-    The means suit clumped data. Sparse or evenly spread vectors have no clumps; they end up under
-    the axes of their largest elements, which is what their near neighbours share with them.
+    The lists of both levels then grow with the cube root of ``n``. Entries hold no vectors.
     """
-    if not len(sample):
-        return sample
-    means = sample[:learned]
-    for _ in range(2):
-        table = _sizes_and_sums(sample, _closest(sample, means, 1)[:, 0], len(means))
-        table = table[table[:, 0] > 0]
-        means = table[:, 1:] / table[:, :1]
-    centre = sample.mean(axis=0)
-    steps = np.eye(sample.shape[1]) * np.abs(sample - centre).max(axis=1).mean()
-    return np.vstack([means, centre + steps, centre - steps])
-
-
-def _sizes_and_sums(vectors: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
-    columns = [np.ones(len(vectors)), *np.ascontiguousarray(vectors.T)]
-    return np.column_stack([np.bincount(labels, column, count) for column in columns])
 
-
-def _closest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    """For each point its ``count`` closest targets, closest first and the lower on ties.
-
-    Scores are compared in single precision, which hides the last digits, in which a matrix
-    product depends on the rows that share its batch.
-    """
-    squares = np.square(targets).sum(axis=1)
-    closest = np.empty((len(points), min(count, len(targets))), dtype=np.int32)
-    for start in range(0, len(points), _ROWS_PER_STEP):
-        step = slice(start, start + _ROWS_PER_STEP)
-        scores = (squares - 2 * points[step] @ targets.T).astype(np.float32)
-        if count > 32:
-            closest[step] = np.argsort(scores, axis=1, kind="stable")[:, :count]
-            continue
-        for place in range(closest.shape[1]):
-            closest[step, place] = scores.argmin(axis=1)
-            scores[np.arange(len(scores)), closest[step, place]] = np.inf
-    return closest
+    def __init__(self, entries: Table, filed: KeyedTable, upper: ListIndex):
+        super().__init__(entries, filed)
+        self._upper = upper
+
+    def build(self, items: DataFrame, extent: Extent, trial: Trial, seed: int) -> None:
+        drawn = items.where(f"{uniform(seed, 'pivot', 'item')} * cbrt({extent.rows}L) < 1")
+        # A list is numbered by the hash of its pivot, so all copies of a vector open only one.
+        pivots = drawn.groupBy(F.expr("hash(vector) AS item")).agg(F.expr("min(vector) AS vector"))
+        asking = items.selectExpr("xxhash64(item) AS query", "vector")
+        self._upper.build(checkpoint(pivots), asking, LISTS_PER_ITEM, _FILING, seed=seed)
+        filed = self._filed.replace(self.file(items))
+
+        members = filed.selectExpr("explode(lists) AS item", "vector")
+        lists = checkpoint(vector_means(members, "item", "vector", extent.width).drop("total"))
+        means = lists.selectExpr("item", "mean AS vector")
+        wanted = _lists_needed(trial, checkpoint(trial.truth(filed)), means)
+        self._upper.build(means, trial.queries, wanted, _ROUTING, seed=seed)
+        entries = lists.selectExpr("item AS list", "double(vectors) AS size", f"{wanted} AS wanted")
+        no_entries = small_frame(self._spark, [], ENTRY)
+        self._entries.replace(no_entries.unionByName(entries, allowMissingColumns=True))
+
+    def file(self, items: DataFrame) -> DataFrame:
+        asking = items.selectExpr("item AS query", "vector")
+        closest = self._upper.search(asking, LISTS_PER_ITEM)
+        return _with_lists(asking, closest).withColumnRenamed("query", "item")
+
+    def route(self, queries: DataFrame, least_items: int) -> DataFrame:
+        wanted, least = self._entries.common_value("wanted"), least_items * LISTS_PER_ITEM
+        queries = checkpoint(queries.select("query", "vector"))
+        closest = self._upper.search(queries, max(wanted, least))
+        if least > wanted:
+            earlier = "sum(size) OVER (PARTITION BY query ORDER BY rank) - size AS earlier"
+            sized = closest.join(self._entries.read().selectExpr("list AS item", "size"), "item")
+            closest = sized.selectExpr("*", earlier).where(f"rank <= {wanted} OR earlier < {least}")
+        return _with_lists(queries, closest)
+
+    def recount(self) -> None:
+        """Lists that have lost all their items are closed, so that no query is sent to them."""
+        entries = checkpoint(self._recounted())
+        emptied = entries.where("size = 0").selectExpr("list AS item")
+        if not emptied.isEmpty() and self._upper.exists():
+            self._upper.remove(emptied)
+        self._entries.replace(entries.where("size > 0"))
+
+
+def _with_lists(queries: DataFrame, closest: DataFrame) -> DataFrame:
+    return queries.join(closest.groupBy("query").agg(F.expr("collect_list(item) lists")), "query")
+
+
+def _lists_needed(trial: Trial, truth: DataFrame, means: DataFrame) -> int:
+    """Rank ever more lists for the trial's queries, until the number they need is among them."""
+    holders = truth.selectExpr("query", "rank", "distance", "explode(lists) AS item")
+    depth = _FIRST_TRIAL_LISTS
+    while True:
+        turns = scan_items(trial.queries, means, depth).selectExpr("query", "item", "rank AS turn")
+        found = (
+            holders.join(turns, ["query", "item"], "left")
+            .groupBy("query", "rank", "distance")
+            .agg(F.expr(f"coalesce(min(turn), {depth + 1}) AS turn"))
+            .toArrow()
+        )
+        if not found.num_rows:
+            return means.count()
+        if (wanted := trial.lists_needed(found)) <= depth:
+            return wanted
+        depth *= 8

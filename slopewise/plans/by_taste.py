@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.operators.features import SLOPE_ATTRIBUTES
 from slopewise.operators.history import History, segment_counts
-from slopewise.operators.neighbors.approximate import Accuracy, ListIndex
+from slopewise.operators.neighbors.approximate import ListIndex
+from slopewise.operators.neighbors.calibration import Accuracy
 from slopewise.operators.recommenders import DEFAULT_COUNT, Wish, by_taste
 from slopewise.operators.refresh import RecommendationStore
 from slopewise.operators.serving import TasteServer

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from slopewise.cli import jobs
-from slopewise.operators.neighbors import approximate
-from slopewise.operators.neighbors.approximate import Accuracy, ListIndex
+from slopewise.operators.neighbors import approximate, calibration
+from slopewise.operators.neighbors.approximate import BROADCAST_LISTS_SETTING, ListIndex
+from slopewise.operators.neighbors.calibration import Accuracy
 from slopewise.plans import activity, guides
 from slopewise.retrieval.index import GuideIndex
 from slopewise.sources.inputs import read_input
-from tests.support import brute_force, grouped, rows, six_decimals, stated, stop_at
+from tests.support import brute_force, grouped, rows, settings, six_decimals, stated, stop_at
 
 
 @pytest.mark.parametrize(
@@ -46,7 +47,10 @@ def test_guide_search_reaches_its_recall_and_later_questions_reuse_it(spark, dat
     assert [row[:2] for row in found] == sorted(row[:2] for row in exact)
     assert np.mean([row[-1] >= lowest[row[0]] for row in found]) >= 0.8
     some = read_input(spark, data_dir, "guide_questions").where("question_id < 9").repartition(5)
-    with patch.object(approximate, "scan_items", None):
+    with (
+        patch.object(approximate, "scan_items", None),
+        patch.object(calibration, "scan_items", None),
+    ):
         again = rows(GuideIndex(outputs).search_approximately(some, 5))
     assert again == [row for row in found if row[0] < 9]
 
@@ -80,6 +84,61 @@ def test_held_out_queries_get_all_rows_among_many_copies(spark, as_if_large, out
     assert sum(d <= farthest[query] for query, _, _, d in found) >= 0.9 * len(found)
 
 
+def vectors(spark, points, key="item"):
+    values = [(number, vector.tolist()) for number, vector in points.items()]
+    return spark.createDataFrame(values, f"{key} bigint, vector array<double>")
+
+
+def assert_recall(found, queries, points, k):
+    exact = brute_force(queries, points, k)
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert all(d == six_decimals(np.linalg.norm(queries[q] - points[i])) for q, _, i, d in found)
+    farthest = {query: distance for query, _, _, distance in exact}
+    assert sum(d <= farthest[query] for query, _, _, d in found) >= 0.9 * len(found)
+
+
+def test_lists_too_many_to_broadcast_get_an_upper_level_and_follow_updates(spark, outputs):
+    random = np.random.default_rng(1)
+    points = dict(enumerate(random.normal(size=(3_000, 8))))
+    points |= {key: points[0] for key in range(1_000)}
+    typical, later = (dict(enumerate(random.normal(size=(size, 8)))) for size in (500, 150))
+    with settings(spark, {BROADCAST_LISTS_SETTING: "16"}):
+        ListIndex(outputs, "lists").build(
+            vectors(spark, points), vectors(spark, typical, "query"), 3, Accuracy(0.9)
+        )
+
+    entries = outputs.table("lists_directory")
+    assert entries.read().count() > 100 > 4 * entries.common_value("wanted")
+    assert outputs.table("lists_upper_directory").read().count() <= 16 + 2 * 8
+    index, queries = ListIndex(outputs, "lists"), vectors(spark, later, "query")
+    found = rows(index.search(queries, 3))
+    assert_recall(found, later, points, 3)
+    assert rows(index.search(queries.where("query < 9"), 3)) == found[:27]
+
+    gone = {key: vector for key, vector in points.items() if vector[0] > -1}
+    new = {5_000 + key: vector - 2 for key, vector in enumerate(random.normal(size=(30, 8)))}
+    with stop_at("lists_directory"):
+        index.update(vectors(spark, new), vectors(spark, gone))
+    index.update(vectors(spark, new), vectors(spark, gone))
+
+    left = {key: vector for key, vector in (points | new).items() if key not in gone}
+    assert len(rows(index.search(queries, 3))) == 3 * len(later)
+    assert_recall(rows(index.search(vectors(spark, left, "query"), 3)), left, left, 3)
+    index.remove(vectors(spark, left))
+    assert not index.exists() and rows(index.search(queries, 3)) == []
+
+
+def test_guide_search_reaches_its_recall_with_two_levels(spark, data_dir):
+    exact = stated(data_dir, "guide_vector_search")
+    lowest = {row.question_id: row.score for row in exact if row.rank == 5}
+
+    with settings(spark, {BROADCAST_LISTS_SETTING: "12"}):
+        found = rows(guides.approx_guide_search(spark, data_dir))
+
+    assert [row[:2] for row in found] == sorted(row[:2] for row in exact)
+    assert np.mean([row[-1] >= lowest[row[0]] for row in found]) >= 0.8
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_persona_estimates(spark, request, tables):
     folder = request.getfixturevalue(tables)
