@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.llm import (
+    centroids,
     decontamination,
+    filter_audit,
     jaccard,
     language,
     licenses,
     lines,
+    main_text,
     mixing,
     pitman_yor,
     quality,
@@ -125,3 +128,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix as large as the corpus takes each document; sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of 40 clusters every usable 64-number embedding is in, and how tight those are."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found = centroids.cluster_embeddings(embeddings, clusters=40, width=64)
+    return found.members.join(F.broadcast(found.summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the standard filters remove from each source in every order, and at what cost."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    labels = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return filter_audit.audit_filters(docs, labels=labels).drop("filter")

@@ -12,7 +12,14 @@ from tests.support import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.similar_documents, jobs.quality_verdicts, jobs.benchmark_overlap]
+    "job",
+    [
+        jobs.similar_documents,
+        jobs.quality_verdicts,
+        jobs.benchmark_overlap,
+        jobs.embedding_clusters,
+        jobs.filter_interactions,
+    ],
 )
 def test_fixed_results_match_their_sql(spark, data_dir, job):
     columns, expected = run_sql(data_dir, stated_sql(job.__name__))
