@@ -13,7 +13,7 @@ share are taken further, which drops no variant that could join. All of it is bu
 Lines end at line feeds and are ordered by document id, then position. A line goes even if the
 earlier one goes too. Blank lines always stay, and null or empty texts are left as they are. Lines
 of any length are compared whole. Rows with the same id and text count as one document and get the
-same result; other rows with one id are ordered by a hash of their text.
+same result; other rows with one id are ordered by a hash of their text. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.frames import DOCUMENT_KEY, Scratch, keyed_rows, settle
 
-MIN_CHARS = 20
-
 # How many of the ``size + 1`` positions of a deletion one frame leaves open, step by step.
 _HALF, _ROOT, _ONE = "int(size / 2) + 1", "int(sqrt(size)) + 1", "1"
 
@@ -123,8 +121,8 @@ def _near_copies(candidates: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Per document ``key`` that loses lines: their numbers, and how many are only near copies."""
-    if max_edits not in (0, 1) or min_chars < 2:
-        raise ValueError("max_edits must be 0 or 1, and min_chars at least 2")
+    if max_edits not in (0, 1):
+        raise ValueError("max_edits must be 0 or 1")
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
     frames = (f"{_half_frame(*which)} AS {name}" for name, which in _HALVES.items())
     with Scratch(docs.sparkSession) as scratch:
@@ -162,14 +160,12 @@ def _rewritten(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     )
 
 
-def report_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = MIN_CHARS
-) -> DataFrame:
+def report_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
     """Report ``doc_id``, the lines that go, and the ``text`` that is left.
 
     ``removed`` has their numbers from 0; ``n_exact`` of them equal an earlier line, and ``n_near``
-    are only within ``max_edits`` (0 or 1) of one. An edit changes the sense of a short line, so
-    lines of fewer than ``min_chars`` characters match exact copies only.
+    are only within ``max_edits`` (0 or 1) of one. That holds for lines of every length, unless
+    ``min_chars`` asks that shorter ones match exact copies only.
     """
     return (
         _rewritten(docs.select("doc_id", "text"), max_edits, min_chars)
@@ -180,12 +176,24 @@ def report_repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_chars: int = 1,
+    least_share: float = 0.0,
+    least_words: int = 1,
 ) -> DataFrame:
-    """``docs`` without the lines that repeat, and without the documents that this leaves blank."""
+    """``docs`` without the lines that repeat, and without the remnants that this leaves.
+
+    A document that loses lines goes if less than ``least_share`` of its bytes or fewer than
+    ``least_words`` words remain; by default, if it is left blank.
+    """
+    enough = (
+        f"octet_length(text) >= {least_share!r} * octet_length(row.text)"
+        f" AND size(split(' ' || text, r'\\s\\S', {least_words + 1:d})) > {least_words:d}"
+    )
     return (
         _rewritten(docs, max_edits, min_chars)
-        .where("removed IS NULL OR size(filter(lines, line -> line RLIKE r'\\S')) > size(removed)")
+        .where(f"removed IS NULL OR {enough}")
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
     )

@@ -48,7 +48,7 @@ def edited_lines():
     return [(1000 - at, "\n".join(lines[at : at + 7])) for at in range(0, len(lines), 7)]
 
 
-@pytest.mark.parametrize("max_edits, min_chars", [(1, 2), (1, 5), (0, 2)])
+@pytest.mark.parametrize("max_edits, min_chars", [(1, 1), (1, 2), (1, 5), (0, 2)])
 def test_removes_just_the_lines_that_an_earlier_one_is_close_to(spark, max_edits, min_chars):
     docs = edited_lines()
     found = report_repeated_lines(frame(spark, docs), max_edits, min_chars)
@@ -73,3 +73,11 @@ def test_no_documents_give_no_rows(spark):
     assert report_repeated_lines(frame(spark, [])).collect() == []
     with pytest.raises(ValueError):
         report_repeated_lines(frame(spark, []), max_edits=2)
+
+
+def test_short_lines_match_by_default_and_remnants_can_be_dropped(spark):
+    long = prose(1, 30)
+    texts = [f"Share!\n{long}", "Share.\n one  two", f"{long}\nthree four", "Share?\nfive-or-six"]
+    docs = frame(spark, list(enumerate([*texts, "untouched"])))
+    kept = drop_repeated_lines(docs, least_share=0.5, least_words=2).select("doc_id", "text")
+    assert rows(kept) == [(0, texts[0]), (1, " one  two"), (4, "untouched")]
