@@ -2,7 +2,8 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again
 by the next one, so a lost executor repeats at most one stage. All stages return the columns of
-``documents``; the last repeats rows, and numbers the copies in ``epoch``.
+``documents``; the last repeats rows, and numbers the copies in ``epoch``. Every stage takes texts
+of any length whole, gives no rows for no rows, and passes on other columns whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,27 @@ from slopewise.llm.jaccard import drop_near_duplicates
 from slopewise.llm.jobs import SOURCE_WEIGHTS, read_table
 from slopewise.llm.lines import drop_repeated_lines
 from slopewise.llm.mixing import cyclic_weights, mix_sources
-from slopewise.llm.quality import drop_low_quality
+from slopewise.llm.quality import MIN_WORDS, drop_low_quality
 from slopewise.sources.outputs import Outputs
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a standard quality rule rejects, null and empty ones among them."""
+    """Drop the documents that a standard quality rule rejects, null and empty ones among them.
+
+    Repeated rows are judged alike.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines within one edit of an earlier line, and drop documents that lose all theirs.
+    """Cut the lines within one edit of an earlier line, and drop the remnants that this leaves.
 
-    ``n_chars``, if there is such a column, becomes the length of what is left.
+    What is left of a near copy no longer resembles its original. So a document goes if it loses
+    more than half of its text, or is cut below the quality rules' least length. Null and blank
+    texts stay as they are, and rows with the same id and text are cut alike. ``n_chars``, if there
+    is such a column, becomes the length of what is left.
     """
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs, least_share=0.5, least_words=MIN_WORDS)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -42,14 +49,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words, or all, of an item of ``benchmark``."""
+    """Drop the documents that hold ten consecutive words, or all, of an item of ``benchmark``.
+
+    Null and empty texts hold none and stay. Repeated rows are judged alike.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many words as there are, from sources that weigh 5, 2 and 1 in turn.
 
-    Null is the last source. No document is taken more than three times.
+    Null is the last source, and a null text has no words. No document is taken more than three
+    times, and repeated rows equally often. ``epoch`` replaces any column of that name.
     """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
