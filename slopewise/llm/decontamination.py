@@ -7,19 +7,20 @@ for one broadcast is dealt into instalments, each of which takes a pass of its o
 Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A to Z in lower
 case. An item with fewer words than a window, but with some, is one window. Null and empty texts
 have no words, on either side. Repeated items count once; an item without an id marks words but is
-not listed. Texts of any length are scanned whole, and repeated documents each on their own.
+not listed. Texts of any length are scanned whole, and repeated documents each on their own. An
+empty table gives no rows, and an empty benchmark no hits.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import settle, text_function
+from slopewise.llm.frames import keyed_rows, settle, text_function
 from slopewise.llm.words import ALPHANUMERIC, Words, covered, ranges
 from slopewise.operators.batches import to_lists, whole
 
@@ -29,7 +30,7 @@ INSTALMENT_BYTES = 8 << 20
 _SPAN = "struct<first_word long, end_word long, start long, end long>"
 _SIEVE_BITS = 22
 
-# Joins the spans of two passes, which may overlap or touch.
+# Joins the spans of the first pass and of the later ones, which may overlap or touch.
 _MERGED_SPANS = """
     aggregate(sort_array(spans || found.spans), slice(spans, 1, 0), (merged, span) ->
         CASE WHEN try_element_at(merged, -1).end_word >= span.first_word
@@ -120,18 +121,29 @@ def _scan(docs: DataFrame, benchmark: DataFrame, width: int, instalment_bytes: i
     instalments = math.ceil(size / instalment_bytes)
     fields = f"n_words long, spans array<{_SPAN}>, item_ids array<{dict(items.dtypes)['item_id']}>"
 
-    scanned = docs.selectExpr("struct(*) AS row")
-    for number in range(instalments):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), instalments) == number)
+    def found(instalment: int) -> Column:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), instalments) == instalment)
         scan = text_function(docs.sparkSession, WindowSet(part.toArrow(), width).scan, fields)
-        found = scan("row.text").alias("found")
-        if number == 0:
-            scanned = scanned.select("row", found).select("row", "found.*")
-        else:
-            # Settling lets an executor hold one instalment at a time.
-            merged = f"{_MERGED_SPANS} AS spans", "item_ids || found.item_ids AS item_ids"
-            scanned = settle(scanned).select("*", found).selectExpr("row", "n_words", *merged)
-    return scanned
+        return scan("row.text").alias("found")
+
+    rows = keyed_rows(docs)
+    scanned = rows.select("*", found(0)).select("key", "row", "found.*")
+    if instalments == 1:
+        return scanned
+    # Settling lets an executor hold one instalment at a time. Only keys and hits are stored.
+    hits = (
+        settle(rows.select("key", found(number)).where("size(found.spans) > 0").distinct())
+        for number in range(1, instalments)
+    )
+    gathered = (f"flatten(collect_list(found.{name})) AS {name}" for name in ("spans", "item_ids"))
+    by_document = reduce(DataFrame.union, hits).groupBy("key")
+    further = by_document.agg(F.struct(*map(F.expr, gathered)).alias("found"))
+    return scanned.join(further, "key", "left").selectExpr(
+        "row",
+        "n_words",
+        f"coalesce({_MERGED_SPANS}, spans) AS spans",
+        "coalesce(item_ids || found.item_ids, item_ids) AS item_ids",
+    )
 
 
 def find_contamination(
