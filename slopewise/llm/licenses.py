@@ -1,104 +1,90 @@
 """Recognise licences by the digest of their canonical wording.
 
-The canonical form of a text, after the SPDX matching guidelines, has no case, punctuation, spacing,
-list markers or copyright lines, and one spelling of each word. Its SHA-256 is joined to those of
-the known licences. That is done for the entire document and, since notices stand within longer
-texts, for each entire paragraph and line. A match is exact: one changed word makes another licence.
-
-A null or empty text, like one of nothing but punctuation and copyright lines, matches nothing, on
-either side. Texts of any length are hashed whole. Repeated rows get the same result, and a wording
-that is known under several ids reports them all.
+The SHA-256 of a text's canonical form (see ``wording``) is joined to those of the known licences.
+That is done for the entire document and, since licences and notices stand within longer texts, for
+each entire line and each run of entire paragraphs. Of these, only those that begin like a known
+wording and have its length can match, so no others are hashed. A match is exact: one changed word
+makes another licence.
+
+A null or empty text, like one of nothing but punctuation and copyright statements, matches nothing,
+on either side. Texts of any length are read whole. Repeated rows get the same result, and a wording
+that is known under several ids reports them all. An empty table gives no rows.
 """
 
 import hashlib
-import re
-import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.llm.frames import DOCUMENT_KEY, settle, text_function
 from slopewise.llm.known_licenses import known_texts
+from slopewise.llm.wording import Wording
+from slopewise.llm.words import ranges, run_starts
+from slopewise.operators.batches import to_lists
 from slopewise.session import small_frame
 
-# Spellings that mean the same in a licence, each with the one that stands for it.
-_SPELLINGS = {
-    "&": "and",
-    "acknowledgement": "acknowledgment",
-    "analogue": "analog",
-    "analyse": "analyze",
-    "artefact": "artifact",
-    "authorisation": "authorization",
-    "authorised": "authorized",
-    "cancelled": "canceled",
-    "catalogue": "catalog",
-    "centre": "center",
-    "favour": "favor",
-    "fulfil": "fulfill",
-    "fulfilment": "fulfillment",
-    "https": "http",
-    "judgement": "judgment",
-    "labelled": "labeled",
-    "labour": "labor",
-    "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
-    "offence": "offense",
-    "organisation": "organization",
-    "practise": "practice",
-    "programme": "program",
-    "recognise": "recognize",
-    "sublicence": "sublicense",
-    "utilisation": "utilization",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-_WORD = re.compile(r"[^\W_]+|&")
-_COPYRIGHT_LINE = re.compile(r"[^\w©]*(?:copyright\s*(?:[©<\[{]|\(c\)|:?\s*\d{4})|©|\(c\)\s*\d{4})")
-_LIST_MARKER = re.compile(r"\W*(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)]\s+(?=\D)")
-
-_UNIT = pa.struct(
-    {"digest": pa.binary(), "scope": pa.string(), "first_line": pa.int32(), "last_line": pa.int32()}
-)
-_UNITS = "units array<struct<digest binary, scope string, first_line int, last_line int>>"
-_MAX_BROADCAST_DIGESTS = 200_000
-
-
-def _canonical_line(line: str) -> str:
-    if _COPYRIGHT_LINE.match(line):
-        return ""
-    marker = _LIST_MARKER.match(line)
-    words = _WORD.findall(line, marker.end() if marker else 0)
-    return "".join(map(_SPELLINGS.get, words, words))
-
+MAX_WORDINGS = 1_000_000
 
-def _units(text: bytes) -> Iterator[tuple[bytes, str, int, int]]:
-    """The digests of a document, its paragraphs and its lines; each range under its widest name."""
-    lines = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold().split("\n")
-    canonical = list(map(_canonical_line, lines))
-    runs = groupby(range(len(lines)), lambda number: not lines[number].strip())
-    paragraphs = [[number for number in run if canonical[number]] for _, run in runs]
-    worded = [number for paragraph in paragraphs for number in paragraph]
-
-    scopes = {(number, number): "line" for number in worded}
-    scopes |= {(numbers[0], numbers[-1]): "paragraph" for numbers in paragraphs if numbers}
-    scopes |= {(worded[0], worded[-1]): "document"} if worded else {}
-    for (first, last), scope in scopes.items():
-        wording = "".join(canonical[first : last + 1]).replace("copyrightowner", "copyrightholder")
-        yield hashlib.sha256(wording.encode()).digest(), scope, first, last
-
-
-def _digest_units(texts: pa.Array) -> dict:
-    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    return {"units": pa.array([list(_units(text)) for text in raw], pa.list_(_UNIT))}
+_OPENING_BYTES = 8
+_UNITS = (
+    "units array<struct<digest binary, scope string, first_line int, last_line int,"
+    " opening long, length long>>"
+)
 
 
-def _with_units(rows: DataFrame, name: str) -> DataFrame:
-    units = text_function(rows.sparkSession, _digest_units, _UNITS)("text")["units"]
+def _units(wording: Wording, first: np.ndarray, last: np.ndarray, texts: int) -> dict:
+    """The runs of lines from ``first`` to ``last``, each under the widest name that fits it."""
+    starts, ends, opens_text = wording.starts[first], wording.ends[last], run_starts(wording.rows)
+    digests = [hashlib.sha256(wording.data[run]).digest() for run in map(slice, starts, ends)]
+    is_document = opens_text[first] & np.roll(opens_text, -1)[last]
+    is_paragraph = wording.opens[first] & wording.closes[last]
+    units = {
+        "digest": pa.array(digests, pa.binary()),
+        "scope": np.select([is_document, is_paragraph], ["document", "paragraph"], "line"),
+        "first_line": wording.numbers[first],
+        "last_line": wording.numbers[last],
+        "opening": wording.openings(_OPENING_BYTES)[first].view(np.int64),
+        "length": ends - starts,
+    }
+    return {"units": to_lists(wording.rows[first], pa.record_batch(units).to_struct_array(), texts)}
+
+
+def _whole_texts(texts: pa.Array) -> dict:
+    wording = Wording(texts)
+    opens_text = run_starts(wording.rows)
+    first, last = np.flatnonzero(opens_text), np.flatnonzero(np.roll(opens_text, -1))
+    return _units(wording, first, last, len(texts))
+
+
+def _likely_runs(size: int, openings: np.ndarray, lengths: np.ndarray, texts: pa.Array) -> dict:
+    """The lines and runs of paragraphs with one of the sorted ``openings`` and its length."""
+    wording = Wording(texts)
+    found = wording.openings(size)
+    low, high = np.searchsorted(openings, found), np.searchsorted(openings, found, "right")
+    first = np.repeat(np.arange(len(low)), high - low)
+    ends = wording.starts[first] + lengths[ranges(low, high - low)]
+    last = np.searchsorted(wording.ends, ends).clip(max=len(low) - 1)
+    entire = (first == last) | wording.opens[first] & wording.closes[last]
+    fits = entire & (wording.ends[last] == ends) & (wording.rows[first] == wording.rows[last])
+    return _units(wording, first[fits], last[fits], len(texts))
+
+
+def _runs_like(known: DataFrame) -> Callable[[pa.Array], dict]:
+    shapes = known.select("opening", "length").limit(MAX_WORDINGS + 1).toArrow()
+    if shapes.num_rows > MAX_WORDINGS:
+        raise ValueError(f"a catalogue may have at most {MAX_WORDINGS} wordings")
+    openings, lengths = (column.to_numpy().view(np.uint64) for column in shapes.columns)
+    size = int(lengths.min(initial=_OPENING_BYTES))
+    openings, lengths = np.unique([openings & np.uint64((1 << 8 * size) - 1), lengths], axis=1)
+    return partial(_likely_runs, size, openings.copy(), lengths.astype(np.int64))
+
+
+def _with_units(rows: DataFrame, name: str, find: Callable[[pa.Array], dict]) -> DataFrame:
+    units = text_function(rows.sparkSession, find, _UNITS)(F.make_valid_utf8("text"))["units"]
     return rows.select(name, F.inline_outer(units))
 
 
@@ -111,22 +97,21 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     """Report ``doc_id``, its sorted ``license_ids``, and the ``matches`` behind them.
 
     A match has the ``first_line`` and ``last_line`` (from 0), the ``license_id``, and the ``scope``
-    that matched: document, paragraph or line. ``licenses`` replaces the built-in catalogue, for
-    example by a full licence list. Only matches are shuffled, unless the catalogue is very large.
+    that matched: document, paragraph (one or several) or line. ``licenses`` replaces the built-in
+    catalogue, for example by a full licence list; it is broadcast, and refused beyond
+    ``MAX_WORDINGS``. Only keys and matches are shuffled.
     """
     licenses = known_licenses(docs.sparkSession) if licenses is None else licenses
     known = settle(
-        _with_units(licenses.where("license_id IS NOT NULL"), "license_id")
-        .where("scope = 'document'")
-        .select("digest", "license_id")
-        .distinct()
+        _with_units(licenses, "license_id", _whole_texts)
+        .dropna()
+        .dropDuplicates(["digest", "license_id"])
     )
-    strategy = "broadcast" if known.count() <= _MAX_BROADCAST_DIGESTS else "shuffle_hash"
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
     match = "struct(first_line, last_line, license_id, scope)"
     found = (
-        _with_units(texts, "key")
-        .join(known.hint(strategy), "digest")
+        _with_units(texts, "key", _runs_like(known))
+        .join(F.broadcast(known.select("digest", "license_id")), "digest")
         .groupBy("key")
         .agg(F.expr(f"sort_array(collect_set({match})) AS matches"))
     )

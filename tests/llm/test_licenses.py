@@ -1,5 +1,7 @@
 """Licence recognition by canonical digest."""
 
+import random
+import re
 import textwrap
 
 from slopewise.llm.known_licenses import APACHE_HEADER, MIT, known_texts
@@ -54,3 +56,41 @@ def test_own_and_empty_catalogues(spark):
     assert rows(found.select("doc_id", "license_ids")) == [(1, ["a", "b"]), (2, [])]
     assert rows(scan_licenses(docs, small_frame(spark, [], schema))) == [(1, [], []), (2, [], [])]
     assert scan_licenses(frame(spark, [])).collect() == []
+
+
+def test_copyright_statements_go_and_the_rest_of_their_line_stays(spark):
+    # The copyright holders and the code are made up.
+    texts = {
+        f"Copyright Ann Example and contributors\n{MIT}": "MIT",
+        f"Copyright (c) 2020 Ann. {' '.join(MIT.split())}": "MIT",
+        "Copyright 2020 Ann. Licensed under the MIT License.": "MIT",
+        "© 2020 Dr. A. B. Example <a@example.org>. Licensed under CC0.": "CC0-1.0",
+        MIT.replace(" COPYRIGHT HOLDERS", "\nCopyright Holders"): "MIT",
+        f"{APACHE_HEADER}\nimport os": "Apache-2.0",
+        f"x = 1\n{textwrap.indent(APACHE_HEADER.strip(), '// ')}\nimport os": "Apache-2.0",
+    }
+    found = scan_licenses(frame(spark, list(enumerate(texts))))
+    assert [row[1] for row in rows(found)] == [[name] for name in texts.values()]
+
+
+def test_matches_equal_a_comparison_of_every_run_of_lines(spark):
+    draw = random.Random(0)
+    catalogue = {"one": "ab", "two": "ab ba ab", "three": "ba ba ab ab ba"}
+    texts = ["".join(draw.choices(["aB", "ba,", "\n", "\n", " "], k=25)) for _ in range(300)]
+
+    def matches(text):
+        lines = [re.sub(r"\W", "", line.lower()) for line in ["", *text.split("\n"), ""]]
+        worded = [number for number, line in enumerate(lines) if line]
+        return sorted(
+            (first - 1, last - 1, name)
+            for first in worded
+            for last in worded
+            for name, wording in catalogue.items()
+            if first == last or not lines[first - 1] + lines[last + 1]
+            if "".join(lines[first : last + 1]) == wording.replace(" ", "")
+        )
+
+    licenses = small_frame(spark, catalogue.items(), "license_id string, text string")
+    found = rows(scan_licenses(frame(spark, list(enumerate(texts))), licenses))
+    assert [[match[:3] for match in row[2]] for row in found] == list(map(matches, texts))
+    assert {name for row in found for name in row[1]} == set(catalogue)
