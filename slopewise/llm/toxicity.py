@@ -11,12 +11,12 @@ scored without its own contribution to the counts.
 
 Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A to Z in lower
 case. A null or empty text has no passage and gets the lowest score. Texts of any length are scanned
-whole, and repeated rows each on their own. In learning, null ids and labels are ignored, equal
-texts count once, and of conflicting labels the toxic one holds. Without labels nothing is found
-toxic.
+whole, and repeated rows each on their own. Of nested segments with equal scores the shortest is the
+passage. In learning, null ids and labels are ignored, equal texts count once, and of conflicting
+labels the toxic one holds. Without labels nothing is found toxic, and no rows give no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import Scratch, pieces, text_function
+from slopewise.llm.frames import DOCUMENT_KEY, Scratch, pieces, settle, text_function
 from slopewise.llm.segments import Gumbel, maximal_segments
 from slopewise.llm.words import ALPHANUMERIC, Words, combine
-from slopewise.operators.batches import to_lists
+from slopewise.operators.batches import to_lists, whole
 from slopewise.session import share
 
 _STEM_BYTES = 5
+_MIN_TEXTS = 2
 _TALLY_BYTES = 4 << 20
 _PASSAGE = "struct<start long, end long, score double, p_value double>"
 
@@ -44,20 +45,40 @@ def _logit(share: np.ndarray | float) -> np.ndarray:
     return np.log(share / (1 - share))
 
 
-class Lexicon(NamedTuple):
+class _Tally(NamedTuple):
     """For sorted term ``keys``, how many labelled ``texts`` have each, and how many ``toxic`` ones.
 
-    It holds the terms of at least ``min_texts`` texts, and ends with a key above all others.
+    It ends with a key above all others.
     """
 
     keys: np.ndarray
     texts: np.ndarray
     toxic: np.ndarray
-    min_texts: int
+
+    @classmethod
+    def of(cls, terms: pa.StructArray) -> "_Tally":
+        keys, texts, toxic = (column.to_numpy() for column in terms.flatten())
+        order = np.argsort(keys.view(np.uint64))
+        counts = (np.append(column[order], np.int32(0)) for column in (texts, toxic))
+        return cls(np.append(keys[order], -1).view(np.uint64), *counts)
+
+    def look_up(self, terms: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, terms)
+        return np.stack([self.texts[at], self.toxic[at]]) * (self.keys[at] == terms)
+
+
+class Lexicon(NamedTuple):
+    """The ``tallies`` of all terms that two labelled texts or more have, and how words score."""
+
+    tallies: tuple[_Tally, ...]
     toxic_share: float
     prior: float
     toll: float
 
+    def extended(self, terms: pa.StructArray) -> "Lexicon":
+        """The lexicon with these further ``key, texts, toxic`` rows, which may repeat."""
+        return self._replace(tallies=(*self.tallies, _Tally.of(terms))) if len(terms) else self
+
     def segments(self, words: Words, labels: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         """The maximal segments. Given texts' ``labels``, their own counts are left out."""
         stems, spellings = _terms(words)
@@ -69,18 +90,22 @@ class Lexicon(NamedTuple):
 
         share = self.toxic_share
         for terms in (stems[example], spellings[example]):
-            at = np.searchsorted(self.keys, terms)
-            texts, toxic = self.texts[at] - (labels is not None), self.toxic[at] - own[example]
-            known = (self.keys[at] == terms) & (texts >= self.min_texts)
+            texts, toxic = sum(tally.look_up(terms) for tally in self.tallies)
+            texts, toxic = texts - (labels is not None), toxic - own[example]
+            known = texts >= _MIN_TEXTS
             share = (toxic * known + self.prior * share) / (texts * known + self.prior)
         scores = _logit(share) - _logit(self.toxic_share) - self.toll
         return maximal_segments(scores[kinds], words.first)
 
 
 class ToxicityModel(NamedTuple):
-    """A lexicon, the law of chance passages, and the logistic curve over a text's evidence."""
+    """A lexicon, the law of chance passages, and the logistic curve over a text's evidence.
+
+    The terms that are too many to broadcast with the lexicon, if any, are a table of their own.
+    """
 
     lexicon: Lexicon
+    rare_terms: DataFrame | None
     chance: Gumbel
     intercept: float
     slope: float
@@ -106,43 +131,71 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_lexicon(
-    examples: DataFrame, max_terms: int, prior: float, toll: float, scratch: Scratch
-) -> Lexicon:
+    examples: DataFrame, broadcast_terms: int, prior: float, toll: float, scratch: Scratch
+) -> tuple[Lexicon, DataFrame | None]:
     terms = scratch.keep(
         examples.mapInArrow(_tally_terms, "key long, texts long, toxic long")
         .groupBy("key")
         .agg(F.expr("int(sum(texts)) AS texts"), F.expr("int(sum(toxic)) AS toxic"))
+        .where(f"texts >= {_MIN_TEXTS}")
     )
-    spectrum = sorted(terms.groupBy("texts").count().collect(), reverse=True)
-    frequencies, n_terms = np.array(spectrum, np.int64).reshape(-1, 2).T
-    min_texts = int(frequencies[np.cumsum(n_terms) > max_terms].max(initial=1)) + 1
-    kept = terms.where(f"texts >= {min_texts}").toArrow()
-    keys = kept["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    texts, toxic = (np.append(kept[name].take(order), np.int32(0)) for name in ("texts", "toxic"))
-    toxic_share = (toxic.sum() + 1) / (texts.sum() + 2)
-    keys = np.append(keys[order], ~np.uint64(0))
-    return Lexicon(keys, texts, toxic, min_texts, toxic_share, prior, toll)
+    spectrum = terms.groupBy("texts").agg(F.count("*"), F.sum("toxic")).collect()
+    texts, n_terms, toxic = np.array(sorted(spectrum, reverse=True), np.int64).reshape(-1, 3).T
+    rare_up_to = int(texts[np.cumsum(n_terms) > broadcast_terms].max(initial=0))
+    common = terms.where(f"texts > {rare_up_to}").selectExpr("struct(*) AS term").toArrow()
+    toxic_share = (toxic.sum() + 1) / (texts @ n_terms + 2)
+    lexicon = Lexicon((_Tally.of(whole(common["term"])),), toxic_share, prior, toll)
+    return lexicon, settle(terms.where(f"texts <= {rare_up_to}")) if rare_up_to else None
+
+
+def _with_rare_terms(docs: DataFrame, lexicon: Lexicon, rare_terms: DataFrame | None) -> DataFrame:
+    """Join to each text the ``rare`` terms that it has. Common ones are not even asked for."""
+    if rare_terms is None:
+        return docs.selectExpr("*", "cast(NULL AS array<int>) AS rare")
+
+    def uncommon(texts: pa.Array) -> dict:
+        words = Words(texts, ALPHANUMERIC, lower=True)
+        rows, terms = np.tile(words.rows, 2), np.concatenate(_terms(words))
+        asked = np.flatnonzero(lexicon.tallies[0].look_up(terms)[0] == 0)
+        asked = asked[np.unique(combine(rows[asked], terms[asked]), return_index=True)[1]]
+        return {"keys": to_lists(rows[asked], pa.array(terms[asked].view(np.int64)), len(words))}
+
+    keyed = docs.withColumn("document", F.expr(DOCUMENT_KEY))
+    keys = text_function(docs.sparkSession, uncommon, "keys array<long>")("text")["keys"]
+    found = (
+        keyed.select("document", F.explode_outer(keys).alias("key"))
+        .join(rare_terms, "key")
+        .groupBy("document")
+        .agg(F.expr("collect_set(struct(key, texts, toxic)) AS rare"))
+    )
+    return keyed.join(found, "document", "left").drop("document")
+
+
+def _read(texts: DataFrame, lexicon: Lexicon, judge: Callable[..., dict], fields: str) -> DataFrame:
+    """What ``judge(lexicon, words, rows)`` makes of rows of ``_with_rare_terms``, few at a time."""
+    load = share(texts.sparkSession, lexicon)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = load()
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            words = Words(rows["text"], ALPHANUMERIC, lower=True)
+            yield pa.record_batch(judge(common.extended(rows["rare"].flatten()), words, rows))
+
+    return texts.mapInArrow(read, fields)
 
 
 def _trial(examples: DataFrame, lexicon: Lexicon, chance: Gumbel) -> list[np.ndarray]:
     """Each labelled text's label, length, best score and evidence, as if it had not been seen."""
-    load = share(examples.sparkSession, lexicon)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = load().segments
-        for batch in batches:
-            for piece in pieces(batch["text"]):
-                words = Words(batch["text"][piece], ALPHANUMERIC, lower=True)
-                labels = batch["toxic"][piece].to_numpy()
-                starts, _, scores = segments(words, labels)
-                best = np.zeros(len(words))
-                np.maximum.at(best, words.rows[starts], scores)
-                columns = [labels, words.counts, best, _evidence(chance, words, starts, scores)]
-                yield pa.record_batch(columns, ["toxic", "length", "best", "evidence"])
+    def measure(lexicon: Lexicon, words: Words, rows: pa.RecordBatch) -> dict:
+        starts, _, scores = lexicon.segments(words, rows["toxic"].to_numpy())
+        best = np.zeros(len(words))
+        np.maximum.at(best, words.rows[starts], scores)
+        evidence = _evidence(chance, words, starts, scores)
+        return {"toxic": rows["toxic"], "length": words.counts, "best": best, "evidence": evidence}
 
-    measured = examples.mapInArrow(measure, "toxic long, length long, best double, evidence double")
-    return [column.to_numpy() for column in measured.toArrow().columns]
+    fields = "toxic long, length long, best double, evidence double"
+    return [column.to_numpy() for column in _read(examples, lexicon, measure, fields).toArrow()]
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -166,16 +219,16 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labels: int = 200_000,
-    max_terms: int = 1_000_000,
+    broadcast_terms: int = 1_000_000,
     prior: float = 10.0,
     toll: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     ``max_labels`` bounds the labelled sample, which is drawn by a hash of the id, and with it all
-    that is broadcast or collected here. The lexicon keeps at most ``max_terms`` of the commonest
-    terms. ``prior`` is the weight of the Dirichlet priors in texts, and ``toll`` what a word must
-    score to lengthen a passage.
+    that is broadcast or collected here. Up to ``broadcast_terms`` of the commonest terms are
+    broadcast and the others joined, to the same effect. ``prior`` is the weight of the Dirichlet
+    priors in texts, and ``toll`` what a word must score to lengthen a passage.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -186,27 +239,30 @@ def fit_toxicity(
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.keep(labelled.groupBy("text").agg(F.expr("max(toxic) AS toxic")))
-        lexicon = _fit_lexicon(examples, max_terms, prior, toll, scratch)
+        named = F.expr("min(doc_id) AS doc_id"), F.expr("max(toxic) AS toxic")
+        examples = scratch.keep(labelled.groupBy("text").agg(*named))
+        lexicon, rare_terms = _fit_lexicon(examples, broadcast_terms, prior, toll, scratch)
+        examples = _with_rare_terms(examples, lexicon, rare_terms)
         toxic, lengths, best, _ = _trial(examples, lexicon, Gumbel())
         chance = Gumbel.fit(lengths[toxic == 0], best[toxic == 0])
         toxic, _, _, evidence = _trial(examples, lexicon, chance)
-    return ToxicityModel(lexicon, chance, *_fit_logistic(evidence, toxic))
+    return ToxicityModel(lexicon, rare_terms, chance, *_fit_logistic(evidence, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
     """Report ``doc_id``, the probability ``score`` that the text is toxic, and its ``passages``.
 
     Each passage has a half-open range of characters, its score, and the ``p_value`` that a clean
-    text of this length has as good a one, which is at most ``significance``. Nothing is shuffled.
+    text of this length has as good a one, which is at most ``significance``. Nothing is shuffled
+    unless the model has rare terms to join.
     """
+    common, rare_terms, chance, intercept, slope = model
 
-    def judge(texts: pa.Array) -> dict:
-        words = Words(texts, ALPHANUMERIC, lower=True)
-        starts, ends, scores = model.lexicon.segments(words)
-        evidence = _evidence(model.chance, words, starts, scores)
+    def judge(lexicon: Lexicon, words: Words, given: pa.RecordBatch) -> dict:
+        starts, ends, scores = lexicon.segments(words)
+        evidence = _evidence(chance, words, starts, scores)
         rows = words.rows[starts]
-        p_values = -np.expm1(-np.exp(-model.chance.surprise(scores, words.counts[rows])))
+        p_values = -np.expm1(-np.exp(-chance.surprise(scores, words.counts[rows])))
         chosen = p_values <= significance
         passages = {
             "start": words.character_offsets(rows[chosen], words.starts[starts[chosen]]),
@@ -216,9 +272,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
         }
         found = pa.record_batch(passages).to_struct_array()
         return {
-            "score": _sigmoid(model.intercept + model.slope * evidence),
+            "doc_id": given["doc_id"],
+            "score": _sigmoid(intercept + slope * evidence),
             "passages": to_lists(rows[chosen], found, len(words)),
         }
 
-    judged = text_function(docs.sparkSession, judge, f"score double, passages array<{_PASSAGE}>")
-    return docs.select("doc_id", judged("text").alias("found")).select("doc_id", "found.*")
+    texts = _with_rare_terms(docs.select("doc_id", "text"), common, rare_terms)
+    fields = f"doc_id {dict(texts.dtypes)['doc_id']}, score double, passages array<{_PASSAGE}>"
+    return _read(texts, common, judge, fields)

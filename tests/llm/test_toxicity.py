@@ -1,5 +1,8 @@
 """Maximal segments against their definition, and the toxicity model on held-out texts."""
 
+import math
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -10,6 +13,7 @@ from slopewise.llm.toxicity import fit_toxicity, score_toxicity
 from slopewise.llm.words import bounds_of
 from slopewise.session import small_frame
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes
+from tests.support import assert_same_rows
 
 LABELS = "doc_id long, toxic int"
 
@@ -82,12 +86,48 @@ def test_odd_rows_are_clean(spark, model):
     assert score_toxicity(frame(spark, []), model).collect() == []
 
 
-def test_the_sample_and_the_lexicon_keep_their_bounds(spark):
-    docs = frame(spark, [(n, text(n, n % 2)) for n in range(80)])
+def test_the_sample_and_the_broadcast_keep_their_bounds_and_no_term_is_lost(spark):
+    docs = frame(spark, [(n, text(n, n % 2)) for n in range(80)] + odd_rows())
     labels = small_frame(spark, [(n, n % 2) for n in range(80)], LABELS)
-    lexicon = fit_toxicity(docs, labels, max_labels=30, max_terms=100).lexicon
-    assert 0 < lexicon.texts.max() <= 30
-    assert 10 < len(lexicon.keys) - 1 <= 100
+    joined = fit_toxicity(docs, labels, max_labels=30, broadcast_terms=100)
+    (common,) = joined.lexicon.tallies
+    assert 0 < common.texts.max() <= 30
+    assert 10 < len(common.keys) - 1 <= 100 < joined.rare_terms.count()
+    broadcast = fit_toxicity(docs, labels, max_labels=30)
+    assert_same_rows(score_toxicity(docs, joined), score_toxicity(docs, broadcast))
+
+
+def test_scores_equal_the_formulas_in_plain_python(spark):
+    def terms(word):
+        return ("stem", word.encode()[:5]), ("word", word)
+
+    def logit(share):
+        return math.log(share / (1 - share))
+
+    labelled = [(n, text(n, n % 3 == 0), int(n % 3 == 0)) for n in range(90)]
+    labels = small_frame(spark, [row[::2] for row in labelled], LABELS)
+    model = fit_toxicity(frame(spark, [row[:2] for row in labelled]), labels)
+    seen = defaultdict(list)
+    for _, example, toxic in labelled:
+        for term in {term for word in example.split() for term in terms(word)}:
+            seen[term].append(toxic)
+    seen = {term: marks for term, marks in seen.items() if len(marks) > 1}
+    overall = (sum(map(sum, seen.values())) + 1) / (sum(map(len, seen.values())) + 2)
+
+    def score(unseen):
+        odds = []
+        for word in unseen.split():
+            share = overall
+            for marks in (seen.get(term, []) for term in terms(word)):
+                share = (sum(marks) + 10 * share) / (len(marks) + 10)
+            odds.append(logit(share) - logit(overall) - 1)
+        surprises = (model.chance.surprise(total, len(odds)) for *_, total in best_first(odds, 0))
+        evidence = math.log1p(sum(max(surprise, 0) for surprise in surprises))
+        return 1 / (1 + math.exp(-model.intercept - model.slope * evidence))
+
+    unseen = [(n, text(n, n % 2)) for n in range(900, 920)]
+    found = score_toxicity(frame(spark, unseen), model).select("doc_id", "score")
+    assert_same_rows(found, [(n, score(words)) for n, words in unseen])
 
 
 def test_without_labels_nothing_is_toxic(spark):
