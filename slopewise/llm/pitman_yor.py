@@ -20,6 +20,7 @@ Texts of any length count whole, and repeated rows each time. A model that has s
 only the unknown word, and gives every token probability 1.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -48,7 +49,7 @@ from slopewise.llm.mail import (
     shard_of,
 )
 from slopewise.llm.seating import draw_tables
-from slopewise.llm.words import Words, bounds_of, combine, distinct, ranges, run_starts
+from slopewise.llm.words import Words, bounds_of, combine, distinct, mix, ranges, run_starts
 
 _END = 1
 _TOKENS_PER_STEP = 1 << 15
@@ -155,17 +156,26 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class _Franchise:
-    """The shape of a model, and the work that tasks do on its shards."""
+    """The shape of a model, and the work that tasks do on its shards.
+
+    ``scale`` measures the corpus, in blocks of the default size, and ``types`` counts the different
+    n-grams of each length. Nothing that a model predicts depends on its number of ``shards``.
+    """
 
     order: int
     shards: int
+    scale: int
     strength: float
     burn_in: int
     samples: int
     seed: int
-    vocabulary: int = 0
+    types: tuple[int, ...] = ()
     discounts: tuple[float, ...] = ()
 
+    @property
+    def vocabulary(self) -> int:
+        return self.types[1]
+
     @property
     def sweeps(self) -> int:
         """The first sweep only seats every dish at one table."""
@@ -186,7 +196,7 @@ class _Franchise:
         return np.dtype(_NAME + seating)
 
     def _fingerprints(self, length: int, keys: np.ndarray) -> np.ndarray:
-        return fingerprints(keys, self.shards, _FINGERPRINT_BITS) if length > 1 else keys
+        return fingerprints(keys, self.scale, _FINGERPRINT_BITS) if length > 1 else keys
 
     def tally(self, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,14 +253,15 @@ class _Franchise:
         if length == 0:
             probability = np.full(len(nodes), 1 / (self.vocabulary + 1))
         elif sweep == 0:
-            probability = customers / (customers.sum() * self.shards)
+            probability = customers / max(self.types[min(length + 1, self.order)], 1)
         else:
-            random = np.random.default_rng([self.seed, length, shard.address, sweep])
+            salt = np.random.SeedSequence([self.seed, sweep]).generate_state(1, np.uint64)
+            lots = ((mix(keys ^ salt) >> 12) + 0.5) / 2**52
             status = shard.read(f"status {length}", _STATUS)
             restaurant = status[parents.restaurants]
             parent = status["probability"][parents.dishes].astype(np.float64)
             others, strength = (restaurant["tables"] - tables).clip(min=0), self.strength
-            tables[:] = draw_tables(random, customers, tables, others, parent, discount, strength)
+            tables[:] = draw_tables(lots, customers, others, parent, discount, strength)
             backoff = (strength + discount * (others + tables)) * parent
             weight = customers - discount * tables + backoff
             probability = weight / (strength + restaurant["guests"])
@@ -394,11 +405,14 @@ def fit_pitman_yor(
 
     The seatings of ``samples`` sweeps are kept, after ``burn_in`` others. Few are needed, because a
     sweep draws all tables of a dish at once. The discount of each length is the share of its
-    n-grams that occur once, to which that share tends in a Pitman-Yor process.
+    n-grams that occur once, to which that share tends in a Pitman-Yor process. A draw depends on
+    the ``seed``, its n-gram and its sweep alone, so ``block_bytes`` sets only the memory of a task.
     """
     if order < 2 or strength <= 0 or samples < 1:
         raise ValueError("order must be at least 2, strength positive and samples at least 1")
-    franchise = _Franchise(order, block_count(docs, block_bytes), strength, burn_in, samples, seed)
+    size = block_count(docs, 1)
+    shards, scale = math.ceil(size / block_bytes), math.ceil(size / BLOCK_BYTES)
+    franchise = _Franchise(order, shards, scale, strength, burn_in, samples, seed)
     tallies = docs.select("text").mapInArrow(partial(franchise.tally, block_bytes), MAIL)
     with Scratch(docs.sparkSession) as scratch:
         counted = scratch.keep(deliver(tallies, franchise.count))
@@ -409,7 +423,7 @@ def fit_pitman_yor(
         )
         discounts = ((once + 1) / (once + more + 2)).clip(0.05, 0.95)
         franchise = replace(
-            franchise, vocabulary=int(once[1] + more[1]), discounts=tuple(discounts.tolist())
+            franchise, types=tuple((once + more).tolist()), discounts=tuple(discounts.tolist())
         )
         return PitmanYorModel(franchise, settle(_sample_seatings(franchise, counted, scratch)))
 

@@ -6,25 +6,35 @@ probability ``p`` sit at ``t`` tables with a probability in proportion to
 
     S(c, t) * p ** t * product over i < t of (strength + discount * (other tables + i)),
 
-where ``S`` is the generalised Stirling number (Teh, 2006; Buntine and Hutter, 2012).
+where ``S`` is the generalised Stirling number (Teh, 2006; Buntine and Hutter, 2012). A draw inverts
+that distribution at a uniform number which the caller gives for the dish.
+
+Tabulating ``S`` costs the square of the customers. For crowded dishes the ratios of successive
+probabilities come from the saddle point of its generating function instead. For discounts from 0.1
+to 0.9, that keeps the distribution function within 0.08 of the exact one.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
-# Up to so many customers the distribution is tabulated; beyond, its saddle point is as good.
 TABULATED = 128
 
+_GRID_POINTS = 128
+_SADDLE_POINTS = 20_000
+# The grid ends where the slope of the log-probability times the distance from the peak passes this.
+_NEGLIGIBLE = 30
+
 
 def draw_tables(
-    random: np.random.Generator,
+    lots: np.ndarray,
     customers: np.ndarray,
-    tables: np.ndarray,
     other_tables: np.ndarray,
     parent: np.ndarray,
     discount: float,
     strength: float,
 ) -> np.ndarray:
-    """A new number of ``tables`` for each dish, from 1 to its number of ``customers``."""
+    """A number of tables for each dish, from 1 to its number of ``customers``."""
     drawn = np.ones(len(customers), np.int64)
     opening = strength + discount * other_tables
     log_stirling = _log_stirling(discount)
@@ -34,12 +44,10 @@ def draw_tables(
         steps = (opening[dishes] + discount * np.arange(size)[:, None]) * parent[dishes]
         weights = np.log(steps).cumsum(axis=0) + log_stirling[size, 1 : size + 1, None]
         cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
-        drawn[dishes] += (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(axis=0)
+        drawn[dishes] += (cumulative < lots[dishes] * cumulative[-1]).sum(axis=0)
 
     many = np.flatnonzero(customers > TABULATED)
-    rate = (opening[many] + discount * tables[many]) * parent[many]
-    share = _likeliest_tables(customers[many], rate, discount) / customers[many]
-    drawn[many] += random.binomial(customers[many] - 1, share.clip(0, 1))
+    drawn[many] = _draw_crowded(lots[many], customers[many], opening[many], parent[many], discount)
     return drawn
 
 
@@ -53,11 +61,40 @@ def _log_stirling(discount: float) -> np.ndarray:
     return table
 
 
-def _likeliest_tables(customers: np.ndarray, rate: np.ndarray, discount: float) -> np.ndarray:
-    """Where ``S(c, t) * rate ** t`` peaks, by bisection for the generating function's saddle."""
-    low, high = np.full(len(rate), -700.0), np.zeros(len(rate))
-    for _ in range(64):
-        middle = (low + high) / 2
-        too_many = -rate * np.expm1(middle) * np.exp((discount - 1) * middle) > customers
-        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    return -rate / discount * np.expm1(discount * high)
+def _draw_crowded(
+    lots: np.ndarray,
+    customers: np.ndarray,
+    opening: np.ndarray,
+    parent: np.ndarray,
+    discount: float,
+) -> np.ndarray:
+    """Invert the distribution on a grid around its peak, whose cells are equally likely within."""
+    # The saddle point 1 - exp(-depth) depends only on the share of customers that open a table.
+    depth = np.geomspace(700, 1e-9, _SADDLE_POINTS)
+    series = -np.expm1(-discount * depth) / discount
+    log_share = np.log(series / -np.expm1(-depth)) + (discount - 1) * depth
+
+    def log_ratio(tables: np.ndarray) -> np.ndarray:
+        """The logarithm of ``P(tables + 1) / P(tables)``."""
+        stirling = np.interp(np.log(tables / customers), log_share, series, right=1e-200) / tables
+        return np.log(stirling * (opening + discount * tables) * parent)
+
+    def crossing(low: np.ndarray, high: np.ndarray, is_before: Callable) -> np.ndarray:
+        while (high - low > 1).any():
+            middle = (low + high) // 2
+            onward = is_before(middle) | (middle == low)
+            low, high = np.where(onward, middle, low), np.where(onward, high, middle)
+        return low
+
+    ones = np.ones_like(customers)
+    peak = crossing(ones, customers, lambda t: log_ratio(t) > 0)
+    first = crossing(ones, peak, lambda t: log_ratio(t) * (peak - t) > _NEGLIGIBLE)
+    last = crossing(peak, customers, lambda t: log_ratio(t) * (peak - t) < _NEGLIGIBLE) + 1
+    stride = np.ceil((last - first + 1) / _GRID_POINTS)
+    before = (first - 1 + stride * np.arange(_GRID_POINTS)[:, None]).clip(min=1)
+    weights = (stride * log_ratio(before)).cumsum(axis=0)
+    shares = np.exp(weights - weights.max(axis=0))
+    cumulative, each = shares.cumsum(axis=0), np.arange(len(lots))
+    cell = (cumulative < lots * cumulative[-1]).sum(axis=0)
+    beyond = (cumulative[cell, each] - lots * cumulative[-1]) / shares[cell, each]
+    return (first + stride * (cell + 1 - beyond)).clip(1, customers)

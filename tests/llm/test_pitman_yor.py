@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -24,21 +25,35 @@ def table_distribution(customers, others, parent, discount, strength):
     return weights
 
 
-def draws(customers, tables, others, parent, count=20_000):
-    columns = (np.full(count, value) for value in (customers, tables, others, parent))
-    return seating.draw_tables(np.random.default_rng(0), *columns, 0.7, 2.0)
+def shares(customers, others, parent, discount, count=4_000):
+    columns = (np.full(count, value) for value in (customers, others, parent))
+    drawn = seating.draw_tables((np.arange(count) + 0.5) / count, *columns, discount, 2.0)
+    return np.bincount(drawn, minlength=customers + 1) / count
 
 
 @pytest.mark.parametrize("customers", [1, 2, 7, seating.TABULATED])
 def test_tables_follow_the_restaurant_process(customers):
-    shares = np.bincount(draws(customers, 1, 40, 0.05), minlength=customers + 1) / 20_000
-    assert shares == pytest.approx(table_distribution(customers, 40, 0.05, 0.7, 2.0), abs=0.012)
+    exact = table_distribution(customers, 40, 0.05, 0.7, 2.0)
+    assert shares(customers, 40, 0.05, 0.7) == pytest.approx(exact, abs=0.001)
+
+
+@pytest.mark.parametrize("customers", [seating.TABULATED + 1, 600, 3_000])
+@pytest.mark.parametrize("discount", [0.1, 0.7, 0.9])
+def test_crowded_dishes_follow_the_process_too(customers, discount):
+    for others, parent in product([0, 40, 5_000, 10**6], [1e-6, 0.001, 0.05]):
+        exact = table_distribution(customers, others, parent, discount, 2.0)
+        drawn = shares(customers, others, parent, discount)
+        assert np.abs(np.cumsum(drawn - exact)).max() < 0.08
 
 
 @pytest.mark.parametrize("parent", [1e-6, 0.001, 0.05])
-def test_crowded_dishes_get_as_many_tables_as_the_process_gives(parent):
-    mean = table_distribution(600, 5_000, parent, 0.7, 2.0) @ np.arange(601)
-    assert draws(600, round(mean), 5_000, parent).mean() == pytest.approx(mean, rel=0.03)
+def test_crowded_dishes_have_the_mean_and_spread_of_the_process(parent):
+    def moments(chances):
+        mean = chances @ np.arange(601)
+        return mean, math.sqrt(chances @ (np.arange(601) - mean) ** 2)
+
+    exact = moments(table_distribution(600, 5_000, parent, 0.7, 2.0))
+    assert moments(shares(600, 5_000, parent, 0.7)) == pytest.approx(exact, rel=0.03)
 
 
 def chain_texts(seed, count):
@@ -105,12 +120,34 @@ def test_counts_and_the_unigram_score_are_exact_on_odd_rows(spark):
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
-def test_the_model_does_not_depend_on_partitioning(spark, models):
+@pytest.mark.parametrize("block_bytes", [700, 3_000, 10**6])
+def test_the_model_depends_on_neither_partitions_nor_blocks(spark, models, block_bytes):
     docs = frame(spark, list(enumerate([*chain_texts(0, 150), "once", ""])))
-    again = fit_pitman_yor(docs.repartition(5), samples=2, block_bytes=3_000)
+    again = fit_pitman_yor(docs.repartition(5), samples=2, block_bytes=block_bytes)
     assert rows(score_texts(docs, again)) == rows(score_texts(docs, models[2]))
 
 
+def test_scores_equal_the_formula_where_the_seating_is_forced(spark):
+    """In one text without a repeated word, every dish has one customer and so one table."""
+    tokens = [None, *"abcdefg", None]
+    model = fit_pitman_yor(frame(spark, [(1, " ".join(tokens[1:-1]))]), strength=0.5)
+    seen, discount = len(tokens) - 1, 9 / 10
+
+    def probability(before, word):
+        known, met = word in tokens, before in tokens
+        base = ((1 - discount) * known + (0.5 + discount * seen) / (seen + 1)) / (0.5 + seen)
+        own = (1 - discount) * ((before, word) in pairwise(tokens))
+        return (own + (0.5 + discount * met) * base) / (0.5 + met)
+
+    texts = ["a b c", "g a new b", ""]
+    expected = [
+        sum(math.log10(probability(*pair)) for pair in pairwise([None, *words(text), None]))
+        for text in texts
+    ]
+    scores = score_texts(frame(spark, list(enumerate(texts))), model).select("doc_id", "score")
+    assert [score for _, score in rows(scores)] == pytest.approx(expected)
+
+
 def test_empty_tables(spark):
     model = fit_pitman_yor(frame(spark, []), burn_in=0, samples=1)
     assert rows(score_texts(frame(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0.0, 0.0, 1.0)]
