@@ -11,6 +11,7 @@ Words are runs of characters other than ASCII white space, with A to Z in lower
 are compared by 64-bit hashes. A text with fewer words than a shingle is one shingle. A null or
 blank text has none and is linked with nothing. Texts of any length are compared whole. Repeated
 rows are copies like any others; a document without an id names its group only if no member has one.
+An empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -7,6 +7,7 @@ best fills what is left. So it misses its target by half a document at most, and
 A document's size is its number of words, runs of characters other than ASCII white space; a null
 text has none. Null is a source like any other. A source without weight or without words gives
 nothing. Rows with the same id and text are taken equally often, as if they were one document.
+Texts of any length count whole, and an empty table gives an empty mix.
 """
 
 from collections.abc import Sequence

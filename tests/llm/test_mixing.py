@@ -1,9 +1,11 @@
 """Water-filling and the draw of repetitions."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
+from slopewise.llm import jobs
 from slopewise.llm.mixing import cyclic_weights, fill_targets, mix_sources, plan_mix
 from slopewise.session import small_frame
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
@@ -67,3 +69,22 @@ def test_the_mix_follows_the_plan_under_any_partitioning_but_not_any_seed(mix):
 def test_no_documents_give_an_empty_mix(spark):
     docs = frame(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, (1,))).collect() == []
+
+
+def test_the_job_equals_water_filling_in_plain_python(spark, data_dir):
+    docs, sizes = jobs.read_table(spark, data_dir, "documents").collect(), Counter()
+    for doc in docs:
+        sizes[doc.source] += len(words(doc.text))
+    weights, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while weights:
+        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        shares = {name: weight * level for name, weight in weights.items()}
+        clamped = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        targets |= clamped or shares
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+
+    for source, planned in grouped(jobs.source_mix(spark, data_dir).collect(), "source").items():
+        epochs, largest = targets[source] / sizes[source], max(row.size for row in planned)
+        assert all(row.target == pytest.approx(targets[source]) for row in planned)
+        assert all(abs(row.copies - epochs) < 1 for row in planned)
+        assert abs(sum(row.taken for row in planned) - targets[source]) <= largest / 2
