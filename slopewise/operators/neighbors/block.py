@@ -1,10 +1,12 @@
 """Exact top-k for one batch of queries against the items that one task holds.
 
-A scanner shortlists candidates: through a tree if the vectors are narrow and many, otherwise by a
-matrix product. The shortlist is then measured and ranked as if every pair had been compared.
+A scanner shortlists candidates: through a tree if the vectors are narrow and many, through posting
+lists if they are sparse, otherwise by a matrix product. The shortlist is then measured and ranked
+as if every pair had been compared.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +15,11 @@ import pyarrow.compute as pc
 
 from slopewise.operators.batches import to_matrix, whole
 from slopewise.operators.neighbors.geometry import MAX_BOXED_WIDTH, Metric, SplitTree
+from slopewise.operators.neighbors.postings import PostingLists
 
 _LEAST_ROWS_FOR_A_TREE = 4_000
+_LEAST_ROWS_FOR_LISTS = 256
+_MOST_FILLED_FOR_LISTS = 1 / 3
 _LEAF_ROWS = 48
 _SCRATCH_VALUES = 1 << 23
 
@@ -37,21 +42,27 @@ class Block:
     """Searchable items, held in key order so that a lower position wins a tie."""
 
     def __init__(self, items: pa.Table, metric: Metric):
-        key_parts = items.select(["item"]).flatten()
-        order = pc.sort_indices(key_parts, [(name, "ascending") for name in key_parts.column_names])
+        order = key_order(items)
         self.keys = whole(items["item"]).take(order)
         self.vectors = to_matrix(items["vector"])[order.to_numpy()]
         self.metric = metric
         self._earlier_copies = _count_earlier_copies(self.vectors)
-        self._scanners: dict[int, _TreeScanner | _ProductScanner] = {}
+        self._scanners: dict[int, _TreeScanner | _SparseScanner | _ProductScanner] = {}
+
+    @property
+    def scored(self) -> int:
+        """How many pairs of a query and an item have been scored so far."""
+        return sum(scanner.scored for scanner in self._scanners.values())
 
     def search(self, queries: pa.Table, keep_ties: bool) -> tuple[np.ndarray, pa.StructArray]:
         """Answer ``vector, k, skip`` rows, where ``skip`` lists items that must not be returned.
 
-        Returns the query row of every hit, and its ``rank, item, distance``.
+        Returns the query row of every hit, and its ``rank, item, distance``. If the rows have a
+        distance ``within``, hits beyond it may be left out.
         """
         points, skipped = to_matrix(queries["vector"]), self._skipped(whole(queries["skip"]))
-        hits = self.nearest(points, queries["k"].to_numpy(), skipped, keep_ties)
+        within = queries["within"].to_numpy() if "within" in queries.column_names else np.inf
+        hits = self.nearest(points, queries["k"].to_numpy(), skipped, keep_ties, within)
         columns = [hits.rank.astype(np.int32), self.keys.take(hits.position), hits.distance]
         return hits.row, pa.StructArray.from_arrays(columns, ["rank", "item", "distance"])
 
@@ -61,6 +72,7 @@ class Block:
         k: np.ndarray,
         skipped: np.ndarray = _NO_ROWS,
         keep_ties: bool = False,
+        within: np.ndarray | float = np.inf,
     ) -> Hits:
         """The ``k[i]`` nearest items of ``points[i]``.
 
@@ -69,13 +81,15 @@ class Block:
         size = len(self.vectors)
         depth = np.minimum(k + np.bincount(skipped // size, minlength=len(points)), size)
         found = [Hits(_NO_ROWS, _NO_ROWS, _NO_ROWS, np.empty(0))]
-        for rows, positions in self._shortlists(points, depth, keep_ties):
+        within = np.broadcast_to(within, len(points))
+        radius = self.metric.reach(self.metric.separation(within) * (1 + 1e-12))
+        for rows, positions in self._shortlists(points, depth, radius, keep_ties):
             if len(skipped):
                 pairs = rows * size + positions
                 allowed = skipped.take(np.searchsorted(skipped, pairs), mode="clip") != pairs
                 rows, positions = rows[allowed], positions[allowed]
-            hits = _ranked(rows, positions, self._measure(points, rows, positions), keep_ties)
-            wanted = hits.rank <= k[hits.row]
+            hits = ranked(rows, positions, self._measure(points, rows, positions), keep_ties)
+            wanted = (hits.rank <= k[hits.row]) & (hits.distance <= within[hits.row])
             found.append(Hits(*(column[wanted] for column in hits)))
         return Hits(*map(np.concatenate, zip(*found, strict=True)))
 
@@ -87,7 +101,7 @@ class Block:
         return np.unique((rows * len(self.keys) + positions)[positions >= 0])
 
     def _shortlists(
-        self, points: np.ndarray, depth: np.ndarray, keep_ties: bool
+        self, points: np.ndarray, depth: np.ndarray, radius: np.ndarray, keep_ties: bool
     ) -> Iterator[Pairs]:
         """Scan queries of similar depth together, so that a deep one slows no other.
 
@@ -98,19 +112,24 @@ class Block:
         for ceiling in np.unique(ceilings).tolist():
             copies = most_copies if keep_ties else min(most_copies, max(ceiling, 16))
             members = np.flatnonzero(ceilings == ceiling)
-            for rows, positions in self._scanner(copies).scan(points[members], depth[members]):
+            asked = points[members], depth[members], radius[members]
+            for rows, positions in self._scanner(copies).scan(*asked):
                 yield members[rows], positions
 
-    def _scanner(self, copies: int) -> "_TreeScanner | _ProductScanner":
+    def _scanner(self, copies: int) -> "_TreeScanner | _SparseScanner | _ProductScanner":
         """A scanner over the first ``copies`` of each vector.
 
         It yields pairs of query row and item position, with all pairs of a query together. They
-        include the query's ``depth`` nearest items and all that tie with those.
+        include the query's ``depth`` nearest items and all that tie with those, as far as they lie
+        within its squared ``radius``.
         """
         if copies not in self._scanners:
             kept = np.flatnonzero(self._earlier_copies < copies)
-            boxed = self.vectors.shape[1] <= MAX_BOXED_WIDTH and len(kept) >= _LEAST_ROWS_FOR_A_TREE
-            kind = _TreeScanner if boxed else _ProductScanner
+            if self.vectors.shape[1] <= MAX_BOXED_WIDTH:
+                kind = _TreeScanner if len(kept) >= _LEAST_ROWS_FOR_A_TREE else _ProductScanner
+            else:
+                filled = np.count_nonzero(self.vectors) / self.vectors.size
+                kind = _SparseScanner if 0 < filled <= _MOST_FILLED_FOR_LISTS else _ProductScanner
             self._scanners[copies] = kind(self.vectors[kept], kept, self.metric)
         return self._scanners[copies]
 
@@ -126,7 +145,7 @@ class _TreeScanner:
     """A few near leaves give each query a radius; the leaves inside it hold all of its hits."""
 
     def __init__(self, vectors: np.ndarray, positions: np.ndarray, metric: Metric):
-        self._tree, self._metric = SplitTree(vectors, _LEAF_ROWS), metric
+        self._tree, self._metric, self.scored = SplitTree(vectors, _LEAF_ROWS), metric, 0
         # Infinitely distant points fill up each leaf, and an extra last leaf that -1 refers to.
         leaves = len(self._tree.leaves) + 1
         self._positions = np.full((leaves, _LEAF_ROWS), -1)
@@ -135,8 +154,8 @@ class _TreeScanner:
             self._positions[leaf, : len(rows)] = positions[rows]
             self._columns[leaf, :, : len(rows)] = vectors[rows].T
 
-    def scan(self, points: np.ndarray, depth: np.ndarray) -> Iterator[Pairs]:
-        radius = self._reach(self._radius(points, depth, 4 + depth.max() // 8))
+    def scan(self, points: np.ndarray, depth: np.ndarray, radius: np.ndarray) -> Iterator[Pairs]:
+        radius = np.minimum(radius, self._reach(self._radius(points, depth, 4 + depth.max() // 8)))
 
         def tighten(rows: np.ndarray, items: np.ndarray, squared: np.ndarray) -> None:
             """So many ``items`` are known to lie within ``squared`` of each query in ``rows``."""
@@ -145,6 +164,7 @@ class _TreeScanner:
 
         for rows, leaves in self._tree.within(points, radius, tighten):
             squared = self._squared_distances(points[rows], leaves)
+            self.scored += squared.size
             items = np.minimum(depth[rows], _LEAF_ROWS)
             tighten(rows, items, _smallest(squared, items))
             pair, slot = np.divmod(np.flatnonzero(squared <= radius[rows, None]), _LEAF_ROWS)
@@ -170,6 +190,34 @@ class _TreeScanner:
         return np.einsum("...ij,...ij->...j", offsets, offsets)
 
 
+class _SparseScanner:
+    """Posting lists, once there are enough queries to pay for them; the product for the rest."""
+
+    def __init__(self, vectors: np.ndarray, positions: np.ndarray, metric: Metric):
+        self._vectors, self._positions, self._metric = vectors, positions, metric
+        self.scored = 0
+
+    @cached_property
+    def _lists(self) -> PostingLists:
+        return PostingLists(self._vectors, self._metric)
+
+    @cached_property
+    def _product(self) -> "_ProductScanner":
+        return _ProductScanner(self._vectors, self._positions, self._metric)
+
+    def scan(self, points: np.ndarray, depth: np.ndarray, radius: np.ndarray) -> Iterator[Pairs]:
+        answered = np.zeros(len(points), dtype=bool)
+        if min(len(points), len(self._vectors)) >= _LEAST_ROWS_FOR_LISTS:
+            before = self._lists.scored
+            for rows, items in self._lists.scan(points, depth, radius, answered):
+                yield rows, self._positions[items]
+            self.scored += self._lists.scored - before
+        if len(rest := np.flatnonzero(~answered)):
+            self.scored += len(rest) * len(self._vectors)
+            for rows, positions in self._product.scan(points[rest], depth[rest], radius[rest]):
+                yield rest[rows], positions
+
+
 class _ProductScanner:
     """Scores all pairs in single precision, and allows a margin that covers the error of that.
 
@@ -177,7 +225,7 @@ class _ProductScanner:
     """
 
     def __init__(self, vectors: np.ndarray, positions: np.ndarray, metric: Metric):
-        self._positions, self._metric = positions, metric
+        self._positions, self._metric, self.scored = positions, metric, 0
         self._origin = np.median(vectors[:: 1 + len(vectors) // 64], axis=0)
         self._unit = float(np.ptp(vectors, axis=0).max()) or 1.0
         self._relative_error = (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
@@ -185,23 +233,27 @@ class _ProductScanner:
         self._terms[:, -1] = np.einsum("ij,ij->i", self._terms[:, :-1], self._terms[:, :-1])
         self._terms[:, :-1] *= -2
 
-    def scan(self, points: np.ndarray, depth: np.ndarray) -> Iterator[Pairs]:
+    def scan(self, points: np.ndarray, depth: np.ndarray, radius: np.ndarray) -> Iterator[Pairs]:
         for part in _slices(len(points), len(self._terms)):
             queries = self._normalised(points[part])
+            own = np.square(queries[:, :-1], dtype=np.float64).sum(axis=1)
             scores = queries @ self._terms.T
-            limit = self._highest_score(queries, _smallest(scores, depth[part]))
-            rows, columns = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(self._terms))
+            self.scored += scores.size
+            # Selecting costs more than the product, and a radius that leaves few makes it needless.
+            inside = scores <= self._highest_score(own, radius[part])
+            if np.count_nonzero(inside) > 2 * depth[part].sum():
+                last = self._with_margin(own, np.maximum(_smallest(scores, depth[part]) + own, 0))
+                reach = np.minimum(radius[part], self._metric.reach(last * self._unit**2))
+                inside = scores <= self._highest_score(own, reach)
+            rows, columns = np.divmod(np.flatnonzero(inside), len(self._terms))
             yield part.start + rows, self._positions[columns]
 
-    def _highest_score(self, queries: np.ndarray, last_needed: np.ndarray) -> np.ndarray:
-        own = np.square(queries[:, :-1], dtype=np.float64).sum(axis=1)
-
-        def with_margin(squared: np.ndarray) -> np.ndarray:
-            return squared + self._relative_error * (8 * own + 2 * squared) + 1e-30
+    def _with_margin(self, own: np.ndarray, squared: np.ndarray) -> np.ndarray:
+        return squared + self._relative_error * (8 * own + 2 * squared) + 1e-30
 
-        radius = self._metric.reach(with_margin(np.maximum(last_needed + own, 0)) * self._unit**2)
-        limit = with_margin(radius / self._unit**2) - own
-        return np.minimum(limit, np.finfo(np.float32).max).astype(np.float32)
+    def _highest_score(self, own: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        limit = self._with_margin(own, radius / self._unit**2) - own
+        return np.minimum(limit, np.finfo(np.float32).max).astype(np.float32)[:, None]
 
     def _normalised(self, vectors: np.ndarray) -> np.ndarray:
         extended = np.ones((len(vectors), vectors.shape[1] + 1), dtype=np.float32)
@@ -227,7 +279,14 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(starts)
 
 
-def _ranked(rows: np.ndarray, positions: np.ndarray, distance: np.ndarray, ties: bool) -> Hits:
+def key_order(items: pa.Table) -> pa.Array:
+    """The rows in ascending order of ``item``, which may be a struct."""
+    key_parts = items.select(["item"]).flatten()
+    return pc.sort_indices(key_parts, [(name, "ascending") for name in key_parts.column_names])
+
+
+def ranked(rows: np.ndarray, positions: np.ndarray, distance: np.ndarray, ties: bool) -> Hits:
+    """Rank each row's pairs by distance and position, or with ``ties`` by distance only."""
     order = np.lexsort((positions, distance, rows))
     rows, positions, distance = rows[order], positions[order], distance[order]
     place = _run_starts(rows, distance) if ties else np.arange(len(rows))

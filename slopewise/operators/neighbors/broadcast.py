@@ -1,46 +1,58 @@
 """Exact search in which one side, measured to be small, is copied to every executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.operators.batches import groups, to_lists, whole
-from slopewise.operators.neighbors.block import Block
+from slopewise.operators.batches import to_lists
 from slopewise.operators.neighbors.cells import Extent, add_to_skip, key_type
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, Metric
 from slopewise.operators.neighbors.index import Index, as_items, as_queries
-from slopewise.operators.ranking import top_rows
+from slopewise.operators.neighbors.running import (
+    PooledBlocks,
+    RunningBest,
+    best_of_all_tasks,
+    hit_schema,
+)
 from slopewise.session import across_cores, share
 
 
 class BroadcastIndex(Index):
     """Broadcast items, which the queries stream past."""
 
-    def __init__(self, items: DataFrame, metric: Metric, extent: Extent):
+    def __init__(
+        self, items: DataFrame, metric: Metric, extent: Extent, scored: Accumulator | None = None
+    ):
         super().__init__(items, metric, extent)
         self._items = share(items.sparkSession, items.toArrow())
         self._keys = F.broadcast(items.select("item"))
+        self._scored = scored
 
-    def _search(
-        self, queries: DataFrame, exclusions: DataFrame | None, keep_ties: bool
-    ) -> DataFrame:
-        shared_items, metric = self._items, self._metric
+    def function(self, keep_ties: bool = False) -> Callable[[Column], Column]:
+        """A Spark function from ``struct(pool, vector, k, skip)`` to an array of hits."""
+        shared_items, metric, scored = self._items, self._metric, self._scored
 
         @F.arrow_udf(f"array<struct<rank: int, item: {self._item_type}, distance: double>>")
         def nearest_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pools = _Pools(shared_items(), metric)
+            pools = PooledBlocks(shared_items(), metric, scored)
             for batch in batches:
-                yield pools.search(pa.Table.from_struct_array(batch), keep_ties)
+                rows, hits = pools.search(pa.Table.from_struct_array(batch), keep_ties)
+                yield to_lists(rows, hits, len(batch))
 
+        return nearest_items
+
+    def _search(
+        self, queries: DataFrame, exclusions: DataFrame | None, keep_ties: bool
+    ) -> DataFrame:
         if exclusions is not None:
             among_items = exclusions.join(self._keys, "item", "left_semi")
             queries = add_to_skip(queries, among_items, ["query"])
         if self._wide:
             queries = across_cores(queries, "query")
-        hits = nearest_items(F.expr("struct(pool, vector, k, skip)"))
+        hits = self.function(keep_ties)(F.expr("struct(pool, vector, k, skip)"))
         return queries.select("query", F.inline(hits))
 
 
@@ -51,6 +63,7 @@ def scan_items(
     metric: Metric = EUCLIDEAN,
     exclude_self: bool = False,
     keep_ties: bool = False,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """Broadcast a bounded number of queries and stream the items past them, unshuffled."""
     item_type = key_type(items, "item")
@@ -59,36 +72,10 @@ def scan_items(
 
     def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = shared_queries().combine_chunks()
+        best = RunningBest(asking, keep_ties)
         for batch in batches:
-            found = _Pools(pa.table(batch), metric).search(asking, keep_ties)
-            keys, hits = whole(asking["query"]).take(found.value_parent_indices()), found.flatten()
-            columns = [keys, hits.field("item"), hits.field("distance")]
-            yield pa.record_batch(columns, ["query", "item", "distance"])
-
-    schema = f"query {key_type(queries, 'query')}, item {item_type}, distance double"
-    candidates = as_items(items).mapInArrow(best_of_each, schema)
-    order = "distance" if keep_ties else "distance, item"
-    ranked = top_rows(candidates, ["query"], order, k, keep_ties)
-    return ranked.select("query", "rank", "item", "distance")
-
-
-class _Pools:
-    """The items that a task holds: one block per pool, built when first asked for."""
-
-    def __init__(self, items: pa.Table, metric: Metric):
-        self._items, self._metric = items.combine_chunks(), metric
-        self._members = dict(groups(items["pool"]))
-        self._blocks: dict[str, Block] = {}
+            best.meet(asking, PooledBlocks(pa.table(batch), metric, scored))
+        yield from best.batches()
 
-    def search(self, queries: pa.Table, keep_ties: bool) -> pa.ListArray:
-        fields = {"rank": pa.int32(), "item": self._items["item"].type, "distance": pa.float64()}
-        rows, hits = [np.empty(0, dtype=np.int64)], [pa.array([], pa.struct(fields))]
-        for pool, asking in groups(queries["pool"]):
-            if pool not in self._members:
-                continue
-            if pool not in self._blocks:
-                self._blocks[pool] = Block(self._items.take(self._members[pool]), self._metric)
-            pool_rows, pool_hits = self._blocks[pool].search(queries.take(asking), keep_ties)
-            rows.append(asking[pool_rows])
-            hits.append(pool_hits)
-        return to_lists(np.concatenate(rows), pa.concat_arrays(hits), queries.num_rows)
+    candidates = as_items(items).mapInArrow(best_of_each, hit_schema(queries, items))
+    return best_of_all_tasks(candidates, k, keep_ties)

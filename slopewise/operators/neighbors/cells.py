@@ -34,6 +34,11 @@ class Extent(NamedTuple):
     width: int
     block_rows: int
 
+    @property
+    def blocks(self) -> int:
+        """How many blocks the rows fill."""
+        return -(-self.rows // self.block_rows)
+
 
 def measure(items: DataFrame) -> Extent:
     """The extent of ``pool, item, vector`` rows."""
@@ -43,8 +48,12 @@ def measure(items: DataFrame) -> Extent:
     ).collect()[0]
     if narrowest != width:
         raise ValueError(f"vectors differ in length: from {narrowest} to {width}")
-    block_bytes = int(items.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(_DEFAULT_BLOCK_BYTES)))
-    return Extent(rows, size, width or 0, max(1, block_bytes * rows // max(size, 1)))
+    return Extent(rows, size, width or 0, max(1, block_bytes(items) * rows // max(size, 1)))
+
+
+def block_bytes(rows: DataFrame) -> int:
+    """How much of either side one task may hold."""
+    return int(rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(_DEFAULT_BLOCK_BYTES)))
 
 
 def key_type(rows: DataFrame, column: str) -> str:

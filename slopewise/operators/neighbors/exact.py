@@ -3,20 +3,18 @@
 An optional string column ``pool`` on both sides keeps a query among the items of its own pool; a
 null pool matches nothing. Items are read more than once, so pass a stored or checkpointed table.
 
-Partitioning rules nothing out among wide vectors and would copy both sides many times. So wide
-items are never shuffled: they stream past one block of queries after the other.
+Partitioning rules nothing out among wide vectors, so two large sides of those meet in ``tiles``.
 """
 
-from functools import reduce
-
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from slopewise.operators.neighbors.broadcast import BroadcastIndex, scan_items
-from slopewise.operators.neighbors.cells import Extent, measure, without_surplus_copies
+from slopewise.operators.neighbors.cells import Extent, key_type, measure, without_surplus_copies
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, MAX_BOXED_WIDTH, Metric
-from slopewise.operators.neighbors.index import Index, as_items
+from slopewise.operators.neighbors.index import Index, as_items, as_queries
 from slopewise.operators.neighbors.partitioned import PartitionedIndex
-from slopewise.operators.ranking import number_rows
+from slopewise.operators.neighbors.tiles import search_tiles
 from slopewise.session import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.slopewise.neighbors.broadcastBytes"
@@ -33,28 +31,33 @@ def nearest(
     exclusions: DataFrame | None = None,
     exclude_self: bool = False,
     keep_ties: bool = False,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """The ``k`` nearest items of every query, ranked by distance at six decimals and then key.
 
     ``exclusions`` lists ``query, item`` pairs to pass over and ``exclude_self`` passes over the
     item with the query's own key; both apply before the cut. With ``keep_ties``, items at equal
-    distance share a rank and are all kept.
+    distance share a rank and are all kept. A search among wide vectors without exclusions adds the
+    number of pairs that it looks at to ``scored``.
     """
     items = as_items(items)
     extent = measure(items)
     queries = queries.selectExpr("*", f"{k:d} AS k")
     if _can_broadcast(items, extent):
-        return BroadcastIndex(items, metric, extent).search(
+        return BroadcastIndex(items, metric, extent, scored).search(
             queries, exclusions, exclude_self, keep_ties
         )
 
-    queries = checkpoint(queries)
-    if exclusions is None and (blocks := _blocks_to_scan_with(queries)):
-        scans = (scan_items(block, items, k, metric, exclude_self, keep_ties) for block in blocks)
-        # Finishing each scan before the next keeps one block in memory at a time.
-        return reduce(DataFrame.union, map(checkpoint, scans) if len(blocks) > 1 else scans)
-    if exclusions is None and not keep_ties:
-        items = without_surplus_copies(items, k + exclude_self, extent)
+    queries, wide = checkpoint(queries), extent.width > MAX_BOXED_WIDTH
+    if exclusions is None:
+        asked = measure(as_items(queries.withColumnRenamed("query", "item")))
+        if _can_broadcast(queries, asked) and (wide or asked.rows <= _MAX_NARROW_SCAN_QUERIES):
+            return scan_items(queries, items, k, metric, exclude_self, keep_ties, scored)
+        if not keep_ties:
+            items = without_surplus_copies(items, k + exclude_self, extent)
+        if wide:
+            asking = as_queries(queries, key_type(items, "item"), exclude_self)
+            return search_tiles(asking, asked, items, extent, k, metric, keep_ties, scored)
     return PartitionedIndex(items, metric, extent).search(
         queries, exclusions, exclude_self, keep_ties
     )
@@ -78,17 +81,3 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 def _can_broadcast(rows: DataFrame, extent: Extent) -> bool:
     return extent.bytes <= _broadcast_limit(rows)
-
-
-def _blocks_to_scan_with(queries: DataFrame) -> list[DataFrame]:
-    """The queries in parts that can be broadcast; none if they are many and narrow."""
-    extent = measure(as_items(queries.withColumnRenamed("query", "item")))
-    wide = extent.width > MAX_BOXED_WIDTH
-    if _can_broadcast(queries, extent):
-        return [queries] if wide or extent.rows <= _MAX_NARROW_SCAN_QUERIES else []
-    size = _broadcast_limit(queries) * extent.rows // extent.bytes
-    if not wide or not size:
-        return []
-    numbered = checkpoint(number_rows(queries, [], ["query"], "_number"))
-    starts = range(1, numbered.count() + 1, size)
-    return [numbered.where(f"_number BETWEEN {start} AND {start + size - 1}") for start in starts]

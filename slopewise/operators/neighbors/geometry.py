@@ -36,6 +36,10 @@ class Euclidean:
         """The largest squared separation that can still tie with ``squared``."""
         return np.square(np.sqrt(squared) + RESOLUTION)
 
+    def separation(self, distance: np.ndarray) -> np.ndarray:
+        """The squared separation of vectors at this distance."""
+        return np.square(distance)
+
 
 class Cosine:
     """Minus the cosine similarity of unit vectors, which ranks them as their separation does."""
@@ -48,6 +52,10 @@ class Cosine:
         """The largest squared separation that can still tie with ``squared``."""
         return squared + 2 * RESOLUTION
 
+    def separation(self, distance: np.ndarray) -> np.ndarray:
+        """The squared separation of vectors at this distance."""
+        return 2 + 2 * distance
+
 
 Metric = Euclidean | Cosine
 EUCLIDEAN = Euclidean()

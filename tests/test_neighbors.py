@@ -176,7 +176,7 @@ def test_a_query_probes_few_of_many_cells(spark, as_if_large):
     assert probes.count() < 4 * len(points)
 
 
-def test_wide_items_stream_past_blocks_of_queries_when_neither_side_is_small(spark, monkeypatch):
+def test_wide_vectors_are_not_cut_into_cells_when_neither_side_is_small(spark, monkeypatch):
     points = lumpy_points(5, 90, 40)
     monkeypatch.delattr(PartitionedIndex, "__init__")
     with settings(spark, {BROADCAST_BYTES_SETTING: "12000"}):
