@@ -33,6 +33,8 @@ def pool_name(not_skied_only: str, usual_region: str) -> str:
     return f"concat({scope}, if({usual_region}, concat('/', region_id), ''))"
 
 
+# The pools of the calls that do not keep to a region.
+WHOLE_POOLS = ("new", "all")
 CALLED_POOL = f"{pool_name('not_skied_only', 'usual_region')} AS pool"
 
 
@@ -58,7 +60,8 @@ class TasteServer:
         self.items = in_pools(slopes).selectExpr("pool", "pid AS item", "features AS vector")
 
     @cached_property
-    def _index(self) -> Index:
+    def index(self) -> Index:
+        """The slopes, ready to be searched."""
         return build_index(self.items, lazy=self._lazy)
 
     @classmethod
@@ -86,7 +89,7 @@ class TasteServer:
             "num_recommendations AS k",
             CALLED_POOL,
         )
-        return self._index.search(queries).selectExpr("query.*", "rank", "item AS pid", "distance")
+        return self.index.search(queries).selectExpr("query.*", "rank", "item AS pid", "distance")
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """``request_id, rank, persona_guid, pid, distance``. Equal calls are searched only once."""

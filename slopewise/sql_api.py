@@ -15,15 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED, distinct_positions
-from slopewise.functions.vectors import divide, l2_distance, squared_distance, vector_of, z_order
+from slopewise.functions.vectors import divide, l2_distance, squared_distance
 from slopewise.models.registry import SLOPE_CLUSTER, Model, ModelRegistry
 from slopewise.models.scoring import with_cluster
 from slopewise.operators import pooled
 from slopewise.operators.features import FEATURE_WIDTH, valid_slopes, with_slope_features
-from slopewise.operators.ranking import number_rows
+from slopewise.operators.neighbors.broadcast import BroadcastIndex
+from slopewise.operators.neighbors.statements import CellTree, broadcast_search
 from slopewise.operators.recommenders import DEFAULT_COUNT
 from slopewise.operators.sampling import Pools, draw_cluster
-from slopewise.operators.serving import TasteServer, in_pools, pool_name, serving_slopes
+from slopewise.operators.serving import (
+    WHOLE_POOLS,
+    TasteServer,
+    in_pools,
+    pool_name,
+    serving_slopes,
+)
 from slopewise.plans.common import load_history, with_clusters
 from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder, embedding_function
 from slopewise.session import checkpoint
@@ -41,41 +48,11 @@ _MODEL = "model struct<task: string, vectors: array<array<double>>, offsets: arr
 _NEW, _REGIONAL = "coalesce(not_skied_only, true)", "coalesce(usual_region, false)"
 _WANTED = f"coalesce(num_recommendations, {DEFAULT_COUNT})"
 
-_AXES = range(FEATURE_WIDTH)
-
-
-def _length(step: str) -> str:
-    """The length of the vector that has ``step`` along each axis ``{0}``."""
-    return f"sqrt({' + '.join(f'pow({step.format(axis)}, 2)' for axis in _AXES)})"
-
-
-# A SQL argument cannot reach a search that Python plans, so this one is SQL throughout. The cells
-# whose far corners are nearest hold enough slopes to bound the distance of a call's last hit, and
-# only the cells within that reach are opened. Rounding may lift a slope by a millionth.
-_CALLED_CELLS = f"""
-    SELECT call.*, profile, slope_cells.*,
-        {_length("greatest(low[{0}] - profile[{0}], profile[{0}] - high[{0}], 0)")} AS near,
-        {_length("greatest(profile[{0}] - low[{0}], high[{0}] - profile[{0}])")} AS far
-    FROM (SELECT guid persona_guid, {_NEW} new, {_REGIONAL} regional, {_WANTED} wanted) call
-    JOIN persona_profiles ON persona_profiles.persona_guid = call.persona_guid
-    JOIN slope_cells ON pool = {pool_name("new", "regional")}
-"""
-_CELLS_WITH_REACH = f"""
-    SELECT *, max(if(nearer < wanted, far, NULL)) OVER (PARTITION BY persona_guid) AS reach
-    FROM (SELECT *, sum(size) OVER (PARTITION BY persona_guid ORDER BY far, cell) - size AS nearer
-          FROM ({_CALLED_CELLS}))
-"""
-_SLOPES_IN_REACH = f"""
-    SELECT persona_guid, wanted, item AS pid,
-        round({_length("vector[{0}] - profile[{0}]")}, 6) AS distance
-    FROM ({_CELLS_WITH_REACH}) JOIN cell_slopes USING (pool, cell)
-    WHERE near <= reach + 2e-6
-"""
-_NEAREST_SLOPES = f"""
-    SELECT persona_guid, rank, pid, distance
-    FROM (SELECT *, row_number() OVER (PARTITION BY persona_guid ORDER BY distance, pid) AS rank
-          FROM ({_SLOPES_IN_REACH}))
-    WHERE rank <= wanted
+# The call of the taste recommender as a query for the neighbour search.
+_CALL = f"""
+    SELECT guid AS query, {pool_name("new", "regional")} AS pool, profile AS vector, k
+    FROM (SELECT guid, {_NEW} AS new, {_REGIONAL} AS regional, {_WANTED} AS k)
+    JOIN persona_profiles ON persona_guid = guid
 """
 
 
@@ -137,9 +114,17 @@ class SlopeSql:
         every persona, through the faster search of the DataFrame jobs.
         """
         spark, server = self._spark, TasteServer.of(self._history, lazy=True)
-        cells, members = _cells(server.items.where("pool IS NOT NULL"))
-        _name({"persona_profiles": server.profiles, "slope_cells": cells, "cell_slopes": members})
-        _define_table(spark, f"recommend_mean({_GUID}, {_FILTERS}, {_COUNT})", _NEAREST_SLOPES)
+        _name({"persona_profiles": server.profiles})
+        if isinstance(server.index, BroadcastIndex):
+            hits = broadcast_search(server.index, "nearest_slopes", _CALL)
+        else:
+            slopes = server.items.where("pool IS NOT NULL")
+            hits = CellTree(slopes, FEATURE_WIDTH, "slope_cells", WHOLE_POOLS).search(_CALL)
+        _define_table(
+            spark,
+            f"recommend_mean({_GUID}, {_FILTERS}, {_COUNT})",
+            f"SELECT query AS persona_guid, rank, item AS pid, distance FROM ({hits})",
+        )
 
         calls = server.profiles.withColumn("num_recommendations", F.lit(count_for_all))
         for flag in ("not_skied_only", "usual_region"):
@@ -207,23 +192,6 @@ def register_pistes(
         )
 
 
-def _cells(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs of near slopes within each pool, as their sizes and corners and as their members.
-
-    A call looks at all cells of its pool and into a few, so both grow with the root of the pool.
-    """
-    size = "int(8 + sqrt(count) / 4) AS cell_size"
-    sized = items.join(items.groupBy("pool").count().selectExpr("pool", size), "pool")
-    placed = sized.selectExpr("*", f"{z_order('vector', 2, [0.5] * FEATURE_WIDTH)} AS z")
-    numbered = number_rows(placed, ["pool"], ["z", "item"], "place")
-    members = checkpoint(numbered.selectExpr("pool", "place DIV cell_size cell", "item", "vector"))
-    corners = (
-        F.expr(f"{vector_of(f'{end}(vector[{axis}])' for axis in _AXES)} AS {corner}")
-        for end, corner in (("min", "low"), ("max", "high"))
-    )
-    return members.groupBy("pool", "cell").agg(F.expr("count(*) AS size"), *corners), members
-
-
 def _name(views: Mapping[str, DataFrame]) -> None:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

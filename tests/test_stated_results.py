@@ -22,6 +22,7 @@ SEARCHING_JOBS = [
     "similar_pistes",
     "slope_neighbor_graph",
     "sql_recommender_calls",
+    "sql_request_details",
 ]
 
 
