@@ -75,7 +75,8 @@ class RecommendationStore:
     def _catch_up(self, sessions: DataFrame, past_will_do: bool = False) -> _State:
         """Merge the sessions uploaded since the last merge; of the others only times are read.
 
-        If the catalogue has changed, or the log in its merged part, the store starts over.
+        If the catalogue has changed, or sessions have been added to or taken from the merged part
+        of the log, the store starts over. Merged sessions must not be edited: that goes unnoticed.
         """
         states = _states(self.recommendations)
         last = states[-1] if states else _State(0, 0, -1, _UNDATED)
@@ -113,7 +114,7 @@ class RecommendationStore:
     def _merge(self, history: History, tag: str) -> None:
         """A list changes only if its persona skied again or one of its slopes has been skied."""
         added = feature_totals(history.visits(), ["persona_guid"])
-        earlier = self.profiles.read().join(added, "persona_guid", "left_semi")
+        earlier = self.profiles.lookup(added)
         totals = add_totals(earlier.unionByName(added), ["persona_guid"])
         discovered = history.skied_ids().join(self.skied.read(), "pid", "left_anti")
         together(
@@ -123,8 +124,7 @@ class RecommendationStore:
         )
         overtaken = self.recommendations.read().join(self.skied.read(), "pid", "left_semi")
         affected = history.counts.select("persona_guid").union(overtaken.select("persona_guid"))
-        profiles = self.profiles.read()
-        stale = checkpoint(profiles.join(affected.distinct(), "persona_guid", "left_semi"))
+        stale = checkpoint(self.profiles.lookup(affected))
         self.recommendations.upsert(self._lists(stale), tag, clearing=stale)
 
     def _lists(self, totals: DataFrame) -> DataFrame:

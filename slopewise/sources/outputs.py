@@ -9,21 +9,24 @@ repeating a finished tag does nothing, which is what makes restarts safe.
 import re
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.session import shared_folder
 from slopewise.sources import folders
+from slopewise.sources.buckets import BUCKET, bucket_bytes, bucketed_writer, in_buckets_of
 
-_WRITE_NAME = re.compile(r"(\d{8})-(full|part)(?:-([\w.-]+))?")
+_WRITE_NAME = re.compile(r"(\d{8})-(full|part)(\d*)(?:-([\w.-]+))?")
 
 
 class _Write(NamedTuple):
     path: str
     number: int
     full: bool
+    buckets: int
     tag: str | None
 
 
@@ -65,11 +68,10 @@ class _VersionedTable:
         return row and row[0]
 
     def _writes(self) -> list[_Write]:
-        names = map(_WRITE_NAME.fullmatch, folders.children(self.spark, self.path))
+        matches = filter(None, map(_WRITE_NAME.fullmatch, folders.children(self.spark, self.path)))
         return [
-            _Write(f"{self.path}/{name[0]}", int(name[1]), name[2] == "full", name[3])
-            for name in names
-            if name
+            _Write(f"{self.path}/{name}", int(number), kind == "full", int(buckets or 0), tag)
+            for name, number, kind, buckets, tag in (match.group(*range(5)) for match in matches)
         ]
 
     def _is_finished(self, write: _Write) -> bool:
@@ -91,19 +93,29 @@ class _VersionedTable:
         return current
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        """The rows of these writes, of which only the first can be in buckets."""
+        if not writes[0].buckets:
+            return self._files(writes)
+        rows = self._files(writes[:1]).drop(BUCKET)
+        return rows.unionByName(self._files(writes[1:])) if writes[1:] else rows
+
+    def _files(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*(write.path for write in writes))
-        self._schema = self._schema or rows.schema
+        self._schema = self._schema or rows.drop(BUCKET).schema
         return rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str | None, writer: DataFrameWriter | None = None
+    ) -> None:
         if tag and self.has(tag):
             return
         number = 1 + max((write.number for write in self._writes()), default=0)
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '.', '_' and '-': {tag!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer or rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
         self._schema = rows.schema
 
@@ -120,7 +132,8 @@ class KeyedTable(_VersionedTable):
     """A table in which a key, never null, has the rows of the last write that mentioned it.
 
     An upsert costs as much as its own rows. Readers merge the parts, and after ``MAX_PARTS`` of
-    them the merged rows are written out as a new full table.
+    them the merged rows are written out as a new full table. A large table is written out in
+    ``buckets`` of its first key, whose number follows its size, so that a lookup reads only a few.
     """
 
     MAX_PARTS = 24
@@ -130,7 +143,9 @@ class KeyedTable(_VersionedTable):
         self.keys = list(keys)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        return super().replace(self._live(rows), tag)
+        self._write(self._live(rows), "full", tag)
+        self._compact_if_due()
+        return self.read()
 
     def upsert(
         self, rows: DataFrame, tag: str | None = None, clearing: DataFrame | None = None
@@ -141,15 +156,38 @@ class KeyedTable(_VersionedTable):
             deletions = clearing.selectExpr(*self.keys, "true AS _deleted")
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._write(changes, "part", tag)
-        if len(self._current()) > self.MAX_PARTS:
-            self.replace(self.read())
+        self._compact_if_due()
 
     def read(self, as_of: str | None = None) -> DataFrame:
         first, *later = self._current(as_of)
-        rows = self._scan([first])
+        return self._merged(self._scan([first]), later)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key is in ``wanted``, which may be read twice."""
+        (first, *later), key = self._current(), self.keys[0]
+        rows = self._files([first])
+        if first.buckets:
+            rows = in_buckets_of(rows, wanted, key, first.buckets).drop(BUCKET)
+        return self._merged(rows, later).join(wanted.select(key).distinct(), key, "left_semi")
+
+    def _compact_if_due(self) -> None:
+        """Write the table out anew if too many writes, or too many bytes, lie outside buckets."""
+        writes, target = self._current(), bucket_bytes(self.spark)
+        size_of = partial(folders.size_in_bytes, self.spark)
+        loose = sum(size_of(write.path) for write in writes if not write.buckets)
+        if len(writes) <= self.MAX_PARTS and loose <= target * max(2, writes[0].buckets / 4):
+            return
+        rows, count = self._live(self.read()), sum(size_of(w.path) for w in writes) // target
+        if count < 2:
+            self._write(rows, "full", None)
+        else:
+            self._write(rows, f"full{count}", None, bucketed_writer(rows, self.keys[0], count))
+
+    def _merged(self, rows: DataFrame, later: Sequence[_Write]) -> DataFrame:
         if later:
             untouched = rows.join(self._scan(later), self.keys, "left_anti")
-            rows = untouched.unionByName(self._last_rows(later)).selectExpr(*self._schema.names)
+            columns = [f"`{name}`" for name in self._schema.names]
+            rows = untouched.unionByName(self._last_rows(later)).selectExpr(*columns)
         return rows.where("NOT _deleted").drop("_deleted")
 
     def _live(self, rows: DataFrame) -> DataFrame:

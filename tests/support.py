@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from slopewise.plans.sql import expected_sql
+from slopewise.sources import outputs
 
 
 @contextmanager
@@ -137,5 +138,21 @@ def stop_at(table_name, tag="", after_writing=False):
             yield
 
 
+@contextmanager
+def bucket_reads():
+    """For each lookup in the block, the partitions that its scan selects and their total."""
+    reads, prune = [], outputs.in_buckets_of
+
+    def recorded(table, wanted, key, count):
+        pruned = prune(table, wanted, key, count)
+        scan = pruned._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        selected = scan.selectedPartitions().partitionCount() if "parquet" in scan.nodeName() else 0
+        reads.append((selected, count))
+        return pruned
+
+    with patch.object(outputs, "in_buckets_of", recorded):
+        yield reads
+
+
 def nearest_centre(vector, centres):
     return int(np.square(np.array(centres) - vector).sum(axis=1).argmin())

@@ -1,5 +1,6 @@
 """Written tables survive stops, and the shared folder is respected."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,10 @@ from pyspark.errors import PySparkException
 
 from slopewise.plans.catalog import piste_features
 from slopewise.session import shared_folder
+from slopewise.sources.buckets import BUCKET_BYTES_SETTING
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import Outputs
-from tests.support import rows
+from tests.support import bucket_reads, rows, settings
 
 
 def frame(spark, *values):
@@ -56,6 +58,29 @@ def test_upserts_replace_and_delete_whole_keys(spark, outputs, max_parts):
     assert rows(reopened.read(as_of="one")) == [("a", 3), ("c", 1), ("d", 1), ("e", 1)]
 
 
+def test_a_growing_table_gets_more_buckets_and_a_lookup_reads_few(spark, outputs, capsys):
+    def batch(start, end, value):
+        return spark.range(start, end).selectExpr("id AS key", f"sha(string(id + {value})) value")
+
+    table, wanted = outputs.keyed_table("large", "key"), spark.sql("VALUES (5), (7), (-1) t(key)")
+    with settings(spark, {BUCKET_BYTES_SETTING: "30000"}), bucket_reads() as reads:
+        table.replace(batch(0, 4_000, 0), "first")
+        table.upsert(batch(5, 6, 1), clearing=batch(7, 8, 0))
+        assert rows(table.lookup(wanted)) == rows(batch(5, 6, 1))
+        table.upsert(batch(4_000, 16_000, 0))
+        table.upsert(batch(7, 8, 2))
+        found = outputs.keyed_table("large", "key").lookup(wanted)
+        assert rows(found) == rows(batch(5, 6, 1).union(batch(7, 8, 2)))
+        assert rows(table.lookup(wanted.limit(0))) == []
+
+    (_, at_first), (selected, at_last), _ = reads
+    assert selected <= 3 and at_last > 3 * at_first > 9
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[_bucket#\d+ IN", capsys.readouterr().out)
+    assert outputs.read("large").count() == 16_000 and table.common_value("value")
+    assert rows(table.read(as_of="first")) == rows(batch(0, 4_000, 0))
+
+
 def test_a_rerun_recomputes_a_column_and_keeps_the_others(spark, awkward_dir, outputs):
     for _ in range(2):
         piste_features(spark, awkward_dir, outputs.path)
