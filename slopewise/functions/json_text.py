@@ -36,11 +36,15 @@ def without_earlier(text: str, key: str) -> str:
     """``text``, cut down to the last value of its top-level ``key`` if that may be repeated.
 
     The last value is the one that counts, but Spark would take the last that has the right shape.
-    Only arrays are of interest, so a string, which could pass for one, becomes null.
+    Only arrays are of interest, so a string, which could pass for one, becomes null. The key, of
+    ASCII letters, may be repeated wherever it occurs twice or one of its letters is escaped.
     """
     is_string = f"schema_of_variant({parse(text, 'variant', key)}) = 'STRING'"
     last = f"""'{{"{key}":' || if({is_string}, NULL, {parse(text, "string", key)}) || '}}'"""
-    return f"""if(size(split({text}, '"{key}"', 3)) = 3, {last}, {text})"""
+    twice = f"""size(split({text}, '"{key}"', 3)) = 3"""
+    codes = "|".join(f"{ord(letter):04x}" for letter in key)
+    escaped = rf"contains({text}, r'\u00') AND {text} RLIKE r'(?i)\\u({codes})'"
+    return f"if({twice} OR {escaped}, {last}, {text})"
 
 
 def objects(text: str, struct_type: str, key: str | None = None) -> str:

@@ -1,15 +1,22 @@
-"""Loading delivered files from a folder into typed tables, each file exactly once."""
+"""Loading delivered files into typed tables: those of a folder exactly once, or one export."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.functions import json_text
+from slopewise.operators.features import valid_slopes, with_slope_features
+from slopewise.session import checkpoint, together
+from slopewise.sources import records
+from slopewise.sources.catalog import DEFAULT_LANGUAGE, region_fields, slope_fields
+from slopewise.sources.exports import EXPORT_PIECE_BYTES, read_elements
 from slopewise.sources.feeds import FEEDS
 from slopewise.sources.files import split_lines
 from slopewise.sources.inputs import read_input
 from slopewise.sources.loading import DOCUMENT_STORE, load_documents, load_feed
 from slopewise.sources.outputs import Outputs
+from slopewise.sources.records import Field
 
 
 def piste_csv_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -57,4 +64,52 @@ def catalog_json_load(
     stored = stored.selectExpr("*", f"{json_text.without_earlier('content', 'items')} AS listing")
     item_count = f"bigint(array_size({json_text.parse('listing', 'array<string>', 'items')}))"
     report = stored.selectExpr("document_id", "name", "true AS stored", f"{item_count} item_count")
-    return report.union(rejected.selectExpr("document_id", "name", "false", "NULL"))
+    waiting = rejected.join(stored, "file_name", "left_anti").select("document_id", "name")
+    return report.union(waiting.distinct().selectExpr("*", "false", "NULL"))
+
+
+def catalog_export_load(
+    spark: SparkSession,
+    path: str,
+    out_dir: str | None = None,
+    file_format: str = "json",
+    language: str = DEFAULT_LANGUAGE,
+    piece_bytes: int = EXPORT_PIECE_BYTES,
+) -> DataFrame:
+    """Load a whole slope catalogue from one ``json`` or ``json_lines`` file of any size.
+
+    Replaces the slope table and the valid slopes with their features, unless the file is malformed.
+    Returns every listed slope with its ``item_no``, whether it is ``valid``, and its ``features``.
+    """
+    outputs = Outputs(spark, out_dir)
+    listed = _export(spark, path, file_format, slope_fields(language), piece_bytes)
+    slopes = outputs.table("slopes").replace(listed)
+    winners = checkpoint(valid_slopes(slopes.selectExpr("*", "0 AS document_id")))
+    described = with_slope_features(winners.drop("document_id"))
+    valid, _ = together(
+        spark,
+        lambda: outputs.table("slope_features").replace(described),
+        lambda: outputs.table("slopes_unconverted").replace(records.unconverted_values(slopes)),
+    )
+    marked = slopes.drop("unconverted").join(valid.select("item_no", "features"), "item_no", "left")
+    return marked.selectExpr("* EXCEPT (features)", "features IS NOT NULL AS valid", "features")
+
+
+def region_export_load(
+    spark: SparkSession,
+    path: str,
+    out_dir: str | None = None,
+    file_format: str = "json",
+    language: str = DEFAULT_LANGUAGE,
+    piece_bytes: int = EXPORT_PIECE_BYTES,
+) -> DataFrame:
+    """Replace the region table from one ``json`` or ``json_lines`` file, unless it is malformed."""
+    regions = _export(spark, path, file_format, region_fields(language), piece_bytes)
+    return Outputs(spark, out_dir).table("regions").replace(regions.drop("unconverted"))
+
+
+def _export(
+    spark: SparkSession, path: str, file_format: str, fields: Sequence[Field], piece_bytes: int
+) -> DataFrame:
+    elements = read_elements(spark, path, file_format, records.json_type(fields), piece_bytes)
+    return records.typed_columns(elements, "item", fields)

@@ -1,12 +1,4 @@
 -- The last complete listing of every slope, with its document and features.
-WITH winners AS (
-    SELECT * FROM {slope_catalog}
-    WHERE COLUMNS([
-        'pid', 'altitude_start', 'altitude_end', 'height_difference', 'length', 'duration',
-        'difficulty', 'slope_type'
-    ]) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY pid ORDER BY document_id DESC, item_no DESC) = 1
-)
 SELECT pid, document_id, name, slope_type, difficulty, region_id, length, height_difference,
     duration,
     [
@@ -17,4 +9,4 @@ SELECT pid, document_id, name, slope_type, difficulty, region_id, length, height
         coalesce(list_position(['blue', 'red', 'black', 'orange'], slope_type), -4) / 10,
         0
     ]::DOUBLE[] AS features
-FROM winners
+FROM {winning_slopes}

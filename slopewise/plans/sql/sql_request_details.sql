@@ -1,11 +1,5 @@
-WITH winners AS (
-    SELECT * FROM {slope_catalog}
-    WHERE COLUMNS([
-        'pid', 'altitude_start', 'altitude_end', 'height_difference', 'length', 'duration',
-        'difficulty', 'slope_type'
-    ]) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY pid ORDER BY document_id DESC, item_no DESC) = 1
-)
 SELECT hits.*, cluster, winners.* EXCLUDE (document_id, item_no, pid), features
 FROM {recommend_requests} hits
-JOIN {slope_clusters} USING (pid) JOIN winners USING (pid) JOIN {slope_features} USING (pid)
+JOIN {slope_clusters} USING (pid)
+JOIN {winning_slopes} winners USING (pid)
+JOIN {slope_features} USING (pid)

@@ -37,6 +37,11 @@ def slope_fields(language: str = DEFAULT_LANGUAGE) -> tuple[Field, ...]:
     )
 
 
+def region_fields(language: str = DEFAULT_LANGUAGE) -> tuple[Field, ...]:
+    """The columns of a region."""
+    return Field("region_id", "rid", "string"), Field("name", f"name.{language}", "string")
+
+
 def checked_slope_listings(documents: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """One typed row for each time a slope is listed, with its ``unconverted`` values."""
     return _items(documents, SLOPE_DOCUMENT, slope_fields(language))
@@ -49,8 +54,7 @@ def slope_listings(documents: DataFrame, language: str = DEFAULT_LANGUAGE) -> Da
 
 def region_listings(documents: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """One row for each time a region is listed."""
-    fields = (Field("region_id", "rid", "string"), Field("name", f"name.{language}", "string"))
-    return _items(documents, REGION_DOCUMENT, fields).drop("unconverted")
+    return _items(documents, REGION_DOCUMENT, region_fields(language)).drop("unconverted")
 
 
 def malformed_documents(documents: DataFrame) -> DataFrame:

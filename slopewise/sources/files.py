@@ -61,8 +61,7 @@ class Delivery:
             store, root = FileSystem.from_uri(uri)
             for piece in (piece for batch in batches for piece in batch.to_pylist()):
                 with store.open_input_file(f"{root}/{piece['file_name']}") as file:
-                    start, end = _line_start(file, piece["start"]), _line_start(file, piece["end"])
-                    content = file.read_at(end - start, start)
+                    content = whole_lines(file, piece["start"], piece["end"])
                 found = {"content": content, "line_feeds": content.count(b"\n")}
                 yield pa.RecordBatch.from_pylist([piece | found])
 
@@ -71,6 +70,12 @@ class Delivery:
         return texts.selectExpr("* EXCEPT (content)", "make_valid_utf8(string(content)) AS content")
 
 
+def whole_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The lines that begin from byte ``start`` up to ``end``."""
+    start, end = _line_start(file, start), _line_start(file, end)
+    return file.read_at(end - start, start)
+
+
 def _line_start(file: pa.NativeFile, position: int) -> int:
     """The first position from this one on at which a line begins or the file ends."""
     size = file.size()

@@ -54,25 +54,30 @@ def load_documents(outputs: Outputs, folder: str, manifest: DataFrame | None = N
 
     ``manifest`` gives each ``file_name`` its ``document_id`` and ``name``; a listed file that is
     missing is quarantined too, and an unlisted one waits for a manifest that lists it. Without a
-    manifest, ids are serial and a document is named by its file name up to the first dot.
+    manifest, ids are serial and a document is named by its file name up to the first dot. A
+    quarantined file can be corrected and delivered again under its name, and keeps its id.
     """
     store, quarantine = outputs.table(DOCUMENT_STORE), outputs.table(f"{DOCUMENT_STORE}_quarantine")
     delivery = Delivery(outputs.spark, folder)
-    files = delivery.read_whole(_not_in(_not_in(delivery.files(), store), quarantine))
+    files = delivery.read_whole(_not_in(delivery.files(), store))
     checked = checkpoint(files.selectExpr("*", f"{json_text.is_well_formed('content')} AS valid"))
     if manifest is None:
         named = checked.selectExpr("file_name", "substring_index(file_name, '.', 1) AS name")
-        manifest = _with_serial(named, "document_id", ["file_name"], store, quarantine)
+        new = _not_in(named, quarantine)
+        manifest = _with_serial(new, "document_id", ["file_name"], store, quarantine)
+        if quarantine.exists():
+            manifest = manifest.union(quarantine.read().select(manifest.columns).distinct())
     else:
-        manifest = _not_in(_not_in(manifest, store), quarantine)
         unlisted = checked.join(manifest, "file_name", "left_anti").select("file_name")
         outputs.table(f"{DOCUMENT_STORE}_unlisted").replace(unlisted)
 
-    columns = ("document_id", "name", "content", "file_name")
+    manifest, columns = _not_in(manifest, store), ("document_id", "name", "content", "file_name")
     good, bad = checked.where("valid"), checked.where("NOT valid")
     rejected = manifest.join(good, "file_name", "left_anti").join(bad, "file_name", "left")
+    rejected = rejected.selectExpr(*columns, "coalesce(sha2(content, 256), '') AS digest")
+    unseen = _not_in(rejected, quarantine, ["file_name", "digest"])
     store.append(manifest.join(good, "file_name").select(*columns))
-    quarantine.append(rejected.select(*columns))
+    quarantine.append(unseen.select(rejected.columns))
 
 
 def _not_in(rows: DataFrame, table: Table, keys: Sequence[str] = ("file_name",)) -> DataFrame:
