@@ -1,9 +1,12 @@
-"""Approximate nearest neighbours through stored inverted lists.
+"""Approximate nearest neighbours through stored inverted lists of product-quantised codes.
 
-Every item is filed under its nearest pivots, and a query scores only the lists that look closest.
-How many lists that must be depends on the data, so it is not a setting: when the index is built, a
-sample of typical queries is searched exactly, which shows the least number that reaches the
-accuracy asked for. That number is stored with the lists, so a later query costs no exact scan and
+Every item is filed under its nearest pivots, and the table is laid out by list. A search reads the
+codes of only those lists that look closest to its queries, shortlists by them, and then reads the
+true vectors of only the lists with a candidate, to rank those exactly.
+
+How many lists and candidates it takes depends on the data, so neither is a setting: when the index
+is built, a sample of typical queries is searched exactly, which shows the least numbers that reach
+the accuracy asked for. They are stored with the lists, so a later query costs no exact scan and
 its hits do not depend on the queries beside it.
 
 The number of lists grows with the items, without a limit. While there are few, their directory is
@@ -12,26 +15,33 @@ above it in turn, and neither the driver nor any task holds them all.
 """
 
 import math
+from dataclasses import astuple
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED, uniform
+from slopewise.operators.batches import to_matrix
 from slopewise.operators.neighbors.broadcast import scan_items
 from slopewise.operators.neighbors.calibration import TRIAL_QUERIES, Accuracy, Trial, draw
-from slopewise.operators.neighbors.cells import Cells, Extent, measure, without_surplus_copies
+from slopewise.operators.neighbors.cells import Cells, Extent, block_bytes, measure
+from slopewise.operators.neighbors.codes import Codebook, training_rows
 from slopewise.operators.neighbors.directory import (
     ENTRY,
     LISTS_PER_ITEM,
     BroadcastDirectory,
     Directory,
+    Filing,
 )
 from slopewise.operators.neighbors.geometry import EUCLIDEAN, Metric
 from slopewise.operators.neighbors.index import as_items
+from slopewise.operators.neighbors.running import best_of_all_tasks
+from slopewise.operators.ranking import top_rows
 from slopewise.operators.summaries import vector_means
 from slopewise.session import checkpoint, small_frame, together
-from slopewise.sources.outputs import KeyedTable, Outputs, Table
+from slopewise.sources.outputs import Outputs, Table
 
 BROADCAST_LISTS_SETTING = "spark.slopewise.neighbors.broadcastLists"
 _DEFAULT_BROADCAST_LISTS = 4_096
@@ -41,22 +51,34 @@ _LEAST_BROADCAST_LISTS = 8
 _ROUTING = Accuracy(0.95)
 # An item may lie under any near pivot, since queries go by the means that result.
 _FILING = Accuracy(0.8, stretch=1.1)
-_FIRST_TRIAL_LISTS = 64
+_LEAST_CANDIDATES_PER_HIT = 4
+
+_SETTINGS = (
+    "words binary, width int, unit boolean, k int, share double, stretch double, shortlist int"
+)
 
 
 class ListIndex:
-    """Tables of ``item, vector, lists`` and of the lists, which any later job can search."""
+    """Tables of ``list, item, code, vector`` and of the lists, which any later job can search."""
 
     def __init__(self, outputs: Outputs, name: str):
         self._spark = outputs.spark
-        self._table = outputs.keyed_table(name, "item")
+        self._members = outputs.keyed_table(name, "list", "item")
         self._entries = outputs.table(f"{name}_directory")
+        self._settings = outputs.table(f"{name}_settings")
         self._upper_level = partial(ListIndex, outputs, f"{name}_upper")
 
     def exists(self) -> bool:
         """Whether an index with any items has been built."""
         return self._entries.common_value("wanted") is not None
 
+    def reaches(self, k: int, accuracy: Accuracy) -> bool:
+        """Whether the index exists, and was built for so many hits and at least this accuracy."""
+        if not self.exists():
+            return False
+        built = self._settings.read().drop("words").first()
+        return (built.k, built.stretch) == (k, accuracy.stretch) and built.share >= accuracy.share
+
     def build(
         self,
         items: DataFrame,
@@ -75,12 +97,27 @@ class ListIndex:
         )
         self.retire()
         if not extent.rows:
-            self._table.replace(items.selectExpr("item", "vector", "array(0) AS lists"))
+            self._members.replace(items.selectExpr("0 AS list", "item", "x'' AS code", "vector"))
             return
+        sample = draw(items, "item", training_rows(extent.width), seed, extent.rows)
+        trial, codebook = together(
+            self._spark,
+            lambda: Trial(typical, items, max(k, 1), accuracy, metric, exclude_self),
+            lambda: Codebook.learn(to_matrix(sample.toArrow()["vector"]), seed),
+        )
         limit = int(self._spark.conf.get(BROADCAST_LISTS_SETTING, str(_DEFAULT_BROADCAST_LISTS)))
         few_lists = math.isqrt(extent.rows) <= max(limit, _LEAST_BROADCAST_LISTS)
-        trial = Trial(typical, max(k, 1), accuracy, metric, exclude_self)
-        self._directory(few_lists).build(items, extent, trial, seed)
+        filed, entries = self._directory(few_lists).build(items, extent, trial, seed)
+        members = self._members.replace(_by_list(filed, codebook))
+
+        coded = members.select("item", "code").distinct()
+        blurred = coded.select("item", codebook.decoded(self._spark, "code").alias("vector"))
+        needed = trial.depth_needed(trial.hits, blurred, accuracy.share_in_shortlists)
+        shortlist = max(needed or 0, _LEAST_CANDIDATES_PER_HIT * trial.k)
+        book = codebook.words.tobytes(), codebook.width, codebook.unit
+        settings = (*book, trial.k, *astuple(accuracy), shortlist)
+        self._settings.replace(small_frame(self._spark, [settings], _SETTINGS))
+        self._entries.replace(entries)
 
     def retire(self) -> None:
         """Empty the directory, so that the lists count as missing until they are built again."""
@@ -88,51 +125,84 @@ class ListIndex:
             self._entries.replace(small_frame(self._spark, [], ENTRY))
 
     def items(self) -> DataFrame:
-        """The keys of the filed items."""
-        return self._table.read().select("item")
+        """The keys of the filed items, once for each of their lists."""
+        return self._members.read().select("item")
 
     def update(self, items: DataFrame, removed: DataFrame) -> None:
         """File new ``items`` in the stored lists, and take out the other ``removed`` keys."""
         directory = self._stored_directory()
-        self._table.upsert(directory.file(items), clearing=removed)
-        directory.recount()
+        codebook = Codebook.from_bytes(*self._settings.read().first()[:3])
+        leaving = removed.select("item").union(items.select("item"))
+        earlier = self._members.read().join(leaving, "item", "left_semi")
+        self._members.upsert(_by_list(directory.file(items), codebook), clearing=earlier)
+        directory.recount(self._members.read())
 
     def remove(self, removed: DataFrame) -> None:
         """Take out the items with these keys."""
-        self.update(self._table.read().limit(0), removed)
+        self.update(self._members.read().limit(0), removed)
 
     def search(
         self, queries: DataFrame, k: int, metric: Metric = EUCLIDEAN, exclude_self: bool = False
     ) -> DataFrame:
         """``k`` different near items, at their true distances, for each of the ``queries``."""
-        items = self._table.read().selectExpr("*", "'' AS pool")
-        extent = measure(items)
-        if not extent.rows or k < 1:
-            return scan_items(queries.limit(0), items, k, metric, exclude_self)
-
-        routed = self._stored_directory().route(queries, k + exclude_self)
-        if not self._entries.read().where(f"size > {extent.block_rows}").isEmpty():
-            items = without_surplus_copies(items, k + exclude_self, extent)
-        filed = items.selectExpr("*", "explode(lists) AS cell")
-        routed, cells = together(
-            self._spark,
-            partial(checkpoint, routed),
-            partial(Cells, filed, metric, extent.block_rows),
+        largest = self._entries.exists() and self._entries.read().agg(F.max("size")).first()[0]
+        if k < 1 or not largest and self._members.read().isEmpty():
+            return scan_items(queries.limit(0), self._members.read().limit(0), k, metric)
+
+        routed = checkpoint(self._stored_directory().route(queries, k + exclude_self))
+        candidates = self._shortlists(routed, k + exclude_self, largest)
+        candidates = checkpoint(candidates.where("query <> item" if exclude_self else "true"))
+
+        @F.arrow_udf("double")
+        def distance(asked: pa.Array, found: pa.Array) -> pa.Array:
+            return pa.array(metric.distances(to_matrix(asked), to_matrix(found)))
+
+        measured = (
+            self._members.lookup(candidates)
+            .join(candidates, ["list", "item"])
+            .join(routed.selectExpr("query", "vector AS asked"), "query")
+            .select("query", "item", distance("asked", "vector").alias("distance"))
+        )
+        return best_of_all_tasks(measured, k, keep_ties=False)
+
+    def _shortlists(self, routed: DataFrame, hits: int, largest_list: float) -> DataFrame:
+        """``query, item, list``: the items with the nearest codes, and a list that has each."""
+        built = self._settings.read().first()
+        length = math.ceil(built.shortlist * max(hits / built.k, 1))
+        block_rows = max(block_bytes(routed) // (8 * built.width), 1)
+        probes = routed.selectExpr("query", "vector", "explode(lists) AS list")
+        codes = self._members.lookup(probes).select("list", "item", "code")
+        if largest_list > max(block_rows, length):
+            # Of many copies only the first can be shortlisted.
+            codes = top_rows(codes, ["list", "code"], "item", length)
+
+        place = "'' AS pool", "list AS cell"
+        filed = checkpoint(codes.selectExpr(*place, "item", "code AS vector"))
+        cells = Cells(filed, EUCLIDEAN, block_rows, Codebook.from_bytes(*built[:3]).decode)
+        asking = "query", "vector", f"{length} AS k", "cast(array() AS array<int>) AS skip"
+        return (
+            cells.candidates(probes.selectExpr(*place, *asking))
+            .selectExpr("*", "dense_rank() OVER (PARTITION BY query ORDER BY distance, item) turn")
+            .where(f"turn <= {length}")
+            .groupBy("query", "item")
+            .agg(F.expr("min(cell) AS list"))
         )
-        skip = "array(query)" if exclude_self else "cast(array() AS array<int>)"
-        probe = ("query", "vector", f"{k:d} AS k", f"{skip} AS skip", "'' AS pool")
-        return cells.search(routed.selectExpr(*probe, "explode(lists) AS cell"))
 
     def _stored_directory(self) -> Directory:
         has_pivots = self._entries.common_value("pivot") is not None
         if not has_pivots and not self.exists():
-            raise LookupError(f"{self._table.path} is out of date and must be built again")
+            raise LookupError(f"{self._members.path} is out of date and must be built again")
         return self._directory(few_lists=has_pivots)
 
     def _directory(self, few_lists: bool) -> Directory:
         if few_lists:
-            return BroadcastDirectory(self._entries, self._table)
-        return _IndexedDirectory(self._entries, self._table, self._upper_level())
+            return BroadcastDirectory(self._entries)
+        return _IndexedDirectory(self._entries, self._upper_level())
+
+
+def _by_list(filed: DataFrame, codebook: Codebook) -> DataFrame:
+    coded = filed.withColumn("code", codebook.encoded(filed.sparkSession, "vector"))
+    return coded.selectExpr("explode_outer(lists) AS list", "item", "code", "vector")
 
 
 class _IndexedDirectory(Directory):
@@ -141,26 +211,27 @@ class _IndexedDirectory(Directory):
     The lists of both levels then grow with the cube root of ``n``. Entries hold no vectors.
     """
 
-    def __init__(self, entries: Table, filed: KeyedTable, upper: ListIndex):
-        super().__init__(entries, filed)
+    def __init__(self, entries: Table, upper: ListIndex):
+        super().__init__(entries)
         self._upper = upper
 
-    def build(self, items: DataFrame, extent: Extent, trial: Trial, seed: int) -> None:
+    def build(self, items: DataFrame, extent: Extent, trial: Trial, seed: int) -> Filing:
         drawn = items.where(f"{uniform(seed, 'pivot', 'item')} * cbrt({extent.rows}L) < 1")
         # A list is numbered by the hash of its pivot, so all copies of a vector open only one.
         pivots = drawn.groupBy(F.expr("hash(vector) AS item")).agg(F.expr("min(vector) AS vector"))
         asking = items.selectExpr("xxhash64(item) AS query", "vector")
         self._upper.build(checkpoint(pivots), asking, LISTS_PER_ITEM, _FILING, seed=seed)
-        filed = self._filed.replace(self.file(items))
+        filed = checkpoint(self.file(items))
 
         members = filed.selectExpr("explode(lists) AS item", "vector")
         lists = checkpoint(vector_means(members, "item", "vector", extent.width).drop("total"))
         means = lists.selectExpr("item", "mean AS vector")
-        wanted = _lists_needed(trial, checkpoint(trial.truth(filed)), means)
+        holders = trial.truth(filed).withColumn("item", F.explode("lists"))
+        wanted = trial.depth_needed(holders, means, trial.accuracy.share_in_lists) or means.count()
         self._upper.build(means, trial.queries, wanted, _ROUTING, seed=seed)
         entries = lists.selectExpr("item AS list", "double(vectors) AS size", f"{wanted} AS wanted")
         no_entries = small_frame(self._spark, [], ENTRY)
-        self._entries.replace(no_entries.unionByName(entries, allowMissingColumns=True))
+        return Filing(filed, no_entries.unionByName(entries, allowMissingColumns=True))
 
     def file(self, items: DataFrame) -> DataFrame:
         asking = items.selectExpr("item AS query", "vector")
@@ -177,9 +248,9 @@ class _IndexedDirectory(Directory):
             closest = sized.selectExpr("*", earlier).where(f"rank <= {wanted} OR earlier < {least}")
         return _with_lists(queries, closest)
 
-    def recount(self) -> None:
+    def recount(self, members: DataFrame) -> None:
         """Lists that have lost all their items are closed, so that no query is sent to them."""
-        entries = checkpoint(self._recounted())
+        entries = checkpoint(self._recounted(members))
         emptied = entries.where("size = 0").selectExpr("list AS item")
         if not emptied.isEmpty() and self._upper.exists():
             self._upper.remove(emptied)
@@ -188,22 +259,3 @@ class _IndexedDirectory(Directory):
 
 def _with_lists(queries: DataFrame, closest: DataFrame) -> DataFrame:
     return queries.join(closest.groupBy("query").agg(F.expr("collect_list(item) lists")), "query")
-
-
-def _lists_needed(trial: Trial, truth: DataFrame, means: DataFrame) -> int:
-    """Rank ever more lists for the trial's queries, until the number they need is among them."""
-    holders = truth.selectExpr("query", "rank", "distance", "explode(lists) AS item")
-    depth = _FIRST_TRIAL_LISTS
-    while True:
-        turns = scan_items(trial.queries, means, depth).selectExpr("query", "item", "rank AS turn")
-        found = (
-            holders.join(turns, ["query", "item"], "left")
-            .groupBy("query", "rank", "distance")
-            .agg(F.expr(f"coalesce(min(turn), {depth + 1}) AS turn"))
-            .toArrow()
-        )
-        if not found.num_rows:
-            return means.count()
-        if (wanted := trial.lists_needed(found)) <= depth:
-            return wanted
-        depth *= 8

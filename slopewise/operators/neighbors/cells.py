@@ -4,6 +4,7 @@ A crowded cell is cut into shards and a popular cell's queries into slices. A ta
 and one slice, so its memory and time are bounded however skewed either side is.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from slopewise.operators.neighbors.block import Block
 from slopewise.operators.neighbors.geometry import Metric
 from slopewise.operators.ranking import top_rows
-from slopewise.session import checkpoint, task_count
+from slopewise.session import checkpoint, share, task_count
 
 BLOCK_BYTES_SETTING = "spark.slopewise.neighbors.blockBytes"
 _DEFAULT_BLOCK_BYTES = 32 << 20
@@ -77,11 +78,17 @@ def without_surplus_copies(items: DataFrame, count: int, extent: Extent) -> Data
 
 
 class Cells:
-    """Items with a ``pool`` and a ``cell``. They are read once here and once for each search."""
+    """Items with a ``pool`` and a ``cell``. They are read once here and once for each search.
 
-    def __init__(self, items: DataFrame, metric: Metric, block_rows: int):
+    With ``decode``, their ``vector`` is shuffled as a code, which that function expands in a task.
+    """
+
+    def __init__(
+        self, items: DataFrame, metric: Metric, block_rows: int, decode: Callable | None = None
+    ):
         self._items = items.select(*_CELL, "item", "vector")
         self._metric = metric
+        self._decode = decode and share(items.sparkSession, decode)
         self._block_rows = block_rows
         self._shards = checkpoint(self._pieces(items, "shards"))
         size = self._shards.selectExpr("sum(32 + octet_length(pool))").collect()[0][0]
@@ -91,6 +98,12 @@ class Cells:
         self, probes: DataFrame, exclusions: DataFrame | None = None, keep_ties: bool = False
     ) -> DataFrame:
         """Hits for ``query, vector, k, skip, pool, cell`` rows, which are read several times."""
+        return _merge(self.candidates(probes, exclusions, keep_ties).drop("cell"), keep_ties)
+
+    def candidates(
+        self, probes: DataFrame, exclusions: DataFrame | None = None, keep_ties: bool = False
+    ) -> DataFrame:
+        """``query, k, cell, item, distance``: the best of every block, not yet ranked together."""
         grid = self._pieces(probes, "slices").join(self._shards, _CELL)
         if self._few_cells:
             grid = F.broadcast(grid)
@@ -101,15 +114,15 @@ class Cells:
         if exclusions is not None:
             probes = _with_exclusions(probes, exclusions, items)
         items = items.selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice")
-        return _merge(self._search_blocks(probes, items, keep_ties), keep_ties)
+        return self._search_blocks(probes, items, keep_ties)
 
     def _pieces(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {self._block_rows}) AS {name}"))
 
     def _search_blocks(self, probes: DataFrame, items: DataFrame, keep_ties: bool) -> DataFrame:
-        metric = self._metric
+        metric, shared_decode = self._metric, self._decode
         schema = StructType.fromDDL(
-            f"query {key_type(probes, 'query')}, k int,"
+            f"query {key_type(probes, 'query')}, k int, cell int,"
             f" item {key_type(items, 'item')}, distance double"
         )
         arrow_schema = to_arrow_schema(schema)
@@ -117,8 +130,11 @@ class Cells:
         def search_block(queries: pa.Table, block: pa.Table) -> pa.Table:
             if not queries.num_rows or not block.num_rows:
                 return arrow_schema.empty_table()
+            if shared_decode:
+                vectors = shared_decode()(block["vector"])
+                block = pa.table({"item": block["item"], "vector": vectors})
             rows, hits = Block(block, metric).search(queries, keep_ties)
-            asked = queries.select(["query", "k"]).take(rows).columns
+            asked = queries.select(["query", "k", "cell"]).take(rows).columns
             return pa.table([*asked, hits.field("item"), hits.field("distance")], arrow_schema)
 
         return _by_task(probes).cogroup(_by_task(items)).applyInArrow(search_block, schema)
