@@ -1,14 +1,17 @@
 """What each job with a fixed result returns, stated by brute force in DuckDB SQL.
 
 ``<job>.sql`` runs over views named like the input tables. In it, ``{other}`` stands for the result
-of another file, here or in ``parts``, and ``{other of rows}`` applies that file to ``rows``.
+of another file, here or in ``parts``, and ``{other of rows}`` applies that file to ``rows``. Such a
+file may use the numbers in ``_SETTINGS`` as ``@name``; ``{other of rows, name=5}`` changes one.
 """
 
 import re
+from functools import partial
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
-_INCLUSION = re.compile(r"\{([a-z_]+)(?: of (\w+))?\}")
+_INCLUSION = re.compile(r"\{([a-z_]+)(?: of (\w+)((?:, \w+=\d+)*))?\}")
+_SETTINGS = {"size": "1000", "overlap": "100", "width": "384"}
 
 
 def stated_jobs() -> list[str]:
@@ -25,10 +28,13 @@ def expand(statement: str) -> str:
     """A statement, preceded by the files that it names. Each of those is computed once."""
     tables: dict[str, str] = {}
 
-    def fill_in(inclusion: re.Match) -> str:
-        name, rows = inclusion.groups()
+    def fill_in(inclusion: re.Match, settings: dict = _SETTINGS) -> str:
+        name, rows, changes = inclusion.groups()
         if rows:
-            return f"(\n{_INCLUSION.sub(fill_in, _read(name).replace('{rows}', rows))})"
+            settings = settings | dict(re.findall(r"(\w+)=(\d+)", changes))
+            applied = re.sub(r"@(\w+)", lambda use: settings[use[1]], _read(name))
+            nested = partial(fill_in, settings=settings)
+            return f"(\n{_INCLUSION.sub(nested, applied.replace('{rows}', rows))})"
         if name not in tables:
             tables[name] = _INCLUSION.sub(fill_in, _read(name))
         return name

@@ -4,13 +4,13 @@ WITH texts AS (
         regexp_extract_all(lower(coalesce(text, '')), '[\pL\pN]+') AS found
     FROM (SELECT DISTINCT text FROM {rows})
 ), sums AS (
-    SELECT text_no, ('0x' || digest[1:8])::BIGINT % 384 AS place,
+    SELECT text_no, ('0x' || digest[1:8])::BIGINT % @width AS place,
         sum(1 - 2 * (('0x' || digest[9:10])::INT % 2))::DOUBLE AS total
     FROM (SELECT text_no, md5(unnest(found)) AS digest FROM texts)
     GROUP BY ALL
 ), vectors AS (
     SELECT text_no, list(coalesce(total, 0) ORDER BY place) AS totals, sqrt(sum(total ** 2)) AS norm
-    FROM (SELECT text_no, unnest(range(384)) AS place FROM texts) LEFT JOIN sums USING (text_no, place)
+    FROM (SELECT text_no, unnest(range(@width)) AS place FROM texts) LEFT JOIN sums USING (text_no, place)
     GROUP BY ALL
 )
 SELECT text, len(found) AS words,

@@ -1,7 +1,7 @@
 """Turning a text column into vectors with any embedding model."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -75,6 +75,15 @@ class HashingEmbedder:
 DEFAULT_EMBEDDER = HashingEmbedder()
 
 
+def embedder_named(name: str, own: Iterable[Embedder] = ()) -> Embedder:
+    """The model of this name: one of the caller's ``own``, or word hashing of any width."""
+    width = name.rpartition("-")[2]
+    for embedder in [*own, HashingEmbedder(int(width)) if width.isdigit() else DEFAULT_EMBEDDER]:
+        if embedder.name == name:
+            return embedder
+    raise LookupError(f"the embedding model {name!r} has not been supplied")
+
+
 def embedding(text: str, embedder: Embedder, unit_length: bool = False) -> Column:
     """The vector of the whole of column ``text``, in which null counts as empty."""
     return embedding_function(embedder, unit_length)(text)

@@ -92,7 +92,7 @@ def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
 
 def together(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

@@ -13,7 +13,7 @@ from slopewise.operators.features import (
 from slopewise.retrieval.chunking import DEFAULT_SPLITTER, Splitter
 from slopewise.retrieval.collection import Collection
 from slopewise.retrieval.embedding import DEFAULT_EMBEDDER, Embedder
-from slopewise.retrieval.index import GuideIndex
+from slopewise.retrieval.index import TextIndex
 from slopewise.session import checkpoint, together
 from slopewise.sources.catalog import malformed_documents, slope_listings
 from slopewise.sources.inputs import read_input
@@ -51,7 +51,7 @@ def stream_guide_index(
 ) -> DataFrame:
     """Keep the guide collection and its search index current as upserts arrive, in any order."""
     outputs = Outputs(spark, out_dir)
-    collection, index = Collection(outputs), GuideIndex(outputs, splitter, embedder)
+    collection, index = Collection(outputs), TextIndex(outputs, splitter, embedder)
     stored = read_input(spark, data_dir, "guide_documents")
     together(spark, lambda: collection.create(stored), lambda: index.create(stored))
 
@@ -66,7 +66,7 @@ def stream_guide_index(
 def _merge_slopes(table: KeyedTable, arrived: DataFrame, tag: str) -> None:
     """Upsert the listings that beat the stored ones; rewrite all only if a maximum has moved.
 
-    Rows record the maxima that scaled them, so the table is read once, for the batch's slopes,
+    Rows record the maxima that scaled them, so only the buckets of the batch's slopes are read,
     unless a listing that reaches a maximum arrives or is replaced.
     """
     if table.has(tag):
@@ -79,9 +79,7 @@ def _merge_slopes(table: KeyedTable, arrived: DataFrame, tag: str) -> None:
     stored, before = table.read().drop("features", "greatest"), tuple(greatest)
     place = "struct(document_id, item_no)"
     extreme = " OR ".join(f"{name} >= {most}" for name, most in zip(SLOPE_MEASURES, before))
-    held = stored.join(arrived, "pid", "left_semi").selectExpr(
-        "pid", f"{place} AS held", f"{extreme} AS was_extreme"
-    )
+    held = table.lookup(arrived).selectExpr("pid", f"{place} AS held", f"{extreme} AS was_extreme")
     winners = checkpoint(arrived.join(held, "pid", "left").where(f"held IS NULL OR {place} > held"))
     listings = winners.drop("held", "was_extreme")
     merged = stored.join(listings, "pid", "left_anti").unionByName(listings)

@@ -6,20 +6,32 @@ import numpy as np
 import pytest
 
 from slopewise.cli import jobs
+from slopewise.operators.batches import from_matrix, to_matrix
 from slopewise.operators.neighbors import approximate, calibration
 from slopewise.operators.neighbors.approximate import BROADCAST_LISTS_SETTING, ListIndex
 from slopewise.operators.neighbors.calibration import Accuracy
+from slopewise.operators.neighbors.codes import Codebook, training_rows
 from slopewise.plans import activity, guides
-from slopewise.retrieval.index import GuideIndex
+from slopewise.retrieval.index import TextIndex
+from slopewise.sources.buckets import BUCKET_BYTES_SETTING
 from slopewise.sources.inputs import read_input
-from tests.support import brute_force, grouped, rows, settings, six_decimals, stated, stop_at
+from tests.support import (
+    brute_force,
+    bucket_reads,
+    grouped,
+    rows,
+    settings,
+    six_decimals,
+    stated,
+    stop_at,
+)
 
 
 @pytest.mark.parametrize(
     ("exact_job", "share", "stretch"),
     [
         ("recommend_mean", 0.9, None),
-        ("similar_pistes_by_text", 0.8, None),
+        ("similar_pistes_by_text", 0.9, None),
         ("wide_vector_neighbors", 0.9, 1.08),
     ],
 )
@@ -41,17 +53,18 @@ def test_neighbours_reach_their_accuracy(spark, data_dir, exact_job, share, stre
 def test_guide_search_reaches_its_recall_and_later_questions_reuse_it(spark, data_dir, outputs):
     exact = stated(data_dir, "guide_vector_search")
     lowest = {row.question_id: row.score for row in exact if row.rank == 5}
+    guides.approx_guide_search(spark, data_dir, outputs.path, recall=0.3)
 
     found = rows(guides.approx_guide_search(spark, data_dir, outputs.path))
 
     assert [row[:2] for row in found] == sorted(row[:2] for row in exact)
-    assert np.mean([row[-1] >= lowest[row[0]] for row in found]) >= 0.8
+    assert np.mean([row[-1] >= lowest[row[0]] for row in found]) >= 0.9
     some = read_input(spark, data_dir, "guide_questions").where("question_id < 9").repartition(5)
     with (
         patch.object(approximate, "scan_items", None),
         patch.object(calibration, "scan_items", None),
     ):
-        again = rows(GuideIndex(outputs).search_approximately(some, 5))
+        again = rows(TextIndex(outputs).search_approximately(some, 5))
     assert again == [row for row in found if row[0] < 9]
 
 
@@ -61,7 +74,8 @@ def test_the_lists_follow_a_refresh_even_if_it_stops(spark, tiny_dir, outputs):
         guides.guide_index_refresh(spark, tiny_dir, outputs.path)
     guides.guide_index_refresh(spark, tiny_dir, outputs.path)
 
-    every_chunk = guides.approx_guide_search(spark, tiny_dir, outputs.path, limit=1_000)
+    questions = read_input(spark, tiny_dir, "guide_questions")
+    every_chunk = TextIndex(outputs).search_approximately(questions, 1_000)
     exact = guides.guide_vector_search(spark, tiny_dir, outputs.path, limit=1_000)
     assert rows(every_chunk) == rows(exact.drop("chunk"))
 
@@ -97,6 +111,32 @@ def assert_recall(found, queries, points, k):
     assert sum(d <= farthest[query] for query, _, _, d in found) >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("width, size, error", [(6, 12, 1e-4), (64, 32, 0.03), (384, 96, 0.15)])
+def test_codes_are_short_and_close_on_unseen_vectors(width, size, error):
+    sample, unseen = np.random.default_rng(0).normal(size=(2, training_rows(width), width))
+    learned = Codebook.learn(sample, 0)
+    codebook = Codebook.from_bytes(learned.words.tobytes(), width, learned.unit)
+    codes = codebook.encode(from_matrix(unseen))
+    assert {len(code) for code in codes.to_pylist()} == {size}
+    assert np.square(to_matrix(codebook.decode(codes)) - unseen).mean() < error
+
+
+def test_a_few_queries_read_the_codes_of_their_own_lists_only(spark, outputs):
+    random = np.random.default_rng(2)
+    clumps = random.normal(size=(60, 32))[random.integers(60, size=6_000)]
+    points = dict(enumerate(clumps + random.normal(0, 0.2, clumps.shape)))
+    index, asked = ListIndex(outputs, "lists"), {1: points[1] + 0.01, 2: points[2] - 0.01}
+    with settings(spark, {BUCKET_BYTES_SETTING: "50000"}):
+        index.build(vectors(spark, points), vectors(spark, points, "query"), 3, Accuracy(0.9))
+
+    with bucket_reads() as reads:
+        hits = index.search(vectors(spark, asked, "query"), 3)
+
+    assert_recall(rows(hits), asked, points, 3)
+    (for_codes, buckets), (for_vectors, _) = reads
+    assert 0 < for_vectors <= for_codes < buckets / 4
+
+
 def test_lists_too_many_to_broadcast_get_an_upper_level_and_follow_updates(spark, outputs):
     random = np.random.default_rng(1)
     points = dict(enumerate(random.normal(size=(3_000, 8))))
@@ -136,7 +176,7 @@ def test_guide_search_reaches_its_recall_with_two_levels(spark, data_dir):
         found = rows(guides.approx_guide_search(spark, data_dir))
 
     assert [row[:2] for row in found] == sorted(row[:2] for row in exact)
-    assert np.mean([row[-1] >= lowest[row[0]] for row in found]) >= 0.8
+    assert np.mean([row[-1] >= lowest[row[0]] for row in found]) >= 0.9
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])

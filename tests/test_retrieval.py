@@ -11,16 +11,18 @@ import hypothesis
 import numpy as np
 import pytest
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from slopewise.plans import guides, texts
 from slopewise.retrieval import embedding
-from slopewise.retrieval.answers import answer_prompts
+from slopewise.retrieval.answers import answer_prompts, estimated_tokens
 from slopewise.retrieval.chunking import Splitter
 from slopewise.retrieval.embedding import HashingEmbedder
-from slopewise.retrieval.index import GuideIndex
+from slopewise.retrieval.index import TextIndex
+from slopewise.sources.buckets import BUCKET_BYTES_SETTING
 from slopewise.sources.inputs import read_input
 from tests import tables
-from tests.support import assert_same_rows, rows, stated, stop_at
+from tests.support import assert_same_rows, bucket_reads, rows, settings, stated, stop_at
 
 hashed = HashingEmbedder().load()
 
@@ -147,9 +149,9 @@ def test_an_index_is_used_only_with_its_own_settings(spark, awkward_dir, outputs
     rebuilt = guides.guide_index_build(spark, awkward_dir, outputs.path, **custom)
 
     assert rows(rebuilt.selectExpr("max(length(chunk))", "max(size(embedding))")) == [(50, 8)]
-    assert GuideIndex(outputs, **custom).read().count() == rebuilt.count()
+    assert TextIndex(outputs, **custom).read().count() == rebuilt.count()
     with pytest.raises(ValueError, match="word-hashing-8"):
-        GuideIndex(outputs).read()
+        TextIndex(outputs).read()
 
 
 def test_finished_answers_are_not_generated_again(spark, outputs, tmp_path):
@@ -211,3 +213,65 @@ def test_counting_and_hashing_words_share_one_tokenisation(spark, awkward_dir, m
     tokenised, words = spark.sparkContext.accumulator(0), embedding.words
     monkeypatch.setattr(embedding, "words", lambda batch: tokenised.add(len(batch)) or words(batch))
     assert texts.embed_texts(spark, awkward_dir).count() == tokenised.value
+
+
+@dataclass(frozen=True)
+class PickyChatModel(Recording):
+    """Records the size of each batch that it answers, and fails on one with a ``refused`` word."""
+
+    refused: str = "poison"
+    batch_tokens: int = 400
+
+    def load(self):
+        def generate(conversations, max_tokens):
+            asked = [messages[-1]["content"] for messages in conversations]
+            if any(self.refused in text for text in asked):
+                raise MemoryError("too much")
+            longest = max(map(estimated_tokens, conversations))
+            self.record([[len(asked), len(asked) * (longest + max_tokens)]])
+            return [text[:5] for text in asked]
+
+        return generate
+
+
+def prompts_of(spark, content):
+    messages = f"array(named_struct('role', 'user', 'content', {content})) AS messages"
+    return spark.range(600).selectExpr("id AS question_id", messages)
+
+
+def test_batches_keep_to_the_budget_and_a_bad_prompt_loses_no_other(spark, outputs, tmp_path):
+    filler = "repeat('x', CASE WHEN id = 1 THEN 5000 WHEN id % 9 = 0 THEN 500 ELSE 10 END)"
+    prompts = prompts_of(spark, f"rpad(id, 5) || if(id % 250 = 7, 'poison', {filler})")
+    table, model = outputs.keyed_table("answers", "question_id"), PickyChatModel(tmp_path)
+
+    answered = answer_prompts(prompts, table, model, max_tokens=10).drop("messages")
+
+    failed = {n: (n, None, "MemoryError: too much") for n in (7, 257, 507)}
+    assert rows(answered) == [failed.get(n, (n, f"{n:<5}", None)) for n in range(600)]
+    assert [size for size, tokens in model.seen() if tokens > 400] == [1]
+    assert len(model.seen()) < 100
+
+    mended = PickyChatModel(tmp_path, refused="nothing")
+    assert answer_prompts(prompts, table, mended, 10).where("answer IS NULL").count() == 3
+    retried = answer_prompts(prompts, table, mended, 10, retry_failed=True)
+    assert retried.where("answer IS NULL").count() == 0
+    assert sum(size for size, _ in model.seen()) == 600
+
+
+def test_a_model_that_fails_on_everything_stops_the_job(spark, outputs, tmp_path):
+    table = outputs.keyed_table("answers", "question_id")
+    with pytest.raises(PythonException, match="failed on every prompt"):
+        answer_prompts(prompts_of(spark, "'poison'"), table, PickyChatModel(tmp_path))
+    assert not table.exists()
+
+
+def test_a_small_upsert_reads_only_the_buckets_of_its_documents(spark, data_dir, outputs, tmp_path):
+    sent = tables.write(tmp_path / "data", guide_updates=[(10**12, "fresh", "A new hut", None)])
+    with settings(spark, {BUCKET_BYTES_SETTING: "10000"}):
+        guides.guide_index_refresh(spark, data_dir, outputs.path)
+        with bucket_reads() as reads:
+            index = guides.guide_index_refresh(spark, sent, outputs.path)
+
+    assert [selected for selected, total in reads if total > 5] == [1, 1]
+    assert_same_rows(index.where("doc_id <> 'fresh'"), stated(data_dir, "guide_index_refresh"))
+    assert rows(index.where("doc_id = 'fresh'").select("chunk")) == [("A new hut",)]
