@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.session import task_count
+from slopewise.session import checkpoint, task_count
 from slopewise.sources.inputs import SCHEMAS
 from slopewise.sources.outputs import Outputs
 
 LOOKUP_BYTES_SETTING = "spark.slopewise.streaming.broadcastBytes"
 _DEFAULT_LOOKUP_BYTES = 64 << 20
-_KEY_SAMPLE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -39,15 +38,14 @@ def run(
     pace: Pace,
     handle: Callable[[DataFrame, str], None],
 ) -> None:
-    """Call ``handle(rows, tag)`` with each batch's new or changed rows until the stream ends.
+    """Call ``handle(rows, tag)`` with each batch's rows until the stream ends.
 
     After a stop Spark replays the last batch under the same tag, so writes that carry the tag
     happen once.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
         .option("checkpointLocation", f"{outputs.path}/progress/{name}")
         .trigger(**trigger)
         .start()
@@ -58,43 +56,63 @@ def run(
         query.stop()
 
 
-def keep_current(
-    aggregate: DataFrame, outputs: Outputs, name: str, keys: Sequence[str], pace: Pace
+def keep_totals(
+    stream: DataFrame,
+    outputs: Outputs,
+    name: str,
+    keys: Sequence[str],
+    pace: Pace,
+    totals_of: Callable[[DataFrame], DataFrame],
+    *derived: str,
 ) -> DataFrame:
-    """Upsert the changed groups of a streaming aggregate into a table, and return that.
+    """Add each batch's totals to those in a table, and return that.
 
-    These writes carry no tag. A replayed batch has to run again for Spark to save its state, and
-    writing the same totals twice is harmless.
+    ``totals_of`` gives a row of ``keys`` and sums for each group in a batch. Only those groups are
+    looked up and written, along with the ``derived`` expressions. A total never expires.
     """
     table = outputs.keyed_table(name, *keys)
-    run(aggregate, outputs, name, pace, lambda changed, _: table.upsert(changed))
-    return table.read()
-
 
-def read_arrived(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The files that are in an inbox now, as a batch."""
-    return spark.read.schema(SCHEMAS[table]).parquet(inbox)
+    def add(batch: DataFrame, tag: str) -> None:
+        if table.has(tag):
+            return
+        totals = totals_of(batch)
+        if table.exists():
+            totals = checkpoint(totals)
+            earlier = table.lookup(totals).join(totals, list(keys), "left_semi")
+            sums = (F.sum(column).alias(column) for column in totals.columns if column not in keys)
+            totals = totals.union(earlier.select(totals.columns)).groupBy(*keys).agg(*sums)
+        table.upsert(totals.selectExpr("*", *derived), tag)
+
+    run(stream, outputs, name, pace, add)
+    return table.read()
 
 
-def look_up(stream: DataFrame, table: DataFrame, key: str, arrived: DataFrame) -> DataFrame:
-    """Inner-join a stream to a stored table on an integer ``key``.
+class Lookup:
+    """A stored table that every batch of a stream is inner-joined to, on an integer ``key``.
 
-    Spark neither measures tables nor splits hot keys in a stateful stream. So the table is
-    broadcast if measured to be small. Otherwise the keys that are hot among the rows that have
-    ``arrived`` so far are spread over as many tasks as they fill, and only their rows are copied.
+    It is broadcast if measured to be small. Otherwise each batch is measured, so a key is spread
+    from the batch in which it turns hot, over as many tasks as it fills. Only its rows are copied.
     """
-    size = table.selectExpr("sum(octet_length(string(struct(*))))").collect()[0][0] or 0
-    if size <= int(table.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_DEFAULT_LOOKUP_BYTES))):
-        return stream.join(F.broadcast(table), key)
-    hot = ", ".join(f"{value}L, {tasks}" for value, tasks in _hot_keys(arrived, key))
-    salts = f"coalesce(try_element_at(map({hot}), {key}), 1)" if hot else "1"
-    salted = stream.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more than one task's share of a sample, and how many shares each has."""
-    counts = rows.select(key).dropna().limit(_KEY_SAMPLE_ROWS).groupBy(key).count()
-    shares = f"int(ceil(count * {task_count(rows.sparkSession)} / sum(count) OVER ())) AS shares"
-    return counts.selectExpr(key, shares).where("shares > 1").collect()
+
+    def __init__(self, table: DataFrame, key: str):
+        size = table.selectExpr("sum(octet_length(string(struct(*))))").collect()[0][0] or 0
+        limit = int(table.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_DEFAULT_LOOKUP_BYTES)))
+        self._table, self._key, self._is_small = table, key, size <= limit
+
+    def join(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch with the table's columns."""
+        if self._is_small:
+            return batch.join(F.broadcast(self._table), self._key)
+        batch = checkpoint(batch)
+        hot = ", ".join(f"{value}L, {tasks}" for value, tasks in hot_keys(batch, self._key))
+        salts = f"coalesce(try_element_at(map({hot}), {self._key}), 1)" if hot else "1"
+        salted = batch.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
+        copies = self._table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        return salted.join(copies, [self._key, "_salt"]).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than one task's share of the rows, and how many shares each has."""
+    share = max(rows.count(), 1) / task_count(rows.sparkSession)
+    counts = rows.select(key).dropna().groupBy(key).count()
+    return counts.selectExpr(key, f"int(ceil(count / {share!r})) AS n").where("n > 1").collect()

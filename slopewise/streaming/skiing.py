@@ -5,22 +5,14 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.vectors import round_elements, vector_of
 from slopewise.operators.features import FEATURE_WIDTH, IS_COMPLETE_PISTE
-from slopewise.operators.history import PROFILE_DECIMALS
+from slopewise.operators.history import PROFILE_DECIMALS, segment_counts
 from slopewise.operators.serving import TasteServer, serving_profiles, serving_slopes
 from slopewise.plans.common import load_clustered_slopes, load_history
 from slopewise.session import cached, together
 from slopewise.sources import sessions
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import Outputs
-from slopewise.streaming.runner import (
-    DEFAULT_PACE,
-    Pace,
-    keep_current,
-    look_up,
-    read_arrived,
-    read_inbox,
-    run,
-)
+from slopewise.streaming.runner import DEFAULT_PACE, Lookup, Pace, keep_totals, read_inbox, run
 
 
 def stream_session_activity(
@@ -55,25 +47,22 @@ def stream_taste_profiles(
     fixed = outputs.table("profile_slopes")
     if not fixed.exists():
         fixed.replace(load_clustered_slopes(spark, data_dir).select("pid", "features", "cluster"))
-    slopes = fixed.read().withColumnRenamed("pid", "id")
-    clusters = range(slopes.selectExpr("coalesce(max(cluster), 0) + 1").collect()[0][0])
-
-    segments = sessions.activity(read_inbox(spark, inbox, "ski_sessions", pace), "id")
-    arrived = sessions.activity(read_arrived(spark, inbox, "ski_sessions"), "id")
-    mean = vector_of(f"avg(features[{axis}])" for axis in range(FEATURE_WIDTH))
-    by_cluster = vector_of(f"count_if(cluster = {cluster})" for cluster in clusters)
-    changed = (
-        look_up(segments.where("persona_guid IS NOT NULL"), slopes, "id", arrived)
-        .groupBy("persona_guid")
-        .agg(F.expr("count(*) visits"), F.expr(f"{mean} mean"), F.expr(f"{by_cluster} by_cluster"))
-        .selectExpr(
-            "persona_guid",
-            "visits",
-            f"{round_elements('mean', PROFILE_DECIMALS)} AS profile",
-            "int(array_position(by_cluster, array_max(by_cluster)) - 1) AS cluster",
-        )
-    )
-    return keep_current(changed, outputs, "taste_profiles", ["persona_guid"], pace)
+    slopes = Lookup(fixed.read(), "pid")
+    clusters = range(fixed.read().selectExpr("coalesce(max(cluster), 0) + 1").collect()[0][0])
+    axes = {f"total_{axis}": f"features[{axis}] * visits" for axis in range(FEATURE_WIDTH)}
+    shares = {f"visits_{number}": f"if(cluster = {number}, visits, 0)" for number in clusters}
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        visits = slopes.join(segment_counts(batch).where("persona_guid IS NOT NULL"))
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in (axes | shares).items())
+        return visits.groupBy("persona_guid").agg(F.expr("sum(visits) AS visits"), *sums)
+
+    mean = vector_of(f"{total} / visits" for total in axes)
+    favourite = f"array_position({vector_of(shares)}, array_max({vector_of(shares)})) - 1"
+    derived = f"{round_elements(mean, PROFILE_DECIMALS)} AS profile", f"int({favourite}) AS cluster"
+    stream, keys = read_inbox(spark, inbox, "ski_sessions", pace), ["persona_guid"]
+    profiles = keep_totals(stream, outputs, "taste_profiles", keys, pace, totals_of, *derived)
+    return profiles.select("persona_guid", "visits", "profile", "cluster")
 
 
 def stream_visits_by_difficulty(
@@ -89,13 +78,15 @@ def stream_visits_by_difficulty(
     if not fixed.exists():
         pistes = read_input(spark, data_dir, "pistes").where(IS_COMPLETE_PISTE)
         fixed.replace(pistes.groupBy(F.expr("rid AS pid"), "slope_cat").count())
-    visits = read_inbox(spark, inbox, "piste_visits", pace).where("visited_at IS NOT NULL")
-    changed = (
-        look_up(visits, fixed.read(), "pid", read_arrived(spark, inbox, "piste_visits"))
-        .groupBy(F.expr("date(visited_at) AS visit_date"), "slope_cat")
-        .agg(F.expr("sum(count) AS visits"))
-    )
-    return keep_current(changed, outputs, "daily_visits", ["visit_date", "slope_cat"], pace)
+    difficulties, keys = Lookup(fixed.read(), "pid"), ["visit_date", "slope_cat"]
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        dated = batch.selectExpr("pid", "date(visited_at) AS visit_date").dropna()
+        daily = dated.groupBy("pid", "visit_date").agg(F.expr("count(*) AS descents"))
+        return difficulties.join(daily).groupBy(keys).agg(F.expr("sum(descents * count) AS visits"))
+
+    visits = read_inbox(spark, inbox, "piste_visits", pace)
+    return keep_totals(visits, outputs, "daily_visits", keys, pace, totals_of)
 
 
 def stream_recommend_requests(

@@ -9,7 +9,7 @@ from slopewise.plans import activity, catalog, similarity
 from slopewise.plans.common import write_activity
 from slopewise.session import checkpoint
 from slopewise.sources.inputs import read_input
-from slopewise.streaming.runner import LOOKUP_BYTES_SETTING, look_up
+from slopewise.streaming.runner import LOOKUP_BYTES_SETTING, Lookup
 from tests import tables
 from tests.support import rows, settings
 
@@ -97,5 +97,5 @@ def test_a_large_lookup_table_is_copied_only_for_hot_keys(spark, monkeypatch):
         type(table), "join", lambda left, right, on: copied.append(right) or join(left, right, on)
     )
     with settings(spark, {LOOKUP_BYTES_SETTING: "0"}):
-        assert look_up(visits, table, "pid", visits).count() == 900
+        assert Lookup(table, "pid").join(visits).count() == 900
     assert rows(copied[0].groupBy("pid").count().where("count > 1")) == [(7, 2)]

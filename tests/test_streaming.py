@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from slopewise.streaming import documents, skiing
+from slopewise.streaming import documents, runner, skiing
 from slopewise.streaming.runner import LOOKUP_BYTES_SETTING, Pace
 from tests import tables
 from tests.support import assert_same_rows, rows, settings, stated, stop_at
@@ -57,7 +57,7 @@ def test_taste_profiles(interrupted, awkward_dir):
     job = partial(skiing.stream_taste_profiles, data_dir=awkward_dir)
     clusters = dict(row[:2] for row in stated(awkward_dir, "dominant_cluster"))
     expected = [(*row, clusters[row[0]]) for row in stated(awkward_dir, "taste_profiles")]
-    assert_same_rows(interrupted(job, "ski_sessions", "taste_profiles", "2-part"), expected)
+    assert_same_rows(interrupted(job, "ski_sessions", "taste_profiles", "1"), expected)
 
 
 def test_requests(interrupted, awkward_dir):
@@ -122,3 +122,19 @@ def test_daily_visits_through_a_salted_join_and_a_replay(spark, awkward_dir, del
         if visit["visited_at"] and piste.rid is not None and visit["pid"] == piste.rid
     )
     assert_same_rows(result, [(*key, count) for key, count in expected.items()])
+
+
+def test_a_slope_that_turns_hot_later_is_spread_from_then_on(spark, deliver, tmp_path, monkeypatch):
+    catalogue = [document(1, *map(slope, range(60)))]
+    folder = tables.write(tmp_path / "data", catalog_documents=catalogue)
+    calm = [tables.session(f"skier {number}", number) for number in range(60)]
+    rush = [tables.session(f"skier {number}", 7) for number in range(60)]
+    found, hot_keys = [], runner.hot_keys
+    monkeypatch.setattr(runner, "hot_keys", lambda *of: found.append(hot_keys(*of)) or found[-1])
+
+    with settings(spark, {LOOKUP_BYTES_SETTING: "0"}):
+        inbox = deliver("ski_sessions", [], calm, rush)
+        profiles = skiing.stream_taste_profiles(spark, inbox, folder, pace=ONE_FILE)
+
+    assert found == [[], [], [(7, spark.sparkContext.defaultParallelism)]]
+    assert rows(profiles.groupBy("visits").count()) == [(2, 60)]
