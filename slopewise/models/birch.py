@@ -3,28 +3,31 @@
 A summary is a count, a sum and a sum of squares, and summaries add. Where the paper inserts points
 into a tree one by one, the tree here is a nest of grids filled by aggregation, which runs in
 parallel and does not depend on row order. A subcluster is the largest cell whose points keep within
-the threshold, at any number of points.
+the threshold, at any number of points. Wide vectors are placed in the grid by their outline, and
+summarised in full.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED
-from slopewise.functions.vectors import number, squared_distance_to, vector_of
+from slopewise.functions.vectors import divide, number, squared_distance_to, vector_of
+from slopewise.models.clustering import ClusterSums
 from slopewise.models.kmeans import fit_kmeans
-from slopewise.models.points import Points
+from slopewise.models.points import OUTLINE_WIDTH, Points
 from slopewise.models.registry import Model
 from slopewise.models.scoring import with_cluster
 from slopewise.operators.features import FEATURE_WIDTH
-from slopewise.operators.ranking import first_rows
+from slopewise.operators.summaries import vector_sum
 from slopewise.session import checkpoint
 
-_AXES = range(FEATURE_WIDTH)
-_ORIGIN = [0.0] * FEATURE_WIDTH
+# Cells double until they span so many thresholds.
+_SPAN = 10
 
 
 @dataclass(frozen=True)
@@ -35,64 +38,74 @@ class Birch:
     members: DataFrame
 
 
-def fit_birch(
-    items: DataFrame, key: str, clusters: int, threshold: float, seed: int = DEFAULT_SEED
-) -> Birch:
-    """Group subclusters with a root mean square radius of at most ``threshold`` into clusters.
+class Subclusters:
+    """Groups of ``items`` with a root mean square radius of at most ``threshold``.
 
-    A subcluster is named by the lowest ``key`` in it.
+    ``members`` are the items with their ``subcluster``, which is named by the lowest ``key`` in it.
+    ``means`` has its ``size`` and mean ``features``.
     """
-    # Points in a cube of this side cannot exceed the threshold, even if they fill its corners.
-    side = 2 * threshold / math.sqrt(FEATURE_WIDTH)
-    # Features are shares of a maximum, so cells double until they span that unit.
-    levels = 1 + max(math.ceil(-math.log2(side)), 0)
-    placed = items.selectExpr(
-        "*", f"{vector_of(f'floor(features[{axis}] / {number(side)})' for axis in _AXES)} AS _cell"
-    )
-    cells = checkpoint(_subclusters(_summaries(placed, key), threshold, levels))
-    points = Points(cells.where("lowest = subcluster"), weight="size")
-    if not points.distinct:
-        empty = items.selectExpr("*", f"{key} AS subcluster", "0 AS cluster")
-        return Birch(np.empty((0, FEATURE_WIDTH)), empty)
-    (fit,) = fit_kmeans(points, [min(clusters, points.distinct)], seed)
-    order = np.lexsort(fit.means.T[::-1])
-    numbers = vector_of(map(str, np.argsort(order)))
-    grouped = with_cluster(cells, Model("clustering", "birch", fit.centres.tolist())).selectExpr(
-        "_cell", "subcluster", f"{numbers}[cluster] AS cluster"
-    )
-    return Birch(fit.means[order], placed.join(grouped, "_cell").drop("_cell"))
-
-
-def _summaries(placed: DataFrame, key: str) -> DataFrame:
-    return placed.groupBy("_cell").agg(
-        F.expr(f"min({key}) AS lowest"),
-        F.expr("count(*) AS size"),
-        F.expr(f"{vector_of(f'sum(features[{axis}])' for axis in _AXES)} AS total"),
-        F.expr(f"sum({squared_distance_to('features', _ORIGIN)}) AS squares"),
-    )
-
-
-def _subclusters(summaries: DataFrame, threshold: float, levels: int) -> DataFrame:
-    """Each finest cell with the name, ``size`` and mean ``features`` of its subcluster.
-
-    A window holds the cells under one coarser cell, whose number the grid's shape bounds.
-    """
-    parent = vector_of(f"shiftright(_cell[{axis}], level)" for axis in _AXES)
-    over = "OVER (PARTITION BY level, parent)"
-    mean = vector_of(f"sum(total[{axis}]) {over} / sum(size) {over}" for axis in _AXES)
-    ancestors = (
-        summaries.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
-        .selectExpr("*", f"{parent} AS parent")
-        .selectExpr(
-            "_cell",
-            "lowest",
-            "level",
-            f"min(lowest) {over} AS subcluster",
-            f"sum(size) {over} AS size",
-            f"{mean} AS features",
-            f"sum(squares) {over} / sum(size) {over} AS mean_square",
+
+    def __init__(self, items: DataFrame, key: str, threshold: float, width: int, outline: Column):
+        self._width, axes = width, range(min(width, OUTLINE_WIDTH))
+        # Points in a cube of this side cannot exceed the threshold, even if they fill its corners.
+        side = 2 * threshold / math.sqrt(len(axes))
+        top = math.ceil(math.log2(_SPAN * threshold / side))
+        bottom, below, shift = 0, [], 0.0
+        if width > len(axes):
+            # An outline promises no such thing, so below its grid every different vector is a leaf.
+            # Its origin is the centre of the data, through which no cell wall should run.
+            bottom, below, shift = -1, ["xxhash64(features)"], 2**top / 3
+        cell = [f"floor(_outline[{axis}] / {number(side)} + {number(shift)})" for axis in axes]
+        parent = vector_of(f"shiftright(_leaf[{axis}], level)" for axis in axes)
+
+        placed = items.withColumn("_outline", outline)
+        placed = placed.selectExpr("* EXCEPT (_outline)", f"{vector_of(cell + below)} AS _leaf")
+        alone = f"{key} AS lowest", "1L AS size", "features AS total"
+        squares = f"{squared_distance_to('features', [0] * width)} AS squares"
+        leaves = checkpoint(self._added(placed.selectExpr("_leaf", *alone, squares), "_leaf"))
+        paths = leaves.selectExpr("*", f"explode(sequence({bottom}, {top})) AS level")
+        paths = paths.selectExpr("*", f"if(level < 0, _leaf, {parent}) AS cell")
+
+        cells = self._added(paths, "level", "cell")
+        cells = cells.selectExpr("* EXCEPT (total)", f"{divide('total', 'size')} AS features")
+        radius = f"squares / size * (1 + 1e-12) - {squared_distance_to('features', [0] * width)}"
+        tight = checkpoint(cells.where(f"level = {bottom} OR {radius} <= {number(threshold**2)}"))
+        largest = checkpoint(
+            paths.select("_leaf", "level", "cell")
+            .join(tight, ["level", "cell"])
+            .groupBy("_leaf")
+            .agg(F.expr("max(level) AS level"), F.expr("max_by(lowest, level) AS lowest"))
+        )
+        chosen = tight.join(largest, ["level", "lowest"], "left_semi")
+        self.means = checkpoint(chosen.selectExpr("lowest AS subcluster", "size", "features"))
+        named = largest.selectExpr("_leaf", "lowest AS subcluster")
+        self.members = placed.join(named, "_leaf").drop("_leaf")
+
+    def grouped(self, counts: Sequence[int], seed: int) -> list[ClusterSums]:
+        """Weighted k-means for each count, or for fewer clusters if there are fewer subclusters."""
+        points = Points(self.means, "size", self._width)
+        possible = {min(count, points.distinct) for count in counts}
+        return fit_kmeans(points, sorted(possible - {0}), seed)
+
+    def _added(self, summaries: DataFrame, *keys: str) -> DataFrame:
+        return summaries.groupBy(*keys).agg(
+            F.expr("min(lowest) AS lowest"),
+            F.expr("sum(size) AS size"),
+            vector_sum("total", self._width).alias("total"),
+            F.expr("sum(squares) AS squares"),
         )
-    )
-    squared_radius = f"mean_square * (1 + 1e-12) - {squared_distance_to('features', _ORIGIN)}"
-    tight = ancestors.where(f"level = 0 OR {squared_radius} <= {number(threshold**2)}")
-    return first_rows(tight, ["lowest"], "level DESC")
+
+
+def fit_birch(
+    items: DataFrame, key: str, clusters: int, threshold: float, seed: int = DEFAULT_SEED
+) -> Birch:
+    """Group the subclusters of slope or piste ``features`` into clusters."""
+    subclusters = Subclusters(items, key, threshold, FEATURE_WIDTH, F.col("features"))
+    fits, members = subclusters.grouped([clusters], seed), subclusters.members
+    if not fits:
+        return Birch(np.empty((0, FEATURE_WIDTH)), members.selectExpr("*", "0 AS cluster"))
+    model, means = Model("clustering", "birch", fits[0].centres.tolist()), fits[0].means
+    order = np.lexsort(means.T[::-1])
+    renumbered = f"{vector_of(map(str, np.argsort(order)))}[cluster] AS cluster"
+    assigned = with_cluster(subclusters.means, model).selectExpr("subcluster", renumbered)
+    return Birch(means[order], members.join(assigned, "subcluster"))

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from slopewise.models.registry import Model
 from slopewise.operators.batches import sum_batches, to_matrix
 
 _DISTANCES_PER_STEP = 1 << 21
+_METRICS = ("points", "clusters_used", "cost", "silhouette")
 
 
 @dataclass(frozen=True)
@@ -64,24 +65,31 @@ class ClusterSums:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres and how well they fit all the points."""
+    """Centres, or a table of them if they are many, and how well they fit all the points."""
 
     centres: list[list[float]]
     points: int
     clusters_used: int
     cost: float
     silhouette: float | None
+    centre_table: DataFrame | None = None
+
+    @property
+    def count(self) -> int:
+        """The number of centres."""
+        return len(self.centres) if self.centre_table is None else self.centre_table.count()
 
     def as_model(self, algorithm: str, **hyperparams) -> Model:
         """The centres, with their settings and scores, in the form that the registry stores."""
-        metrics = {name: value for name, value in vars(self).items() if name != "centres"}
-        settings = json.dumps({"n_clusters": len(self.centres), **hyperparams})
-        return Model("clustering", algorithm, self.centres, (), settings, json.dumps(metrics))
+        metrics = json.dumps({name: getattr(self, name) for name in _METRICS})
+        settings = json.dumps({"n_clusters": self.count, **hyperparams})
+        model = Model("clustering", algorithm, self.centres, (), settings, metrics)
+        return replace(model, centre_table=self.centre_table)
 
     @classmethod
     def from_model(cls, model: Model) -> "Clustering":
         """The inverse of :meth:`as_model`."""
-        return cls(model.vectors, **json.loads(model.metrics))
+        return cls(model.vectors, **json.loads(model.metrics), centre_table=model.centre_table)
 
 
 def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -1,16 +1,21 @@
-"""Least squares and principal components. Both need only the covariances, from one aggregate."""
+"""Least squares and principal components. Both need only the covariances."""
 
 import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slopewise.functions.vectors import vector_of
 from slopewise.models.registry import Model
+from slopewise.operators.batches import sum_batches, to_matrix
 from slopewise.operators.features import FEATURE_WIDTH
 
+# Up to this width every pair of values gets an aggregate of its own.
+_MAX_AGGREGATED_WIDTH = 8
+
 
 class _Moments(NamedTuple):
     rows: int
@@ -23,7 +28,12 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> M
 
     Collinear features get the solution of least norm. The metrics are ``training_rows`` and ``r2``.
     """
-    count, mean, covariance = _moments(rows, [*features, label])
+    return fit_to_last_element(rows, vector_of([*features, label]), len(features) + 1)
+
+
+def fit_to_last_element(rows: DataFrame, vector: str, width: int) -> Model | None:
+    """As :func:`fit_least_squares`, for a ``vector`` of the features followed by the label."""
+    count, mean, covariance = _moments(rows, vector, width)
     if not count:
         return None
     among, with_label = covariance[:-1, :-1], covariance[:-1, -1]
@@ -37,12 +47,14 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> M
     return Model("regression", "linear", [weights.tolist()], [intercept], metrics=metrics)
 
 
-def fit_pca(items: DataFrame, components: int = 2) -> Model:
+def fit_pca(items: DataFrame, components: int = 2, width: int = FEATURE_WIDTH) -> Model:
     """The axes of greatest variance of the centred ``features``.
 
     Each axis points the way that makes its largest element positive, so refits do not flip maps.
     """
-    _, mean, covariance = _moments(items, [f"features[{i}]" for i in range(FEATURE_WIDTH)])
+    if not 0 < components <= width:
+        raise ValueError(f"{width} features cannot give {components} components")
+    count, mean, covariance = _moments(items, "features", width)
     variances, vectors = np.linalg.eigh(covariance)
     axes = vectors.T[::-1][:components]
     axes = axes * np.sign(axes[np.arange(components), np.abs(axes).argmax(axis=1)])[:, None]
@@ -52,11 +64,14 @@ def fit_pca(items: DataFrame, components: int = 2) -> Model:
         axes.tolist(),
         (-axes @ mean).tolist(),
         json.dumps({"n_components": components}),
-        json.dumps({"variances": variances[::-1][:components].tolist()}),
+        json.dumps({"training_rows": count, "variances": variances[::-1][:components].tolist()}),
     )
 
 
-def _moments(rows: DataFrame, values: Sequence[str]) -> _Moments:
+def _moments(rows: DataFrame, vector: str, width: int) -> _Moments:
+    if width > _MAX_AGGREGATED_WIDTH:
+        return _wide_moments(rows.selectExpr(f"cast({vector} AS array<double>) AS vector"), width)
+    values = [f"{vector}[{position}]" for position in range(width)]
     upper = np.triu_indices(len(values))
     count, mean, pairs = rows.selectExpr(
         "count(*)",
@@ -68,3 +83,17 @@ def _moments(rows: DataFrame, values: Sequence[str]) -> _Moments:
     covariance = np.zeros((len(values), len(values)))
     covariance[upper] = covariance.T[upper] = pairs
     return _Moments(count, np.array(mean), covariance)
+
+
+def _wide_moments(vectors: DataFrame, width: int) -> _Moments:
+    """Tasks add up matrix products. They measure from one row, so a large offset costs nothing."""
+    origin = np.array(next(iter(vectors.first() or []), np.zeros(width)))
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        extended = np.column_stack([np.ones(len(batch)), to_matrix(batch["vector"]) - origin])
+        return extended.T @ extended
+
+    sums = sum_batches(vectors, products, (width + 1, width + 1))
+    shares = sums / max(sums[0, 0], 1)
+    shift = shares[0, 1:]
+    return _Moments(int(sums[0, 0]), origin + shift, shares[1:, 1:] - np.outer(shift, shift))

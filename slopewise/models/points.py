@@ -1,15 +1,18 @@
 """The training input of the clustering models: different feature vectors with their weights."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.draws import uniform
 from slopewise.functions.vectors import number, squared_distance_to, vector_of
+from slopewise.models.scoring import linear_outputs
 from slopewise.operators.batches import to_matrix
 from slopewise.operators.features import FEATURE_WIDTH
 from slopewise.session import checkpoint
 
+OUTLINE_WIDTH = 6
+
 
 class Points:
     """``rows`` of ``features, weight``, checkpointed because training passes over them repeatedly.
@@ -19,7 +22,7 @@ class Points:
 
     def __init__(self, items: DataFrame, weight: str = "1", width: int = FEATURE_WIDTH):
         self.rows = checkpoint(items.groupBy("features").agg(F.expr(f"sum({weight}) AS weight")))
-        axes = range(width)
+        self.width, axes = width, range(width)
         self.distinct, self.weight, self._mean, mean_square, digest = self.rows.selectExpr(
             "count(*)",
             "coalesce(sum(weight), 0)",
@@ -55,3 +58,16 @@ class Points:
         kept = drawn.slice(0, size)
         boost = np.maximum(1.0, threshold / kept["importance"].to_numpy())
         return to_matrix(kept["features"]), kept["weight"].to_numpy() * boost
+
+
+def outline(spark: SparkSession, sample: np.ndarray) -> Column:
+    """A few coordinates by which to lay ``features`` out on a grid.
+
+    Narrow vectors are their own. Wider ones get those on the principal axes of a ``sample``.
+    """
+    if sample.shape[1] <= OUTLINE_WIDTH:
+        return F.col("features")
+    mean = sample.mean(axis=0)
+    filled = np.pad(sample - mean, [(0, OUTLINE_WIDTH), (0, 0)])
+    axes = np.linalg.svd(filled, full_matrices=False).Vh[:OUTLINE_WIDTH]
+    return linear_outputs(spark, axes, -axes @ mean)

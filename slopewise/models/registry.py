@@ -1,14 +1,17 @@
 """Model versions and deployments, kept as two append-only Parquet tables in one folder."""
 
+import json
 import threading
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, fields, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields, replace
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.session import small_frame
 from slopewise.sources import folders
+from slopewise.sources.outputs import Table
 
 # The project names under which the jobs look for their models.
 SLOPE_CLUSTER = "slope_cluster"
@@ -30,7 +33,8 @@ class Model:
     """A clustering's centres, a decomposition's axes or a regression's weights, as ``vectors``.
 
     ``hyperparams`` and ``metrics`` are JSON text. ``training_key`` identifies the data and
-    settings it was trained with, so that a restarted job can recognise it.
+    settings it was trained with, so that a restarted job can recognise it. A clustering with too
+    many centres for one row has no ``vectors``, but a ``centre_table`` of ``cluster, centre``.
     """
 
     task: str
@@ -41,6 +45,15 @@ class Model:
     metrics: str | None = None
     training_key: str | None = None
     model_id: int | None = None
+    centre_table: DataFrame | None = None
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there was nothing to train on."""
+        return not self.vectors and self.centre_table is None
+
+
+_STORED_FIELDS = [field.name for field in fields(Model) if field.name != "centre_table"]
 
 
 class ModelRegistry:
@@ -50,26 +63,27 @@ class ModelRegistry:
         self._spark = spark
         self._models = f"{folder}/saved_models.parquet"
         self._deployments = f"{folder}/model_deployments.parquet"
+        self._centres = f"{folder}/model_centres"
         self._writing = threading.Lock()
 
     def versions(self, name: str) -> list[Model]:
         """Every saved version of a project, oldest first."""
-        return sorted(_as_models(self._project(name)), key=lambda model: model.model_id)
+        return sorted(self._as_models(self._project(name)), key=lambda model: model.model_id)
 
     def newest(self, name: str) -> Model:
         """A project's latest version, deployed or not."""
-        return _only(self._project(name).orderBy(F.desc("model_id")), name, "version")
+        return self._only(self._project(name).orderBy(F.desc("model_id")), name, "version")
 
     def deployed_version(self, name: str) -> int | None:
         """The version deployed last, if any. After a rollback it is not the newest."""
-        return next((model.model_id for model in _as_models(self._deployed(name))), None)
+        return next((model.model_id for model in self._as_models(self._deployed(name))), None)
 
     def load(self, name: str, version: int | None = None) -> Model:
         """A project's deployed model, or its pinned ``version``."""
         if version is None:
-            return _only(self._deployed(name), name, "deployed model")
+            return self._only(self._deployed(name), name, "deployed model")
         pinned = self._project(name).where(f"model_id = {version:d}")
-        return _only(pinned, name, f"version {version}")
+        return self._only(pinned, name, f"version {version}")
 
     def deployed_models_sql(self) -> str:
         """A query for every project's deployed model, which reads the tables anew on each use."""
@@ -84,8 +98,10 @@ class ModelRegistry:
         """Add a version to a project, without deploying it, and return it with its ``model_id``."""
         with self._writing:
             saved = replace(model, model_id=self._next_id(self._models, "model_id"))
-            row = small_frame(self._spark, [(name, *astuple(saved))], _MODEL_SCHEMA)
-            _append(row, "created_at", self._models)
+            if model.centre_table is not None:
+                self._centre_table(saved).replace(model.centre_table)
+            values = (name, *(getattr(saved, field) for field in _STORED_FIELDS))
+            _append(small_frame(self._spark, [values], _MODEL_SCHEMA), "created_at", self._models)
         return saved
 
     def deploy(self, name: str, version: int) -> None:
@@ -97,7 +113,7 @@ class ModelRegistry:
 
         Training on no rows gives a model without vectors, which never displaces the deployed one.
         """
-        if not model.vectors:
+        if model.is_empty:
             return model
         self._record_deployment(self.save(name, model) if model.model_id is None else model)
         return self.load(name)
@@ -127,16 +143,19 @@ class ModelRegistry:
         ids = self._read(path, f"{column} bigint")
         return ids.selectExpr(f"coalesce(max({column}), 0) + 1").collect()[0][0]
 
+    def _centre_table(self, model: Model) -> Table:
+        return Table(self._spark, f"{self._centres}/{model.model_id}")
 
-def _as_models(rows: DataFrame) -> list[Model]:
-    return [Model(*row) for row in rows.selectExpr(*(f.name for f in fields(Model))).collect()]
+    def _as_models(self, rows: DataFrame) -> Iterator[Model]:
+        for model in starmap(Model, rows.select(_STORED_FIELDS).collect()):
+            if not model.vectors and json.loads(model.hyperparams).get("n_clusters"):
+                model = replace(model, centre_table=self._centre_table(model).read())
+            yield model
 
-
-def _only(rows: DataFrame, name: str, wanted: str) -> Model:
-    models = _as_models(rows.limit(1))
-    if not models:
+    def _only(self, rows: DataFrame, name: str, wanted: str) -> Model:
+        for model in self._as_models(rows.limit(1)):
+            return model
         raise LookupError(f"project {name!r} has no {wanted}")
-    return models[0]
 
 
 def _append(row: DataFrame, time_column: str, path: str) -> None:

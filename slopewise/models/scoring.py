@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.vectors import affine, squared_distance_to, vector_of
+from slopewise.functions.vectors import MAX_UNROLLED_WIDTH, affine, squared_distance_to, vector_of
+from slopewise.models.centres import with_nearest_centre
 from slopewise.models.clustering import nearest_centres
 from slopewise.models.registry import Model
-from slopewise.operators.batches import to_matrix
+from slopewise.operators.batches import from_matrix, to_matrix
 from slopewise.operators.features import FEATURE_WIDTH
 from slopewise.session import share
 
@@ -23,6 +24,8 @@ _MAX_FOLDED_NUMBERS = 256
 def centres_of(model: Model, width: int = FEATURE_WIDTH) -> Sequence[Sequence[float]]:
     """A clustering's centres, once they are known to fit features of this ``width``."""
     _require(model, "clustering", width)
+    if model.centre_table is not None:
+        raise ValueError(f"model {model.model_id} keeps its centres in a table")
     return model.vectors
 
 
@@ -34,16 +37,20 @@ def with_cluster(
     width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Add the number of the nearest centre, the lower on ties, and its distance if named."""
-    if len(centres_of(model, width)) * width <= _MAX_FOLDED_NUMBERS:
-        measures = F.expr(_squared_distances(model.vectors))
-        cluster, least = _position_of_least("_measures"), "array_min(_measures)"
+    _require(model, "clustering", width)
+    cluster, least = "coalesce(_measures.cluster, -1)", "_measures.squared"
+    if model.centre_table is not None:
+        items = with_nearest_centre(items, model.centre_table)
+    elif len(model.vectors) * width > _MAX_FOLDED_NUMBERS:
+        centres = np.array(model.vectors)
+        items = items.withColumn("_measures", _nearest_of_many(items.sparkSession, centres))
     else:
-        measures = _nearest_of_many(items.sparkSession, np.array(model.vectors))
-        cluster, least = "coalesce(_measures.cluster, -1)", "_measures.squared"
+        items = items.withColumn("_measures", F.expr(_squared_distances(model.vectors)))
+        cluster, least = _position_of_least("_measures"), "array_min(_measures)"
     added = [f"{cluster} AS {name}"]
     if distance:
         added.append(f"round(sqrt({least}), 6) AS {distance}")
-    return items.withColumn("_measures", measures).selectExpr("* EXCEPT (_measures)", *added)
+    return items.selectExpr("* EXCEPT (_measures)", *added)
 
 
 def _nearest_of_many(spark: SparkSession, centres: np.ndarray) -> Column:
@@ -74,6 +81,25 @@ def prediction(model: Model | None, features: str = "features") -> str:
     return affine(features, model.vectors[0], model.offsets[0])
 
 
+def linear_outputs(spark: SparkSession, weights: np.ndarray, offsets: np.ndarray) -> Column:
+    """An array of each row of ``weights`` times ``features``, plus its offset; null for null."""
+    if weights.shape[1] <= MAX_UNROLLED_WIDTH and weights.size <= _MAX_FOLDED_NUMBERS:
+        outputs = vector_of(affine("features", *row) for row in zip(weights, offsets, strict=True))
+        return F.expr(f"if(features IS NULL, NULL, {outputs})")
+    shared_weights = share(spark, weights.T)
+
+    @F.arrow_udf("array<double>")
+    def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matrix = shared_weights()
+        for vectors in batches:
+            present = vectors.is_valid().to_numpy(zero_copy_only=False)
+            products = to_matrix(vectors.drop_null()).reshape(-1, len(matrix)) @ matrix
+            places = pa.array(present.cumsum() - 1, mask=~present)
+            yield from_matrix(products + offsets).take(places)
+
+    return project("features")
+
+
 def _squared_distances(centres: Sequence[Sequence[float]]) -> str:
     squares = vector_of(squared_distance_to("features", centre) for centre in centres)
     return f"cast({squares} AS array<double>)"
@@ -88,7 +114,8 @@ def _require(model: Model, task: str, width: int, outputs: int | None = None) ->
     name = f"model {model.model_id}"
     if model.task != task:
         raise ValueError(f"{name} is for {model.task}, not {task}")
-    if any(len(vector) != width for vector in model.vectors):
+    stored = [] if model.centre_table is None else model.centre_table.select("centre").first()
+    if any(len(vector) != width for vector in [*model.vectors, *stored]):
         raise ValueError(f"{name} does not fit: its vectors must have {width} numbers")
     if outputs and not len(model.vectors) == len(model.offsets) == outputs:
         raise ValueError(f"{name} does not fit: it must have {outputs} vectors and offsets")

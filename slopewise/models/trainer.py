@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 
 from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.models.affinity import fit_affinity_propagation
-from slopewise.models.birch import fit_birch
-from slopewise.models.clustering import Clustering, best, evaluate, score
+from slopewise.models.birch import Subclusters
+from slopewise.models.centres import evaluate_table
+from slopewise.models.clustering import Clustering, best, evaluate, in_ascending_order, score
 from slopewise.models.kmeans import BATCH_ROWS, fit_kmeans, fit_minibatch_kmeans
-from slopewise.models.points import Points
+from slopewise.models.points import Points, outline
 from slopewise.models.registry import Model, ModelRegistry
+from slopewise.operators.features import FEATURE_WIDTH
 
 ALGORITHMS = ("affinity_propagation", "birch", "kmeans", "mini_batch_kmeans")
 
@@ -20,9 +22,15 @@ SEARCHED_COUNTS = range(2, 11)
 BIRCH_CLUSTERS = 6
 BIRCH_THRESHOLD = 0.1
 
+_OUTLINE_SAMPLE = 1_024
+
 
 class ClusterTrainer:
-    """Trains on the ``features`` of stored ``items``, which ``key`` tells apart."""
+    """Trains on the ``features`` of stored ``items``, which ``key`` tells apart.
+
+    ``counts`` are the numbers of clusters to choose from by silhouette, for all algorithms that
+    take one. The features may have any ``width``.
+    """
 
     def __init__(
         self,
@@ -31,12 +39,15 @@ class ClusterTrainer:
         seed: int = DEFAULT_SEED,
         batch_rows: int = BATCH_ROWS,
         preference: float | None = None,
+        threshold: float = BIRCH_THRESHOLD,
+        counts: Sequence[int] | None = None,
+        width: int = FEATURE_WIDTH,
     ):
-        self.points = Points(items)
-        self._items, self._key, self._seed = items, key, seed
+        self.points = Points(items, width=width)
+        self._items, self._key, self._seed, self._counts = items, key, seed, counts
         self._own_settings = {
             "affinity_propagation": {"preference": preference},
-            "birch": {"threshold": BIRCH_THRESHOLD},
+            "birch": {"threshold": threshold},
             "mini_batch_kmeans": {"batch_rows": batch_rows},
         }
 
@@ -61,18 +72,26 @@ class ClusterTrainer:
         if not points.distinct:
             return Clustering([], 0, 0, 0.0, None).as_model(algorithm)
         if algorithm == "affinity_propagation":
-            candidates = evaluate(points.rows, [fit_affinity_propagation(points, **settings)])
+            exemplars = fit_affinity_propagation(points, **settings)
+            candidates = [evaluate_table(points.rows, exemplars, points.width)]
         elif algorithm == "birch":
-            birch = fit_birch(self._items, self._key, BIRCH_CLUSTERS, **settings)
-            candidates = evaluate(points.rows, [birch.centres])
+            candidates = evaluate(points.rows, self._birch_centres(**settings))
         else:
-            candidates = self.search(algorithm) or self.search(algorithm, [1])
+            counts = {min(count, points.distinct) for count in self._counts or SEARCHED_COUNTS}
+            candidates = self.search(algorithm, sorted(counts))
         return best(candidates).as_model(algorithm, **settings)
 
     def saved(self, algorithm: str, registry: ModelRegistry, name: str) -> Model:
         """The version of project ``name`` for these points and settings, trained if need be."""
-        key = f"{algorithm}/{self.settings(algorithm)}/{self.points.fingerprint}"
+        key = f"{algorithm}/{self.settings(algorithm)}/{self._counts}/{self.points.fingerprint}"
         for model in registry.versions(name):
             if model.training_key == key:
                 return model
         return registry.save(name, replace(self.train(algorithm), training_key=key))
+
+    def _birch_centres(self, threshold: float, seed: int) -> list:
+        sample, _ = self.points.sample(_OUTLINE_SAMPLE, seed)
+        coordinates = outline(self._items.sparkSession, sample)
+        subclusters = Subclusters(self._items, self._key, threshold, self.points.width, coordinates)
+        fits = subclusters.grouped(self._counts or [BIRCH_CLUSTERS], seed)
+        return [in_ascending_order(fit.means) for fit in fits]

@@ -1,9 +1,11 @@
 """Grouped summaries of slopes and of vectors."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.vectors import divide, vector_of
+from slopewise.functions.vectors import MAX_UNROLLED_WIDTH, divide, vector_of
 
 
 def count_slopes(slopes: DataFrame, *keys: str) -> DataFrame:
@@ -21,6 +23,13 @@ def measure_statistics(slopes: DataFrame, key: str) -> DataFrame:
     return slopes.groupBy(key).agg(F.expr("count(*) AS slopes"), *statistics)
 
 
+def vector_sum(vector: str, width: int) -> Column:
+    """The aggregate that adds up a group's vectors, however wide they are."""
+    if width > MAX_UNROLLED_WIDTH:
+        return vector_to_array(Summarizer.sum(array_to_vector(F.expr(vector))))
+    return F.expr(vector_of(f"sum({vector}[{position}])" for position in range(width)))
+
+
 def vector_means(rows: DataFrame, key: str, vector: str, width: int) -> DataFrame:
     """Per group, the number of ``vectors`` and their element-wise ``total`` and ``mean``."""
     total = vector_of(f"sum({vector}[{position}])" for position in range(width))

@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.functions.vectors import vector_of
+from slopewise.models.centres import evaluate_table
 from slopewise.models.clustering import evaluate
+from slopewise.models.points import Points
 from slopewise.models.registry import PISTE_HABIT, SLOPE_CLUSTER, ModelRegistry
 from slopewise.models.scoring import centres_of, prediction, with_cluster
-from slopewise.operators.features import complete_pistes
+from slopewise.operators.features import FEATURE_WIDTH, complete_pistes
 from slopewise.operators.pooled import HABIT_FEATURES, habit_rows, with_habit_score
 from slopewise.operators.ranking import top_rows
 from slopewise.operators.summaries import count_slopes, measure_statistics
@@ -102,12 +104,17 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: registry.versions(SLOPE_CLUSTER),
         lambda: registry.deployed_version(SLOPE_CLUSTER),
     )
-    centre_sets = [np.array(centres_of(model)) for model in models]
-    results = evaluate(slopes.selectExpr("features", "1 AS weight"), centre_sets)
+    points = slopes.selectExpr("features", "1 AS weight")
+    tabled = [model for model in models if model.centre_table is not None]
+    inline = [model for model in models if model.centre_table is None]
+    results = evaluate(points, [np.array(centres_of(model)) for model in inline])
+    for model in tabled:
+        centres = model.centre_table.selectExpr("centre AS features")
+        results.append(evaluate_table(Points(slopes).rows, centres, FEATURE_WIDTH))
     rows = (
-        (m.model_id, m.algorithm, len(r.centres), r.clusters_used, r.cost, r.silhouette)
+        (m.model_id, m.algorithm, r.count, r.clusters_used, r.cost, r.silhouette)
         + (m.model_id == deployed,)
-        for m, r in zip(models, results, strict=True)
+        for m, r in zip(inline + tabled, results, strict=True)
     )
     return small_frame(
         spark,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slopewise.functions.draws import DEFAULT_SEED
 from slopewise.functions.vectors import matrix_literal
 from slopewise.models.birch import fit_birch
+from slopewise.models.centres import centre_rows
 from slopewise.models.clustering import Clustering, best
 from slopewise.models.kmeans import BATCH_ROWS
 from slopewise.models.linear import fit_pca
@@ -98,9 +99,9 @@ def slope_affinity_propagation(
     slopes = load_slopes(spark, data_dir)
     trainer = ClusterTrainer(slopes, "pid", seed, preference=preference)
     model = trainer.saved("affinity_propagation", output_registry(spark, out_dir), SLOPE_CLUSTER)
-    centres = small_frame(spark, enumerate(model.vectors), "cluster int, centre array<double>")
     exemplars = (
-        centres.join(slopes, F.expr("centre = features"))
+        centre_rows(spark, model)
+        .join(slopes, F.expr("centre = features"))
         .groupBy("cluster", "centre")
         .agg(F.expr("min(pid) AS exemplar_pid"))
     )
@@ -128,11 +129,16 @@ def slope_cluster_train_deploy(
     winner = models[results.index(best(results))]
     registry.publish(SLOPE_CLUSTER, winner)
     rows = (
-        (m.algorithm, r.points, len(r.centres), r.centres, r.cost, r.silhouette, m is winner)
+        (m.algorithm, r.points, r.count, r.centres, r.cost, r.silhouette, m is winner)
         for m, r in zip(models, results, strict=True)
     )
     schema = f"algorithm string, slopes bigint, clusters int, {_SCORES}, deployed boolean"
-    return small_frame(spark, rows, schema)
+    report = small_frame(spark, rows, schema)
+    for model in (model for model in models if model.centre_table is not None):
+        listed = model.centre_table.selectExpr("sort_array(collect_list(centre))").scalar()
+        own = F.when(F.col("algorithm") == model.algorithm, listed)
+        report = report.withColumn("centres", own.otherwise(F.col("centres")))
+    return report
 
 
 def slope_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Trained models against plain NumPy versions."""
 
 import json
+import shutil
 from collections import Counter
 from unittest.mock import patch
 
@@ -10,6 +11,7 @@ import pytest
 from slopewise.models import kmeans
 from slopewise.models.affinity import fit_affinity_propagation
 from slopewise.models.birch import fit_birch
+from slopewise.models.centres import INLINE_BYTES_SETTING
 from slopewise.models.clustering import cluster_sums
 from slopewise.models.kmeans import fit_kmeans
 from slopewise.models.linear import fit_least_squares
@@ -26,7 +28,15 @@ from slopewise.models.trainer import ALGORITHMS, ClusterTrainer
 from slopewise.plans import pistes, scoring, training
 from slopewise.retrieval.embedding import HashingEmbedder
 from tests import tables
-from tests.support import assert_same_rows, grouped, nearest_centre, rows, six_decimals, stated
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    nearest_centre,
+    rows,
+    settings,
+    six_decimals,
+    stated,
+)
 
 
 def squared(left, right):
@@ -135,10 +145,13 @@ def test_sums_are_the_same_from_many_tasks(blobs):
     assert many.table == pytest.approx(few.table)
 
 
+def exemplars_of(table, **options):
+    return sorted(row.features for row in fit_affinity_propagation(table, **options).collect())
+
+
 def test_affinity_propagation_finds_the_groups_through_several_levels(blobs):
     """An exemplar here costs more than the scatter of a large group, which is about 10."""
-    exemplars = fit_affinity_propagation(blobs, block_rows=64, preference=-50.0)
-    assert exemplars[:, 0].tolist() == [0, 1, 2, 40]
+    assert [vector[0] for vector in exemplars_of(blobs, preference=-50.0)] == [0, 1, 2, 40]
 
 
 def dense_affinity_propagation(points):
@@ -163,16 +176,16 @@ def dense_affinity_propagation(points):
 def test_one_block_is_dense_affinity_propagation(spark):
     vectors = np.random.default_rng(1).normal(size=(90, 6)) * [1, 1, 1, 0, 0, 0]
     table = Points(spark.createDataFrame(zip(vectors.tolist()), "features array<double>"))
-    assert fit_affinity_propagation(table).tolist() == dense_affinity_propagation(vectors)
+    assert exemplars_of(table) == dense_affinity_propagation(np.unique(vectors, axis=0))
 
 
 def test_the_preference_and_not_the_block_size_decides_the_cluster_count(spark, points):
     table = Points(spark.createDataFrame(zip(points.tolist()), "features array<double>"))
     dense = len(dense_affinity_propagation(np.unique(points, axis=0)))
     for block_rows in (64, 256, 1_024):
-        found = fit_affinity_propagation(table, block_rows=block_rows)
+        found = exemplars_of(table, block_rows=block_rows)
         assert len(found) == pytest.approx(dense, rel=0.1)
-    assert len(fit_affinity_propagation(table, preference=-2.0)) < dense / 2
+    assert len(exemplars_of(table, preference=-2.0)) < dense / 2
 
 
 def test_small_batches_go_on_until_the_centres_settle(spark, data_dir, points, outputs):
@@ -262,6 +275,24 @@ def test_every_slope_joins_its_nearest_exemplar(spark, data_dir, slopes, points)
     assert sum(row.distance**2 for row in result) <= 1.5 * best_of_ten_cost(points, len(exemplars))
 
 
+def test_exemplars_too_many_to_collect_stay_a_table(spark, data_dir, slopes, points, outputs):
+    with settings(spark, {INLINE_BYTES_SETTING: "0"}):
+        report = training.slope_cluster_train_deploy(spark, data_dir, outputs.path).collect()
+        members = training.slope_affinity_propagation(spark, data_dir, outputs.path).collect()
+        shutil.copy(f"{data_dir}/catalog_documents.parquet", outputs.path)
+        compared = scoring.saved_model_comparison(spark, outputs.path)
+
+    versions = ModelRegistry(spark, outputs.path).versions(SLOPE_CLUSTER)
+    (model,) = (model for model in versions if not model.vectors)
+    (row,) = (row for row in report if row.algorithm == model.algorithm == "affinity_propagation")
+    assert rows(model.centre_table) == list(enumerate(row.centres))
+    to_centres = squared(points, row.centres)
+    assert (row.clusters, row.cost) == pytest.approx((len(row.centres), to_centres.min(1).sum()))
+    assert row.silhouette == pytest.approx(silhouette(points, to_centres.argmin(1)), abs=1e-5)
+    assert all(m.cluster == nearest_centre(slopes[m.pid], row.centres) for m in members)
+    assert_same_rows(compared.select("algorithm", "cost"), [(r.algorithm, r.cost) for r in report])
+
+
 def test_training_resumes_and_deploys_only_when_complete(spark, data_dir, points, outputs):
     registry, train, trained = ModelRegistry(spark, outputs.path), ClusterTrainer.train, []
 
