@@ -30,12 +30,11 @@ from slopewise.llm.mail import (
     BLOCK_BYTES,
     Inbox,
     Letter,
+    Network,
     block_count,
-    conclude,
     deal_documents,
-    deliver,
     fingerprints,
-    scatter,
+    shard_of,
 )
 from slopewise.llm.regions import REGION_SETS, join_regions
 from slopewise.llm.words import Words, bounds_of, mix, ranges
@@ -51,13 +50,14 @@ class _Screen(NamedTuple):
 
     width: int
     threshold: Fraction
-    shards: int
+    network: Network
 
     def tally(self, block: Inbox) -> Iterator[Letter]:
         _, shingles = self._sets(block.documents()["text"])
         keys, counts = np.unique(self._keys(shingles), return_counts=True)
         tallies = np.rec.fromarrays([keys, counts], _TALLY)
-        return scatter(keys, self.shards, block.address, "tallies", tallies)
+        shards = shard_of(keys, self.network.addresses)
+        return self.network.send(shards, block.address, "tallies", tallies)
 
     def rate(self, shard: Inbox) -> Iterator[Letter]:
         """Answer with each count on a logarithmic scale, on which only a count of one is 0."""
@@ -98,7 +98,7 @@ class _Screen(NamedTuple):
         )
 
     def _keys(self, shingles: np.ndarray) -> np.ndarray:
-        return fingerprints(shingles, self.shards, _FINGERPRINT_BITS)
+        return fingerprints(shingles, self.network.addresses, _FINGERPRINT_BITS)
 
     def _sets(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The size of every text's set, and the sorted sets one after the other."""
@@ -119,14 +119,14 @@ class _Screen(NamedTuple):
 
 def _screened(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
-    screen = _Screen(width, threshold, block_count(docs, block_bytes))
-    blocks = deal_documents(texts, screen.shards)
+    network = Network.between(docs.sparkSession, block_count(docs, block_bytes))
+    screen, blocks = _Screen(width, threshold, network), deal_documents(texts, network.addresses)
     schema = (
         f"key {dict(texts.dtypes)['key']}, n_shingles long, digest binary,"
         " rare array<long>, shingles array<long>, alone boolean"
     )
-    ranks = deliver(deliver(blocks, screen.tally), screen.rate)
-    return conclude(blocks, ranks, screen.describe, schema)
+    ranks = network.exchange(network.exchange(blocks, screen.tally), screen.rate)
+    return network.conclude(blocks, ranks, screen.describe, schema)
 
 
 def _first_regions(nodes: DataFrame, scratch: Scratch) -> DataFrame:

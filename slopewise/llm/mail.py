@@ -7,45 +7,77 @@ it is. Shards answer in the order in which they were asked, so replies need not
 
 There are as many blocks and shards as keep each at a fixed size. Documents are dealt to blocks by
 hash, which makes the letters of a retried task the same as those that were lost.
+
+If every block wrote to every shard, letters would grow with the square of the corpus. Beyond a
+fixed fan-out they are therefore relayed through a butterfly network: a hop puts right one digit of
+the address, and a relay bundles all that goes the same way, whoever sent it.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.llm.frames import arrow_schema
+from slopewise.llm.words import run_starts
 from slopewise.operators.batches import groups
 
 # A task needs about 15 times the text of a block in memory. Larger blocks make fewer, longer
 # letters, so a very large corpus is best run with as large a block as the executors allow.
 BLOCK_BYTES = 8 << 20
 
-MAIL = "address int, sender int, topic string, size long, content binary"
+# With the default blocks, letters go directly up to 32 GiB and through one relay up to 128 TiB.
+FAN_OUT_SETTING = "spark.slopewise.llm.fanOut"
+_DEFAULT_FAN_OUT = 4_096
+_ADDRESSES_PER_TASK = 4
+
+MAIL = "address int, sender int, topic string, size long, content binary, routes binary"
 
-_ARROW_TYPES = (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.binary())
+_ARROW_TYPES = (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.binary(), pa.binary())
+_ROUTE = np.dtype([("address", "<i4"), ("sender", "<i4")])
 _DOCUMENTS = "documents"
 
 
 class Letter(NamedTuple):
-    """``size`` records about a ``topic``, for the block or shard with the number ``address``."""
+    """``size`` records about a ``topic``, for the block or shard with the number ``address``.
+
+    In a relayed letter that is only the next stop, and ``routes`` has the two ends of each record.
+    """
 
     address: int
     sender: int
     topic: str
     size: int
     content: bytes | pa.Buffer
+    routes: bytes | None = None
 
 
 def letter(address: int, sender: int, topic: str, records: np.ndarray) -> Letter:
-    """Pack an array. Bytes of equal rank go together, so sorted keys and small counts shrink."""
+    """A letter that goes straight to its address."""
+    return Letter(address, sender, topic, len(records), _packed(records))
+
+
+def _packed(records: np.ndarray) -> bytes:
+    """Bytes of equal rank go together, so sorted keys and small counts shrink."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
-    content = pa.compress(planes.ravel(), "zstd", asbytes=True)
-    return Letter(address, sender, topic, len(records), content)
+    return records.itemsize.to_bytes(4) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def _unpacked(letters: Sequence[Letter], part: str, dtype: np.dtype | type) -> np.ndarray:
+    """The ``content`` or ``routes`` of some letters, one after the other."""
+    records = np.empty(sum(row.size for row in letters), dtype)
+    rest = records.view(np.uint8).reshape(-1, records.itemsize)
+    for row in letters:
+        planes = pa.decompress(getattr(row, part)[4:], row.size * records.itemsize, "zstd")
+        rest[: row.size] = np.frombuffer(planes, np.uint8).reshape(records.itemsize, -1).T
+        rest = rest[row.size :]
+    return records
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -59,16 +91,6 @@ def fingerprints(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
     return keys >> dropped << dropped
 
 
-def scatter(
-    keys: np.ndarray, shards: int, sender: int, topic: str, records: np.ndarray
-) -> Iterator[Letter]:
-    """Address records to the shards of their ``keys``, by which they are sorted."""
-    addresses = shard_of(keys, shards)
-    starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    for address, part in zip(addresses[starts].tolist(), np.split(records, starts[1:])):
-        yield letter(address, sender, topic, part)
-
-
 def post(letters: Iterable[Letter]) -> pa.Table:
     """Letters as rows of the schema ``MAIL``."""
     columns = list(zip(*letters, strict=True)) or [()] * len(Letter._fields)
@@ -78,7 +100,8 @@ def post(letters: Iterable[Letter]) -> pa.Table:
 class Inbox:
     """The letters for one address, by topic and in the order of their senders."""
 
-    def __init__(self, *tables: pa.Table):
+    def __init__(self, network: "Network", *tables: pa.Table):
+        self._network = network
         # Workers are reused, and Arrow would keep what the last address needed.
         pa.default_memory_pool().release_unused()
         rows = (
@@ -92,21 +115,32 @@ class Inbox:
             self._topics.setdefault(row.topic, []).append(row)
 
     def read(self, topic: str, dtype: np.dtype | type) -> np.ndarray:
-        """The records of all letters on this topic, one letter after the other."""
-        letters = self._topics.get(topic, [])
-        records = np.empty(sum(row.size for row in letters), dtype)
-        rest = records.view(np.uint8).reshape(-1, records.itemsize)
-        for row in letters:
-            planes = pa.decompress(row.content, row.size * records.itemsize, "zstd")
-            rest[: row.size] = np.frombuffer(planes, np.uint8).reshape(records.itemsize, -1).T
-            rest = rest[row.size :]
-        return records
+        """The records of all letters on this topic, one sender's after the other's."""
+        records = _unpacked(self._topics.get(topic, []), "content", dtype)
+        if self._network.hops == 1:
+            return records
+        return records[np.argsort(self._senders(topic), kind="stable")]
 
     def answer(self, topic: str, reply_topic: str, values: np.ndarray) -> Iterator[Letter]:
         """Send back one of ``values`` for each record that ``read`` returns for ``topic``."""
-        for row in self._topics.get(topic, []):
-            yield letter(row.sender, self.address, reply_topic, values[: row.size])
-            values = values[row.size :]
+        senders = np.sort(self._senders(topic), kind="stable")
+        return self._network.send(senders, self.address, reply_topic, values)
+
+    def forward(self, hop: int) -> Iterator[Letter]:
+        """Bundle the relayed letters anew for their next stop. The others are here already."""
+        for topic, letters in self._topics.items():
+            if letters[0].routes is None:
+                yield from (row._replace(content=row.content.to_pybytes()) for row in letters)
+                continue
+            opaque = np.dtype(f"V{int.from_bytes(letters[0].content[:4])}")
+            parts = _unpacked(letters, "routes", _ROUTE), _unpacked(letters, "content", opaque)
+            yield from self._network.bundle(self.address, hop, topic, *parts)
+
+    def _senders(self, topic: str) -> np.ndarray:
+        letters = self._topics.get(topic, [])
+        if letters and letters[0].routes is None:
+            return np.int32([row.sender for row in letters]).repeat([row.size for row in letters])
+        return _unpacked(letters, "routes", _ROUTE)["sender"]
 
     def documents(self) -> pa.Table:
         """The rows that ``deal_documents`` gave this block."""
@@ -138,18 +172,73 @@ def deal_documents(docs: DataFrame, blocks: int) -> DataFrame:
     return docs.selectExpr("*", f"pmod(xxhash64(*), {blocks:d}) AS block").mapInArrow(pack, MAIL)
 
 
-def deliver(mail: DataFrame, handle: Callable[[Inbox], Iterable[Letter]]) -> DataFrame:
-    """Bring the letters of each address together, and return those that ``handle`` writes."""
-    return mail.groupBy("address").applyInArrow(lambda rows: post(handle(Inbox(rows))), MAIL)
-
-
-def conclude(
-    blocks: DataFrame, replies: DataFrame, handle: Callable[[Inbox], pa.Table], schema: str
-) -> DataFrame:
-    """Rows from each block's documents and the replies to it.
-
-    If ``blocks`` was also delivered in this query, Spark reuses that shuffle of the texts.
-    """
-    together = blocks.groupBy("address").cogroup(replies.groupBy("address"))
-    types = arrow_schema(schema)
-    return together.applyInArrow(lambda own, got: handle(Inbox(own, got)).cast(types), schema)
+class Network(NamedTuple):
+    """Carries letters between so many ``addresses``, in ``hops`` of at most ``radix`` ways each."""
+
+    addresses: int
+    hops: int
+    radix: int
+
+    @classmethod
+    def between(cls, spark: SparkSession, addresses: int) -> "Network":
+        """The network with the fewest hops that the session's fan-out allows."""
+        fan_out = max(int(spark.conf.get(FAN_OUT_SETTING, str(_DEFAULT_FAN_OUT))), 2)
+        hops = next(hops for hops in count(1) if fan_out**hops >= addresses)
+        return cls(addresses, hops, next(radix for radix in count(1) if radix**hops >= addresses))
+
+    def send(
+        self, addresses: np.ndarray, sender: int, topic: str, records: np.ndarray
+    ) -> Iterator[Letter]:
+        """Letters that take each record to its address, by which they are sorted."""
+        if self.hops > 1:
+            routes = np.rec.fromarrays([addresses, np.full_like(addresses, sender)], _ROUTE)
+            return self.bundle(sender, 0, topic, routes, records)
+        return (letter(stop, sender, topic, records[run]) for stop, run in _runs(addresses))
+
+    def bundle(
+        self, here: int, hop: int, topic: str, routes: np.ndarray, records: np.ndarray
+    ) -> Iterator[Letter]:
+        """One letter for each stop that differs from ``here`` in just the digit of this hop."""
+        unit = self.radix ** (self.hops - 1 - hop)
+        stops = here + (routes["address"] // unit % self.radix - here // unit % self.radix) * unit
+        order = np.argsort(stops, kind="stable")
+        for stop, run in _runs(stops[order]):
+            parcel = letter(stop, here, topic, records[order[run]])
+            yield parcel._replace(routes=_packed(routes[order[run]]))
+
+    def relay(self, mail: DataFrame) -> DataFrame:
+        """Carry letters from :meth:`send` up to their last hop."""
+        for hop in range(1, self.hops):
+            mail = self.deliver(mail, partial(Inbox.forward, hop=hop))
+        return mail
+
+    def deliver(self, mail: DataFrame, handle: Callable[[Inbox], Iterable[Letter]]) -> DataFrame:
+        """Bring the letters of each address together, and return those that ``handle`` writes."""
+        return self._sorted(mail).applyInArrow(lambda rows: post(handle(Inbox(self, rows))), MAIL)
+
+    def exchange(self, mail: DataFrame, handle: Callable[[Inbox], Iterable[Letter]]) -> DataFrame:
+        """Deliver letters, and relay those that ``handle`` writes."""
+        return self.relay(self.deliver(mail, handle))
+
+    def conclude(
+        self, blocks: DataFrame, replies: DataFrame, handle: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
+        """Rows from each block's documents and the replies to it.
+
+        If ``blocks`` was also delivered in this query, Spark reuses that shuffle of the texts.
+        """
+        both, types = self._sorted(blocks).cogroup(self._sorted(replies)), arrow_schema(schema)
+        return both.applyInArrow(lambda own, got: handle(Inbox(self, own, got)).cast(types), schema)
+
+    def _sorted(self, mail: DataFrame) -> GroupedData:
+        """A task takes a few addresses, even if that needs more partitions than the session has."""
+        tasks = self.addresses // _ADDRESSES_PER_TASK
+        if tasks > int(mail.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            mail = mail.repartition(tasks, "address")
+        return mail.groupBy("address")
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each of some sorted values, and where it stands."""
+    starts = np.flatnonzero(run_starts(values)).tolist()
+    return zip(values[starts].tolist(), map(slice, starts, [*starts[1:], None]), strict=True)

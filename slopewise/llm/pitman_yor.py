@@ -29,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from slopewise.functions.draws import DEFAULT_SEED
@@ -38,14 +39,12 @@ from slopewise.llm.mail import (
     MAIL,
     Inbox,
     Letter,
+    Network,
     block_count,
-    conclude,
     deal_documents,
-    deliver,
     fingerprints,
     letter,
     post,
-    scatter,
     shard_of,
 )
 from slopewise.llm.seating import draw_tables
@@ -165,6 +164,7 @@ class _Franchise:
     order: int
     shards: int
     scale: int
+    network: Network
     strength: float
     burn_in: int
     samples: int
@@ -206,7 +206,14 @@ class _Franchise:
 
     def _send_tallies(self, length: int, level: _Level) -> Iterator[Letter]:
         keys, tallies = _tallies(level, self.shards)
-        return scatter(keys, self.shards, 0, f"tallies {length}", tallies)
+        sender = TaskContext.get().partitionId() % self.shards
+        return self._scatter(keys, sender, f"tallies {length}", tallies)
+
+    def _scatter(
+        self, keys: np.ndarray, sender: int, topic: str, records: np.ndarray
+    ) -> Iterator[Letter]:
+        """Address records to the shards of their ``keys``, by which they are sorted."""
+        return self.network.send(shard_of(keys, self.shards), sender, topic, records)
 
     def count(self, shard: Inbox) -> Iterator[Letter]:
         """Part the n-grams seen once, whose share is fixed, from the nodes that are swept."""
@@ -217,7 +224,7 @@ class _Franchise:
             yield here(f"nodes {length}", nodes)
             parents, ones = _Parents(singles, length), np.ones(len(singles))
             fixed = parents.reports(ones, ones)
-            yield from scatter(parents.keys, self.shards, 0, f"fixed {length - 1}", fixed)
+            yield from self._scatter(parents.keys, shard.address, f"fixed {length - 1}", fixed)
 
     def _add_up(self, tallies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         keys = _keys(tallies)
@@ -271,7 +278,7 @@ class _Franchise:
         if length > 0:
             reports = parents.reports(customers, tables)
             topic = f"reports {length - 1}"
-            yield from scatter(parents.keys, self.shards, shard.address, topic, reports)
+            yield from self._scatter(parents.keys, shard.address, topic, reports)
         here = partial(letter, shard.address, shard.address)
         if sweep + 1 < self.sweeps:
             status = np.rec.fromarrays([totals["guests"], totals["tables"], probability], _STATUS)
@@ -298,7 +305,7 @@ class _Franchise:
         for length, level in enumerate(_levels(*_tokens(block.documents()["text"]), self.order)):
             keys = np.sort(self._occurring(length, level))
             keys = keys[run_starts(keys)]
-            yield from scatter(keys, self.shards, block.address, f"wanted {length}", keys)
+            yield from self._scatter(keys, block.address, f"wanted {length}", keys)
 
     def look_up(self, shard: Inbox) -> Iterator[Letter]:
         for length in range(self.order + 1):
@@ -383,7 +390,8 @@ def _sample_seatings(franchise: _Franchise, counted: DataFrame, scratch: Scratch
         turns = {n: sweep for n, sweep in turns.items() if 0 <= sweep < franchise.sweeps}
         before = set(unread.values())
         letters = _gather(unread, _topics(turns, "nodes", "fixed", "reports", "status"))
-        written = scratch.keep(deliver(letters, partial(franchise.reseat, turns=turns)))
+        reseat = partial(franchise.reseat, turns=turns)
+        written = scratch.keep(franchise.network.exchange(letters, reseat))
         for length in turns:
             onward = [f"reports {length - 1}", f"status {length + 1}"]
             unread |= dict.fromkeys(_topics([length], "nodes", "keys", "entries") + onward, written)
@@ -412,10 +420,11 @@ def fit_pitman_yor(
         raise ValueError("order must be at least 2, strength positive and samples at least 1")
     size = block_count(docs, 1)
     shards, scale = math.ceil(size / block_bytes), math.ceil(size / BLOCK_BYTES)
-    franchise = _Franchise(order, shards, scale, strength, burn_in, samples, seed)
+    network = Network.between(docs.sparkSession, shards)
+    franchise = _Franchise(order, shards, scale, network, strength, burn_in, samples, seed)
     tallies = docs.select("text").mapInArrow(partial(franchise.tally, block_bytes), MAIL)
     with Scratch(docs.sparkSession) as scratch:
-        counted = scratch.keep(deliver(tallies, franchise.count))
+        counted = scratch.keep(network.exchange(network.relay(tallies), franchise.count))
         sizes = dict(counted.groupBy("topic").sum("size").collect())
         once, more = (
             np.array([sizes.get(topic, 0) for topic in _topics(range(order + 1), kind)])
@@ -436,12 +445,14 @@ def score_texts(
     They follow ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     and as a yardstick ``base_score``, the log10 probability under add-one unigrams.
     """
-    franchise = model.franchise
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    blocks = deal_documents(texts, block_count(docs, block_bytes))
-    found = deliver(deliver(blocks, franchise.ask).union(model.shards), franchise.look_up)
+    count = block_count(docs, block_bytes)
+    network = Network.between(docs.sparkSession, max(count, model.franchise.shards))
+    franchise = replace(model.franchise, network=network)
+    blocks = deal_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), count)
+    asked = network.exchange(blocks, franchise.ask)
+    found = network.exchange(asked.union(model.shards), franchise.look_up)
     schema = (
         "doc_id long, n_tokens long, n_known long, train_tokens long,"
         " base_score double, score double, perplexity double"
     )
-    return conclude(blocks, found, franchise.score, schema)
+    return network.conclude(blocks, found, franchise.score, schema)
