@@ -22,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slopewise.llm.frames import text_function
-from slopewise.llm.markup import HEADINGS, Line, strip_markup
+from slopewise.llm.markup import HEADINGS, Element, Line, strip_markup
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 
 _MENU_LINK_SHARE = 0.6
 _MENU_LINKS = 3
-_HEADLINE_FACTOR = 5
+_HEADLINE_FACTOR = 20
+_MOTTO_FACTOR = 4
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |reader |readers' |user )?(comments?|responses|replies)\W*\d*\W*"
     r"|leave a (comment|reply)",
@@ -131,28 +132,39 @@ def _article(
     def headed(hill: _Hill) -> bool:
         return _has_headline(lines[hill.start : hill.stop - 1])
 
-    def kind(hill: _Hill) -> object:
-        element = lines[hill.start].element
-        return element.article or element.region.kind
-
-    surging = [hill for hill in hills if hill.peak >= surge or headed(hill)]
-    heaviest = max(surging, key=lambda hill: hill.mass * (_HEADLINE_FACTOR if headed(hill) else 1))
-    region = lines[heaviest.start].element.region
-    alike = [
-        hill
-        for hill in hills
-        if kind(hill) == kind(heaviest)
-        and (hill.peak >= surge or lines[hill.start].element.region is region)
-    ]
-    if region.name == "body":
-        alike = [heaviest]
-    return _headline_before(lines, lengths, alike[0], surge), alike[-1].stop
+    def claim(hill: _Hill) -> int:
+        """A headline speaks for its hill, though less if that could be a site's name and motto."""
+        if not headed(hill):
+            return hill.mass if hill.peak >= surge else 0
+        return hill.mass * (_HEADLINE_FACTOR if hill.mass > 2 * surge else _MOTTO_FACTOR)
+
+    def region(hill: _Hill) -> Element:
+        return lines[hill.start].element.region
+
+    def alike(model: _Hill) -> list[_Hill]:
+        own = region(model)
+        if own.name == "body" or own.article:
+            return [hill for hill in hills if hill is model or region(hill) is own.article]
+        of_kind = (hill for hill in hills if region(hill).kind == own.kind)
+        return [hill for hill in of_kind if hill.peak >= surge or region(hill) is own]
+
+    chosen = alike(max(hills, key=claim))
+    first, last = chosen[0], chosen[-1]
+    # A headline with one paragraph at most introduces a single larger text right beside it.
+    paragraphs = sum(length >= surge for length in lengths[first.start + 1 : last.stop])
+    if paragraphs <= 1 and headed(first) and not region(first).article:
+        for body in (hill for hill in hills if hill.start == last.stop and hill.mass > last.mass):
+            if region(body).parent is region(last).parent and len(alike(body)) == 1:
+                return first.start, body.stop
+    return _headline_before(lines, lengths, first, surge), last.stop
 
 
 def _headline_before(lines: list[Line], lengths: list[int], hill: _Hill, surge: int) -> int:
     """A headline set apart from its text belongs to it if no menu or long line lies between."""
     if not _has_headline(lines[hill.start : hill.stop]):
         for number in reversed(range(hill.start)):
+            if lines[number + 1].after_menu and not lines[number].element.main:
+                break
             if lines[number].element.name == "h1":
                 return number
             if not 0 < lengths[number] <= WINDOW_LINES * surge:

@@ -22,6 +22,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# What follows these words in a class describes the page or its topic, and not the element.
+_ASIDE_REMARK = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Elements by what they do: have no content, head a text, bound a region, start a new line, or hold
@@ -54,6 +56,8 @@ _FURNITURE_WORDS = set(
 # Beside one of these words, a header is that of the article.
 _ARTICLE_WORDS = set("article entry post story".split())
 
+_LINES_OF_A_FORM = 5
+
 # The open elements that a start tag ends, because their own end tag is optional.
 _ENDS = {
     "li": {"li"},
@@ -87,12 +91,16 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, and how many ``links`` take up how many of its characters."""
+    """The text of one block, and how many ``links`` take up how many of its characters.
+
+    It is ``after_menu`` if several links of the furniture stood between it and the line before.
+    """
 
     text: str
     element: Element
     links: int
     link_chars: int
+    after_menu: bool = False
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -107,7 +115,14 @@ def strip_markup(page: str) -> list[Line]:
             reader.open(name, attributes)
     reader.end_line()
     _settle_regions(reader.elements)
-    return [line for line in reader.lines if not line.element.furniture]
+    kept, links = [], 0
+    for line in reader.lines:
+        if line.element.furniture:
+            links += line.links
+        else:
+            line.after_menu, links = links > 1, 0
+            kept.append(line)
+    return kept
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
@@ -172,7 +187,8 @@ class _Reader:
         """A new element, or the enclosing one for inline markup that changes nothing."""
         parent = self._open[-1][1]
         given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-        furniture = (bool(given) or name in _FURNITURE) and _is_furniture(name, given, parent)
+        may_be = (given or name in _FURNITURE or name == "article") and not self._open_names["pre"]
+        furniture = bool(may_be) and _is_furniture(name, given, parent)
         if name not in _BLOCKS and not furniture:
             return parent
         unnumbered_id = given.get("id", "").rstrip("0123456789")
@@ -190,10 +206,11 @@ class _Reader:
 def _is_furniture(name: str, given: dict[str, str], parent: Element) -> bool:
     if name in ("html", "body", "main"):
         return False
-    if "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
+    is_reply = name == "article" and parent.article and parent.article.name == "article"
+    if is_reply or "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
         return True
     names = f"{given.get('class', '')} {'' if name in HEADINGS else given.get('id', '')}"
-    words = set(map(str.lower, _NAME_PART.findall(names)))
+    words = set(map(str.lower, _NAME_PART.findall(_ASIDE_REMARK.sub("", names))))
     signs = words & _FURNITURE_WORDS | {name} & _FURNITURE | {given.get("role")} & _FURNITURE_ROLES
     if parent.article or parent.main or words & _ARTICLE_WORDS:
         signs.discard("header")
@@ -203,7 +220,8 @@ def _is_furniture(name: str, given: dict[str, str], parent: Element) -> bool:
 def _settle_regions(elements: list[Element]) -> None:
     """Hand ``furniture`` and ``region`` down from each element to those within it.
 
-    What holds the headline and most of the prose is the page's frame, whatever it is called.
+    What holds the headline and most of the prose is the page's frame, whatever it is called. So is
+    a form around all of a page.
     """
     page = elements[0]
     for element in reversed(elements[1:]):
@@ -213,6 +231,7 @@ def _settle_regions(elements: list[Element]) -> None:
     page.region = page
     for element in elements[1:]:
         frames = element.holds_headline and 2 * element.prose > page.prose
+        frames |= element.name == "form" and element.lines == page.lines > _LINES_OF_A_FORM
         own = element.furniture and (element.name == "header" or not frames)
         element.furniture = own or element.parent.furniture
         bounds = element.name in _CONTAINERS and element.lines > 1
