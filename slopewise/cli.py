@@ -3,13 +3,17 @@
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from slopewise import plans, streaming
-from slopewise.models.registry import ModelRegistry
+from slopewise.models.projects import Projects
+from slopewise.models.registry import Model, ModelRegistry
 from slopewise.retrieval.answers import ChatModel
 from slopewise.retrieval.chunking import Splitter
 from slopewise.retrieval.embedding import Embedder
@@ -60,7 +64,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command for each job, and ``deploy``."""
+    """One command for each job, and ``train``, ``predict`` and ``deploy``."""
     parser = argparse.ArgumentParser("slopewise", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in jobs().items():
@@ -70,9 +74,21 @@ def build_parser() -> argparse.ArgumentParser:
             _add_argument(command, parameter)
         command.add_argument("--save", metavar="TABLE", help="write the result to this table")
 
+    train = commands.add_parser("train", help="Train and deploy a named model on a Parquet table.")
+    predict = commands.add_parser("predict", help="Apply a named model to a Parquet table.")
     deploy = commands.add_parser("deploy", help="Deploy a saved model version, or roll back to it.")
-    deploy.add_argument("registry_dir")
-    deploy.add_argument("project")
+    for command in (train, predict, deploy):
+        command.add_argument("registry_dir")
+        command.add_argument("project")
+    train.add_argument("task", help="regression, decomposition or clustering")
+    train.add_argument("table")
+    train.add_argument("--columns", nargs="+", default=["*"], help="the features and any label")
+    train.add_argument("--label")
+    train.add_argument("--algorithm")
+    train.add_argument("--parameters", type=json.loads, default={}, metavar="JSON")
+    predict.add_argument("table")
+    predict.add_argument("--version", type=int)
+    predict.add_argument("--save", metavar="TABLE", help="write the result to this table")
     deploy.add_argument("version", type=int)
     return parser
 
@@ -85,10 +101,33 @@ def main(argv: Sequence[str] | None = None) -> None:
     if command == "deploy":
         registry = ModelRegistry(spark, arguments["registry_dir"])
         registry.deploy(arguments["project"], arguments["version"])
-    elif save:
-        Table(spark, save).replace(jobs()[command](spark, **arguments))
+    elif command == "train":
+        print(f"saved as version {_train(spark, **arguments).model_id}")
     else:
-        jobs()[command](spark, **arguments).show()
+        result = (_predict if command == "predict" else jobs()[command])(spark, **arguments)
+        if save:
+            Table(spark, save).replace(result)
+        else:
+            result.show()
+
+
+def _train(
+    spark: SparkSession,
+    registry_dir: str,
+    project: str,
+    table: str,
+    columns: list[str],
+    parameters: dict,
+    **options: str | None,
+) -> Model:
+    relation = spark.read.parquet(table).select(columns)
+    return Projects(spark, registry_dir).train(project, relation=relation, **options, **parameters)
+
+
+def _predict(
+    spark: SparkSession, registry_dir: str, project: str, table: str, version: int | None
+) -> DataFrame:
+    return Projects(spark, registry_dir).predict(project, spark.read.parquet(table), version)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

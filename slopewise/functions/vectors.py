@@ -75,6 +75,13 @@ def squared_distance_to(vector: str, point: Vector) -> str:
     return f"({' + '.join(terms)})"
 
 
+def squared_length(vector: str, width: int) -> str:
+    """The sum of the squared elements."""
+    if width > MAX_UNROLLED_WIDTH:
+        return f"aggregate({vector}, 0D, (total, x) -> total + x * x)"
+    return squared_distance_to(vector, [0] * width)
+
+
 def affine(vector: str, weights: Vector, offset: float) -> str:
     """Dot product of the leading elements with constant ``weights``, plus ``offset``."""
     terms = (f"{vector}[{i}] * {number(weight)}" for i, weight in enumerate(weights))

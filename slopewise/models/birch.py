@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions.draws import DEFAULT_SEED
-from slopewise.functions.vectors import divide, number, squared_distance_to, vector_of
+from slopewise.functions.vectors import divide, number, squared_length, vector_of
 from slopewise.models.clustering import ClusterSums
 from slopewise.models.kmeans import fit_kmeans
 from slopewise.models.points import OUTLINE_WIDTH, Points
@@ -61,14 +61,14 @@ class Subclusters:
         placed = items.withColumn("_outline", outline)
         placed = placed.selectExpr("* EXCEPT (_outline)", f"{vector_of(cell + below)} AS _leaf")
         alone = f"{key} AS lowest", "1L AS size", "features AS total"
-        squares = f"{squared_distance_to('features', [0] * width)} AS squares"
+        squares = f"{squared_length('features', width)} AS squares"
         leaves = checkpoint(self._added(placed.selectExpr("_leaf", *alone, squares), "_leaf"))
         paths = leaves.selectExpr("*", f"explode(sequence({bottom}, {top})) AS level")
         paths = paths.selectExpr("*", f"if(level < 0, _leaf, {parent}) AS cell")
 
         cells = self._added(paths, "level", "cell")
         cells = cells.selectExpr("* EXCEPT (total)", f"{divide('total', 'size')} AS features")
-        radius = f"squares / size * (1 + 1e-12) - {squared_distance_to('features', [0] * width)}"
+        radius = f"squares / size * (1 + 1e-12) - {squared_length('features', width)}"
         tight = checkpoint(cells.where(f"level = {bottom} OR {radius} <= {number(threshold**2)}"))
         largest = checkpoint(
             paths.select("_leaf", "level", "cell")

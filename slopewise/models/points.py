@@ -5,10 +5,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.draws import uniform
-from slopewise.functions.vectors import number, squared_distance_to, vector_of
+from slopewise.functions.vectors import number, squared_distance_to, squared_length
 from slopewise.models.scoring import linear_outputs
 from slopewise.operators.batches import to_matrix
 from slopewise.operators.features import FEATURE_WIDTH
+from slopewise.operators.summaries import vector_sum
 from slopewise.session import checkpoint
 
 OUTLINE_WIDTH = 6
@@ -22,15 +23,19 @@ class Points:
 
     def __init__(self, items: DataFrame, weight: str = "1", width: int = FEATURE_WIDTH):
         self.rows = checkpoint(items.groupBy("features").agg(F.expr(f"sum({weight}) AS weight")))
-        self.width, axes = width, range(width)
-        self.distinct, self.weight, self._mean, mean_square, digest = self.rows.selectExpr(
-            "count(*)",
-            "coalesce(sum(weight), 0)",
-            vector_of(f"sum(features[{axis}] * weight) / sum(weight)" for axis in axes),
-            f"sum({squared_distance_to('features', [0] * width)} * weight) / sum(weight)",
-            "bit_xor(xxhash64(features, weight))",
-        ).collect()[0]
-        self._variance = mean_square - np.square(self._mean).sum() if self.distinct else 0.0
+        sums = (
+            F.expr("count(*)"),
+            F.expr("sum(weight)"),
+            vector_sum("transform(features, x -> x * weight)", width),
+            F.expr(f"sum({squared_length('features', width)} * weight)"),
+            F.expr("bit_xor(xxhash64(features, weight))"),
+        )
+        found = self.rows.groupBy(F.lit("all")).agg(*sums).collect()
+        self.distinct, self.weight, total, squares, digest = (
+            found[0][1:] if found else (0, 0, [0.0] * width, 0.0, None)
+        )
+        self.width, self._mean = width, np.divide(total, self.weight or 1)
+        self._variance = squares / (self.weight or 1) - np.square(self._mean).sum()
         self.fingerprint = f"{self.weight}/{self.distinct}/{digest}"
 
     def sample(self, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -89,8 +89,10 @@ class ModelRegistry:
         """A query for every project's deployed model, which reads the tables anew on each use."""
         if not folders.exists(self._spark, self._deployments):
             return "SELECT string(NULL) AS project_name, NULL AS model"
+        tabled = "size(vectors) = 0 AND get_json_object(hyperparams, '$.n_clusters') <> '0'"
+        model = f"struct(task, vectors, offsets, {tabled} AS has_centre_table)"
         return f"""
-            SELECT project_name, max_by(struct(task, vectors, offsets), deployment_id) AS model
+            SELECT project_name, max_by({model}, deployment_id) AS model
             FROM parquet.`{self._models}` JOIN parquet.`{self._deployments}` USING (model_id)
             GROUP BY project_name"""
 

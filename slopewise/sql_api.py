@@ -43,7 +43,9 @@ _NOT_SKIED_ONLY = "not_skied_only boolean DEFAULT true"
 _FILTERS = f"{_NOT_SKIED_ONLY}, usual_region boolean DEFAULT false"
 _COUNT = f"num_recommendations int DEFAULT {DEFAULT_COUNT}"
 _FEATURES = "features array<double>"
-_MODEL = "model struct<task: string, vectors: array<array<double>>, offsets: array<double>>"
+_MODEL = """model struct<
+    task: string, vectors: array<array<double>>, offsets: array<double>, has_centre_table: boolean
+>"""
 
 _NEW, _REGIONAL = "coalesce(not_skied_only, true)", "coalesce(usual_region, false)"
 _WANTED = f"coalesce(num_recommendations, {DEFAULT_COUNT})"
@@ -67,14 +69,17 @@ def register_models(spark: SparkSession, registry: ModelRegistry) -> None:
     """``predict(project, features)`` and ``decompose(project, features)``.
 
     The first gives a clustering's cluster or a regression's score, and the second a position. Each
-    statement uses the model that is deployed under that name when it runs; without one, null.
+    statement uses the model that is deployed under that name when it runs; without one, null. A
+    clustering that keeps its centres in a table is refused.
     """
     spark.sql(f"CREATE OR REPLACE TEMP VIEW deployed_models AS {registry.deployed_models_sql()}")
     products = "zip_with(w, slice(features, 1, size(w)), (x, y) -> x * y)"
     dot = f"aggregate({products}, 0D, (total, x) -> total + x)"
     outputs = f"zip_with(model.vectors, model.offsets, (w, offset) -> {dot} + offset)"
     squares = f"transform(model.vectors, centre -> {squared_distance('features', 'centre')})"
-    cluster = f"array_position({squares}, array_min({squares})) - 1"
+    refusal = "raise_error('the model has too many centres for SQL; use Projects.predict')"
+    nearest = f"array_position({squares}, array_min({squares})) - 1"
+    cluster = f"if(model.has_centre_table, {refusal}, {nearest})"
     deployed = "(SELECT first(model) FROM deployed_models WHERE project_name = project)"
     for name, value in {
         "predict": f"if(model.task = 'clustering', {cluster}, {outputs}[0])",

@@ -30,3 +30,12 @@ def test_a_deployment_can_be_rolled_back(spark, outputs):
         registry.publish("project", Model("clustering", "kmeans", [[centre] * 6]))
     cli.main(["deploy", outputs.path, "project", "1"])
     assert registry.load("project").vectors == [[0.0] * 6]
+
+
+def test_a_model_is_trained_and_applied_by_name(spark, outputs):
+    table, scored = f"{outputs.path}/runs", outputs.table("scored")
+    spark.range(4).selectExpr("'a' AS name", "id", "3 * id + 1 AS minutes").write.parquet(table)
+    options = ["--label", "minutes", "--columns", "id", "minutes"]
+    cli.main(["train", outputs.path, "time", "regression", table, *options])
+    cli.main(["predict", outputs.path, "time", table, "--save", scored.path])
+    assert rows(scored.read().selectExpr("round(prediction[0], 6)")) == [(1,), (4,), (7,), (10,)]

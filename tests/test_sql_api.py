@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
+from slopewise.models.clustering import Clustering
 from slopewise.models.registry import Model, ModelRegistry
 from slopewise.plans import by_cluster, by_taste, pistes, sql_calls
 from slopewise.sql_api import SlopeSql, register_models, register_vector_functions
@@ -68,6 +70,11 @@ def test_predictions_follow_the_deployment(spark, outputs):
     registry.publish("worth", Model("regression", "linear", [[3.0]], [0.5]))
     assert rows(spark.sql(statement)) == [("kind", 0), ("worth", 3.5)]
 
+    centres = spark.sql("SELECT 0 AS cluster, array(1D, 2D) AS centre")
+    registry.publish("kind", Clustering([], 1, 1, 0.0, None, centres).as_model("any"))
+    with pytest.raises(PySparkException, match="too many centres"):
+        rows(spark.sql(statement))
+
 
 def test_picks_from_the_most_visited_cluster(spark, sql, awkward_dir):
     call = sql("SELECT * FROM recommend_cluster_for_all(usual_region => true, weighted => false)")
