@@ -1,9 +1,11 @@
 """Laying a table out in partitions by the hash of a key, so that a lookup can skip most of it."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 BUCKET_BYTES_SETTING = "spark.slopewise.tables.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 64 << 20
+_MOST_PUSHED_KEYS = 256
 
 BUCKET = "_bucket"
 
@@ -20,10 +22,18 @@ def bucketed_writer(rows: DataFrame, key: str, count: int) -> DataFrameWriter:
 
 
 def in_buckets_of(table: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
-    """The partitions of ``table`` that can hold the keys of ``wanted``."""
-    as_stored = f"cast({key} AS {table.schema[key].dataType.simpleString()})"
-    numbers = wanted.selectExpr(_bucket_of(as_stored, count)).distinct().collect()
-    return table.where(f"{BUCKET} IN ({', '.join(str(number) for number, in numbers) or 'NULL'})")
+    """The partitions of ``table`` that can hold the keys of ``wanted``.
+
+    A few keys also go to the scan themselves, which then skips most pages of the sorted files.
+    """
+    keys = wanted.select(F.col(key).cast(table.schema[key].dataType)).dropna()
+    placed = keys.selectExpr(key, _bucket_of(key, count))
+    found = placed.distinct().take(_MOST_PUSHED_KEYS + 1)
+    if len(found) <= _MOST_PUSHED_KEYS:
+        table = table.where(F.col(key).isin([row[key] for row in found]))
+    else:
+        found = placed.select(BUCKET).distinct().collect()
+    return table.where(f"{BUCKET} IN ({', '.join(str(row[BUCKET]) for row in found) or 'NULL'})")
 
 
 def _bucket_of(key: str, count: int) -> str:

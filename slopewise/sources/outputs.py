@@ -163,7 +163,7 @@ class KeyedTable(_VersionedTable):
         return self._merged(self._scan([first]), later)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose first key is in ``wanted``, which may be read twice."""
+        """The rows whose first key is in ``wanted``, which may be read several times."""
         (first, *later), key = self._current(), self.keys[0]
         rows = self._files([first])
         if first.buckets:
@@ -178,7 +178,7 @@ class KeyedTable(_VersionedTable):
         if len(writes) <= self.MAX_PARTS and loose <= target * max(2, writes[0].buckets / 4):
             return
         rows, count = self._live(self.read()), sum(size_of(w.path) for w in writes) // target
-        if count < 2:
+        if count < 2 or rows.isEmpty():
             self._write(rows, "full", None)
         else:
             self._write(rows, f"full{count}", None, bucketed_writer(rows, self.keys[0], count))

@@ -76,7 +76,8 @@ def test_a_growing_table_gets_more_buckets_and_a_lookup_reads_few(spark, outputs
     (_, at_first), (selected, at_last), _ = reads
     assert selected <= 3 and at_last > 3 * at_first > 9
     found.explain("formatted")
-    assert re.search(r"PartitionFilters: \[_bucket#\d+ IN", capsys.readouterr().out)
+    pruned = r"PartitionFilters: \[_bucket#\d+ IN .*\nPushedFilters: .*In\(key"
+    assert re.search(pruned, capsys.readouterr().out)
     assert outputs.read("large").count() == 16_000 and table.common_value("value")
     assert rows(table.read(as_of="first")) == rows(batch(0, 4_000, 0))
 
