@@ -117,9 +117,25 @@ class _Screen(NamedTuple):
         return np.concatenate(sizes), np.concatenate(sets)
 
 
-def _screened(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
-    network = Network.between(docs.sparkSession, block_count(docs, block_bytes))
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
+
+
+def _uncut_versions(docs: DataFrame, uncut: DataFrame) -> DataFrame:
+    """Under the keys of ``docs``, the longer texts with their ids that hold their first lines."""
+    signs = "octet_length(text) AS size", "xxhash64(substring_index(text, '\\n', 1)) AS opening"
+    lines = "transform(split(text, '\\n'), line -> xxhash64(line))"
+    present = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "doc_id", *signs).distinct()
+    return (
+        uncut.select("doc_id", "text")
+        .join(present.hint("shuffle_hash"), "doc_id")
+        .where(f"octet_length(text) > size AND array_contains({lines}, opening)")
+        .select("key", "text")
+    )
+
+
+def _screened(texts: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+    network = Network.between(texts.sparkSession, block_count(texts, block_bytes))
     screen, blocks = _Screen(width, threshold, network), deal_documents(texts, network.addresses)
     schema = (
         f"key {dict(texts.dtypes)['key']}, n_shingles long, digest binary,"
@@ -145,14 +161,14 @@ def _first_regions(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _groups(
-    docs: DataFrame, width: int, similarity: float, region_sets: int, block_bytes: int
+    texts: DataFrame, width: int, similarity: float, region_sets: int, block_bytes: int
 ) -> DataFrame:
     """Per row its ``key``, ``n_shingles``, ``n_links``, and the ``first`` key of its group."""
     threshold = Fraction(similarity).limit_denominator()
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("similarity must be above 0 and at most 1, and width at least 1")
-    with Scratch(docs.sparkSession) as scratch:
-        sets = scratch.keep(_screened(docs, width, threshold, block_bytes))
+    with Scratch(texts.sparkSession) as scratch:
+        sets = scratch.keep(_screened(texts, width, threshold, block_bytes))
         same = (F.first(name).alias(name) for name in ("n_shingles", "rare", "shingles"))
         nodes = scratch.keep(
             sets.where("NOT alone")
@@ -190,7 +206,7 @@ def jaccard_groups(
     included) and ``n_links`` (how many other rows it is linked with directly). ``region_sets`` and
     ``block_bytes`` bound the memory of a task and do not change the result.
     """
-    return _groups(docs, width, similarity, region_sets, block_bytes).selectExpr(
+    return _groups(_keyed_texts(docs), width, similarity, region_sets, block_bytes).selectExpr(
         "key.doc_id", "n_shingles", "first.doc_id AS component_id", "n_links"
     )
 
@@ -201,7 +217,16 @@ def drop_near_duplicates(
     similarity: float = 0.8,
     region_sets: int = REGION_SETS,
     block_bytes: int = BLOCK_BYTES,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
-    """The row with the lowest id of each group. Rows with the same id and text stay only once."""
-    later = _groups(docs, width, similarity, region_sets, block_bytes).where("key <> first")
+    """The row with the lowest id of each group. Rows with the same id and text stay only once.
+
+    Cutting shared lines hides a similarity. Given the ``uncut`` table, a document that has lost
+    lines is compared both as it is and as it was.
+    """
+    texts = _keyed_texts(docs)
+    with Scratch(docs.sparkSession) as scratch:
+        if uncut is not None:
+            texts = texts.union(scratch.keep(_uncut_versions(docs, uncut)))
+        later = _groups(texts, width, similarity, region_sets, block_bytes).where("key <> first")
     return keyed_rows(docs).dropDuplicates(["key"]).join(later, "key", "left_anti").select("row.*")

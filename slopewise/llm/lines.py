@@ -176,21 +176,10 @@ def report_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
 
 
 def drop_repeated_lines(
-    docs: DataFrame,
-    max_edits: int = 1,
-    min_chars: int = 1,
-    least_share: float = 0.0,
-    least_words: int = 1,
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 1, least_words: int = 1
 ) -> DataFrame:
-    """``docs`` without the lines that repeat, and without the remnants that this leaves.
-
-    A document that loses lines goes if less than ``least_share`` of its bytes or fewer than
-    ``least_words`` words remain; by default, if it is left blank.
-    """
-    enough = (
-        f"octet_length(text) >= {least_share!r} * octet_length(row.text)"
-        f" AND size(split(' ' || text, r'\\s\\S', {least_words + 1:d})) > {least_words:d}"
-    )
+    """``docs`` without the lines that repeat, and without those cut below ``least_words``."""
+    enough = f"size(split(' ' || text, r'\\s\\S', {least_words + 1:d})) > {least_words:d}"
     return (
         _rewritten(docs, max_edits, min_chars)
         .where(f"removed IS NULL OR {enough}")

@@ -97,3 +97,11 @@ def test_components_of_long_paths(spark):
     with Scratch(spark) as scratch:
         found = rows(connected_components(graph, scratch))
     assert found == [(n, 0) for n in range(1, 21)] + [(n, 100) for n in range(101, 140)]
+
+
+def test_a_copy_that_lost_its_shared_lines_is_found_through_its_uncut_text(spark):
+    shared, first, second = prose("shared", 400), prose(1, 20), prose(2, 20)
+    docs = [(1, f"{shared}\n{first}"), (2, second), (3, "never part of the uncut text")]
+    uncut = [docs[0], (2, f"{shared}\n{second}"), (3, shared), (0, shared), (None, None)]
+    kept = drop_near_duplicates(frame(spark, docs), uncut=frame(spark, uncut))
+    assert rows(kept.select("doc_id")) == [(1,), (3,)]

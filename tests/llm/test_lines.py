@@ -76,8 +76,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_short_lines_match_by_default_and_remnants_can_be_dropped(spark):
-    long = prose(1, 30)
-    texts = [f"Share!\n{long}", "Share.\n one  two", f"{long}\nthree four", "Share?\nfive-or-six"]
-    docs = frame(spark, list(enumerate([*texts, "untouched"])))
-    kept = drop_repeated_lines(docs, least_share=0.5, least_words=2).select("doc_id", "text")
-    assert rows(kept) == [(0, texts[0]), (1, " one  two"), (4, "untouched")]
+    texts = ["Share!\nfirst", "Share.\n one  two", "Share?\nthree-or-four", "untouched"]
+    kept = drop_repeated_lines(frame(spark, list(enumerate(texts))), least_words=2)
+    assert rows(kept.select("doc_id", "text")) == [(0, texts[0]), (1, " one  two"), (3, texts[3])]

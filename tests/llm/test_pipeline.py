@@ -17,8 +17,9 @@ PLANTED = {
     4: f"{prose(1, 200)} with a few more words",
     5: f"{prose(5, 60)} {QUESTION}",
     6: prose(6, 60).upper(),
-    7: f"{prose(1, 200)}\n{prose(7, 55)}",
+    7: prose(7, 400),
     8: f"{prose(8, 46)}\n{FOOTER}",
+    9: f"{prose(7, 400)}\n{prose(9, 55)}",
 }
 
 
@@ -40,10 +41,10 @@ def planted(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "stage, kept",
     [
-        ("quality_rules", [None, 1, 2, 3, 4, 5, 7, 8, 904, 905, 905, 905]),
-        ("line_dedup", [None, 1, 2, 4, 5, 904, 905, 905, 905]),
-        ("near_duplicates", [None, 1, 2, 5, 904, 905, 905]),
-        ("decontamination", [None, 1, 2, 904, 905, 905]),
+        ("quality_rules", [None, 1, 2, 3, 4, 5, 7, 8, 9, 904, 905, 905, 905]),
+        ("line_dedup", [None, 1, 2, 4, 5, 7, 9, 904, 905, 905, 905]),
+        ("near_duplicates", [None, 1, 2, 5, 7, 904, 905, 905]),
+        ("decontamination", [None, 1, 2, 7, 904, 905, 905]),
     ],
 )
 def test_each_stage_drops_its_own_cases(planted, stage, kept):
