@@ -29,12 +29,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines within one edit of an earlier line, and drop the remnants that this leaves.
 
-    What is left of a near copy no longer resembles its original. So a document goes if it loses
-    more than half of its text, or is cut below the quality rules' least length. Null and blank
-    texts stay as they are, and rows with the same id and text are cut alike. ``n_chars``, if there
-    is such a column, becomes the length of what is left.
+    A document goes if it is cut below the quality rules' least length. Null and blank texts stay as
+    they are, and rows with the same id and text are cut alike. ``n_chars``, if there is such a
+    column, becomes the length of what is left.
     """
-    kept = drop_repeated_lines(docs, least_share=0.5, least_words=MIN_WORDS)
+    kept = drop_repeated_lines(docs, least_words=MIN_WORDS)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -43,9 +42,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that five-word shingles link at a similarity of 0.8.
 
-    Null and blank texts are in no group. Rows with the same id and text stay once.
+    A document that has lost lines is also compared as it stands in ``documents``, since those lines
+    are just what it shared. Null and blank texts are in no group. Rows with the same id and text
+    stay once.
     """
-    return drop_near_duplicates(docs, width=5, similarity=0.8)
+    uncut = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, width=5, similarity=0.8, uncut=uncut)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
