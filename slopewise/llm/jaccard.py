@@ -122,14 +122,14 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def _uncut_versions(docs: DataFrame, uncut: DataFrame) -> DataFrame:
-    """Under the keys of ``docs``, the longer texts with their ids that hold their first lines."""
+    """Under the keys of ``docs``, the texts with their ids from which they can have been cut."""
     signs = "octet_length(text) AS size", "xxhash64(substring_index(text, '\\n', 1)) AS opening"
     lines = "transform(split(text, '\\n'), line -> xxhash64(line))"
     present = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "doc_id", *signs).distinct()
     return (
         uncut.select("doc_id", "text")
         .join(present.hint("shuffle_hash"), "doc_id")
-        .where(f"octet_length(text) > size AND array_contains({lines}, opening)")
+        .where(f"octet_length(text) >= size AND array_contains({lines}, opening)")
         .select("key", "text")
     )
 
@@ -221,12 +221,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the lowest id of each group. Rows with the same id and text stay only once.
 
-    Cutting shared lines hides a similarity. Given the ``uncut`` table, a document that has lost
-    lines is compared both as it is and as it was.
+    Cutting shared lines hides a similarity. Given the ``uncut`` table, the documents are grouped
+    both as they are and as they were, and must come first in both.
     """
-    texts = _keyed_texts(docs)
-    with Scratch(docs.sparkSession) as scratch:
-        if uncut is not None:
-            texts = texts.union(scratch.keep(_uncut_versions(docs, uncut)))
-        later = _groups(texts, width, similarity, region_sets, block_bytes).where("key <> first")
+
+    def followers(texts: DataFrame) -> DataFrame:
+        return _groups(texts, width, similarity, region_sets, block_bytes).where("key <> first")
+
+    later = followers(_keyed_texts(docs))
+    if uncut is not None:
+        # In a single join, every text would resemble its own other version and pass the screen.
+        with Scratch(docs.sparkSession) as scratch:
+            later = later.union(followers(scratch.keep(_uncut_versions(docs, uncut))))
     return keyed_rows(docs).dropDuplicates(["key"]).join(later, "key", "left_anti").select("row.*")
