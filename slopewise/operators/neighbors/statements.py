@@ -10,7 +10,7 @@ logarithm of the items.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions.vectors import vector_of, z_order
@@ -20,6 +20,9 @@ from slopewise.session import checkpoint, task_count
 
 FAN_OUT = 16
 
+_ANALYZER_PASSES = "spark.sql.analyzer.maxIterations"
+_PASSES_PER_LEVEL = 25
+
 
 def broadcast_search(index: BroadcastIndex, name: str, queries: str) -> str:
     """``query, rank, item, distance`` for a statement with ``query, pool, vector, k``.
@@ -34,8 +37,8 @@ def broadcast_search(index: BroadcastIndex, name: str, queries: str) -> str:
 class CellTree:
     """``pool, item, vector`` rows as the views ``<name>_1`` and up, one for each level of cells.
 
-    A row is a cell with its ``children``: near items on level 1, and above that the boxes, sizes
-    and key ranges of near cells. Vectors have up to six elements, mostly between -1 and 1.
+    A row is a cell with its ``children``: near items on level 1, and above that the boxes and
+    first members of near cells. Vectors have up to six elements, mostly between -1 and 1.
 
     Most queries go to the ``busy_pools`` and would meet in their upper cells. Those are stored in
     as many copies as their share of all tasks, and a query's hash picks one.
@@ -44,17 +47,18 @@ class CellTree:
     def __init__(self, items: DataFrame, width: int, name: str, busy_pools: Sequence[str]):
         self._name, self._axes, self._tasks = name, range(width), task_count(items.sparkSession)
         self._is_busy = f"pool IN ({', '.join(map(repr, busy_pools))})"
-        placed = items.selectExpr("*", f"{z_order('vector', 2, [0.5] * width)} AS z")
+        placed = items.selectExpr("*", f"{_gray_rank(z_order('vector', 2, [0.5] * width))} AS z")
         numbered = number_rows(placed, ["pool"], ["z", "vector", "item"], "place")
         sizes = items.groupBy("pool").agg(F.expr("count(*) AS pool_size"))
         largest = sizes.selectExpr("coalesce(max(pool_size), 1)").first()[0]
         self.levels = max(math.ceil(math.log2(largest) / math.log2(FAN_OUT)), 1)
+        _allow_nesting(items.sparkSession, self.levels)
 
         nodes = numbered.join(sizes, "pool").selectExpr(
             "pool",
             "pool_size",
             "struct(place - 1 AS cell, 1L AS size, vector AS low, vector AS high,"
-            " item AS first, item AS last, 1L AS copies) AS child",
+            " item AS first, vector AS sample, 1L AS copies) AS child",
         )
         for level in range(1, self.levels + 1):
             cells = checkpoint(self._gathered(nodes))
@@ -66,7 +70,8 @@ class CellTree:
     def search(self, queries: str) -> str:
         """``query, rank, item, distance`` for a statement with ``query, pool, vector, k``."""
         roots = f"0L AS cell, if({self._is_busy}, {self._tasks}, 1) AS copies"
-        frontier = f"SELECT query, pool, vector, k, {roots}, NULL AS reach FROM ({queries})"
+        asking = f"({queries}) WHERE k > 0"
+        frontier = f"SELECT query, pool, vector, k, {roots}, NULL AS reach FROM {asking}"
         for level in range(self.levels, 1, -1):
             frontier = self._in_reach(self._opened(frontier, level))
         distance = self._length("child.low[{0}] - vector[{0}]")
@@ -84,9 +89,10 @@ class CellTree:
             vector_of(f"{end}(child.{corner}[{axis}])" for axis in self._axes)
             for end, corner in (("min", "low"), ("max", "high"))
         )
+        sample = vector_of(f"min_by(child.sample[{axis}], child.first)" for axis in self._axes)
         described = f"""struct(
             min(child.cell) DIV {FAN_OUT} AS cell, sum(child.size) AS size,
-            {low} AS low, {high} AS high, min(child.first) AS first, max(child.last) AS last,
+            {low} AS low, {high} AS high, min(child.first) AS first, {sample} AS sample,
             if({self._is_busy}, ceil({self._tasks} * sum(child.size) / pool_size), 1) AS copies)"""
         runs = nodes.groupBy("pool", "pool_size", F.expr(f"child.cell DIV {FAN_OUT} AS run"))
         return runs.agg(F.expr(f"{described} AS child"), F.expr("collect_list(child) AS children"))
@@ -100,28 +106,39 @@ class CellTree:
     def _in_reach(self, opened: str) -> str:
         """The cells that may hold a hit.
 
-        Hits are ordered by distance and key, so a cell's members lie between its ``near`` and its
-        ``far`` pair of those. The cells with the least ``far`` that hold ``k`` items between them
-        bound the last hit. Comparing keys too means that of many copies only the first are opened.
+        Hits are ordered by distance and key. No member of a cell comes before its ``near`` pair of
+        those, and its ``sample`` is a member, so the k-th sample bounds the last hit. Comparing
+        keys too means that of many copies only the first are opened.
         """
         gap = "greatest(child.low[{0}] - vector[{0}], vector[{0}] - child.high[{0}], 0)"
-        span = "greatest(vector[{0}] - child.low[{0}], child.high[{0}] - vector[{0}])"
-        by_far = "OVER (PARTITION BY query ORDER BY far ROWS UNBOUNDED PRECEDING)"
+        step = "child.sample[{0}] - vector[{0}]"
+        bound = "least(reach, min(if(turn = k, sample, NULL)) OVER (PARTITION BY query))"
         return f"""
             SELECT query, pool, vector, k, cell, copies, bound AS reach
             FROM (
-                SELECT *, least(reach, max(if(nearer < k, far, NULL)) {by_far}) AS bound
+                SELECT *, {bound} AS bound
                 FROM (
-                    SELECT *, sum(size) {by_far} - size AS nearer
+                    SELECT *, row_number() OVER (PARTITION BY query ORDER BY sample) AS turn
                     FROM (
-                        SELECT query, pool, vector, k, reach, child.cell, child.copies, child.size,
+                        SELECT query, pool, vector, k, reach, child.cell, child.copies,
                             struct({self._length(gap)} AS distance, child.first AS item) AS near,
-                            struct({self._length(span)} AS distance, child.last AS item) AS far
+                            struct({self._length(step)} AS distance, child.first AS item) AS sample
                         FROM ({opened}))
                     WHERE (near > reach) IS NOT TRUE))
-            WHERE near <= bound"""
+            WHERE (near > bound) IS NOT TRUE"""
 
     def _length(self, step: str) -> str:
         """The length, at six decimals, of the vector that has ``step`` along each axis ``{0}``."""
         squares = " + ".join(f"pow({step.format(axis)}, 2)" for axis in self._axes)
         return f"floor(sqrt({squares}) * 1e6 + 0.5) / 1e6"
+
+
+def _allow_nesting(spark: SparkSession, levels: int) -> None:
+    """Spark resolves nested statements one per pass, and would give up on a deep tree."""
+    if int(spark.conf.get(_ANALYZER_PASSES)) < _PASSES_PER_LEVEL * levels:
+        spark.conf.set(_ANALYZER_PASSES, _PASSES_PER_LEVEL * levels)
+
+
+def _gray_rank(code: str) -> str:
+    """In this order successive codes differ in one bit, so runs of them make tighter boxes."""
+    return f"aggregate(array(1, 2, 4, 8, 16, 32), {code}, (bits, n) -> bits ^ shiftright(bits, n))"

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 
+from slopewise.operators.neighbors import statements
 from slopewise.operators.neighbors.statements import FAN_OUT, CellTree
 from slopewise.plans import by_taste, sql_calls
 from slopewise.session import small_frame
@@ -43,6 +44,15 @@ def test_descending_the_tree_equals_measuring_every_pair(spark):
     assert rows(copies) == [("all", spark.sparkContext.defaultParallelism), ("few", 1)]
 
 
+def test_the_statement_for_a_tree_of_many_levels_is_resolved(spark, monkeypatch):
+    monkeypatch.setattr(statements, "FAN_OUT", 2)
+    points = dict(enumerate(np.random.default_rng(2).random((600, 3))))
+    tree = tree_of(spark, {"all": points})
+    found = spark.sql(tree.search(ask(spark, [(5, "all", points[5].tolist(), 3)])))
+    assert tree.levels == 10
+    assert_same_rows(found, brute_force({5: points[5]}, points, 3))
+
+
 def test_a_call_opens_few_cells_even_among_copies(spark, monkeypatch):
     points = np.random.default_rng(1).random((30_000, 3))
     points[::3] = 0.5
