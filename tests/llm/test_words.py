@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slopewise.llm.frames import pieces
-from slopewise.llm.mail import Inbox, post, scatter
+from slopewise.llm.mail import Inbox, Network, post, shard_of
 from slopewise.llm.words import Words
 from tests.llm.corpus import words
 
@@ -50,10 +50,10 @@ def test_pieces_cover_all_rows_once():
 
 def test_replies_come_back_in_the_order_of_the_keys():
     keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 500, np.uint64))
-    replies = []
-    for question in reversed(list(scatter(keys, 7, 3, "asked", keys))):
-        shard = Inbox(post([question]))
+    network, replies = Network(7, 1, 7), []
+    for question in reversed(list(network.send(shard_of(keys, 7), 3, "asked", keys))):
+        shard = Inbox(network, post([question]))
         replies += shard.answer("asked", "halved", shard.read("asked", np.uint64) // 2)
-    block = Inbox(post(replies))
+    block = Inbox(network, post(replies))
     assert block.address == 3
     assert (block.read("halved", np.uint64) == keys // 2).all()
