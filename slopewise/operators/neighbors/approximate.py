@@ -11,7 +11,7 @@ its hits do not depend on the queries beside it.
 
 The number of lists grows with the items, without a limit. While there are few, their directory is
 broadcast. Beyond that, their means are the items of an index one level up, which may have a level
-above it in turn, and neither the driver nor any task holds them all.
+above it in turn, and no single process holds them all.
 """
 
 import math
