@@ -7,9 +7,10 @@ another cell only if that cell's pivot is at most twice the join distance farthe
 sets in this *window* are copied to a two-sided region for that pair of cells. Every linked pair
 thus lands in exactly one new region, and the new regions are split in turn (Jacox and Samet, 2008).
 
-Pivots cannot separate sets that are all about equally far apart, such as many edits of one text. A
-region that a split has hardly made smaller is cut into tiles by hash, which is just as exact. Its
-sets are copied as their small differences from a pivot, which differ from each other as they do.
+Pivots cannot separate sets that are all about equally far apart, such as many edits of one text.
+Those that are sure to link are counted beforehand (see ``cores``). Beyond that, a region that a
+split has hardly made smaller is cut into tiles by hash, which is just as exact. Its sets are copied
+as their small differences from a pivot, which differ from each other as they do.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.llm.cores import peel_cores
 from slopewise.llm.frames import Scratch
 from slopewise.operators.batches import whole
 
@@ -45,35 +47,47 @@ def join_regions(
     ``n_shingles``, the number of documents it stands for (``copies``), and the earlier regions that
     it is in too (``met_in``). A pair counts only in the first region that holds both.
 
-    Pairs never leave a task. For each final region in which a node has links, it gets one row with
-    the lowest node it reaches there (``root``) and the copies it is linked with (``links``).
+    Pairs never leave a task. For each core or final region in which a node has links, it gets one
+    row with the lowest node it reaches there (``root``) and the copies it links with (``links``).
     """
-    members = members.selectExpr(
-        *_MEMBER, "string(region) AS region", "0 AS side", "double('inf') AS parent_load"
-    )
+    place = "string(region) AS region", "0 AS side", "double('inf') AS parent_load"
+    members, counted = scratch.keep(members.selectExpr(*_MEMBER, *place)), []
+    crowded = _crowded(members, region_sets, scratch).select("region", "n_sets")
+    if not crowded.isEmpty():
+        peeled = peel_cores(members.join(crowded, "region"), threshold, scratch)
+        small = members.join(crowded, "region", "left_anti")
+        members, counted = small.union(peeled.members.select(small.columns)), [peeled.links]
+
     parts = _final_regions(members, float(1 - threshold), region_sets, scratch)
     final = reduce(DataFrame.union, (part.select("region", "side", *_MEMBER) for part in parts))
-    return final.groupBy("region").applyInArrow(
+    compared = final.groupBy("region").applyInArrow(
         lambda region: _link(region, threshold), "node long, root long, links long"
     )
+    return reduce(DataFrame.union, counted, compared)
+
+
+def _crowded(members: DataFrame, region_sets: int, scratch: Scratch) -> DataFrame:
+    """The regions that are too large for one task, with their loads."""
+    return scratch.keep(
+        members.groupBy("region", "parent_load")
+        .agg(
+            F.expr(f"sum({_WEIGHT}) AS load"),
+            F.expr(f"sum(if(side = 2, 0, {_WEIGHT})) AS left_load"),
+            F.expr(f"sum(if(side = 1, 0, {_WEIGHT})) AS right_load"),
+            F.expr("count(*) AS n_sets"),
+        )
+        .where(f"load > {region_sets:d} AND n_sets > 2")
+    )
 
 
 def _final_regions(
     members: DataFrame, distance: float, region_sets: int, scratch: Scratch
 ) -> Iterator[DataFrame]:
-    is_stuck = F.expr(f"load > {1 - _LEAST_PROGRESS} * parent_load")
+    # Where one side fits a single tile, tiling copies the other side once, which no split beats.
+    is_narrow = F.expr(f"2 * least(left_load, right_load) <= {region_sets:d}")
+    is_stuck = is_narrow | F.expr(f"load > {1 - _LEAST_PROGRESS} * parent_load")
     while True:
-        members = scratch.keep(members)
-        crowded = scratch.keep(
-            members.groupBy("region", "parent_load")
-            .agg(
-                F.expr(f"sum({_WEIGHT}) AS load"),
-                F.expr(f"sum(if(side = 2, 0, {_WEIGHT})) AS left_load"),
-                F.expr(f"sum(if(side = 1, 0, {_WEIGHT})) AS right_load"),
-                F.expr("count(*) AS n_sets"),
-            )
-            .where(f"load > {region_sets:d} AND n_sets > 2")
-        )
+        crowded = _crowded(members, region_sets, scratch)
         yield members.join(crowded, "region", "left_anti")
 
         crowded = crowded.where("left_load > 0 AND right_load > 0")
@@ -85,7 +99,7 @@ def _final_regions(
             yield _route(_tiles(members.where(is_stuck), region_sets))
         if not divisible:
             return
-        members = _route(_voronoi_cells(members.where(~is_stuck), distance))
+        members = scratch.keep(_route(_voronoi_cells(members.where(~is_stuck), distance)))
 
 
 def _with_pivots(members: DataFrame, regions: DataFrame, scratch: Scratch) -> DataFrame:

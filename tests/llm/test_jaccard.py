@@ -25,9 +25,10 @@ def all_pairs(docs, width, similarity):
         common = len(sets[a] & sets[b])
         if common and common >= Fraction(similarity) * (len(sets[a]) + len(sets[b]) - common):
             links[a], links[b] = links[a] + 1, links[b] + 1
-            merged = groups[a] | groups[b]
-            for member in merged:
-                groups[member] = merged
+            if groups[a] is not groups[b]:
+                merged = groups[a] | groups[b]
+                for member in merged:
+                    groups[member] = merged
     ids = ({docs[member][0] for member in group} - {None} for group in groups)
     return [
         (doc[0], len(own), min(group, default=None), count)
@@ -89,6 +90,40 @@ def test_pivots_part_a_region_without_copying_everything_everywhere(spark):
     assert all(any({n, n + 1} <= nodes for nodes in members.values()) for n in range(199))
 
 
+def edits_of_one_text(count, edits):
+    """Different near copies, of which the one with each number has ``edits(number)`` new words."""
+    draw, base, docs = random.Random(2), prose("base", 160).split(), []
+    for number in range(count):
+        edited = list(base)
+        for place in draw.sample(range(len(base)), edits(number)):
+            edited[place] = f"edit{number}"
+        docs.append((number, " ".join(edited)))
+    return docs
+
+
+def test_links_within_a_core_and_across_its_rim_are_exact(spark):
+    docs = edits_of_one_text(120, lambda number: 1 if number % 4 else number // 4 % 6)
+    docs += [(1_000 + number, text) for number, text in docs[::7]]
+    found = jaccard_groups(frame(spark, docs), region_sets=32)
+    assert_same_rows(found, all_pairs(docs, 5, "0.8"))
+
+
+def test_a_group_of_near_copies_is_shuffled_in_proportion_to_its_size(spark, monkeypatch):
+    shuffled, split = [], regions._final_regions
+
+    def counting(*arguments):
+        parts = list(split(*arguments))
+        shuffled.append(sum(part.count() for part in parts))
+        return parts
+
+    monkeypatch.setattr(regions, "_final_regions", counting)
+    for count in (200, 800):
+        docs = edits_of_one_text(count, lambda number: 2 if number < 5 else 1)
+        found = jaccard_groups(frame(spark, docs), region_sets=32)
+        assert_same_rows(found, all_pairs(docs, 5, "0.8"))
+        assert 0 < shuffled[-1] < 6 * count
+
+
 def test_components_of_long_paths(spark):
     path = random.Random(0).sample(range(100, 140), 40)
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
