@@ -1,6 +1,8 @@
 """What the corpus operators share: document keys, batch functions and intermediate results."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -28,6 +30,9 @@ _SWITCHED_ON = (
     "spark.sql.adaptive.forceOptimizeSkewedJoin",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
 )
+_switching = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -113,11 +118,19 @@ class Scratch:
 
 @contextmanager
 def _intermediate_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _SWITCHED_ON}
-    for name in _SWITCHED_ON:
-        spark.conf.set(name, "true")
+    """Of the jobs that share a session, the first to write switches and the last one restores."""
+    with _switching:
+        if not _writers[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in _SWITCHED_ON}
+            for name in _SWITCHED_ON:
+                spark.conf.set(name, "true")
+        _writers[spark] += 1
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _switching:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)
