@@ -12,6 +12,9 @@ its hits do not depend on the queries beside it.
 The number of lists grows with the items, without a limit. While there are few, their directory is
 broadcast. Beyond that, their means are the items of an index one level up, which may have a level
 above it in turn, and no single process holds them all.
+
+A second table, laid out by item, says where each is filed. Through it an update reads and recounts
+only the lists that its items leave or enter.
 """
 
 import math
@@ -59,11 +62,15 @@ _SETTINGS = (
 
 
 class ListIndex:
-    """Tables of ``list, item, code, vector`` and of the lists, which any later job can search."""
+    """Tables of ``list, item, code, vector`` and of the lists, which any later job can search.
+
+    ``owner`` is an expression over ``item`` for those that change together, such as one document's.
+    """
 
-    def __init__(self, outputs: Outputs, name: str):
-        self._spark = outputs.spark
+    def __init__(self, outputs: Outputs, name: str, owner: str = "item"):
+        self._spark, self._owner = outputs.spark, f"{owner} AS owner"
         self._members = outputs.keyed_table(name, "list", "item")
+        self._places = outputs.keyed_table(f"{name}_places", "owner", "item", "list")
         self._entries = outputs.table(f"{name}_directory")
         self._settings = outputs.table(f"{name}_settings")
         self._upper_level = partial(ListIndex, outputs, f"{name}_upper")
@@ -97,7 +104,8 @@ class ListIndex:
         )
         self.retire()
         if not extent.rows:
-            self._members.replace(items.selectExpr("0 AS list", "item", "x'' AS code", "vector"))
+            nothing = items.selectExpr("0 AS list", "item", "x'' AS code", "vector")
+            self._places.replace(self._places_of(self._members.replace(nothing)))
             return
         sample = draw(items, "item", training_rows(extent.width), seed, extent.rows)
         trial, codebook = together(
@@ -112,7 +120,11 @@ class ListIndex:
 
         coded = members.select("item", "code").distinct()
         blurred = coded.select("item", codebook.decoded(self._spark, "code").alias("vector"))
-        needed = trial.depth_needed(trial.hits, blurred, accuracy.share_in_shortlists)
+        needed, _ = together(
+            self._spark,
+            lambda: trial.depth_needed(trial.hits, blurred, accuracy.share_in_shortlists),
+            lambda: self._places.replace(self._places_of(members)),
+        )
         shortlist = max(needed or 0, _LEAST_CANDIDATES_PER_HIT * trial.k)
         book = codebook.words.tobytes(), codebook.width, codebook.unit
         settings = (*book, trial.k, *astuple(accuracy), shortlist)
@@ -124,18 +136,26 @@ class ListIndex:
         if self.exists():
             self._entries.replace(small_frame(self._spark, [], ENTRY))
 
-    def items(self) -> DataFrame:
-        """The keys of the filed items, once for each of their lists."""
-        return self._members.read().select("item")
+    def items_of(self, owners: DataFrame) -> DataFrame:
+        """The keys of the items filed for each ``owner``, once for each of their lists."""
+        return self._places.lookup(owners).select("item")
 
     def update(self, items: DataFrame, removed: DataFrame) -> None:
-        """File new ``items`` in the stored lists, and take out the other ``removed`` keys."""
+        """File new ``items`` in the stored lists, and take out the other ``removed`` keys.
+
+        A place is recorded before it is filled and forgotten after it is cleared. So wherever an
+        update stops, the next one that names an item finds all its rows, whatever its vector is.
+        """
         directory = self._stored_directory()
         codebook = Codebook.from_bytes(*self._settings.read().first()[:3])
-        leaving = removed.select("item").union(items.select("item"))
-        earlier = self._members.read().join(leaving, "item", "left_semi")
-        self._members.upsert(_by_list(directory.file(items), codebook), clearing=earlier)
-        directory.recount(self._members.read())
+        filed = checkpoint(_by_list(directory.file(items), codebook))
+        named = removed.select("item").union(filed.select("item")).selectExpr(self._owner, "item")
+        earlier = checkpoint(self._places.lookup(named).join(named, "item", "left_semi"))
+
+        self._places.upsert(self._places_of(filed))
+        self._members.upsert(filed, clearing=earlier)
+        directory.recount(self._counts(earlier.select("list").union(filed.select("list"))))
+        self._places.upsert(self._places_of(filed), clearing=earlier)
 
     def remove(self, removed: DataFrame) -> None:
         """Take out the items with these keys."""
@@ -165,6 +185,15 @@ class ListIndex:
         )
         return best_of_all_tasks(measured, k, keep_ties=False)
 
+    def _places_of(self, members: DataFrame) -> DataFrame:
+        return members.selectExpr(self._owner, "item", "list")
+
+    def _counts(self, lists: DataFrame) -> DataFrame:
+        """``list, count`` of the items that these lists hold now, which may be none."""
+        held = self._members.lookup(lists).selectExpr("list", "1 AS items")
+        tallies = held.union(lists.selectExpr("list", "0 AS items"))
+        return tallies.groupBy("list").agg(F.expr("sum(items) AS count"))
+
     def _shortlists(self, routed: DataFrame, hits: int, largest_list: float) -> DataFrame:
         """``query, item, list``: the items with the nearest codes, and a list that has each."""
         built = self._settings.read().first()
@@ -248,9 +277,9 @@ class _IndexedDirectory(Directory):
             closest = sized.selectExpr("*", earlier).where(f"rank <= {wanted} OR earlier < {least}")
         return _with_lists(queries, closest)
 
-    def recount(self, members: DataFrame) -> None:
+    def recount(self, counts: DataFrame) -> None:
         """Lists that have lost all their items are closed, so that no query is sent to them."""
-        entries = checkpoint(self._recounted(members))
+        entries = checkpoint(self._recounted(counts))
         emptied = entries.where("size = 0").selectExpr("list AS item")
         if not emptied.isEmpty() and self._upper.exists():
             self._upper.remove(emptied)

@@ -15,6 +15,7 @@ from slopewise.plans import activity, guides
 from slopewise.retrieval.index import TextIndex
 from slopewise.sources.buckets import BUCKET_BYTES_SETTING
 from slopewise.sources.inputs import read_input
+from slopewise.sources.outputs import KeyedTable
 from tests.support import (
     brute_force,
     bucket_reads,
@@ -137,6 +138,28 @@ def test_a_few_queries_read_the_codes_of_their_own_lists_only(spark, outputs):
     assert 0 < for_vectors <= for_codes < buckets / 4
 
 
+def test_an_update_reads_only_its_own_lists_and_clears_what_a_stopped_one_left(spark, outputs):
+    points = dict(enumerate(np.random.default_rng(3).normal(size=(4_000, 8))))
+    index, nothing = ListIndex(outputs, "lists"), vectors(spark, {})
+    with settings(spark, {BUCKET_BYTES_SETTING: "12000"}):
+        index.build(vectors(spark, points), vectors(spark, points, "query"), 3, Accuracy(0.9))
+    with stop_at("lists_directory"):
+        index.update(vectors(spark, {7: -points[7]}), nothing)
+
+    with bucket_reads() as reads, patch.object(KeyedTable, "read", None):
+        index.update(vectors(spark, {7: points[8]}), vectors(spark, {9: points[9]}))
+
+    (for_places, place_buckets), (for_counts, buckets) = reads
+    assert 0 < for_places <= 2 <= place_buckets and 0 < for_counts <= 8 < buckets / 4
+    members = outputs.read("lists")
+    changed = members.where("item IN (7, 9)").select("item", "vector")
+    assert rows(changed) == [(7, points[8].tolist())] * 2
+    places = outputs.read("lists_places").select("list", "item")
+    assert rows(places) == rows(members.select("list", "item"))
+    sizes = outputs.read("lists_directory").where("size > 0").select("list", "size")
+    assert rows(sizes) == rows(members.groupBy("list").count())
+
+
 def test_lists_too_many_to_broadcast_get_an_upper_level_and_follow_updates(spark, outputs):
     random = np.random.default_rng(1)
     points = dict(enumerate(random.normal(size=(3_000, 8))))
