@@ -43,7 +43,7 @@ def nearest(
     items = as_items(items)
     extent = measure(items)
     queries = queries.selectExpr("*", f"{k:d} AS k")
-    if _can_broadcast(items, extent):
+    if can_broadcast(items, extent):
         return BroadcastIndex(items, metric, extent, scored).search(
             queries, exclusions, exclude_self, keep_ties
         )
@@ -51,7 +51,7 @@ def nearest(
     queries, wide = checkpoint(queries), extent.width > MAX_BOXED_WIDTH
     if exclusions is None:
         asked = measure(as_items(queries.withColumnRenamed("query", "item")))
-        if _can_broadcast(queries, asked) and (wide or asked.rows <= _MAX_NARROW_SCAN_QUERIES):
+        if can_broadcast(queries, asked) and (wide or asked.rows <= _MAX_NARROW_SCAN_QUERIES):
             return scan_items(queries, items, k, metric, exclude_self, keep_ties, scored)
         if not keep_ties:
             items = without_surplus_copies(items, k + exclude_self, extent)
@@ -70,7 +70,7 @@ def build_index(items: DataFrame, metric: Metric = EUCLIDEAN, lazy: bool = False
     """
     items = as_items(items)
     extent = measure(items)
-    if _can_broadcast(items, extent):
+    if can_broadcast(items, extent):
         return BroadcastIndex(items, metric, extent)
     return PartitionedIndex(items, metric, extent, lazy)
 
@@ -79,5 +79,6 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _can_broadcast(rows: DataFrame, extent: Extent) -> bool:
+def can_broadcast(rows: DataFrame, extent: Extent) -> bool:
+    """Whether rows of this measured ``extent`` are within the session's limit."""
     return extent.bytes <= _broadcast_limit(rows)

@@ -15,15 +15,43 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.vectors import vector_of, z_order
 from slopewise.operators.neighbors.broadcast import BroadcastIndex
+from slopewise.operators.neighbors.cells import measure
+from slopewise.operators.neighbors.exact import BROADCAST_BYTES_SETTING, can_broadcast
+from slopewise.operators.neighbors.geometry import EUCLIDEAN
+from slopewise.operators.neighbors.index import as_items
 from slopewise.operators.ranking import number_rows
 from slopewise.session import checkpoint, task_count
 
 FAN_OUT = 16
+MAX_TREE_WIDTH = 6
 
+_IS_FINITE = "size(vector) > 0 AND forall(vector, x -> abs(x) < double('inf'))"
 _ANALYZER_PASSES = "spark.sql.analyzer.maxIterations"
 _PASSES_PER_LEVEL = 25
 
 
+def any_search(items: DataFrame, name: str, queries: str) -> str:
+    """``query, rank, item, distance`` for a statement with ``query, vector, k``.
+
+    ``items`` has an integer ``item`` and a ``vector``. On either side, a vector that is null, empty
+    or not finite takes no part, nor does a query of another length. Items that are both too many to
+    broadcast and too wide for a tree are refused.
+    """
+    items = checkpoint(as_items(items.where(_IS_FINITE)))
+    extent = measure(items)
+    fits = f"size(vector) = {extent.width} AND {_IS_FINITE}"
+    asking = f"SELECT *, '' AS pool FROM ({queries}) WHERE {fits}"
+    if can_broadcast(items, extent):
+        return broadcast_search(BroadcastIndex(items, EUCLIDEAN, extent), name, asking)
+    if extent.width > MAX_TREE_WIDTH:
+        raise ValueError(
+            f"{extent.bytes} bytes of wide vectors are too many to search from SQL;"
+            f" raise {BROADCAST_BYTES_SETTING} or search them as a DataFrame"
+        )
+    farthest = items.selectExpr("max(greatest(array_max(vector), -array_min(vector)))").first()[0]
+    return CellTree(items, extent.width, name, [""], span=2.01 * farthest or 1).search(asking)
+
+
 def broadcast_search(index: BroadcastIndex, name: str, queries: str) -> str:
     """``query, rank, item, distance`` for a statement with ``query, pool, vector, k``.
 
@@ -38,16 +66,18 @@ class CellTree:
     """``pool, item, vector`` rows as the views ``<name>_1`` and up, one for each level of cells.
 
     A row is a cell with its ``children``: near items on level 1, and above that the boxes and
-    first members of near cells. Vectors have up to six elements, mostly between -1 and 1.
+    first members of near cells. Vectors have up to six elements, mostly in a ``span`` around 0.
 
     Most queries go to the ``busy_pools`` and would meet in their upper cells. Those are stored in
     as many copies as their share of all tasks, and a query's hash picks one.
     """
 
-    def __init__(self, items: DataFrame, width: int, name: str, busy_pools: Sequence[str]):
+    def __init__(
+        self, items: DataFrame, width: int, name: str, busy_pools: Sequence[str], span: float = 2
+    ):
         self._name, self._axes, self._tasks = name, range(width), task_count(items.sparkSession)
         self._is_busy = f"pool IN ({', '.join(map(repr, busy_pools))})"
-        placed = items.selectExpr("*", f"{_gray_rank(z_order('vector', 2, [0.5] * width))} AS z")
+        placed = items.withColumn("z", F.expr(_gray_rank(z_order("vector", span, [0.5] * width))))
         numbered = number_rows(placed, ["pool"], ["z", "vector", "item"], "place")
         sizes = items.groupBy("pool").agg(F.expr("count(*) AS pool_size"))
         largest = sizes.selectExpr("coalesce(max(pool_size), 1)").first()[0]

@@ -10,13 +10,19 @@ from slopewise.models.piste_models import (
     publish_habit_model,
     publish_piste_clusters,
 )
-from slopewise.models.registry import ModelRegistry
+from slopewise.models.registry import SLOPE_CLUSTER, ModelRegistry
 from slopewise.operators.features import PISTE_ATTRIBUTES
 from slopewise.operators.pooled import habit_rows
-from slopewise.plans.common import load_pistes, output_registry
+from slopewise.plans.common import load_pistes, load_slopes, output_registry
 from slopewise.session import together
 from slopewise.sources.inputs import read_input
-from slopewise.sql_api import SlopeSql, register_models, register_pistes, register_vector_functions
+from slopewise.sql_api import (
+    SlopeSql,
+    register_clustering,
+    register_models,
+    register_pistes,
+    register_vector_functions,
+)
 
 
 def sql_recommender_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +67,26 @@ def sql_cluster_calls(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     )
 
 
+def sql_cluster_margins(
+    spark: SparkSession, data_dir: str, version: int | None = None
+) -> DataFrame:
+    """From SQL, find each valid slope's two nearest clusters, to see which slopes are borderline.
+
+    ``margin`` is how much farther away the ``runner_up`` is. With a single cluster both are null.
+    """
+    model = ModelRegistry(spark, data_dir).load(SLOPE_CLUSTER, version)
+    register_clustering(spark, "nearest_clusters", model)
+    load_slopes(spark, data_dir).createOrReplaceTempView("slope_vectors")
+    return spark.sql(
+        """SELECT pid, min_by(cluster, rank) AS cluster, min(hit.distance) AS distance,
+               max(hit.cluster) FILTER (WHERE rank = 2) AS runner_up,
+               round(max(hit.distance) FILTER (WHERE rank = 2) - min(hit.distance), 6) AS margin
+           FROM slope_vectors slope
+           JOIN LATERAL nearest_clusters(slope.features, k => 2) hit
+           GROUP BY pid"""
+    )
+
+
 def sql_piste_calls(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

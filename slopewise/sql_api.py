@@ -13,15 +13,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from slopewise.functions.draws import DEFAULT_SEED, distinct_positions
 from slopewise.functions.vectors import divide, l2_distance, squared_distance
+from slopewise.models.centres import centre_rows
 from slopewise.models.registry import SLOPE_CLUSTER, Model, ModelRegistry
 from slopewise.models.scoring import with_cluster
 from slopewise.operators import pooled
 from slopewise.operators.features import FEATURE_WIDTH, valid_slopes, with_slope_features
 from slopewise.operators.neighbors.broadcast import BroadcastIndex
-from slopewise.operators.neighbors.statements import CellTree, broadcast_search
+from slopewise.operators.neighbors.statements import CellTree, any_search, broadcast_search
 from slopewise.operators.recommenders import DEFAULT_COUNT
 from slopewise.operators.sampling import Pools, draw_cluster
 from slopewise.operators.serving import (
@@ -70,14 +72,14 @@ def register_models(spark: SparkSession, registry: ModelRegistry) -> None:
 
     The first gives a clustering's cluster or a regression's score, and the second a position. Each
     statement uses the model that is deployed under that name when it runs; without one, null. A
-    clustering that keeps its centres in a table is refused.
+    clustering that keeps its centres in a table is refused; :func:`register_clustering` takes it.
     """
     spark.sql(f"CREATE OR REPLACE TEMP VIEW deployed_models AS {registry.deployed_models_sql()}")
     products = "zip_with(w, slice(features, 1, size(w)), (x, y) -> x * y)"
     dot = f"aggregate({products}, 0D, (total, x) -> total + x)"
     outputs = f"zip_with(model.vectors, model.offsets, (w, offset) -> {dot} + offset)"
     squares = f"transform(model.vectors, centre -> {squared_distance('features', 'centre')})"
-    refusal = "raise_error('the model has too many centres for SQL; use Projects.predict')"
+    refusal = "raise_error('the model has too many centres for SQL; use register_clustering')"
     nearest = f"array_position({squares}, array_min({squares})) - 1"
     cluster = f"if(model.has_centre_table, {refusal}, {nearest})"
     deployed = "(SELECT first(model) FROM deployed_models WHERE project_name = project)"
@@ -89,6 +91,35 @@ def register_models(spark: SparkSession, registry: ModelRegistry) -> None:
         _define(spark, f"{name}(project string, {_FEATURES})", f"{name}_with({deployed}, features)")
 
 
+def register_search(name: str, items: DataFrame, key: str, vector: str = "features") -> None:
+    """``name(features, k => 1)``: ``rank``, ``key`` and ``distance`` of the nearest ``items``.
+
+    The search is exact and Euclidean, among the items as they are now. Distances are compared at
+    six decimals, and ties go to the lower ``key``, an integer column. Items without a key or a
+    finite vector are left out, and a call with such a vector or one of another length gets no rows.
+    """
+    key_type = items.schema[key].dataType
+    if not isinstance(key_type, IntegralType):
+        raise ValueError(f"the key {key} must be an integer, not {key_type.simpleString()}")
+    keyed = items.where(F.col(key).isNotNull()).select(
+        F.col(key).cast("long").alias("item"), F.col(vector).cast("array<double>").alias("vector")
+    )
+    call = "SELECT xxhash64(features) AS query, features AS vector, coalesce(k, 1) AS k"
+    _define_table(
+        items.sparkSession,
+        f"{name}({_FEATURES}, k int DEFAULT 1)",
+        f"""SELECT rank, cast(item AS {key_type.simpleString()}) AS `{key}`, distance
+            FROM ({any_search(keyed, f"{name}_index", call)})""",
+    )
+
+
+def register_clustering(spark: SparkSession, name: str, model: Model) -> None:
+    """``name(features, k => 1)``: the nearest clusters of a model with any number of centres."""
+    if model.task != "clustering":
+        raise ValueError(f"model {model.model_id} is for {model.task}, not clustering")
+    register_search(name, centre_rows(spark, model), "cluster", "centre")
+
+
 class SlopeSql:
     """Registers the views ``activity``, ``slopes``, ``regions`` and ``valid_slopes``.
 

@@ -21,6 +21,7 @@ SEARCHING_JOBS = [
     "recommend_requests",
     "similar_pistes",
     "slope_neighbor_graph",
+    "sql_cluster_margins",
     "sql_recommender_calls",
     "sql_request_details",
 ]
