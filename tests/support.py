@@ -154,5 +154,17 @@ def bucket_reads():
         yield reads
 
 
+def broadcast_columns(frame):
+    """The columns of all sides that Spark plans to broadcast on its size estimates alone."""
+    names, pending = set(), [frame._jdf.queryExecution().sparkPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "BroadcastHashJoin":
+            side = node.left() if node.buildSide().toString() == "BuildLeft" else node.right()
+            names.update(side.schema().fieldNames())
+        pending += map(node.children().apply, range(node.children().size()))
+    return names
+
+
 def nearest_centre(vector, centres):
     return int(np.square(np.array(centres) - vector).sum(axis=1).argmin())

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from slopewise.models import kmeans
+from slopewise.models import affinity, kmeans
 from slopewise.models.affinity import fit_affinity_propagation
 from slopewise.models.birch import fit_birch
 from slopewise.models.centres import INLINE_BYTES_SETTING
@@ -27,9 +27,11 @@ from slopewise.models.scoring import with_cluster
 from slopewise.models.trainer import ALGORITHMS, ClusterTrainer
 from slopewise.plans import pistes, scoring, training
 from slopewise.retrieval.embedding import HashingEmbedder
+from slopewise.session import small_frame
 from tests import tables
 from tests.support import (
     assert_same_rows,
+    broadcast_columns,
     grouped,
     nearest_centre,
     rows,
@@ -154,6 +156,18 @@ def test_affinity_propagation_finds_the_groups_through_several_levels(blobs):
     assert [vector[0] for vector in exemplars_of(blobs, preference=-50.0)] == [0, 1, 2, 40]
 
 
+def test_no_edge_is_broadcast_and_size_estimates_do_not_compound(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(300, 6)).tolist()
+    table = Points(small_frame(spark, zip(vectors), "features array<double>"))
+    sent, keep = set(), affinity.checkpoint
+    monkeypatch.setattr(
+        affinity, "checkpoint", lambda frame: sent.update(broadcast_columns(frame)) or keep(frame)
+    )
+    plan = fit_affinity_propagation(table)._jdf.queryExecution().optimizedPlan()
+    assert not sent
+    assert int(plan.stats().productIterator().take(1).mkString()) < 1 << 20
+
+
 def dense_affinity_propagation(points):
     """The algorithm as published, with the median preference and each cluster's best member."""
     similarity, each = -squared(points, points), np.arange(len(points))
