@@ -17,6 +17,7 @@ from slopewise.sources.buckets import BUCKET_BYTES_SETTING
 from slopewise.sources.inputs import read_input
 from slopewise.sources.outputs import KeyedTable
 from tests.support import (
+    broadcast_columns,
     brute_force,
     bucket_reads,
     grouped,
@@ -138,6 +139,18 @@ def test_a_few_queries_read_the_codes_of_their_own_lists_only(spark, outputs):
     assert 0 < for_vectors <= for_codes < buckets / 4
 
 
+def test_stored_vectors_are_not_broadcast_however_small_their_files(spark, outputs):
+    random = np.random.default_rng(4)
+    points = dict(enumerate(random.normal(size=(200, 45)) * (random.random((200, 45)) < 0.1)))
+    index, queries = ListIndex(outputs, "lists"), vectors(spark, points, "query")
+    index.build(vectors(spark, points), queries, 3, Accuracy(0.9))
+
+    hits = index.search(queries, 3)
+
+    assert broadcast_columns(hits) <= {"list"}
+    assert_recall(rows(hits), points, points, 3)
+
+
 def test_an_update_reads_only_its_own_lists_and_clears_what_a_stopped_one_left(spark, outputs):
     points = dict(enumerate(np.random.default_rng(3).normal(size=(4_000, 8))))
     index, nothing = ListIndex(outputs, "lists"), vectors(spark, {})
