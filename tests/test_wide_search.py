@@ -1,5 +1,7 @@
 """Exact search among wide vectors: posting lists, the running top-k, and tiles."""
 
+import tracemalloc
+
 import hypothesis
 import numpy as np
 import pyarrow as pa
@@ -74,6 +76,20 @@ def test_sparse_blocks_one_after_the_other_equal_every_pair(seed, words, scale,
     assert sorted(found) == sorted((query, item, d) for query, _, item, d in expected)
 
 
+def test_a_search_takes_little_more_memory_than_its_block():
+    items, queries = np.random.default_rng(0).normal(size=(2, 6_000, 384))
+    block = pa.table({"pool": [""] * 6_000, "item": range(6_000), "vector": from_matrix(items)})
+    asking = pa.table({"pool": [""] * 6_000, "vector": from_matrix(queries), "k": [3] * 6_000})
+    asking = asking.append_column("skip", pa.array([[]] * 6_000, pa.list_(pa.int64())))
+
+    tracemalloc.start()
+    found, _ = PooledBlocks(block, EUCLIDEAN).search(asking, keep_ties=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert len(found) == 3 * 6_000 and peak < 3.5 * items.nbytes
+
+
 @pytest.fixture
 def nothing_collected(spark, monkeypatch):
     monkeypatch.delattr(DataFrame, "toArrow")
