@@ -91,7 +91,8 @@ def catalog_export_load(
         lambda: outputs.table("slope_features").replace(described),
         lambda: outputs.table("slopes_unconverted").replace(records.unconverted_values(slopes)),
     )
-    marked = slopes.drop("unconverted").join(valid.select("item_no", "features"), "item_no", "left")
+    features = valid.select("item_no", "features").hint("merge")
+    marked = slopes.drop("unconverted").join(features, "item_no", "left")
     return marked.selectExpr("* EXCEPT (features)", "features IS NOT NULL AS valid", "features")
 
 

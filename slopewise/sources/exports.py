@@ -36,7 +36,8 @@ def read_elements(
     if spoiled is not None:
         raise ValueError(f"{path} is malformed in the range that begins at byte {spoiled}")
     offsets = ranges.selectExpr("start", "sum(size) OVER (ORDER BY start) - size AS offset")
-    numbered = rows.where("position IS NOT NULL").join(offsets, "start")
+    # Spark sizes the elements by the number of ranges, and would otherwise broadcast them all.
+    numbered = rows.where("position IS NOT NULL").join(F.broadcast(offsets), "start")
     return numbered.selectExpr("offset + position + 1 AS item_no", "item")
 
 
