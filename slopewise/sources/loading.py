@@ -72,7 +72,8 @@ def load_documents(outputs: Outputs, folder: str, manifest: DataFrame | None = N
         outputs.table(f"{DOCUMENT_STORE}_unlisted").replace(unlisted)
 
     manifest, columns = _not_in(manifest, store), ("document_id", "name", "content", "file_name")
-    good, bad = checked.where("valid"), checked.where("NOT valid")
+    # Spark sizes the files by their listing, and would otherwise broadcast all their contents.
+    good, bad = (checked.where(which).hint("merge") for which in ("valid", "NOT valid"))
     rejected = manifest.join(good, "file_name", "left_anti").join(bad, "file_name", "left")
     rejected = rejected.selectExpr(*columns, "coalesce(sha2(content, 256), '') AS digest")
     unseen = _not_in(rejected, quarantine, ["file_name", "digest"])
