@@ -58,12 +58,14 @@ class History:
     """The valid ``slopes`` and the ``counts`` of :func:`segment_counts`.
 
     ``personas`` narrows whom the results are about. It does not narrow whose visits make a slope
-    count as skied.
+    count as skied. ``many_slopes`` keeps Spark from broadcasting them: it sizes slopes by the
+    compressed JSON that they were parsed from, at a small fraction of what they take.
     """
 
     slopes: DataFrame
     counts: DataFrame
     personas: Sequence[str] | None = None
+    many_slopes: bool = False
 
     def of(self, personas: Sequence[str] | None) -> "History":
         """The same history, reporting on these personas only (``None``: on all)."""
@@ -74,7 +76,7 @@ class History:
         counts = self.counts.where("persona_guid IS NOT NULL")
         if self.personas is not None:
             counts = counts.where(F.col("persona_guid").isin(list(self.personas)))
-        return counts.join(self.slopes, "pid")
+        return counts.join(self.slopes.hint("merge") if self.many_slopes else self.slopes, "pid")
 
     def skied_ids(self) -> DataFrame:
         """The different ids that anybody has used, known slopes or not."""
