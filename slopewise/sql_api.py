@@ -23,6 +23,8 @@ from slopewise.models.scoring import with_cluster
 from slopewise.operators import pooled
 from slopewise.operators.features import FEATURE_WIDTH, valid_slopes, with_slope_features
 from slopewise.operators.neighbors.broadcast import BroadcastIndex
+from slopewise.operators.neighbors.exact import can_broadcast
+from slopewise.operators.neighbors.geometry import EUCLIDEAN
 from slopewise.operators.neighbors.statements import CellTree, any_search, broadcast_search
 from slopewise.operators.recommenders import DEFAULT_COUNT
 from slopewise.operators.sampling import Pools, draw_cluster
@@ -151,10 +153,13 @@ class SlopeSql:
         """
         spark, server = self._spark, TasteServer.of(self._history, lazy=True)
         _name({"persona_profiles": server.profiles})
-        if isinstance(server.index, BroadcastIndex):
-            hits = broadcast_search(server.index, "nearest_slopes", _CALL)
+        index, slopes = server.index, server.items.where("pool IS NOT NULL")
+        if not isinstance(index, BroadcastIndex) and can_broadcast(slopes, index.extent):
+            # Single calls cannot use a partitioned index, and the tree of cells is far slower.
+            index = BroadcastIndex(slopes, EUCLIDEAN, index.extent)
+        if isinstance(index, BroadcastIndex):
+            hits = broadcast_search(index, "nearest_slopes", _CALL)
         else:
-            slopes = server.items.where("pool IS NOT NULL")
             hits = CellTree(slopes, FEATURE_WIDTH, "slope_cells", WHOLE_POOLS).search(_CALL)
         _define_table(
             spark,
