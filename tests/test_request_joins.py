@@ -33,6 +33,13 @@ def sent(monkeypatch):
     return columns
 
 
+def test_many_slopes_are_not_broadcast_to_answer_requests(spark, many_slopes, sent):
+    answers = by_taste.recommend_requests(spark, many_slopes)
+
+    assert rows(answers) == [(1, 1, "skier", 6, 1.0), (1, 2, "skier", 8, 1.0)]
+    assert not sent & {"features", "region_id"}
+
+
 def test_many_slopes_are_not_broadcast_to_list_unanswered_requests(spark, many_slopes, sent):
     unanswered = by_taste.unanswered_requests(spark, many_slopes)
 
